@@ -1,0 +1,35 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sparecast.errors import ConfigurationError
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return this application's folder under `spark.checkpoint.dir`.
+
+    Only a session on a single machine may leave that unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sparecast-"))
+    return context.getCheckpointDir()
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """Name a new place in the shared folder, for output that the caller has no place of its own for."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a reliable checkpoint, for callers that pass over it several times."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
