@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass, replace
+from typing import Any
 
+from sparecast.errors import ConfigurationError
 from sparecast.periods import Calendar, Split
 
 CLUSTER_FEATURES = (
@@ -151,3 +154,22 @@ class Settings:
     @property
     def split(self) -> Split:
         return Split(self.calendar.months, self.horizon)
+
+    def overridden(self, overrides: Mapping[str, Any]) -> Settings:
+        """Apply nested overrides, as read from a settings file: {"policy": {"safety_months": 1.0}}."""
+        return _overridden(self, overrides)
+
+
+def _overridden(section: Any, overrides: Mapping[str, Any]) -> Any:
+    known = [field.name for field in fields(section)]
+    changes = {}
+    for name, value in overrides.items():
+        if name not in known:
+            raise ConfigurationError(f"Unknown setting '{name}'; expected one of {', '.join(known)}")
+        if is_dataclass(current := getattr(section, name)):
+            changes[name] = _overridden(current, value)
+        elif name == "labels":
+            changes[name] = tuple(ClusterLabel(one["demand_type"], tuple(one["candidate_models"])) for one in value)
+        else:
+            changes[name] = tuple(value) if isinstance(value, list) else value
+    return replace(section, **changes)

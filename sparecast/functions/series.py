@@ -12,7 +12,7 @@ import math
 from sparecast.functions.numbers import TICKS_PER_UNIT
 
 
-def first(series: str, months: int) -> str:
+def first(series: str, months: int | str) -> str:
     return f"slice({series}, 1, {months})"
 
 
@@ -34,9 +34,13 @@ def sum_of(series: str, term: str = "y") -> str:
     return f"aggregate({series}, 0d, (acc, y) -> acc + {term})"
 
 
+def total_ticks(series: str) -> str:
+    return sum_of(series, f"rint(y * {TICKS_PER_UNIT})")
+
+
 def total(series: str) -> str:
     """The exact sum of ERP quantities, so that sales and returns that cancel give exactly 0."""
-    return f"({sum_of(series, f'rint(y * {TICKS_PER_UNIT})')} / {TICKS_PER_UNIT})"
+    return f"({total_ticks(series)} / {TICKS_PER_UNIT})"
 
 
 def mean(series: str) -> str:
@@ -83,10 +87,7 @@ def sale_positions(series: str) -> str:
 
 def steps(positions: str) -> str:
     """The differences between consecutive positions, the first one counted from 0."""
-    return (
-        f"aggregate({positions}, struct(0 AS latest, CAST(array() AS array<double>) AS gaps), "
-        "(acc, p) -> struct(p AS latest, concat(acc.gaps, array(double(p - acc.latest))) AS gaps), acc -> acc.gaps)"
-    )
+    return f"array_compact(zip_with({positions}, concat(array(0), {positions}), (p, previous) -> double(p - previous)))"
 
 
 def longest_zero_run(series: str) -> str:
@@ -107,18 +108,13 @@ def smoothed(series: str, weight: float) -> str:
 
 
 def running_ticks(series: str) -> str:
-    """Exact running totals in ticks: element `t` sums the `t` months before month `t`, counted from 0."""
-    return (
-        f"aggregate({series}, array(0d), "
-        f"(acc, y) -> concat(acc, array(element_at(acc, -1) + rint(y * {TICKS_PER_UNIT}))))"
-    )
+    """Exact running totals in ticks: element `t` sums the first `t` months, from none of them to all."""
+    return f"transform(sequence(0, size({series})), t -> {total_ticks(first(series, 't'))})"
 
 
-def preceding_mean(running: str, month: str, months: int | str) -> str:
-    """The mean of up to `months` months before `month` from `running_ticks`, to 2 places, halves to even.
+def two_place_mean(ticks: str, months: str) -> str:
+    """The monthly mean of a total in ticks, to 2 places with halves to even; null for no months.
 
-    Dividing whole ticks once lands exactly on a half wherever the true mean does. Null in month 0.
+    Dividing whole ticks once lands exactly on a half wherever the true mean does.
     """
-    used = f"least({months}, {month})"
-    hundredths = f"try_divide({running}[{month}] - {running}[{month} - {used}], {used} * {TICKS_PER_UNIT // 100})"
-    return f"(rint({hundredths}) / 100)"
+    return f"(rint(try_divide({ticks}, {months} * {TICKS_PER_UNIT // 100})) / 100)"

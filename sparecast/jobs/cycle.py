@@ -37,12 +37,12 @@ def run_cycle(planning: Planning, store: SnapshotStore, stop_after: str = STAGES
         if store.is_finished(stage, planning.calendar.run_date):
             logger.info("Skipping finished stage %s", stage)
         else:
-            run_stage(stage, planning, store)
+            run_stage(planning, store, stage)
             ran.append(stage)
     return ran
 
 
-def run_stage(stage: str, planning: Planning, store: SnapshotStore) -> None:
+def run_stage(planning: Planning, store: SnapshotStore, stage: str) -> None:
     """Run one stage, finished or not, from the stored output of those before it."""
     settings, calendar = planning.settings, planning.calendar
     logger.info("Running stage %d, %s", _position(stage) + 1, stage)

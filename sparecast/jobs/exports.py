@@ -93,7 +93,7 @@ def export_demand_matrix(planning: Planning, store: SnapshotStore) -> DataFrame:
     """Export the item-by-month `matrix` of all articles without negative months, and its `dates`."""
     months = planning.calendar.months
     attributes = planning.branded_articles().select("item_id", "brand", "category")
-    history = demand.without_negative_months(demand.demand_history(attributes, planning.ledger(), planning.calendar))
+    history = demand.without_negative_months(planning.with_history(attributes))
     matrix = materialize(demand.to_matrix(history, months, keep=["brand", "category"]))
     demand.require_one_to_one(attributes, matrix)
     dates = demand.matrix_dates(store.spark, months)

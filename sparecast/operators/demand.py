@@ -63,7 +63,7 @@ def without_negative_months(history: DataFrame) -> DataFrame:
 def month_at(position: str, months: Sequence[date]) -> Column:
     """The month at a position, counted from 0, of a series."""
     dates = ", ".join(f"DATE '{month}'" for month in months)
-    return F.expr(f"array({dates})[{position}]")
+    return F.expr(f"get(array({dates}), {position})")
 
 
 def _position(day: str, months: Sequence[date]) -> Column:
@@ -72,7 +72,7 @@ def _position(day: str, months: Sequence[date]) -> Column:
 
 def to_panel(history: DataFrame, months: Sequence[date], keep: Sequence[str] = ()) -> DataFrame:
     """Turn series into one (item_id, month, qty) row per element."""
-    elements = history.select("item_id", *keep, F.posexplode("series").alias("position", "qty"))
+    elements = history.select("item_id", *keep, F.posexplode_outer("series").alias("position", "qty"))
     return elements.select("item_id", month_at("position", months).alias("month"), "qty", *keep)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions import series
 from sparecast.functions.numbers import whole_units
-from sparecast.functions.smoothing import tuned_levels
+from sparecast.functions.smoothing import mean_block_rate, tuned_levels
 from sparecast.operators.demand import month_at
 from sparecast.periods import WINDOW_MONTHS, Split
 
@@ -76,20 +76,9 @@ def with_tsb(history: DataFrame, size_weight: float = 0.1, probability_weight: f
 
 
 def with_imapa(history: DataFrame) -> DataFrame:
-    """Add `imapa`: the mean rate from smoothing sums over 1, 2 and up to `levels` months, the usual gap.
-
-    Blocks are counted back from the latest month, so the months left over are the oldest.
-    """
+    """Add `imapa`: the mean rate over aggregations of 1, 2 and up to `levels` months, the item's usual gap."""
     levels = f"int(coalesce(rint(try_divide(array_max({_POSITIONS}), size({_SIZES}))), 0))"
-    block_sum = series.sum_of("slice(series, size(series) % width + block * width + 1, width)")
-    blocks = f"transform(sequence(0, int(size(series) div width) - 1), block -> {block_sum})"
-    rates = "transform(fits, (fit, i) -> fit.level / (i + 1))"
-    return (
-        history.withColumn("levels", F.expr(levels))
-        .withColumn("fits", tuned_levels(F.expr(f"transform(sequence(1, greatest(levels, 1)), width -> {blocks})")))
-        .withColumn("imapa", F.expr(series.mean(rates)))
-        .drop("fits")
-    )
+    return history.withColumn("levels", F.expr(levels)).withColumn("imapa", mean_block_rate("series", "levels"))
 
 
 def with_trailing_mean(history: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ def rank_all(df: DataFrame, order: Order, running_sum: str | None = None) -> Dat
 
     With `running_sum`, also add that column's `running_total` up to each row and its `grand_total`.
     Rows are cut into ranges of equal size and ranked within each; one row of totals per range then says
-    where each range starts. The checkpoint pins the ranges, whose bounds Spark draws at random.
+    where each range starts. Spark samples the input for the ranges' bounds, so the input is checkpointed to be
+    computed only once, and the ranges are checkpointed so that their bounds stay put.
     """
-    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(materialize(df).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     amount = F.coalesce(F.col(running_sum).cast("double"), F.lit(0.0)) if running_sum else F.lit(0.0)
     totals = sorted(ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(amount).alias("amount")).collect())
     *rows_before, _ = accumulate((total.rows for total in totals), initial=0)

@@ -23,6 +23,9 @@ from sparecast.periods import Calendar
 from sparecast.sources.erp import Erp
 from sparecast.sources.scratch import materialize
 
+# About two thousand articles, which is enough per-item arithmetic to be worth a task.
+_CATALOGUE_BYTES_PER_TASK = 64 * 1024
+
 
 @dataclass(frozen=True)
 class Planning:
@@ -69,9 +72,21 @@ class Planning:
         """The whole catalogue, with each article's `brand` if it has a known one."""
         return self.erp.table("articles").join(self.erp.table("brands"), "brand_id", "left")
 
+    def with_history(self, items: DataFrame, count_invoices: bool = False) -> DataFrame:
+        """Give items their demand `series` and `units_24m` (see `demand.demand_history`).
+
+        Spark sizes tasks by bytes, but work on series is heavy for its size. A catalogue so small that it
+        would leave cores idle is therefore spread over them; a large one keeps Spark's own partitioning.
+        """
+        tasks = self.erp.size_in_bytes("articles") // _CATALOGUE_BYTES_PER_TASK
+        cores = self.erp.spark.sparkContext.defaultParallelism
+        if 1 < tasks < 16 * cores:
+            items = items.repartition(min(tasks, cores), "item_id")
+        return demand.demand_history(items, self.ledger(), self.calendar, count_invoices)
+
     def catalogue_history(self) -> DataFrame:
         """Every article with its demand `series`."""
-        return demand.demand_history(self.erp.table("articles"), self.ledger(), self.calendar)
+        return self.with_history(self.erp.table("articles"))
 
     def catalogue_features(self) -> DataFrame:
         """Every article with its demand features."""
@@ -96,7 +111,7 @@ class Planning:
 
         `net_invoices` and `customers` each cost a further aggregation, so they come only if in `figures`.
         """
-        history = demand.demand_history(self.planned_items(), self.ledger(), self.calendar, "net_invoices" in figures)
+        history = self.with_history(self.planned_items(), count_invoices="net_invoices" in figures)
         if "customers" not in figures:
             return history
         return join_by_item(history, sales.customer_counts(self.recent_ledger())).fillna({"customers": 0})
@@ -115,7 +130,7 @@ class Planning:
         items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
         recent_sales = self.recent_ledger()
         return master.item_master(
-            demand.demand_history(items, self.ledger(), self.calendar),
+            self.with_history(items),
             prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
             sales=sales.sales_metrics(recent_sales),
             purchases=purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),

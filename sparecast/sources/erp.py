@@ -46,6 +46,9 @@ class Erp:
         # A file stream takes a folder or a glob, but not the path of a single file.
         return reader.parquet(f"{self.location}/{{{name}.parquet}}")
 
+    def size_in_bytes(self, name: str) -> int:
+        return Folder(self.spark, self._path(name)).size_in_bytes()
+
     def require(self, *names: str) -> None:
         """Stop if a table lacks a declared column, which Parquet would otherwise read as all null."""
         tables = concurrently(self.spark, [partial(self.as_stored, name) for name in names])
