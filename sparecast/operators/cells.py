@@ -22,10 +22,10 @@ def mean_point(dimensions: int) -> Column:
 def draw_anchors(points: DataFrame, per_group: int, seed: int) -> list[np.ndarray]:
     """Draw distinct points of each `group`, numbered from 0; all of them where there are few enough.
 
-    The draw goes by a hash of the coordinates, so it does not depend on partitioning or row order.
+    The draw goes by a hash of `item_id`, so neither partitioning nor noise in the last digits of a point sways it.
     """
-    distinct = points.select("group", "point").distinct()
-    drawn = top_per_group(distinct, ["group"], [F.xxhash64("point", F.lit(seed))], per_group)
+    lots = points.groupBy("group", "point").agg(F.min(F.xxhash64("item_id", F.lit(seed))).alias("lot"))
+    drawn = top_per_group(lots, ["group"], ["lot"], per_group)
     return [np.array([row.point for row in rows]) for rows in _collect_by_group(drawn.select("group", "place", "point"))]
 
 

@@ -20,6 +20,8 @@ _POWER_LIMIT = 5.0
 _GRID_POINTS = 17
 _PASSES = 3
 _INTERPOLATED_POINTS = 7
+# Further digits would depend on the order in which rows were summed.
+_POWER_PLACES = 8
 
 
 class PowerFit(NamedTuple):
@@ -97,4 +99,4 @@ def _interpolated_best(grid: np.ndarray, scores: np.ndarray) -> PowerFit:
     curve = np.polynomial.Polynomial.fit(grid[nearest], scores[nearest], _INTERPOLATED_POINTS - 1)
     low, high = _around_best(grid, scores)
     power = max([low, high, *np.clip(curve.deriv().roots().real, low, high)], key=curve)
-    return PowerFit(float(power), float(curve(power)))
+    return PowerFit(round(float(power), _POWER_PLACES), float(curve(power)))

@@ -93,7 +93,7 @@ def segment_silhouettes(items: DataFrame, features: Sequence[str], variables: Se
     )
 
     located = items.withColumn("point", point(features))
-    members = class_labels(located, variables, keep=["point"]).join(numbered, ["variable", "label"])
+    members = class_labels(located, variables, keep=["item_id", "point"]).join(numbered, ["variable", "label"])
     summaries = summarise(members, draw_anchors(members, _ANCHORS_PER_SEGMENT, seed))
 
     rivals = "array_remove(sequence(first_group, first_group + groups - 1), group)"
