@@ -20,6 +20,7 @@ from sparecast.functions.text import quoted
 
 Result = TypeVar("Result")
 
+_BROADCAST_ROWS = 50_000
 _LOGGED_ROWS = 20
 
 
@@ -38,6 +39,15 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a summary with narrow rows now, and broadcast it if it has few; else leave the join to Spark.
+
+    Spark cannot foresee the size of an aggregate, so it would first shuffle the large side by a handful of keys.
+    """
+    rows = summary.limit(_BROADCAST_ROWS + 1).toArrow()
+    return F.broadcast(summary.sparkSession.createDataFrame(rows)) if rows.num_rows <= _BROADCAST_ROWS else summary
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

@@ -21,7 +21,7 @@ STAGE = "clustering"
 
 
 def run_clustering(features: DataFrame, history: DataFrame, store: SnapshotStore, settings: Settings) -> Snapshot:
-    """Scale and cluster stored `features`, and attach the result to `history` without adding rows.
+    """Scale and cluster `features`, and attach the result to `history` without adding rows.
 
     Stores `clusters`, `labelled_history` and the fitted `model`, with the reports `null_counts`,
     `preprocessing`, `scale_dominance`, `cluster_sizes`, `profiles` and `unclustered_items`.
@@ -32,7 +32,7 @@ def run_clustering(features: DataFrame, history: DataFrame, store: SnapshotStore
     quality.require_table_columns(
         {"features": features, "history": history}, {"features": ["item_id", *options.features], "history": ["item_id"]}
     )
-    features = features.select("item_id", *options.features)
+    features = materialize(features.select("item_id", *options.features))
     quality.require_unique(features, ["item_id"], "the features")
 
     raw = quality.coerce_numeric(features, options.features)

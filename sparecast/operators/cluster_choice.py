@@ -35,7 +35,7 @@ def cluster_count_sweep(
 
     fits = fit_kmeans(scaled, features, list(variables.values()), seed)
     columns = [f"clusters[{position}] AS {name}" for position, name in enumerate(variables)]
-    labelled = materialize(_with_cluster_per_count(scaled, features, fits).selectExpr(*features, *columns))
+    labelled = materialize(_with_cluster_per_count(scaled, features, fits).selectExpr("item_id", *features, *columns))
     quality, silhouettes = concurrently(
         spark,
         [

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparecast.frames import broadcast_if_small
 from sparecast.functions import series
 from sparecast.functions.numbers import denoised, finite_or_null, first_match, percent, rounded
 from sparecast.operators.demand import month_at
@@ -172,7 +173,7 @@ def with_group_winner(totals: DataFrame, group: str) -> DataFrame:
     """Keep, per item and family, the model that is best for the item's group, with its `<group>_wape`."""
     key = ["family", group, "model"]
     winners = model_scores(totals, ["family", group]).where("is_best").select(*key, F.col("wape").alias(f"{group}_wape"))
-    return totals.join(winners, key)
+    return totals.join(broadcast_if_small(winners), key)
 
 
 def horizon_total_metrics(totals: DataFrame) -> DataFrame:

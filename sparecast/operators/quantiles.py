@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparecast.frames import broadcast_if_small
+
 _ACCURACY = 10_000
 # Three times the sketch's guaranteed rank error.
 _MARGIN = 3 / _ACCURACY
@@ -38,7 +40,7 @@ def quantile_neighbours(values: DataFrame, by: Sequence[str], probabilities: Seq
     # Each side of the bracket shrinks to one row. It keeps its nearest value, which a small group may need.
     target = [*by, "probability", "position"]
     tallies = (
-        values.join(brackets, list(by))
+        values.join(broadcast_if_small(brackets), list(by))
         .groupBy(
             *target,
             F.expr("value < low AS below"),

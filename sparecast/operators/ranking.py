@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparecast.frames import local_frame
+from sparecast.frames import broadcast_if_small, local_frame
 from sparecast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -55,7 +55,7 @@ def rank_within(df: DataFrame, group: str, order: Order) -> DataFrame:
     ranked = rank_all(df, [group, *order])
     starts = ranked.groupBy(F.col(group).alias("_group")).agg(F.min("place").alias("_first_place"))
     return (
-        ranked.join(starts, F.col(group).eqNullSafe(F.col("_group")))
+        ranked.join(broadcast_if_small(starts), F.col(group).eqNullSafe(F.col("_group")))
         .withColumn("place", F.expr("place - _first_place + 1"))
         .drop(*starts.columns)
     )

@@ -158,6 +158,7 @@ class Planning:
         """Cluster the eligible items now, and return the named columns, unscaled, with `cluster` and its labels."""
         options = self.settings.clustering
         items = self.forecastable_features(list(dict.fromkeys([*options.features, *columns])))
-        model, _ = fit_cluster_model(items.select("item_id", *options.features), options.features, options.count, options.seed)
+        features = materialize(items.select("item_id", *options.features))
+        model, _ = fit_cluster_model(features, options.features, options.count, options.seed)
         placed = model.assign(items.withColumn("unscaled", F.struct(*columns))).select("item_id", "unscaled.*", "cluster")
         return with_cluster_labels(placed, options.labels)

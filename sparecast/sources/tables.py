@@ -57,6 +57,10 @@ class StoredTable:
             _require_same_columns(StructType.fromJson(version.manifest["schema"]), rows.schema)
         self._commit(rows, version.manifest["folders"] if version else [], notes)
 
+    def compact(self) -> None:
+        """Rewrite the table into few, evenly sized files. Every append adds a folder, so a log needs this at times."""
+        self.replace(self.read().hint("rebalance"), self.notes())
+
     def upsert(self, load: DataFrame, key: Sequence[str], allow_new_columns: bool = False) -> None:
         """Insert new keys and overwrite known ones in every column, nulls included; delete nothing.
 

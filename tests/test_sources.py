@@ -108,6 +108,11 @@ class TestStoredTable:
         table.replace(items(spark, ("c", 3)))
         assert (table.read().count(), opened_earlier.count()) == (1, 2)
 
+    def test_compacting_keeps_rows_and_notes(self, spark, table):
+        table.append(items(spark, ("c", 3)), {"batch": 7})
+        table.compact()
+        assert (table.read().count(), len(table.read().inputFiles()), table.notes()) == (3, 1, {"batch": 7})
+
     def test_a_merge_rewrites_only_the_months_it_touches(self, spark, tmp_path):
         table = StoredTable(spark, str(tmp_path), month_column="month")
         schema, key = "item_id string, month date, qty int", ["item_id", "month"]
