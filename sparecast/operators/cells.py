@@ -19,14 +19,20 @@ def mean_point(dimensions: int) -> Column:
     return F.expr("array(" + ", ".join(f"avg(point[{axis}])" for axis in range(dimensions)) + ")")
 
 
-def draw_anchors(points: DataFrame, per_group: int, seed: int) -> list[np.ndarray]:
-    """Draw distinct points of each `group`, numbered from 0; all of them where there are few enough.
-
-    The draw goes by a hash of `item_id`, so neither partitioning nor noise in the last digits of a point sways it.
-    """
-    lots = points.groupBy("group", "point").agg(F.min(F.xxhash64("item_id", F.lit(seed))).alias("lot"))
-    drawn = top_per_group(lots, ["group"], ["lot"], per_group)
-    return [np.array([row.point for row in rows]) for rows in _collect_by_group(drawn.select("group", "place", "point"))]
+def draw_anchors(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Draw `count` distinct points of (item_id, point) rows; all of them if there are no more."""
+    return np.array([row.point for row in _with_lots(points, seed).orderBy("lot").take(count)])
+
+
+def draw_group_anchors(points: DataFrame, count: int, seed: int) -> list[np.ndarray]:
+    """Draw anchors likewise within each `group`. Groups are numbered from 0."""
+    drawn = top_per_group(_with_lots(points, seed, "group"), ["group"], ["lot"], count).select("group", "place", "point")
+    return [np.array([row.point for row in rows]) for rows in _collect_by_group(drawn)]
+
+
+def _with_lots(points: DataFrame, seed: int, *by: str) -> DataFrame:
+    """Lots go by a hash of `item_id`, so neither partitioning nor noise in a point's last digits sways a draw."""
+    return points.groupBy(*by, "point").agg(F.min(F.xxhash64("item_id", F.lit(seed))).alias("lot"))
 
 
 def summarise(points: DataFrame, anchors: list[np.ndarray]) -> list[Cells]:

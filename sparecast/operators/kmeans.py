@@ -53,13 +53,13 @@ def fit_kmeans(items: DataFrame, features: Sequence[str], counts: Sequence[int],
         raise ConfigurationError(f"Cluster counts must lie between 1 and {_ANCHORS}, but are {list(counts)}")
     points = items.select("item_id", F.lit(0).alias("group"), point(features).alias("point"))
     anchors = draw_anchors(points, _ANCHORS, seed)
-    if not anchors:
+    if len(anchors) == 0:
         nowhere = np.empty((0, len(features)))
         return dict.fromkeys(counts, Clustering(nowhere, nowhere, np.empty(0, dtype=np.int64)))
 
-    (cells,) = summarise(points, anchors)
-    starts = {count: _best_start(cells, min(count, len(anchors[0])), seed) for count in counts}
-    return {count: _numbered_by_size(points, fit) for count, fit in _refine(points, starts, anchors[0]).items()}
+    (cells,) = summarise(points, [anchors])
+    starts = {count: _best_start(cells, min(count, len(anchors)), seed) for count in counts}
+    return {count: _numbered_by_size(points, fit) for count, fit in _refine(points, starts, anchors).items()}
 
 
 def with_nearest_centre(items: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparecast.frames import collect_bounded, feature_values, local_frame
 from sparecast.functions.distances import point, summed_distances
 from sparecast.functions.numbers import first_match, rounded
-from sparecast.operators.cells import draw_anchors, mean_point, summarise
+from sparecast.operators.cells import draw_group_anchors, mean_point, summarise
 from sparecast.operators.profiling import class_labels, moments
 
 _MAX_SEGMENTS = 1_000
@@ -94,7 +94,7 @@ def segment_silhouettes(items: DataFrame, features: Sequence[str], variables: Se
 
     located = items.withColumn("point", point(features))
     members = class_labels(located, variables, keep=["item_id", "point"]).join(numbered, ["variable", "label"])
-    summaries = summarise(members, draw_anchors(members, _ANCHORS_PER_SEGMENT, seed))
+    summaries = summarise(members, draw_group_anchors(members, _ANCHORS_PER_SEGMENT, seed))
 
     rivals = "array_remove(sequence(first_group, first_group + groups - 1), group)"
     silhouette = f"if(b IS NOT NULL AND greatest(a, b) > {_NO_ESTIMATED_DISTANCE}, (b - a) / greatest(a, b), NULL)"

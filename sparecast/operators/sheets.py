@@ -80,15 +80,17 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
 def sheet_history(sheet: DataFrame) -> DataFrame:
     """One series per item over `sheet_months`, summed over its rows; null where no cell is readable."""
     months = sheet_months(sheet)
-    # Typed numbers have no fixed scale, so cells that cancel are told by what is left of their magnitude.
-    sums = (
-        f"if(abs(sum(cells[{i}])) <= 1e-14 * sum(abs(cells[{i}])), 0d, sum(cells[{i}]))" for i in range(len(months))
-    )
+
+    def sums(term: str) -> Column:
+        return F.expr("array(" + ", ".join(f"sum({term.format(position)})" for position in range(len(months))) + ")")
+
+    # Typed numbers have no fixed scale, so cells that cancel are told by how little is left of their magnitude.
     return (
         coded_rows(sheet)
         .select("item_id", F.transform(_cells(months), parse_number).alias("cells"))
         .groupBy("item_id")
-        .agg(F.expr(f"array({', '.join(sums)}) AS series"))
+        .agg(sums("cells[{}]").alias("net"), sums("abs(cells[{}])").alias("gross"))
+        .selectExpr("item_id", "zip_with(net, gross, (n, g) -> if(abs(n) <= 1e-14 * g, 0d, n)) AS series")
     )
 
 

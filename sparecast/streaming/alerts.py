@@ -11,7 +11,7 @@ from sparecast.operators.sales import units_sold
 from sparecast.plans import Planning
 from sparecast.sources.scratch import materialize
 from sparecast.sources.tables import StoredTable
-from sparecast.streaming.batches import StreamOptions, for_each_batch
+from sparecast.streaming.batches import StreamOptions, for_each_change
 
 _FIXED_COLUMNS = ("item_id", "brand", "on_hand", "committed_qty", "on_order", "lead_days", "target_months")
 _ALERT_COLUMNS = ("item_id", "brand", "available", "reorder_point", "order_qty", "decision")
@@ -26,10 +26,9 @@ def start_reorder_alerts(lines: DataFrame, planning: Planning, alerts: StoredTab
     policy = planning.settings.policy
     items = materialize(planning.with_buying_terms(planning.planned_items()).select(*_FIXED_COLUMNS))
 
-    def revise(changed_totals: DataFrame, _batch: int) -> None:
-        changed = materialize(changed_totals)
+    def revise(changed: DataFrame) -> None:
         decided = with_purchase_decision(with_reorder_point(items.join(changed, "item_id"), policy), policy)
         urgent = decided.where(F.col("decision").isin(*URGENT_DECISIONS)).select(*_ALERT_COLUMNS)
         alerts.merge(urgent, lambda listed: listed.join(changed, "item_id", "left_anti").unionByName(urgent))
 
-    return for_each_batch(units_sold(planning.recent_ledger(lines=lines)), revise, options)
+    return for_each_change(units_sold(planning.recent_ledger(lines=lines)), revise, options)

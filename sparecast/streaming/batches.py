@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sparecast.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -21,7 +24,7 @@ class StreamOptions:
 
 
 def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None], options: StreamOptions) -> StreamingQuery:
-    """Start handing each batch's new or changed rows, with the batch's number, to `store`."""
+    """Start handing each batch's rows, with the batch's number, to `store`."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
@@ -30,3 +33,21 @@ def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None], opt
         .trigger(**trigger)
         .start()
     )
+
+
+def for_each_change(totals: DataFrame, store: Callable[[DataFrame], None], options: StreamOptions) -> StreamingQuery:
+    """Start handing the rows of a running aggregate that each batch changes, materialized, to `store`.
+
+    A stateful stream runs in a session without adaptive execution. The rows are passed back to the caller's
+    session, so that the joins and writes that follow can still adapt to skew and size.
+    """
+    spark, view = totals.sparkSession, f"changes_{uuid.uuid4().hex}"
+
+    def hand_over(changed: DataFrame, _batch: int) -> None:
+        materialize(changed).createOrReplaceGlobalTempView(view)
+        try:
+            store(spark.table(f"global_temp.{view}"))
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
+    return for_each_batch(totals, hand_over, options)

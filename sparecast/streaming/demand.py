@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparecast.operators.demand import demand_by_month
 from sparecast.plans import Planning
 from sparecast.sources.tables import StoredTable
-from sparecast.streaming.batches import StreamOptions, for_each_batch
+from sparecast.streaming.batches import StreamOptions, for_each_change
 
 
 def start_monthly_demand(lines: DataFrame, planning: Planning, table: StoredTable, options: StreamOptions) -> StreamingQuery:
@@ -18,4 +18,4 @@ def start_monthly_demand(lines: DataFrame, planning: Planning, table: StoredTabl
     changed rather than adding to the stored ones, which is what makes replaying it harmless.
     """
     totals = demand_by_month(planning.ledger(lines=lines))
-    return for_each_batch(totals, lambda changed, _: table.upsert(changed, ["item_id", "month"]), options)
+    return for_each_change(totals, lambda changed: table.upsert(changed, ["item_id", "month"]), options)
