@@ -43,8 +43,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         overrides = tomllib.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
         settings = Settings(Calendar(options.run_date, options.history_start)).overridden(overrides)
-        spark = spark or build_session()
-        options.handler(Planning(Erp(spark, options.input), settings), SnapshotStore(spark, options.output), options)
+        erp = Erp(spark or build_session(), options.input)
+        erp.require(*erp.present_tables())
+        options.handler(Planning(erp, settings), SnapshotStore(erp.spark, options.output), options)
     except SparecastError as error:
         logger.error("%s", error)
         return 1
@@ -127,8 +128,7 @@ def _show_forecasts(planning: Planning, store: SnapshotStore, items: list[str],
 
 def _store_query(planning: Planning, store: SnapshotStore, name: str) -> None:
     result = all_queries()[name](store.spark, planning.erp.location, planning.settings)
-    stored = store.save(f"queries/{name}", planning.calendar.run_date, result=result)
-    logger.info("The result is in %s", stored.location("result"))
+    store.save(f"queries/{name}", planning.calendar.run_date, result=result)
 
 
 def _write_template(planning: Planning, store: SnapshotStore) -> None:

@@ -66,6 +66,7 @@ class ClassRules:
 
     high_share: float = 0.80
     medium_share: float = 0.95
+    share_places: int | None = None
     regular_months: int = 6
     occasional_months: int = 3
     project_revenue: float = 1000.0

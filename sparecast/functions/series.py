@@ -107,9 +107,9 @@ def smoothed(series: str, weight: float) -> str:
     return f"aggregate({series}, get({series}, 0), (level, y) -> level + {float(weight)}d * (y - level))"
 
 
-def running_ticks(series: str) -> str:
-    """Exact running totals in ticks: element `t` sums the first `t` months, from none of them to all."""
-    return f"transform(sequence(0, size({series})), t -> {total_ticks(first(series, 't'))})"
+def ticks_at(series: str, position: int | str) -> str:
+    """The quantity at a position, counted from 0, in ticks; 0 before the series starts."""
+    return f"coalesce(rint(get({series}, {position}) * {TICKS_PER_UNIT}), 0d)"
 
 
 def two_place_mean(ticks: str, months: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -30,11 +31,12 @@ def run_cycle(planning: Planning, store: SnapshotStore, stop_after: str = STAGES
     """Run the stages that have not finished for the run date, up to `stop_after`, and return their names.
 
     A stage counts as finished only once all of its output is committed, so after any kind of stop the same
-    call carries on where work was lost.
+    call carries on where work was lost. Output that was built with other settings, or from an earlier stage that
+    has been run again since, is out of date and does not count.
     """
-    ran = []
+    run_date, ran = planning.calendar.run_date, []
     for stage in STAGES[: _position(stop_after) + 1]:
-        if store.is_finished(stage, planning.calendar.run_date):
+        if store.is_finished(stage, run_date) and store.load(stage, run_date).basis == _basis(planning, store, stage):
             logger.info("Skipping finished stage %s", stage)
         else:
             run_stage(planning, store, stage)
@@ -45,7 +47,8 @@ def run_cycle(planning: Planning, store: SnapshotStore, stop_after: str = STAGES
 def run_stage(planning: Planning, store: SnapshotStore, stage: str) -> None:
     """Run one stage, finished or not, from the stored output of those before it."""
     settings, calendar = planning.settings, planning.calendar
-    logger.info("Running stage %d, %s", _position(stage) + 1, stage)
+    store = replace(store, basis=_basis(planning, store, stage))
+    logger.info("Running stage %s", stage)
 
     def stored(earlier: str, table: str, *required: str) -> DataFrame:
         return store.load(earlier, calendar.run_date).table(table, ["item_id", *required])
@@ -81,6 +84,12 @@ def cycle_result(store: SnapshotStore, run_date: date) -> DataFrame:
     )
 
 
+def _basis(planning: Planning, store: SnapshotStore, stage: str) -> str:
+    """Name the settings, and the versions of the earlier stages, that a stage would be built from now."""
+    versions = [store.load(earlier, planning.calendar.run_date).folder.name for earlier in STAGES[: _position(stage)]]
+    return f"{planning.settings!r} after {versions}"
+
+
 def _position(stage: str) -> int:
     if stage not in STAGES:
         raise ConfigurationError(f"There is no stage '{stage}', only {', '.join(STAGES)}")

@@ -33,11 +33,20 @@ def with_sales_frequency(history: DataFrame) -> DataFrame:
 def with_abc_class(items: DataFrame, rules: ClassRules = ClassRules()) -> DataFrame:
     """Rank all items by `est_revenue` and class them by their running share of the total.
 
-    Only the running share is cut to four places. Cutting each item's own share first would make nearly all
-    of them 0 in a large catalogue, and so class nearly everything as high.
+    Classes follow the running share cut to four places. `rules.share_places` also cuts each item's own share
+    before summing, as a spreadsheet would. That suits only small catalogues: in a large one nearly all shares
+    become 0, and nearly everything is classed as high.
     """
-    ranked = rank_all(items, [F.desc("est_revenue"), "item_id"], running_sum="est_revenue")
-    reached = F.expr("coalesce(rint(try_divide(running_total * 1e4, grand_total)) / 1e4, 0d)")
+    order = [F.desc("est_revenue"), "item_id"]
+    if rules.share_places is None:
+        ranked = rank_all(items.withColumn("part", F.col("est_revenue")), order, running_sum="part")
+        whole = "grand_total"
+    else:
+        whole = f"1e{rules.share_places}"
+        share = F.try_divide("est_revenue", items.agg(F.sum("est_revenue")).scalar())
+        ranked = rank_all(items.withColumn("part", F.rint(share * F.expr(whole))), order, running_sum="part")
+
+    reached = F.expr(f"coalesce(rint(try_divide(running_total * 1e4, {whole})) / 1e4, 0d)")
     abc_class = first_match(
         [
             (F.expr("est_revenue <= 0"), "low"),
@@ -48,11 +57,11 @@ def with_abc_class(items: DataFrame, rules: ClassRules = ClassRules()) -> DataFr
     )
     return ranked.withColumns(
         {
-            "share": F.expr("coalesce(try_divide(est_revenue, grand_total), 0d)"),
-            "cumulative_share": F.expr("coalesce(try_divide(running_total, grand_total), 0d)"),
+            "share": F.expr(f"coalesce(try_divide(part, {whole}), 0d)"),
+            "cumulative_share": F.expr(f"coalesce(try_divide(running_total, {whole}), 0d)"),
             "abc_class": abc_class,
         }
-    ).drop("running_total", "grand_total")
+    ).drop("part", "running_total", "grand_total")
 
 
 def with_supply_type(items: DataFrame, rules: ClassRules = ClassRules()) -> DataFrame:

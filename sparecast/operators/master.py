@@ -55,7 +55,7 @@ def item_master(
     master = join_by_item(
         items.select("item_id", *ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS, "series"),
         prices,
-        sales.select("item_id", *_SALES_FIGURES),
+        sales,
         purchases.select("item_id", *_PURCHASE_FIGURES, "months_between_purchases"),
         lead_times,
         order_sizes.select("item_id", "mean_order_qty"),

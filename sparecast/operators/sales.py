@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,9 +14,13 @@ from sparecast.operators.ledger import SALES, item_documents, posted_documents,
 from sparecast.operators.ranking import top_per_group
 from sparecast.periods import WINDOW_MONTHS
 
+SELLER = ("seller_id",)
+CUSTOMER = ("partner_id", "partner_name")
 MAIN_SELLERS = 2
 MAIN_CUSTOMERS = 5
 
+_WINDOW_YEARS = WINDOW_MONTHS // 12
+
 
 def with_seller_names(df: DataFrame, sellers: DataFrame) -> DataFrame:
     return df.join(sellers.select("seller_id", "seller_name"), "seller_id", "left")
@@ -36,7 +41,7 @@ def sales_metrics(recent_sales: DataFrame) -> DataFrame:
     return trade_activity(recent_sales).selectExpr(
         "item_id",
         "net_qty AS units_24m",
-        f"net_qty / {WINDOW_MONTHS // 12} AS annual_units",
+        f"net_qty / {_WINDOW_YEARS} AS annual_units",
         "invoices",
         "credit_notes",
         "invoices + credit_notes AS documents",
@@ -46,40 +51,63 @@ def sales_metrics(recent_sales: DataFrame) -> DataFrame:
     )
 
 
-def top_sellers(ledger: DataFrame, sellers: DataFrame, count: int = MAIN_SELLERS) -> DataFrame:
-    """Each item's main sellers with their `share` of its units. Sales without a seller compete as one."""
-    totals = _party_totals(ledger, "seller_id")
+def party_totals(ledger: DataFrame, parties: Sequence[str] = (*SELLER, *CUSTOMER)) -> DataFrame:
+    """Net `units`, `net_documents` and the `last_date` per item and seller, customer or both.
+
+    A document has one seller and one customer, so totals by both add up to totals by either. Results that
+    are drawn from the same totals thereby share one pass over the lines.
+    """
+    documents = item_documents(ledger, "doc_date", *parties)
+    return _summed_by(documents.selectExpr("*", "net_qty AS units", "sign AS net_documents", "doc_date AS last_date"), parties)
+
+
+def item_totals(totals: DataFrame) -> DataFrame:
+    """The main figures of `sales_metrics`, and the `last_sale_date`, from the last 24 months' `party_totals`."""
+    units, net_invoices = quantity_sum("units"), F.sum("net_documents")
+    return (
+        _summed_by(totals, ["partner_id"])
+        .groupBy("item_id")
+        .agg(
+            units.alias("units_24m"),
+            (units / _WINDOW_YEARS).alias("annual_units"),
+            net_invoices.alias("net_invoices"),
+            F.count("partner_id").alias("customers"),
+            (net_invoices / WINDOW_MONTHS).alias("sales_per_month"),
+            F.max("last_date").alias("last_sale_date"),
+        )
+    )
+
+
+def top_sellers(totals: DataFrame, sellers: DataFrame, count: int = MAIN_SELLERS) -> DataFrame:
+    """Each item's main sellers in `party_totals`, with their `share`. Sales without a seller compete as one."""
     # An item has at most one row per member of the sales force here, however often it sold.
     share = F.try_divide(ticks("units"), F.sum(ticks("units")).over(Window.partitionBy("item_id")))
-    leaders = _leading_parties(totals.withColumn("share", share), count, "seller_id")
+    leaders = _leading_parties(_summed_by(totals, SELLER).withColumn("share", share), SELLER, count)
     label = party_label(F.col("seller_id"), F.coalesce("seller_name", F.lit("no seller")))
     return with_seller_names(leaders, sellers).select(
         "item_id", "place", "seller_id", label.alias("label"), "units", "net_documents", "last_date", "share"
     )
 
 
-def top_customers(ledger: DataFrame, count: int = MAIN_CUSTOMERS) -> DataFrame:
-    """Each item's main customers. Two spellings of a customer's name compete as two customers."""
-    customer = ("partner_id", "partner_name")
+def top_customers(totals: DataFrame, count: int = MAIN_CUSTOMERS) -> DataFrame:
+    """Each item's main customers in `party_totals`. Two spellings of a name compete as two customers."""
     label = party_label(F.col("partner_id"), F.col("partner_name"))
-    return _leading_parties(_party_totals(ledger, *customer), count, *customer).select(
+    return _leading_parties(_summed_by(totals, CUSTOMER), CUSTOMER, count).select(
         "item_id", "place", "partner_id", label.alias("label"), "units", "net_documents", "last_date"
     )
 
 
-def _party_totals(ledger: DataFrame, *party: str) -> DataFrame:
-    return (
-        item_documents(ledger, "doc_date", *party)
-        .groupBy("item_id", *party)
-        .agg(
-            quantity_sum("net_qty").alias("units"),
-            F.sum("sign").alias("net_documents"),
-            F.max("doc_date").alias("last_date"),
-        )
+def _summed_by(totals: DataFrame, party: Sequence[str]) -> DataFrame:
+    if totals.columns == ["item_id", *party, "units", "net_documents", "last_date"]:
+        return totals
+    return totals.groupBy("item_id", *party).agg(
+        quantity_sum("units").alias("units"),
+        F.sum("net_documents").alias("net_documents"),
+        F.max("last_date").alias("last_date"),
     )
 
 
-def _leading_parties(totals: DataFrame, count: int, *party: str) -> DataFrame:
+def _leading_parties(totals: DataFrame, party: Sequence[str], count: int) -> DataFrame:
     order = [F.desc("units"), F.desc("net_documents"), F.desc("last_date"), *map(F.asc_nulls_last, party)]
     return top_per_group(totals, ["item_id"], order, count)
 

@@ -128,16 +128,16 @@ class Planning:
     def item_master(self) -> DataFrame:
         """The item master, with each item's demand `series`."""
         items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
-        recent_sales = self.recent_ledger()
+        totals = sales.party_totals(self.recent_ledger())
         return master.item_master(
             self.with_history(items),
             prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
-            sales=sales.sales_metrics(recent_sales),
+            sales=sales.item_totals(totals),
             purchases=purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
             lead_times=self.lead_times(),
             order_sizes=self.order_sizes(),
-            sellers=sales.top_sellers(recent_sales, self.erp.table("sellers")),
-            customers=sales.top_customers(recent_sales),
+            sellers=sales.top_sellers(totals, self.erp.table("sellers")),
+            customers=sales.top_customers(totals),
         ).select("*", *demand.year_columns(self.calendar.months))
 
     def eligibility(self, figures: Sequence[str] = ()) -> DataFrame:

@@ -80,8 +80,7 @@ def scaled_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
     features = settings.clustering.features
     items = plan(spark, data_dir, settings).forecastable_features(features)
     scaling = preprocessing.fit_scaling(items, features)
-    kept = fresh_store(spark).save("scaling", settings.calendar.run_date, scaling=preprocessing.scaling_table(spark, scaling))
-    logger.info("The fitted scaling is in %s", kept.location("scaling"))
+    fresh_store(spark).save("scaling", settings.calendar.run_date, scaling=preprocessing.scaling_table(spark, scaling))
     scaled = preprocessing.apply_scaling(items, scaling)
     log_findings(logger, "Features that may dominate", profiling.scale_dominance(scaled, features).where("needs_review"))
     return scaled

@@ -48,12 +48,12 @@ def lead_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def top_sellers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each item's two main sellers and their share of its units."""
     planning = plan(spark, data_dir, settings)
-    return sales.top_sellers(planning.recent_ledger(), planning.erp.table("sellers"))
+    return sales.top_sellers(sales.party_totals(planning.recent_ledger(), sales.SELLER), planning.erp.table("sellers"))
 
 
 def top_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each item's five main customers."""
-    return sales.top_customers(plan(spark, data_dir, settings).recent_ledger())
+    return sales.top_customers(sales.party_totals(plan(spark, data_dir, settings).recent_ledger(), sales.CUSTOMER))
 
 
 def approx_customer_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -46,6 +46,11 @@ class Erp:
         # A file stream takes a folder or a glob, but not the path of a single file.
         return reader.parquet(f"{self.location}/{{{name}.parquet}}")
 
+    def present_tables(self) -> list[str]:
+        """The declared tables that the folder holds. No job needs all of them."""
+        names = Folder(self.spark, self.location).names()
+        return [name for name in INPUT_SCHEMAS if f"{name}.parquet" in names]
+
     def size_in_bytes(self, name: str) -> int:
         return Folder(self.spark, self._path(name)).size_in_bytes()
 

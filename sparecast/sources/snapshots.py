@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,8 @@ from sparecast.operators.quality import require_columns
 from sparecast.sources.delimited import write_delimited
 from sparecast.sources.folders import Folder, commit_version, latest_version, next_version
 
+logger = logging.getLogger(__name__)
+
 _DATE_PREFIX = "run_date="
 
 
@@ -29,10 +32,11 @@ class Export:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The named tables that one stage wrote for one run date."""
+    """The named tables that one stage wrote for one run date, and the `basis` on which it did so."""
 
     folder: Folder
     schemas: dict[str, dict]
+    basis: str
 
     def location(self, name: str) -> str:
         return f"{self.folder.location}/{name}"
@@ -59,8 +63,9 @@ class Draft(Snapshot):
         return self.table(name)
 
     def commit(self) -> Snapshot:
-        commit_version(self.folder, self.schemas)
-        return Snapshot(self.folder, self.schemas)
+        commit_version(self.folder, {"schemas": self.schemas, "basis": self.basis})
+        logger.info("Stored %s", self.folder.location)
+        return Snapshot(self.folder, self.schemas, self.basis)
 
     def _write_one(self, name: str, output: DataFrame | Export) -> None:
         if isinstance(output, Export):
@@ -72,13 +77,17 @@ class Draft(Snapshot):
 
 @dataclass(frozen=True)
 class SnapshotStore:
-    """Snapshots in `<location>/<stage>/run_date=<date>/`. Storing a date again supersedes only that date."""
+    """Snapshots in `<location>/<stage>/run_date=<date>/`. Storing a date again supersedes only that date.
+
+    `basis` is a note that goes with every snapshot stored here, to say what it was built from.
+    """
 
     spark: SparkSession
     location: str
+    basis: str = ""
 
     def begin(self, stage: str, run_date: date) -> Draft:
-        return Draft(next_version(self._folder(stage, run_date)), {})
+        return Draft(next_version(self._folder(stage, run_date)), {}, self.basis)
 
     def save(self, stage: str, run_date: date, **outputs: DataFrame | Export) -> Snapshot:
         """Write and commit a snapshot in one go."""
@@ -94,7 +103,7 @@ class SnapshotStore:
         version = latest_version(self._folder(stage, run_date))
         if version is None:
             raise NotStoredError(f"Stage '{stage}' has no finished output for {run_date} in {self.location}")
-        return Snapshot(version.folder, version.manifest)
+        return Snapshot(version.folder, **version.manifest)
 
     def run_dates(self, stage: str) -> list[date]:
         """List the run dates for which a stage has finished, oldest first."""

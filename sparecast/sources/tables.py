@@ -13,7 +13,6 @@ from sparecast.errors import NotStoredError, SchemaError
 from sparecast.frames import collect_bounded
 from sparecast.operators.quality import require_unique
 from sparecast.sources.folders import Folder, Version, commit_version, latest_version, next_version
-from sparecast.sources.scratch import materialize
 
 Notes = dict[str, Any]
 
@@ -64,9 +63,9 @@ class StoredTable:
     def upsert(self, load: DataFrame, key: Sequence[str], allow_new_columns: bool = False) -> None:
         """Insert new keys and overwrite known ones in every column, nulls included; delete nothing.
 
-        A load with a repeated or null key, or with other columns than the table, is rejected whole.
+        A load with a repeated or null key, or with other columns than the table, is rejected whole. It is
+        read several times, so it should be stored or materialized.
         """
-        load = materialize(load)
         require_unique(load, key, "the load")
 
         def overwrite_known(stored: DataFrame) -> DataFrame:

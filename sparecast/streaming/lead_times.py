@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sparecast.errors import ConfigurationError
 from sparecast.operators import purchasing
 from sparecast.plans import Planning
 from sparecast.sources.scratch import materialize
@@ -41,6 +42,8 @@ def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, opt
     receipts of one order line in one task. Tables hold only what can still match, and their join can be split.
     """
     documents, calendar = planning.documents, planning.calendar
+    if (owner := log.orders.notes().get("checkpoint", options.checkpoint)) != options.checkpoint:
+        raise ConfigurationError(f"The log in {log.location} belongs to the stream with the checkpoint {owner}")
 
     def match(arrived: DataFrame, batch: int) -> None:
         # Each table notes its last batch, and `waiting` goes last, so a replay redoes just what is missing.
@@ -49,7 +52,7 @@ def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, opt
 
         if not lacks_batch(log.waiting):
             return
-        notes = {"batch": batch}
+        notes = {"batch": batch, "checkpoint": options.checkpoint}
         if lacks_batch(log.orders):
             log.orders.append(purchasing.order_lines(documents, arrived), notes)
         orders = log.orders.read()

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from sparecast.config import EligibilityRules
+from sparecast.config import ClassRules, EligibilityRules
 from sparecast.frames import local_frame
 from sparecast.operators import classes, policy
 from sparecast.operators.eligibility import with_eligibility
@@ -88,6 +88,12 @@ def test_abc_holds_where_every_single_share_is_tiny(spark, many_partitions):
     assert column(counts, "count", key="abc_class") == {"high": 40_002, "medium": 7_500, "low": 2_498}
 
 
+def test_abc_can_sum_shares_that_were_cut_first(spark):
+    items = spark.range(3).selectExpr("id AS item_id", "7d AS est_revenue")
+    classed = classes.with_abc_class(items, ClassRules(share_places=4))
+    assert column(classed, "cumulative_share") == {0: 0.3333, 1: 0.6666, 2: 0.9999}
+
+
 def test_revenue_takes_exact_halves_to_the_even_number(spark):
     sold = history(spark, {"down": [99] + [0] * 23 + [55], "up": [0] * 24 + [45], "negative": [0] * 24 + [-15]})
     revenue = classes.with_revenue(sold.selectExpr("*", "1.1 AS last_purchase_price"))

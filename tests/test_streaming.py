@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sparecast.errors import ConfigurationError
 from sparecast.jobs.demand_refresh import demand_table
 from sparecast.jobs.visit_log import VisitLog
 from sparecast.operators.visits import visits_per_month
@@ -82,6 +83,8 @@ def test_lead_times(spark, awkward_dir, tmp_path, feed, options, commits_before_
     planning, log = plan(spark, awkward_dir, DEFAULTS), DeliveryLog(spark, str(tmp_path / "log"))
     feed("erp_lines", lambda lines: start_lead_times(lines, planning, log, options), commits_before_crash)
     assert_same_table(log.deliveries.read(), run_sql(STATEMENTS["stream_lead_times"], awkward_dir))
+    with pytest.raises(ConfigurationError, match="belongs to the stream"):
+        start_lead_times(planning.erp.stream("erp_lines"), planning, log, StreamOptions(str(tmp_path / "other")))
 
 
 def test_reorder_alerts(spark, awkward_dir, tmp_path, feed, options):
