@@ -75,11 +75,15 @@ def _parser() -> ArgumentParser:
 
 def _job(function: Callable[..., object], *option_names: str) -> Handler:
     """Call a job with the run's tables, the store, and the values of the named options."""
-    return lambda planning, store, options: function(planning, store, *(getattr(options, name) for name in option_names))
+    return lambda planning, store, options: function(
+        planning, store, *(getattr(options, name) for name in option_names)
+    )
 
 
 def _add_planning_commands(command: Callable[[str, str, Handler], ArgumentParser]) -> None:
-    whole = command("cycle", "run the stages that have not finished for the run date", _job(cycle.run_cycle, "stop_after"))
+    whole = command(
+        "cycle", "run the stages that have not finished for the run date", _job(cycle.run_cycle, "stop_after")
+    )
     whole.add_argument("--stop-after", choices=cycle.STAGES, default=cycle.STAGES[-1])
 
     single = command("stage", "run one stage again, finished or not", _job(cycle.run_stage, "name"))
@@ -102,10 +106,14 @@ def _add_export_commands(command: Callable[[str, str, Handler], ArgumentParser])
     listing = command("warehouse-listing", "export a brand's stock", _job(exports.export_warehouse_listing, "brand"))
     listing.add_argument("--brand", required=True, help="part of the brand's name")
 
-    preview = command("brand-preview", "export the first ten items per brand", _job(exports.export_brand_preview, "brand"))
+    preview = command(
+        "brand-preview", "export the first ten items per brand", _job(exports.export_brand_preview, "brand")
+    )
     preview.add_argument("--brand", help="exact name of a single brand")
 
-    invoices = command("seller-invoices", "export a seller's invoices", _job(exports.export_seller_invoices, "seller", "since"))
+    invoices = command(
+        "seller-invoices", "export a seller's invoices", _job(exports.export_seller_invoices, "seller", "since")
+    )
     invoices.add_argument("--seller", required=True, help="part of the seller's name")
     invoices.add_argument("--since", required=True, type=date.fromisoformat)
 

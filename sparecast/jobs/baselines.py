@@ -31,7 +31,9 @@ def run_baselines(labelled: DataFrame, store: SnapshotStore, settings: Settings)
     return store.save(
         STAGE,
         settings.calendar.run_date,
-        selection=selection.select("item_id", "family", "cluster", "model", "cluster_wape", "actual_total", "forecast_total"),
+        selection=selection.select(
+            "item_id", "family", "cluster", "model", "cluster_wape", "actual_total", "forecast_total"
+        ),
         matrix=demand.to_matrix(history, split.months, keep=attributes),
         matrix_dates=demand.matrix_dates(store.spark, split.months),
         scores=evaluation.scoreboard(totals, "cluster"),

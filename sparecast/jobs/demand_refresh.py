@@ -38,7 +38,9 @@ def refresh_demand(planning: Planning, table: StoredTable, entered_through: date
         new = documents.where(entered.isNull() | (entered <= entered_through))
 
     ledger = signed_ledger(new, planning.lines, SALES, planning.calendar.history_start, planning.calendar.run_date)
-    load = materialize(demand_by_month(ledger).selectExpr("item_id", "month", "qty AS first_qty", "qty", "false AS revised"))
+    load = materialize(
+        demand_by_month(ledger).selectExpr("item_id", "month", "qty AS first_qty", "qty", "false AS revised")
+    )
     table.merge(load, lambda stored: _revised(stored, load), {"entered_through": entered_through.isoformat()})
     return True
 

@@ -26,7 +26,9 @@ def run_eligibility(history: DataFrame, store: SnapshotStore, settings: Settings
     """
     settings.calendar.require_full_window()
     require_columns(history, _REQUIRED, "history")
-    wanted = history.select(*_REQUIRED, *attributes_in(history), *[name for name in _PASSED_ON if name in history.columns])
+    wanted = history.select(
+        *_REQUIRED, *attributes_in(history), *[name for name in _PASSED_ON if name in history.columns]
+    )
     decided = materialize(with_eligibility(wanted, settings.eligibility))
     eligible = decided.where("eligible")
     return store.save(

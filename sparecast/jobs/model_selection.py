@@ -35,6 +35,8 @@ def run_model_selection(history: DataFrame, store: SnapshotStore, settings: Sett
     return draft.commit()
 
 
-def stored_forecasts(store: SnapshotStore, run_date: date, items: Sequence[str], models: Sequence[str] = ()) -> DataFrame:
+def stored_forecasts(
+    store: SnapshotStore, run_date: date, items: Sequence[str], models: Sequence[str] = ()
+) -> DataFrame:
     """Look up what chosen models forecast for chosen items on a run date, in time order."""
     return evaluation.look_up(store.load(STAGE, run_date).table("forecasts"), items, models)

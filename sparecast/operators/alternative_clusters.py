@@ -54,8 +54,12 @@ def _with_fitted_clusters(projected: DataFrame, features: Sequence[str], count:
         {"vector": array_to_vector(point(features)), "components": array_to_vector(point(_COMPONENTS))}
     )
     mixture = GaussianMixture(k=count, seed=seed, maxIter=30, featuresCol="components", predictionCol="mixture_cluster")
-    hierarchy = BisectingKMeans(k=count, seed=seed, maxIter=10, featuresCol="vector", predictionCol="hierarchical_cluster")
-    mixed, divided = concurrently(projected.sparkSession, [lambda: mixture.fit(vectors), lambda: hierarchy.fit(vectors)])
+    hierarchy = BisectingKMeans(
+        k=count, seed=seed, maxIter=10, featuresCol="vector", predictionCol="hierarchical_cluster"
+    )
+    mixed, divided = concurrently(
+        projected.sparkSession, [lambda: mixture.fit(vectors), lambda: hierarchy.fit(vectors)]
+    )
     return divided.transform(mixed.transform(vectors)).withColumn(
         "mixture_probability", F.array_max(vector_to_array("probability"))
     )

@@ -26,8 +26,9 @@ def draw_anchors(points: DataFrame, count: int, seed: int) -> np.ndarray:
 
 def draw_group_anchors(points: DataFrame, count: int, seed: int) -> list[np.ndarray]:
     """Draw anchors likewise within each `group`. Groups are numbered from 0."""
-    drawn = top_per_group(_with_lots(points, seed, "group"), ["group"], ["lot"], count).select("group", "place", "point")
-    return [np.array([row.point for row in rows]) for rows in _collect_by_group(drawn)]
+    drawn = top_per_group(_with_lots(points, seed, "group"), ["group"], ["lot"], count)
+    groups = _collect_by_group(drawn.select("group", "place", "point"))
+    return [np.array([row.point for row in rows]) for rows in groups]
 
 
 def _with_lots(points: DataFrame, seed: int, *by: str) -> DataFrame:

@@ -52,7 +52,9 @@ def cluster_count_sweep(
     return local_frame(spark, rows, _SWEEP_SCHEMA)
 
 
-def compare_clusterings(items: DataFrame, scaling: Scaling, counts: Sequence[int] = (3, 4, 5), seed: int = 42) -> DataFrame:
+def compare_clusterings(
+    items: DataFrame, scaling: Scaling, counts: Sequence[int] = (3, 4, 5), seed: int = 42
+) -> DataFrame:
     """For each count, give every cluster's size and each feature's scaled `centre` and `raw_mean`."""
     features = [one.feature for one in scaling]
     scaled = materialize(apply_scaling(items.select("item_id", *features, point(features).alias("raw")), scaling))

@@ -32,7 +32,9 @@ def feature_correlations(items: DataFrame, features: Sequence[str], threshold: f
         (features[a], features[b], None if np.isnan(matrix[a, b]) else matrix[a, b], abs(matrix[a, b]) >= threshold)
         for a, b in combinations(range(len(features)), 2)
     ]
-    return local_frame(items.sparkSession, rows, "feature_a string, feature_b string, correlation double, redundant boolean")
+    return local_frame(
+        items.sparkSession, rows, "feature_a string, feature_b string, correlation double, redundant boolean"
+    )
 
 
 def prune_features(
@@ -48,6 +50,8 @@ def prune_features(
     dropped_in: dict[int, int] = {}
     for step, threshold in enumerate(thresholds, start=1):
         survivors = [index for index in range(len(features)) if index not in dropped_in]
-        dropped_in |= {later: step for earlier, later in combinations(survivors, 2) if strength[earlier, later] >= threshold}
+        dropped_in |= {
+            later: step for earlier, later in combinations(survivors, 2) if strength[earlier, later] >= threshold
+        }
     rows = [(name, index + 1, dropped_in.get(index), index not in dropped_in) for index, name in enumerate(features)]
     return local_frame(items.sparkSession, rows, "feature string, place int, dropped_in int, kept boolean")

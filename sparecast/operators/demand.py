@@ -38,7 +38,9 @@ def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, coun
         ledger.withColumns({"position": _position("doc_date", months), "ticks": ticks("net_qty")})
         .fillna({"ticks": 0.0})
         .groupBy("item_id")
-        .agg(F.expr(f"array({', '.join(monthly_sums)}) AS series"), *[sums.alias(name) for name, sums in totals.items()])
+        .agg(
+            F.expr(f"array({', '.join(monthly_sums)}) AS series"), *[sums.alias(name) for name, sums in totals.items()]
+        )
     )
     never_sold = {"series": F.array_repeat(F.lit(0.0), len(months)), **{name: F.lit(0) for name in totals}}
     return items.join(sold, "item_id", "left").withColumns(

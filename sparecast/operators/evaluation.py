@@ -14,9 +14,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparecast.frames import broadcast_if_small
+from sparecast.frames import broadcast_if_small, union_all
 from sparecast.functions import series
 from sparecast.functions.numbers import denoised, finite_or_null, first_match, percent, rounded
+from sparecast.operators.baselines import FAMILIES
 from sparecast.operators.demand import month_at
 from sparecast.operators.quantiles import exact_quantiles
 from sparecast.operators.ranking import top_per_group
@@ -172,7 +173,9 @@ def scoreboard(totals: DataFrame, group: str) -> DataFrame:
 def with_group_winner(totals: DataFrame, group: str) -> DataFrame:
     """Keep, per item and family, the model that is best for the item's group, with its `<group>_wape`."""
     key = ["family", group, "model"]
-    winners = model_scores(totals, ["family", group]).where("is_best").select(*key, F.col("wape").alias(f"{group}_wape"))
+    winners = model_scores(totals, ["family", group]).where("is_best").select(
+        *key, F.col("wape").alias(f"{group}_wape")
+    )
     return totals.join(broadcast_if_small(winners), key)
 
 
@@ -188,9 +191,11 @@ def horizon_total_metrics(totals: DataFrame) -> DataFrame:
     )
 
 
-def largest_errors(totals: DataFrame, count: int = 30) -> DataFrame:
-    """The worst item and model pairs of each family."""
+def largest_errors(totals: DataFrame, families: Sequence[str] = FAMILIES, count: int = 30) -> DataFrame:
+    """The worst item and model pairs of each family. A limit per family needs a small heap, not a sort."""
     error = rounded("error", 6)
+    order = [F.abs(error).desc(), "item_id", "model"]
     figures = totals.select("family", "item_id", "model", "actual_total", "forecast_total", "error")
-    worst = top_per_group(figures, ["family"], [F.abs(error).desc(), "item_id", "model"], count)
-    return worst.select("family", "place", *figures.columns[1:], _direction(error).alias("direction"))
+    worst = union_all(figures.where(F.col("family") == family).orderBy(*order).limit(count) for family in families)
+    ranked = top_per_group(worst, ["family"], order, count)
+    return ranked.select("family", "place", *figures.columns[1:], _direction(error).alias("direction"))

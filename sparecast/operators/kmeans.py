@@ -43,7 +43,9 @@ class Clustering:
         return float(np.linalg.norm(self.means - self.centres, axis=1).max())
 
 
-def fit_kmeans(items: DataFrame, features: Sequence[str], counts: Sequence[int], seed: int = 42) -> dict[int, Clustering]:
+def fit_kmeans(
+    items: DataFrame, features: Sequence[str], counts: Sequence[int], seed: int = 42
+) -> dict[int, Clustering]:
     """Cluster stored or materialized items once per count.
 
     Clusters are numbered by size descending, then by their smallest `item_id`. Where there are fewer distinct
@@ -76,7 +78,10 @@ def with_clusters(items: DataFrame, features: Sequence[str], clustering: Cluster
     """Give the fitted items their `cluster`, its size `cluster_items` and their `distance` to its mean."""
     sizes = F.lit(clustering.sizes.tolist()).cast("array<bigint>")
     return with_nearest_centre(items, features, clustering.centres).withColumns(
-        {"cluster_items": F.get(sizes, "cluster"), "distance": F.get(distances_to(features, clustering.means), "cluster")}
+        {
+            "cluster_items": F.get(sizes, "cluster"),
+            "distance": F.get(distances_to(features, clustering.means), "cluster"),
+        }
     )
 
 

@@ -53,7 +53,9 @@ def item_master(
     null. Every input is already reduced to item grain, so no join can be skewed or add rows.
     """
     master = join_by_item(
-        items.select("item_id", *ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS, "series"),
+        items.select(
+            "item_id", *ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS, "series"
+        ),
         prices,
         sales,
         purchases.select("item_id", *_PURCHASE_FIGURES, "months_between_purchases"),
@@ -88,4 +90,6 @@ def attributes_in(items: DataFrame) -> list[str]:
 def with_review_fields(items: DataFrame) -> DataFrame:
     """Add, empty, those review fields that no stage has computed yet."""
     present = set(items.columns)
-    return items.withColumns({name: F.lit(None).cast(kind) for name, kind in REVIEW_FIELDS.items() if name not in present})
+    return items.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in REVIEW_FIELDS.items() if name not in present}
+    )

@@ -89,7 +89,9 @@ def with_purchase_decision(items: DataFrame, policy: StockPolicy = StockPolicy()
         ],
         otherwise="not_yet",
     )
-    return levels.withColumns({"order_qty": F.when(F.expr("headroom <= 0"), top_up).otherwise(0.0), "decision": decision})
+    return levels.withColumns(
+        {"order_qty": F.when(F.expr("headroom <= 0"), top_up).otherwise(0.0), "decision": decision}
+    )
 
 
 def with_supply_risk(items: DataFrame, policy: StockPolicy = StockPolicy()) -> DataFrame:

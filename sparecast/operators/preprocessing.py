@@ -104,7 +104,9 @@ def scaling_audit(items: DataFrame, scaling: Scaling) -> DataFrame:
 
     before = shape(items, "before")
     clipped = shape(_after(FeatureScaling.clipped, items, scaling), "clipped")
-    after = shape(_after(FeatureScaling.treated, items, scaling), "after", "min_value AS min_after", "max_value AS max_after")
+    after = shape(
+        _after(FeatureScaling.treated, items, scaling), "after", "min_value AS min_after", "max_value AS max_after"
+    )
     return (
         scaling_table(items.sparkSession, scaling)
         .join(before, "feature", "left")

@@ -31,7 +31,9 @@ def with_principal_components(items: DataFrame, features: Sequence[str], count:
     columns = {}
     for number, axis in enumerate(axes, start=1):
         signed = (axis * np.sign(axis[np.abs(axis).argmax()])).tolist()
-        terms = (f"({quoted(name)} - ({at or 0.0!r}d)) * ({weight!r}d)" for name, at, weight in zip(features, mean, signed))
+        terms = (
+            f"({quoted(name)} - ({at or 0.0!r}d)) * ({weight!r}d)" for name, at, weight in zip(features, mean, signed)
+        )
         columns[f"pc{number}"] = F.expr(" + ".join(terms))
     for number, share in enumerate(explained.tolist(), start=1):
         columns[f"explained_{number}"] = F.lit(share)

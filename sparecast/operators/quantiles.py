@@ -64,11 +64,8 @@ def quantile_neighbours(values: DataFrame, by: Sequence[str], probabilities: Seq
 def exact_quantiles(values: DataFrame, by: Sequence[str], named: Mapping[str, float]) -> DataFrame:
     """One row per group with a column per named probability, interpolating linearly between sorted values."""
     quantile = "if(lower = upper, lower, lower + (upper - lower) * fraction)"
-    return (
-        quantile_neighbours(values, by, sorted(set(named.values())))
-        .groupBy(*by)
-        .agg(*[F.expr(f"max({quantile}) FILTER (WHERE probability = {float(p)}d) AS {name}") for name, p in named.items()])
-    )
+    columns = [F.expr(f"max({quantile}) FILTER (WHERE probability = {p}d) AS {name}") for name, p in named.items()]
+    return quantile_neighbours(values, by, sorted(set(named.values()))).groupBy(*by).agg(*columns)
 
 
 def approximate_percentiles(values: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:

@@ -58,7 +58,9 @@ def party_totals(ledger: DataFrame, parties: Sequence[str] = (*SELLER, *CUSTOMER
     are drawn from the same totals thereby share one pass over the lines.
     """
     documents = item_documents(ledger, "doc_date", *parties)
-    return _summed_by(documents.selectExpr("*", "net_qty AS units", "sign AS net_documents", "doc_date AS last_date"), parties)
+    return _summed_by(
+        documents.selectExpr("*", "net_qty AS units", "sign AS net_documents", "doc_date AS last_date"), parties
+    )
 
 
 def item_totals(totals: DataFrame) -> DataFrame:

@@ -74,7 +74,9 @@ def _quality_indices(segments: list[Row]) -> tuple[int, int, float, float | None
     return n, k, inertia, calinski_harabasz, davies_bouldin
 
 
-def segment_silhouettes(items: DataFrame, features: Sequence[str], variables: Sequence[str], seed: int = 42) -> DataFrame:
+def segment_silhouettes(
+    items: DataFrame, features: Sequence[str], variables: Sequence[str], seed: int = 42
+) -> DataFrame:
     """The mean Euclidean silhouette (Rousseeuw, 1987) of each segment and, with a null label, of all items.
 
     The definition compares every item with every other, and MLlib's linear shortcut holds only for squared
@@ -131,7 +133,9 @@ def segment_profiles(raw: DataFrame, scaled: DataFrame, features: Sequence[str],
         return F.row_number().over(order) <= _LEADING_FEATURES
 
     z = rounded("z", 2)
-    level = first_match([(z >= 1, "very_high"), (z >= 0.5, "high"), (z <= -1, "very_low"), (z <= -0.5, "low")], "medium")
+    level = first_match(
+        [(z >= 1, "very_high"), (z >= 0.5, "high"), (z <= -1, "very_low"), (z <= -0.5, "low")], "medium"
+    )
     return (
         segment_means(raw, "raw_mean")
         .join(segment_means(scaled, "centre").drop("items"), ["segment", "feature"])

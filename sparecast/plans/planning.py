@@ -59,14 +59,22 @@ class Planning:
         return self._ledger(trade, lines, max(self.calendar.history_start, self.calendar.window_start))
 
     def _ledger(self, trade: Trade, lines: DataFrame | None, start: date) -> DataFrame:
-        return signed_ledger(self.documents, self.lines if lines is None else lines, trade, start, self.calendar.run_date)
+        return signed_ledger(
+            self.documents, self.lines if lines is None else lines, trade, start, self.calendar.run_date
+        )
 
     def lead_times(self) -> DataFrame:
-        receipts = purchasing.receipt_lines(self.documents, self.lines, self.calendar.window_start, self.calendar.run_date)
-        return purchasing.lead_times(purchasing.deliveries(receipts, purchasing.order_lines(self.documents, self.lines)))
+        receipts = purchasing.receipt_lines(
+            self.documents, self.lines, self.calendar.window_start, self.calendar.run_date
+        )
+        return purchasing.lead_times(
+            purchasing.deliveries(receipts, purchasing.order_lines(self.documents, self.lines))
+        )
 
     def order_sizes(self) -> DataFrame:
-        return purchasing.purchase_order_sizes(self.documents, self.lines, self.calendar.window_start, self.calendar.run_date)
+        return purchasing.purchase_order_sizes(
+            self.documents, self.lines, self.calendar.window_start, self.calendar.run_date
+        )
 
     def branded_articles(self) -> DataFrame:
         """The whole catalogue, with each article's `brand` if it has a known one."""
@@ -160,5 +168,7 @@ class Planning:
         items = self.forecastable_features(list(dict.fromkeys([*options.features, *columns])))
         features = materialize(items.select("item_id", *options.features))
         model, _ = fit_cluster_model(features, options.features, options.count, options.seed)
-        placed = model.assign(items.withColumn("unscaled", F.struct(*columns))).select("item_id", "unscaled.*", "cluster")
+        placed = model.assign(items.withColumn("unscaled", F.struct(*columns))).select(
+            "item_id", "unscaled.*", "cluster"
+        )
         return with_cluster_labels(placed, options.labels)

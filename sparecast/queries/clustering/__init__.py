@@ -41,7 +41,9 @@ def cluster_summary(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def segment_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How compact and well separated the frequency, trend and variability classes are."""
     variables = ("frequency_class", "trend_class", "variability_class")
-    return segments.segment_quality(_scaled(spark, data_dir, settings, *variables), settings.clustering.features, variables)
+    return segments.segment_quality(
+        _scaled(spark, data_dir, settings, *variables), settings.clustering.features, variables
+    )
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,7 +58,9 @@ def segment_profiles(spark: SparkSession, data_dir: str, settings: Settings = DE
     """How each frequency class differs from the whole, and which features set it apart."""
     features = settings.clustering.features
     items = plan(spark, data_dir, settings).forecastable_features([*features, "frequency_class"])
-    return segments.segment_profiles(items, apply_scaling(items, fit_scaling(items, features)), features, "frequency_class")
+    return segments.segment_profiles(
+        items, apply_scaling(items, fit_scaling(items, features)), features, "frequency_class"
+    )
 
 
 def pca_projection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +77,9 @@ def cluster_model_reuse(spark: SparkSession, data_dir: str, settings: Settings =
     model, _ = fit_cluster_model(items.where("fitted"), options.features, options.count, options.seed)
     store = fresh_store(spark)
     store.save("cluster_model", run_date, model=model.to_table(spark))
-    return load_cluster_model(store, run_date, "cluster_model").assign(items).select("item_id", "fitted", "cluster", "distance")
+    return load_cluster_model(store, run_date, "cluster_model").assign(items).select(
+        "item_id", "fitted", "cluster", "distance"
+    )
 
 
 def alternative_clusterings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -63,7 +63,9 @@ def seller_invoice_export(
     return exports.export_seller_invoices(plan(spark, data_dir, settings), fresh_store(spark), name_part, since)
 
 
-def brand_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, brand: str | None = None) -> DataFrame:
+def brand_preview(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, brand: str | None = None
+) -> DataFrame:
     """The first ten planned items of every brand, or of one."""
     return exports.export_brand_preview(plan(spark, data_dir, settings), fresh_store(spark), brand)
 

@@ -65,7 +65,9 @@ def croston_optimized_forecast(spark: SparkSession, data_dir: str, settings: Set
 
 def imapa_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every article's monthly rate averaged over several levels of time aggregation."""
-    return intermittent.with_imapa(_training(spark, data_dir, settings)).selectExpr("item_id", "levels", "imapa AS forecast")
+    return intermittent.with_imapa(_training(spark, data_dir, settings)).selectExpr(
+        "item_id", "levels", "imapa AS forecast"
+    )
 
 
 def tsb_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

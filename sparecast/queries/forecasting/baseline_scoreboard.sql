@@ -5,7 +5,9 @@ WITH scores AS (
            avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias,
            100 * sum(abs(error)) / nullif(sum(actual_total), 0) AS wape,
            100 * sum(error) / nullif(sum(actual_total), 0) AS bias_pct
-    FROM (SELECT *, unnest(['all', 'category:' || category]) AS scope FROM baseline_totals JOIN articles USING (item_id))
+    FROM (
+        SELECT *, unnest(['all', 'category:' || category]) AS scope FROM baseline_totals JOIN articles USING (item_id)
+    )
     WHERE scope IS NOT NULL
     GROUP BY family, scope, model
 )

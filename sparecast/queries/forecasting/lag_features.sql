@@ -1,5 +1,6 @@
 -- uses: clipped_panel
-SELECT item_id, month, y AS qty, year(month)::INT AS year, month(month)::INT AS month_no, quarter(month)::INT AS quarter,
+SELECT item_id, month, y AS qty,
+       year(month)::INT AS year, month(month)::INT AS month_no, quarter(month)::INT AS quarter,
        lag(y, 1) OVER w AS lag_1, lag(y, 2) OVER w AS lag_2, lag(y, 3) OVER w AS lag_3,
        lag(y, 6) OVER w AS lag_6, lag(y, 12) OVER w AS lag_12, lag(y, 24) OVER w AS lag_24,
        round_even((sum(p.qty * 100) OVER w3)::DOUBLE / nullif(least(t, 3), 0), 0) / 100 AS mean_3,

@@ -43,7 +43,9 @@ def brand_coverage_targets(spark: SparkSession, data_dir: str, settings: Setting
     """Each planned brand's months of coverage from the parameter sheet, flagging brands that it lacks."""
     planning = plan(spark, data_dir, settings)
     sheet = planning.erp.table("brand_params")
-    log_findings(logger, "Brands listed more than once, of which the first row applies", parameters.repeated_brands(sheet))
+    log_findings(
+        logger, "Brands listed more than once, of which the first row applies", parameters.repeated_brands(sheet)
+    )
     return parameters.brand_coverage_targets(planning.planned_items(), sheet)
 
 
@@ -78,7 +80,9 @@ def inventory_coverage(spark: SparkSession, data_dir: str, settings: Settings =
 def reorder_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each item's safety stock and reorder point. An unknown lead time counts as 0."""
     advice = plan(spark, data_dir, settings).stock_advice().fillna({"lead_days": 0.0})
-    return advice.select("item_id", "available", "avg_monthly", "lead_days", "safety_stock", "lead_stock", "reorder_point")
+    return advice.select(
+        "item_id", "available", "avg_monthly", "lead_days", "safety_stock", "lead_stock", "reorder_point"
+    )
 
 
 def purchase_decisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,7 +95,9 @@ def item_risk_ranking(spark: SparkSession, data_dir: str, settings: Settings = D
     """All planned items ranked by the money that a shortage puts at risk."""
     advice = plan(spark, data_dir, settings).stock_advice()
     return policy.rank_by_risk(
-        advice.select("item_id", "brand", "monthly_value", "immediate_risk", "upcoming_risk", "score", "value_in_review")
+        advice.select(
+            "item_id", "brand", "monthly_value", "immediate_risk", "upcoming_risk", "score", "value_in_review"
+        )
     )
 
 

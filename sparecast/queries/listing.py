@@ -14,9 +14,8 @@ from sparecast import queries
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the subject packages, by name."""
-    subjects = [
-        import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__) if found.ispkg
-    ]
+    packages = [found.name for found in pkgutil.iter_modules(queries.__path__) if found.ispkg]
+    subjects = [import_module(f"{queries.__name__}.{package}") for package in packages]
     return {
         name: function
         for subject in subjects

@@ -82,7 +82,9 @@ def scaled_features(spark: SparkSession, data_dir: str, settings: Settings = DEF
     scaling = preprocessing.fit_scaling(items, features)
     fresh_store(spark).save("scaling", settings.calendar.run_date, scaling=preprocessing.scaling_table(spark, scaling))
     scaled = preprocessing.apply_scaling(items, scaling)
-    log_findings(logger, "Features that may dominate", profiling.scale_dominance(scaled, features).where("needs_review"))
+    log_findings(
+        logger, "Features that may dominate", profiling.scale_dominance(scaled, features).where("needs_review")
+    )
     return scaled
 
 
@@ -90,4 +92,6 @@ def scale_dominance(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """The spread of each scaled feature, flagging those that could still dominate the distances."""
     features = settings.clustering.features
     items = plan(spark, data_dir, settings).forecastable_features(features)
-    return profiling.scale_dominance(preprocessing.apply_scaling(items, preprocessing.fit_scaling(items, features)), features)
+    return profiling.scale_dominance(
+        preprocessing.apply_scaling(items, preprocessing.fit_scaling(items, features)), features
+    )

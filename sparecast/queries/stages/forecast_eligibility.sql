@@ -1,6 +1,7 @@
 -- uses: inventory_coverage, last_24_months
 WITH activity AS (
-    SELECT item_id, count(*) FILTER (qty > 0)::INT AS active_months, sum(qty) FILTER (t >= 18)::DOUBLE / 6 AS recent_mean
+    SELECT item_id, count(*) FILTER (qty > 0)::INT AS active_months,
+           sum(qty) FILTER (t >= 18)::DOUBLE / 6 AS recent_mean
     FROM last_24_months
     GROUP BY item_id
 ), reasons AS (

@@ -17,7 +17,9 @@ _FIXED_COLUMNS = ("item_id", "brand", "on_hand", "committed_qty", "on_order", "l
 _ALERT_COLUMNS = ("item_id", "brand", "available", "reorder_point", "order_qty", "decision")
 
 
-def start_reorder_alerts(lines: DataFrame, planning: Planning, alerts: StoredTable, options: StreamOptions) -> StreamingQuery:
+def start_reorder_alerts(
+    lines: DataFrame, planning: Planning, alerts: StoredTable, options: StreamOptions
+) -> StreamingQuery:
     """Keep the planned items with an urgent purchase decision in `alerts`.
 
     The state is one running total per item. Stock and buying terms are those of the run date and are worked

@@ -11,7 +11,9 @@ from sparecast.sources.tables import StoredTable
 from sparecast.streaming.batches import StreamOptions, for_each_change
 
 
-def start_monthly_demand(lines: DataFrame, planning: Planning, table: StoredTable, options: StreamOptions) -> StreamingQuery:
+def start_monthly_demand(
+    lines: DataFrame, planning: Planning, table: StoredTable, options: StreamOptions
+) -> StreamingQuery:
     """Keep `qty` and `line_count` per item and month in `table`.
 
     The state is one running total per item and month of the calendar. A batch upserts the totals that

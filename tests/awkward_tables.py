@@ -17,12 +17,20 @@ from sparecast.operators.sheets import MONTH_NUMBERS
 from tests.builders import write_tables
 
 ITEMS = ["007", "7", "1E5", " 7", "ñu", "Ñu", "\N{FULLWIDTH TILDE}", "\N{WRENCH}", *(f"P-{n:03d}" for n in range(112))]
-TEXTS = ["plain", "", " padded ", 'a;b "c" \\d', "two\nlines", "dos\r\nlíneas", "bare\rreturn", "NULL", "#1", "x" * 6000]
+TEXTS = ["plain", "", " pad ", 'a;b "c" \\d', "two\nlines", "dos\r\nlíneas", "bare\rreturn", "NULL", "#1", "x" * 6000]
 BRANDS = ["QUELVORA", "quelvora ", "Quelvora Sur", "DRAX_O", "DRAX-O", "PEÑA", "PENA", "AB", "   ", "", None, "AB"]
 CLASSES = {"category": ["Seals", "SEALS", None], "subcategory": ["Ring", "", None], "item_type": ["Heavy", None]}
-EDGE_DAYS = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 7, 17), date(2024, 7, 18), date(2026, 7, 18), date(2026, 7, 19)]
+EDGE_DAYS = [
+    date(2023, 12, 31),
+    date(2024, 1, 1),
+    date(2024, 7, 17),
+    date(2024, 7, 18),
+    date(2026, 7, 18),
+    date(2026, 7, 19),
+]
 QUANTITIES = [1, 1, 1, 2, 2, 3, 5, 12, 40, 0.1, 0.2, 0.3, -0.3, 0.5, 2.125, 0, -1, None]
-CELLS = ["0", "0", "0", "1", "4", "+4", "2.0", "1e2", "-3", " 7 ", "\xa05", ".5", "", "s/d", "1,5", "NaN", "inf", "5d", "1e999", None]
+READABLE_CELLS = ["0", "0", "0", "1", "4", "+4", "2.0", "1e2", "-3", " 7 ", "\xa05", ".5"]
+UNREADABLE_CELLS = ["", "s/d", "1,5", "NaN", "inf", "5d", "1e999", None]
 SELLER_NAMES = ["Ana Orvanelq", "ORVANELQ hijo", None, "Beto"]
 
 
@@ -34,7 +42,9 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         erp_documents=documents,
         erp_lines=lines,
         articles=[_article(dice, item_id) for item_id in ITEMS],
-        warehouse_stock=[_stock(dice, item, code) for item in ITEMS for code in dice.sample(["11", "14", "110", "11 "], 3)],
+        warehouse_stock=[
+            _stock(dice, item, code) for item in ITEMS for code in dice.sample(["11", "14", "110", "11 "], 3)
+        ],
         list_prices=[
             {"item_id": item_id, "price_list": number, "price": dice.choice([None, 0, 19.99, 250])}
             for item_id in ITEMS
@@ -111,7 +121,9 @@ def _header(dice: random.Random) -> dict:
     return {
         "doc_num": dice.randrange(1000),
         "doc_date": posted,
-        "created_date": dice.choice([posted] * 6 + [posted + timedelta(120), date(2026, 5, 31), date(2026, 6, 1), None]),
+        "created_date": dice.choice(
+            [posted] * 6 + [posted + timedelta(120), date(2026, 5, 31), date(2026, 6, 1), None]
+        ),
         "cancelled": dice.choice("NNNNNNNNNNNNYC"),
         "partner_id": dice.choice(["C0", "C0", "C0", "c0", "C1", "C2", "C3", "", None]),
         "partner_name": dice.choice(["Counter", "COUNTER", None]),
@@ -176,7 +188,7 @@ def _demand_sheet(dice: random.Random) -> pa.Table:
         "description": ["plain", "Plain", None],
         "brand": ["AB", None],
         "category": ["Seals"],
-        **dict.fromkeys([*months, "venta_total_2022", "venta_proyecto"], CELLS),
+        **dict.fromkeys([*months, "venta_total_2022", "venta_proyecto"], READABLE_CELLS + UNREADABLE_CELLS),
     }
     columns = {name: pa.array(dice.choices(values, k=60), pa.string()) for name, values in choices.items()}
     return pa.table({"row_no": range(1, 61), **columns})

@@ -31,7 +31,9 @@ def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     def typed(column: str, value: object) -> object:
         return Decimal(str(value)) if value is not None and schema[column].dataType == AMOUNT else value
 
-    records = [_FILLED_IN.get(name, {}) | {column: typed(column, value) for column, value in row.items()} for row in rows]
+    records = [
+        _FILLED_IN.get(name, {}) | {column: typed(column, value) for column, value in row.items()} for row in rows
+    ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
@@ -54,7 +56,7 @@ def history(spark: SparkSession, series: dict[str, Sequence[float]]) -> DataFram
 
 def points(spark: SparkSession, matrix: np.ndarray, **labels: Sequence) -> DataFrame:
     """Items `i00000`, `i00001`, ... with one feature `x0`, `x1`, ... per column of the matrix."""
-    columns = {f"x{axis}": np.ascontiguousarray(values, dtype=float) for axis, values in enumerate(np.transpose(matrix))}
+    columns = {f"x{axis}": values.astype(float) for axis, values in enumerate(matrix.T)}
     item_ids = pa.array([f"i{number:05d}" for number in range(len(matrix))], pa.string())
     return spark.createDataFrame(pa.table({"item_id": item_ids, **columns, **labels}))
 

@@ -38,7 +38,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    exact = [column.name for column in table.schema if column.type != pa.float64() and not pa.types.is_list(column.type)]
+    exact = [
+        column.name for column in table.schema if column.type != pa.float64() and not pa.types.is_list(column.type)
+    ]
     return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
 
 

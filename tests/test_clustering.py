@@ -70,7 +70,9 @@ def test_sweep_prefers_the_planted_count_and_skips_impossible_ones(spark):
 
 
 def test_scores_of_a_worked_example_and_of_degenerate_labellings(spark):
-    items = points(spark, np.c_[[0, 2, 10, 12]], pairs=list("aabb"), one=list("aaaa"), each=list("abcd"), nested=list("abba"))
+    items = points(
+        spark, np.c_[[0, 2, 10, 12]], pairs=list("aabb"), one=list("aaaa"), each=list("abcd"), nested=list("abba")
+    )
     variables = ["pairs", "one", "each", "nested"]
     assert tuples(segments.segment_quality(items, ["x0"], variables)) == [
         ("each", 4, 4, 0, None, 0),
@@ -79,7 +81,8 @@ def test_scores_of_a_worked_example_and_of_degenerate_labellings(spark):
         ("pairs", 4, 2, 4, 50, 0.2),
     ]
     overall = segments.segment_silhouettes(items, ["x0"], variables[:3]).where("label IS NULL")
-    assert column(overall, "silhouette", key="variable") == pytest.approx({"pairs": 0.798, "one": 0, "each": 0}, abs=1e-4)
+    found = column(overall, "silhouette", key="variable")
+    assert found == pytest.approx({"pairs": 0.798, "one": 0, "each": 0}, abs=1e-4)
 
 
 def test_identical_items_have_no_silhouette(spark):
@@ -110,20 +113,26 @@ def test_all_alternative_methods_find_planted_groups_and_density_flags_the_loner
 
 
 def test_adjusted_rand_index_of_a_worked_example(spark):
-    items = points(spark, np.zeros((4, 1)), base=[0, 0, 1, 1], renamed=[7, 7, 3, 3], split=[0, 0, 1, 2], crossed=[0, 1, 0, 1])
+    items = points(
+        spark, np.zeros((4, 1)), base=[0, 0, 1, 1], renamed=[7, 7, 3, 3], split=[0, 0, 1, 2], crossed=[0, 1, 0, 1]
+    )
     agreement = alternative_clusters.agreement(items, "base", ["renamed", "split", "crossed"])
-    assert column(agreement, "adjusted_rand", key="method") == pytest.approx({"renamed": 1, "split": 4 / 7, "crossed": -0.5})
+    found = column(agreement, "adjusted_rand", key="method")
+    assert found == pytest.approx({"renamed": 1, "split": 4 / 7, "crossed": -0.5})
 
 
 def test_cluster_labels_and_their_summary(spark):
     readings = [ClusterLabel("steady", ("Naive", "TSB")), ClusterLabel("lumpy", ("Croston",))]
     labelled = labels.with_cluster_labels(local_frame(spark, [(0,), (0,), (0,), (1,)], "cluster int"), readings)
-    assert tuples(labels.cluster_sizes(labelled)) == [(0, "steady", "Naive, TSB", 3, 75), (1, "lumpy", "Croston", 1, 25)]
+    found = tuples(labels.cluster_sizes(labelled))
+    assert found == [(0, "steady", "Naive, TSB", 3, 75), (1, "lumpy", "Croston", 1, 25)]
 
 
 def test_labelling_untidy_codes_neither_adds_nor_loses_rows(spark):
     rows = local_frame(spark, [("7\t",), ("7",), ("x",), (" ",), (None,)], "item_id string")
-    known = local_frame(spark, [("7", "second"), (" 7", "first"), ("X", "other"), ("", "blank")], "item_id string, segment string")
+    known = local_frame(
+        spark, [("7", "second"), (" 7", "first"), ("X", "other"), ("", "blank")], "item_id string, segment string"
+    )
     labelled = labels.label_untidy_codes(rows, known)
     assert tuples(labelled) == [("", False, None), *[("7", True, "first")] * 2, ("x", False, None), (None, False, None)]
     assert tuples(labels.ambiguous_codes(known)) == [("7", 2)]

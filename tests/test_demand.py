@@ -39,7 +39,9 @@ def test_features_of_worked_examples_ignore_older_months(spark):
 
 
 def test_tenths_leave_no_noise_in_the_features(spark):
-    features = by_key(with_demand_features(history(spark, {"constant": [0.1] * 24, "cancelling": [0.1, 0.2, -0.3] * 8})))
+    features = by_key(
+        with_demand_features(history(spark, {"constant": [0.1] * 24, "cancelling": [0.1, 0.2, -0.3] * 8}))
+    )
     constant, cancelling = features["constant"], features["cancelling"]
     assert (constant.std_qty, constant.active_cv, constant.seasonal_corr, constant.trend_slope) == (0, 0, 0, 0)
     assert (cancelling.cv, cancelling.concentration, cancelling.seasonal_corr, cancelling.trend_slope) == (0, 0, 0, 0)
@@ -74,7 +76,8 @@ def test_series_survive_both_other_shapes(spark):
 def test_a_month_missing_from_a_panel_makes_the_series_incomplete(spark):
     months = split(3, 1).months
     panel = local_frame(spark, [("a", months[2], -1), ("a", months[0], 4)], "item_id string, month date, qty double")
-    assert tuples(demand.series_completeness(demand.from_panel(panel, months), 3)) == [("a", [4, None, -1], 2, 1, 3, True)]
+    found = tuples(demand.series_completeness(demand.from_panel(panel, months), 3))
+    assert found == [("a", [4, None, -1], 2, 1, 3, True)]
 
 
 @pytest.mark.parametrize("other", [["a"], ["a", "b", "c"], ["a", "b", "b"]])
@@ -117,5 +120,7 @@ def test_an_unusable_sheet_is_rejected(spark, headings, complaint):
 
 
 def test_typed_cells_that_cancel_are_no_sale(spark):
-    sheet = local_frame(spark, [("a", "0.1"), ("a ", "0.2"), ("a", "-0.3")], "item_id string, `Venta_Énero_2024` string")
+    sheet = local_frame(
+        spark, [("a", "0.1"), ("a ", "0.2"), ("a", "-0.3")], "item_id string, `Venta_Énero_2024` string"
+    )
     assert tuples(sheets.sheet_history(sheet)) == [("a", [0])]

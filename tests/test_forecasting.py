@@ -56,9 +56,14 @@ def plain_forecasts(months):
 def varied_series(months):
     dice = random.Random(3)
     drawn = {
-        f"drawn{n}": [dice.choice([0.1, 1, 2, 7, 300]) * (dice.random() < n / 60) for _ in range(months)] for n in range(60)
+        f"drawn{n}": [dice.choice([0.1, 1, 2, 7, 300]) * (dice.random() < n / 60) for _ in range(months)]
+        for n in range(60)
+    }
+    return drawn | {
+        "only first": [5] + [0] * (months - 1),
+        "only last": [0] * (months - 1) + [5],
+        "flat": [13] * months,
     }
-    return drawn | {"only first": [5] + [0] * (months - 1), "only last": [0] * (months - 1) + [5], "flat": [13] * months}
 
 
 @pytest.mark.parametrize("months", [1, 25])
@@ -74,7 +79,8 @@ def test_rates_equal_a_step_by_step_calculation(spark, months):
     ):
         rates = with_model(rates)
     for item_id, row in by_key(rates).items():
-        assert {model: row[model] for model in intermittent.MODELS} == pytest.approx(plain_rates(series[item_id])), item_id
+        found = {model: row[model] for model in intermittent.MODELS}
+        assert found == pytest.approx(plain_rates(series[item_id]))
 
 
 def test_the_step_by_step_calculation_gives_the_worked_example():
@@ -88,7 +94,9 @@ def test_a_constant_13_forecasts_13_whatever_the_test_months_hold(spark):
 
 
 def test_fixed_baselines_never_see_test_months_and_rolling_ones_only_earlier_ones(spark):
-    backtest = by_key(baselines.baseline_backtest(history(spark, {"a": [1, 2, 40, 900]}), split(4, 2)), "family", "model")
+    backtest = by_key(
+        baselines.baseline_backtest(history(spark, {"a": [1, 2, 40, 900]}), split(4, 2)), "family", "model"
+    )
     assert backtest["fixed", "naive"].forecast == [2, 2]
     assert backtest["fixed", "mean_24"].forecast == [1.5, 1.5]
     assert backtest["rolling", "naive"].forecast == [2, 40]
@@ -112,7 +120,8 @@ def test_monthly_errors_cancel_in_totals_but_not_in_monthly_metrics(spark):
     backtest = backtest_of(spark, ("a", "m", [0, 4, 0, 0, 2, 0], [1] * 6))
     assert evaluation.with_totals(backtest).first().direction == "exact"
     metrics = evaluation.with_monthly_metrics(backtest).first()
-    assert (metrics.mae, metrics.rmse, metrics.mape, metrics.wape) == pytest.approx((1.3333, 1.5275, 62.5, 133.3333), abs=1e-4)
+    found = (metrics.mae, metrics.rmse, metrics.mape, metrics.wape)
+    assert found == pytest.approx((1.3333, 1.5275, 62.5, 133.3333), abs=1e-4)
 
 
 def test_ties_between_models_go_by_rmse_then_forecast_then_name(spark):
@@ -128,7 +137,8 @@ def test_ties_between_models_go_by_rmse_then_forecast_then_name(spark):
 def test_forecasting_demand_that_never_comes_ranks_as_infinite(spark):
     backtest = backtest_of(spark, ("a", "m", [0], [1]), ("b", "m", [2], [1]), ("c", "n", [0], [0]))
     summary = evaluation.winner_summary(evaluation.best_model_per_item(backtest), horizon=1)
-    assert tuples(summary.select("model", "infinite_items", "mean_wape", "median_wape")) == [("m", 1, 50, None), ("n", 0, 0, 0)]
+    found = tuples(summary.select("model", "infinite_items", "mean_wape", "median_wape"))
+    assert found == [("m", 1, 50, None), ("n", 0, 0, 0)]
 
 
 def test_outside_forecasts_align_into_the_same_backtest(spark):
@@ -139,7 +149,9 @@ def test_outside_forecasts_align_into_the_same_backtest(spark):
 
 
 def test_stock_runs_out_only_when_forecasts_exceed_it(spark):
-    items = history(spark, {"a": [10] * 31}).selectExpr("*", "'tsb' AS model", "explode(array(-1d, 20d, 60d)) AS available")
+    items = history(spark, {"a": [10] * 31}).selectExpr(
+        "*", "'tsb' AS model", "explode(array(-1d, 20d, 60d)) AS available"
+    )
     needs = intermittent.purchase_needs(items, split(6, 1).months).select("available", "shortfall", "stockout_month")
     assert tuples(needs) == [(-1, 61, date(2024, 1, 31)), (20, 40, date(2024, 3, 31)), (60, 0, None)]
 
@@ -157,7 +169,9 @@ def test_sheet_model_selection_equals_a_step_by_step_calculation(spark, awkward_
 
 def test_purchase_needs_retrain_the_winner_on_all_months(spark, awkward_dir):
     statements = sql_statements()
-    winners = {row["item_id"]: row["model"] for row in run_sql(statements["best_model_per_item"], awkward_dir).to_pylist()}
+    winners = {
+        row["item_id"]: row["model"] for row in run_sql(statements["best_model_per_item"], awkward_dir).to_pylist()
+    }
     matrix = run_sql(statements["demand_matrix_export"], awkward_dir).to_pylist()
     months = {row["item_id"]: list(row.values())[3:] for row in matrix}
     assert column(forecasting.forecast_purchase_needs(spark, awkward_dir), "monthly_forecast") == {

@@ -12,7 +12,7 @@ def evaluated(spark, function, values, kind):
 
 def test_only_plain_finite_numbers_are_read(spark):
     readable = {"+4": 4, "2.0": 2, "1e2": 100, "-.5": -0.5, "3.": 3, "\xa07\t": 7, "1E-1\n": 0.1}
-    unreadable = ["", " ", "1,5", "5d", "5f", "NaN", "inf", "1e999", "0x10", "1 2", ".", "e3", "\N{ARABIC-INDIC DIGIT ONE}", None]
+    unreadable = ["", " ", "1,5", "5d", "5f", "NaN", "inf", "1e999", "0x10", "1 2", ".", "e3", "\u0661", None]
     assert evaluated(spark, text.parse_number, readable, "string") == list(readable.values())
     assert set(evaluated(spark, text.parse_number, unreadable, "string")) == {None}
 
@@ -34,7 +34,8 @@ def test_rounding_matches_numpy(spark):
 
 
 def test_whole_units_ignore_noise_but_not_small_demand(spark):
-    assert evaluated(spark, numbers.whole_units, [13.000000000000002, 13.000001, 0.0014, -2.5], "double") == [13, 14, 1, 0]
+    found = evaluated(spark, numbers.whole_units, [13.000000000000002, 13.000001, 0.0014, -2.5], "double")
+    assert found == [13, 14, 1, 0]
 
 
 def test_quantities_that_cancel_sum_to_exactly_zero(spark):

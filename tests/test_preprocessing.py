@@ -8,7 +8,14 @@ from tests import plain_numpy
 from tests.builders import by_key, column, points
 
 SHAPES = np.column_stack(
-    [range(1, 21), [*range(1, 20), 1000], [0] * 18 + [5, 50], [-50, -5] + [0] * 18, [0.1] * 20, [0, 4, 6, 8] + [9, 10] * 8]
+    [
+        range(1, 21),
+        [*range(1, 20), 1000],
+        [0] * 18 + [5, 50],
+        [-50, -5] + [0] * 18,
+        [0.1] * 20,
+        [0, 4, 6, 8] + [9, 10] * 8,
+    ]
 )
 FEATURES = [f"x{axis}" for axis in range(SHAPES.shape[1])]
 
@@ -41,7 +48,9 @@ def test_scaled_values_match_pandas(spark, size):
 def test_fitted_powers_maximise_the_likelihood(spark):
     random = np.random.default_rng(5)
     normal = random.normal(size=(5, 500))
-    matrix = np.column_stack([np.exp(3 + normal[0]), normal[1] ** 3 * 50, 1 - np.exp(normal[2]), normal[3] / 50, normal[4] > 2])
+    matrix = np.column_stack(
+        [np.exp(3 + normal[0]), normal[1] ** 3 * 50, 1 - np.exp(normal[2]), normal[3] / 50, normal[4] > 2]
+    )
     for values, fit in zip(matrix.T, fit_powers(points(spark, matrix), FEATURES[:5]).values(), strict=True):
         assert fit.power == pytest.approx(plain_numpy.best_power(values), abs=1e-5)
         assert fit.log_likelihood == pytest.approx(plain_numpy.log_likelihood(values, fit.power))

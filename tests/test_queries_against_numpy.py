@@ -53,7 +53,10 @@ def test_preprocessing_plan(spark, sample_dir, raw, scaled):
 
 def test_power_transform_fit(spark, sample_dir, raw):
     powers = column(profiling.power_transform_fit(spark, sample_dir), "yj_lambda", key="feature")
-    assert powers == pytest.approx({name: plain_numpy.best_power(raw[name].to_numpy(float)) for name in FEATURES}, abs=1e-6)
+    found = powers
+    assert found == pytest.approx(
+        {name: plain_numpy.best_power(raw[name].to_numpy(float)) for name in FEATURES}, abs=1e-6
+    )
 
 
 def test_approx_feature_quantiles(spark, sample_dir, raw):
@@ -91,7 +94,9 @@ def test_cluster_model_reuse(spark, sample_dir, clusters):
 
 def test_cluster_baseline_selection(spark, sample_dir, clusters):
     totals = from_sql("baseline_totals", sample_dir).join(clusters.cluster, how="inner")
-    sums = totals.assign(miss=totals.error.abs()).groupby(["family", "cluster", "model"])[["miss", "actual_total"]].sum()
+    sums = totals.assign(miss=totals.error.abs()).groupby(
+        ["family", "cluster", "model"]
+    )[["miss", "actual_total"]].sum()
     best = (100 * sums.miss / sums.actual_total).round(2).groupby(["family", "cluster"]).idxmin()
     selection = by_key(stages.cluster_baseline_selection(spark, sample_dir), "item_id", "family")
     assert len(selection) == 2 * len(clusters)
@@ -105,7 +110,8 @@ def test_cluster_count_sweep(spark, sample_dir, scaled, clusters):
     for k, row in sweep.items():
         assert row.inertia <= 1.03 * plain_numpy.best_inertia_of_ten(scaled, k)
         assert row.calinski_harabasz == pytest.approx((total - row.inertia) / (k - 1) / (row.inertia / (row.n - k)))
-    assert sweep[4].silhouette == pytest.approx(plain_numpy.silhouettes(scaled, clusters.cluster.to_numpy()).mean(), abs=0.005)
+    found = sweep[4].silhouette
+    assert found == pytest.approx(plain_numpy.silhouettes(scaled, clusters.cluster.to_numpy()).mean(), abs=0.005)
 
 
 def test_clustering_comparison(spark, sample_dir, raw, scaled):

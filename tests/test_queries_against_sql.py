@@ -10,7 +10,13 @@ QUERIES = all_queries()
 STATEMENTS = sql_statements()
 
 # These end the longest chains of operators, so between them they cover nearly all of the others.
-END_RESULTS = ["brand_priority", "behaviour_class_profiles", "baseline_scoreboard", "winner_summary", "item_master_extract"]
+END_RESULTS = [
+    "brand_priority",
+    "behaviour_class_profiles",
+    "baseline_scoreboard",
+    "winner_summary",
+    "item_master_extract",
+]
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))

@@ -42,7 +42,9 @@ def test_a_split_needs_training_and_test_months(horizon):
 
 def test_overrides_change_only_what_they_name():
     labels = [{"demand_type": "steady", "candidate_models": ["Naive"]}]
-    settings = Settings(CALENDAR).overridden({"horizon": 3, "scope": {"warehouses": ["20"]}, "clustering": {"labels": labels}})
+    settings = Settings(CALENDAR).overridden(
+        {"horizon": 3, "scope": {"warehouses": ["20"]}, "clustering": {"labels": labels}}
+    )
     assert (settings.horizon, settings.scope.warehouses) == (3, ("20",))
     assert settings.scope.price_lists == (11, 12, 13, 14)
     assert settings.clustering.labels == (ClusterLabel("steady", ("Naive",)),)

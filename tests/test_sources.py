@@ -130,7 +130,8 @@ class TestSnapshots:
     def test_storing_a_date_again_replaces_only_that_date(self, spark, store):
         for run_date, qty in [(JUNE, 1), (JULY, 2), (JUNE, 3)]:
             store.save("stage", run_date, rows=items(spark, ("a", qty)))
-        assert [tuples(store.load("stage", day).table("rows")) for day in store.run_dates("stage")] == [[("a", 3)], [("a", 2)]]
+        found = [tuples(store.load("stage", day).table("rows")) for day in store.run_dates("stage")]
+        assert found == [[("a", 3)], [("a", 2)]]
         assert all("stage/run_date=2026-07-31" in file for file in store.load("stage", JULY).table("rows").inputFiles())
 
     def test_half_written_output_does_not_count(self, spark, store):
@@ -158,7 +159,9 @@ class TestDatabase:
 
     def test_no_split_loses_or_doubles_a_row(self, spark, database):
         amounts = [None, Decimal("-0.5"), *[Decimal("3")] * 5, Decimal("99.9999")]
-        stock = local_frame(spark, [(f"00{n}ñ", qty) for n, qty in enumerate(amounts)], "CODE string, QTY decimal(18,4)")
+        stock = local_frame(
+            spark, [(f"00{n}ñ", qty) for n, qty in enumerate(amounts)], "CODE string, QTY decimal(18,4)"
+        )
         database.append(stock, "stock", column_types="CODE VARCHAR(20)")
         for connections in (1, 3, 500):
             assert tuples(database.read(table="stock", split_by="QTY", connections=connections)) == tuples(stock)

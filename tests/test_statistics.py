@@ -52,7 +52,9 @@ def test_moments_match_pandas(spark, values):
 
 def test_histogram_edges_belong_to_the_bin_above_and_the_maximum_to_the_last(spark):
     items = points(spark, np.c_[[0, 0.3, 0.3, 0.5], [7] * 4])
-    counts = [row[2] for row in tuples(profiling.feature_histograms(items, ["x0", "x1"], 5).select("feature", "bin", "items"))]
+    counts = [
+        row[2] for row in tuples(profiling.feature_histograms(items, ["x0", "x1"], 5).select("feature", "bin", "items"))
+    ]
     assert counts == [1, 0, 0, 2, 1] + [4, 0, 0, 0, 0]
 
 

@@ -12,11 +12,18 @@ CREDIT = {"doc_type": "sales_credit"}
 
 
 def ledger(spark, documents, lines):
-    return signed_ledger(table(spark, "erp_documents", *documents), table(spark, "erp_lines", *lines), SALES, START, END)
+    return signed_ledger(
+        table(spark, "erp_documents", *documents), table(spark, "erp_lines", *lines), SALES, START, END
+    )
 
 
 def test_a_credit_note_offsets_an_invoice_with_the_same_id(spark):
-    documents = [{"doc_id": 1}, {"doc_id": 1} | CREDIT, {"doc_id": 2, "cancelled": "Y"}, {"doc_id": 3, "cancelled": "C"}]
+    documents = [
+        {"doc_id": 1},
+        {"doc_id": 1} | CREDIT,
+        {"doc_id": 2, "cancelled": "Y"},
+        {"doc_id": 3, "cancelled": "C"},
+    ]
     lines = [
         {"doc_id": 1, "qty": 3},
         {"doc_id": 1, "qty": 2, "line_no": 1},
