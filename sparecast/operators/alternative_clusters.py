@@ -23,7 +23,7 @@ Cube = tuple[int, ...]
 _COMPONENTS = ("pc1", "pc2", "pc3")
 _STEPS = tuple(product((-1, 0, 1), repeat=3))
 _DENSE_ITEMS = 8
-_DENSE_SHARE = 0.005
+_DENSE_SHARE = 0.002
 # A mixture component cannot have a full covariance in three dimensions with fewer distinct points.
 _POINTS_PER_COMPONENT = 4
 
@@ -69,12 +69,12 @@ def with_density_clusters(items: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Add `density_cluster`: connected dense regions along three axes, or `NOISE` away from all of them.
 
     This is DBSCAN on a grid of cubes, so no two items are ever compared. A cube is dense if it and its 26
-    neighbours hold enough items, at least 0.5% of all. An item counts towards 27 cubes, so there are at most
-    5,400 dense cubes whatever the size of the catalogue.
+    neighbours hold enough items, at least 0.2% of all. An item counts towards 27 cubes, so there are at most
+    13,500 dense cubes whatever the size of the catalogue.
     """
     size, spread = items.agg(F.count("*"), F.greatest(*map(F.stddev_pop, axes))).first()
-    # The more items, the finer the grid that they can fill, down to a fifth of their spread.
-    edge = (spread or 1.0) * max(0.2, 2 / max(size, 1) ** (1 / 3))
+    # The more items, the finer the grid that they can fill, down to a quarter of their spread.
+    edge = (spread or 1.0) * max(0.25, 3 / max(size, 1) ** (1 / 3))
     placed = items.withColumn("cube", F.array(*[F.floor(F.col(axis) / edge) for axis in axes]))
     steps = ", ".join(f"array{step}" for step in _STEPS)
     dense = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparecast.config import ClusterLabel
 from sparecast.functions.numbers import percent
 from sparecast.functions.text import code_key, strip
+from sparecast.sources.scratch import join_despite_hot_keys
 
 
 def with_cluster_labels(items: DataFrame, labels: Sequence[ClusterLabel]) -> DataFrame:
@@ -53,7 +54,8 @@ def label_untidy_codes(rows: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.min_by(F.struct(*columns), "item_id").alias("label"))
         .selectExpr("code AS item_id", "true AS matched", "label.*")
     )
-    return rows.withColumn("item_id", strip("item_id")).join(first_labels, "item_id", "left").fillna({"matched": False})
+    stripped = rows.withColumn("item_id", strip("item_id"))
+    return join_despite_hot_keys(stripped, first_labels, "item_id", "left").fillna({"matched": False})
 
 
 def ambiguous_codes(labels: DataFrame) -> DataFrame:

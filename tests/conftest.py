@@ -19,7 +19,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

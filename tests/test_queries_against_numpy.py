@@ -94,9 +94,8 @@ def test_cluster_model_reuse(spark, sample_dir, clusters):
 
 def test_cluster_baseline_selection(spark, sample_dir, clusters):
     totals = from_sql("baseline_totals", sample_dir).join(clusters.cluster, how="inner")
-    sums = totals.assign(miss=totals.error.abs()).groupby(
-        ["family", "cluster", "model"]
-    )[["miss", "actual_total"]].sum()
+    totals["miss"] = totals.error.abs()
+    sums = totals.groupby(["family", "cluster", "model"])[["miss", "actual_total"]].sum()
     best = (100 * sums.miss / sums.actual_total).round(2).groupby(["family", "cluster"]).idxmin()
     selection = by_key(stages.cluster_baseline_selection(spark, sample_dir), "item_id", "family")
     assert len(selection) == 2 * len(clusters)
