@@ -86,11 +86,10 @@ class Planning:
         Spark sizes tasks by bytes, but work on series is heavy for its size. A catalogue so small that it
         would leave cores idle is therefore spread over them; a large one keeps Spark's own partitioning.
         """
+        history = demand.demand_history(items, self.ledger(), self.calendar, count_invoices)
         tasks = self.erp.size_in_bytes("articles") // _CATALOGUE_BYTES_PER_TASK
         cores = self.erp.spark.sparkContext.defaultParallelism
-        if 1 < tasks < 16 * cores:
-            items = items.repartition(min(tasks, cores), "item_id")
-        return demand.demand_history(items, self.ledger(), self.calendar, count_invoices)
+        return history.repartition(min(tasks, cores), "item_id") if 1 < tasks < 4 * cores else history
 
     def catalogue_history(self) -> DataFrame:
         """Every article with its demand `series`."""
@@ -138,7 +137,7 @@ class Planning:
         items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
         totals = sales.party_totals(self.recent_ledger())
         return master.item_master(
-            self.with_history(items),
+            demand.demand_history(items, self.ledger(), self.calendar),
             prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
             sales=sales.item_totals(totals),
             purchases=purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
