@@ -65,7 +65,7 @@ def with_totals(backtest: DataFrame) -> DataFrame:
         backtest.withColumns(
             {
                 "actual_total": F.expr(series.sum_of("actual")),
-                "forecast_total": F.expr(series.sum_of("forecast")).cast(forecast_type),
+                "forecast_total": F.expr(series.sum_of("forecast")).try_cast(forecast_type),
             }
         )
         .withColumn("error", denoised(F.expr("actual_total - forecast_total")))

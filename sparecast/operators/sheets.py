@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from sparecast.errors import SchemaError
 from sparecast.functions.text import code_key, parse_number, quoted
 from sparecast.operators.demand import month_at
 from sparecast.operators.quality import require_columns
-from sparecast.periods import month_end
+from sparecast.periods import Calendar, month_end
 
 # The Spanish month names of column headings. September has two spellings.
 MONTH_NUMBERS = {
@@ -60,6 +61,12 @@ def sheet_months(sheet: DataFrame) -> dict[date, str]:
     return dict(sorted(columns.items()))
 
 
+def sheet_span(sheet: DataFrame) -> tuple[date, ...]:
+    """Every month from the sheet's first to its last, including any for which it has no column."""
+    months = list(sheet_months(sheet))
+    return Calendar(run_date=months[-1], history_start=months[0]).months
+
+
 def coded_rows(sheet: DataFrame) -> DataFrame:
     """Strip the item codes, and leave out the rows that have none."""
     require_columns(sheet, ["item_id"], "sheet")
@@ -71,28 +78,29 @@ def sheet_cells(sheet: DataFrame) -> DataFrame:
     months = sheet_months(sheet)
     return (
         coded_rows(sheet)
-        .select("row_no", "item_id", F.posexplode(_cells(months)).alias("position", "cell"))
+        .select("row_no", "item_id", F.posexplode(_cells(months.values())).alias("position", "cell"))
         .withColumns({"month": month_at("position", list(months)), "number": parse_number("cell")})
         .selectExpr("row_no", "month", "item_id", "coalesce(number, 0d) AS qty", "number IS NOT NULL AS readable")
     )
 
 
 def sheet_history(sheet: DataFrame) -> DataFrame:
-    """One series per item over `sheet_months`, summed over its rows; null where no cell is readable."""
-    months = sheet_months(sheet)
+    """One series per item over `sheet_span`, summed over its rows; null where no cell is readable."""
+    headings = list(map(sheet_months(sheet).get, sheet_span(sheet)))
 
     def sums(term: str) -> Column:
-        return F.expr("array(" + ", ".join(f"sum({term.format(position)})" for position in range(len(months))) + ")")
+        return F.expr("array(" + ", ".join(f"sum({term.format(position)})" for position in range(len(headings))) + ")")
 
     # Typed numbers have no fixed scale, so cells that cancel are told by how little is left of their magnitude.
     return (
         coded_rows(sheet)
-        .select("item_id", F.transform(_cells(months), parse_number).alias("cells"))
+        .select("item_id", F.transform(_cells(headings), parse_number).alias("cells"))
         .groupBy("item_id")
         .agg(sums("cells[{}]").alias("net"), sums("abs(cells[{}])").alias("gross"))
         .selectExpr("item_id", "zip_with(net, gross, (n, g) -> if(abs(n) <= 1e-14 * g, 0d, n)) AS series")
     )
 
 
-def _cells(months: dict[date, str]) -> Column:
-    return F.expr("array(" + ", ".join(f"string({quoted(heading)})" for heading in months.values()) + ")")
+def _cells(headings: Iterable[str | None]) -> Column:
+    cells = (f"string({quoted(heading) if heading else 'NULL'})" for heading in headings)
+    return F.expr(f"array({', '.join(cells)})")

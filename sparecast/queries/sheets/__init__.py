@@ -31,13 +31,13 @@ def demand_sheet_import(spark: SparkSession, data_dir: str, settings: Settings =
 def series_completeness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One ordered series per item of the demand sheet, flagging those with months missing."""
     sheet = _demand_sheet(spark, data_dir, settings)
-    return demand.series_completeness(sheets.sheet_history(sheet), len(sheets.sheet_months(sheet)))
+    return demand.series_completeness(sheets.sheet_history(sheet), len(sheets.sheet_span(sheet)))
 
 
 def sheet_model_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each item's best forecast model, straight from the demand sheet."""
     sheet = _demand_sheet(spark, data_dir, settings)
-    split = Split(tuple(sheets.sheet_months(sheet)), settings.horizon)
+    split = Split(sheets.sheet_span(sheet), settings.horizon)
     return best_model_per_item(holdout_backtest(demand.without_negative_months(sheets.sheet_history(sheet)), split))
 
 

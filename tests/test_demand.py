@@ -124,3 +124,8 @@ def test_typed_cells_that_cancel_are_no_sale(spark):
         spark, [("a", "0.1"), ("a ", "0.2"), ("a", "-0.3")], "item_id string, `Venta_Énero_2024` string"
     )
     assert tuples(sheets.sheet_history(sheet)) == [("a", [0])]
+
+
+def test_a_month_without_a_column_keeps_its_place_in_the_series(spark):
+    sheet = local_frame(spark, [("a", "3", "1")], "item_id string, venta_2024_03 string, venta_2024_01 string")
+    assert tuples(sheets.sheet_history(sheet)) == [("a", [1, None, 3])]

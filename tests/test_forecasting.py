@@ -134,6 +134,11 @@ def test_ties_between_models_go_by_rmse_then_forecast_then_name(spark):
     assert set(column(evaluation.best_model_per_item(backtest), "model").values()) == {"b"}
 
 
+def test_one_absurd_series_does_not_fail_the_others(spark):
+    backtest = intermittent.holdout_backtest(history(spark, {"typo": [1e300, 0] * 6, "a": [2] * 12}), split(12, 6))
+    assert column(evaluation.best_model_per_item(backtest), "forecast_total") == {"typo": None, "a": 12}
+
+
 def test_forecasting_demand_that_never_comes_ranks_as_infinite(spark):
     backtest = backtest_of(spark, ("a", "m", [0], [1]), ("b", "m", [2], [1]), ("c", "n", [0], [0]))
     summary = evaluation.winner_summary(evaluation.best_model_per_item(backtest), horizon=1)

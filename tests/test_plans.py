@@ -9,6 +9,7 @@ from sparecast.operators import labels, purchasing, quality, sales
 from sparecast.operators.ledger import SALES, signed_ledger
 from sparecast.queries import demand, forecasting, inventory, trade
 from sparecast.queries.context import DEFAULTS, plan
+from tests.builders import tuples
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +53,15 @@ def test_scans_are_filtered_and_read_only_the_columns_needed(spark, awkward_dir,
     assert "ReadSchema: struct<item_id:string>" in text
 
 
+def test_tables_that_are_partitioned_by_document_type_are_pruned(spark, awkward_dir, tmp_path, explained):
+    erp = plan(spark, awkward_dir, DEFAULTS).erp
+    for name in ("erp_documents", "erp_lines"):
+        erp.table(name).write.partitionBy("doc_type").parquet(str(tmp_path / f"{name}.parquet"))
+    sizes = trade.purchase_order_sizes(spark, str(tmp_path))
+    assert len(re.findall("PartitionFilters: .*= purchase_order", explained(sizes, "formatted"))) == 2
+    assert tuples(sizes) == tuples(trade.purchase_order_sizes(spark, awkward_dir))
+
+
 def test_distinct_counts_do_not_copy_lines(spark, awkward_dir, explained):
     assert "Expand" not in explained(trade.sales_metrics(spark, awkward_dir))
 

@@ -10,6 +10,7 @@ import pytest
 
 from sparecast.errors import ConfigurationError, KeyViolationError, NotStoredError, SchemaError
 from sparecast.frames import local_frame
+from sparecast.jobs.database_sync import extract_input_table, publish_to_database
 from sparecast.sources.database import Database
 from sparecast.sources.delimited import read_delimited, write_delimited
 from sparecast.sources.erp import Erp
@@ -168,6 +169,26 @@ class TestDatabase:
         assert tuples(database.read(query="SELECT CODE FROM stock WHERE QTY < 0")) == [("001ñ",)]
         assert database.read(query="SELECT * FROM stock WHERE QTY IS NULL", split_by="QTY").count() == 1
 
+    def test_publishing_upserts_the_tables_own_columns_unless_one_overflows(self, spark, database):
+        def advice(*rows):
+            return local_frame(spark, rows, "item_id string, score double").selectExpr("*", "1 AS unpublished")
+
+        column_types = "item_id VARCHAR(9), score DECIMAL(4, 2)"
+        database.append(advice(("a", 1), ("b", 2)).drop("unpublished"), "advice", column_types)
+        for _ in range(2):
+            publish_to_database(advice(("b", None), ("c", 3.456)), database, "advice")
+        with pytest.raises(SchemaError, match="score"):
+            publish_to_database(advice(("a", 5), ("d", 100)), database, "advice")
+        assert tuples(database.read(table="advice")) == [("a", 1), ("b", None), ("c", Decimal("3.46"))]
+
+    def test_an_extract_becomes_an_input_table(self, spark, database, tmp_path):
+        database.append(local_frame(spark, [(7, "Peña")], "CODE int, NAME string"), "makers", "NAME VARCHAR(9)")
+        query = 'SELECT CODE AS "brand_id", NAME AS "brand" FROM makers'
+        extract_input_table(database, "brands", query, str(tmp_path))
+        assert tuples(Erp(spark, str(tmp_path)).table("brands")) == [(7, "Peña")]
+        with pytest.raises(SchemaError, match="sellers.seller_id"):
+            extract_input_table(database, "sellers", query, str(tmp_path))
+
     def test_settings_are_required_and_never_shown(self, spark, database):
         assert "made-up" not in repr(database)
         with pytest.raises(ConfigurationError, match="user, password"):
