@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparecast.errors import ConfigurationError
-from sparecast.functions.text import quoted
+from sparecast.functions.sql import point, rows_for
+from sparecast.scratch import materialize
 
 Result = TypeVar("Result")
 
@@ -31,6 +32,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A `local_frame` to be broadcast in a join: a row per feature, segment or partition, never per item."""
+    return F.broadcast(local_frame(spark, rows, schema))
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a summary that must be small, and fail rather than truncate if it is not."""
     rows = df.take(max_rows + 1)
@@ -57,11 +63,18 @@ def join_by_item(items: DataFrame, *facts: DataFrame) -> DataFrame:
     return reduce(lambda joined, fact: joined.join(fact, "item_id", "left"), facts, items)
 
 
+def join_despite_hot_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate by that key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate that is
+    already partitioned by the key does not. Its checkpoint does.
+    """
+    return rows.join(materialize(per_key), key, how)
+
+
 def feature_values(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn numeric columns into (feature, value) rows, so that one aggregation describes them all."""
-    values = F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in features) + ")")
-    pairs = F.arrays_zip(F.lit(list(features)), values)
-    return df.select(*keep, F.inline(pairs).alias("feature", "value"))
+    return df.select(*keep, rows_for(features, point(features)).alias("feature", "value"))
 
 
 def log_findings(logger: logging.Logger, title: str, findings: DataFrame) -> None:

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparecast.functions.text import quoted
+from sparecast.functions.sql import array_of, double_literal, quoted
 
 # Send the kernels along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,18 +30,14 @@ class Cells(NamedTuple):
     scatter: np.ndarray
 
 
-def point(features: Sequence[str]) -> Column:
-    """The features of a row as an `array<double>`."""
-    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in features) + ")")
-
-
 def distances_to(features: Sequence[str], centres: np.ndarray) -> Column:
     """An array with the row's distance to each of a few centres."""
-    distances = (
-        "sqrt(" + " + ".join(f"pow({quoted(name)} - ({at!r}d), 2)" for name, at in zip(features, centre)) + ")"
-        for centre in centres.tolist()
-    )
-    return F.expr(f"CAST(array({', '.join(distances)}) AS array<double>)")
+
+    def distance(centre: np.ndarray) -> str:
+        gaps = (f"{quoted(name)} - {double_literal(at)}" for name, at in zip(features, centre, strict=True))
+        return "sqrt(" + " + ".join(f"pow({gap}, 2)" for gap in gaps) + ")"
+
+    return F.expr(array_of(map(distance, centres))).cast("array<double>")
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

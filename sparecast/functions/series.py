@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 from sparecast.functions.numbers import TICKS_PER_UNIT
+from sparecast.functions.sql import double_literal
 
 
 def first(series: str, months: int | str) -> str:
@@ -77,7 +78,7 @@ def quantile(ascending: str, length: int, probability: float) -> str:
     """A quantile of an already sorted series of known length, interpolating linearly."""
     position = probability * (length - 1)
     lower, upper = f"{ascending}[{math.floor(position)}]", f"{ascending}[{math.ceil(position)}]"
-    return f"({lower} + ({upper} - {lower}) * {position % 1}d)"
+    return f"({lower} + ({upper} - {lower}) * {double_literal(position % 1)})"
 
 
 def sale_positions(series: str) -> str:
@@ -104,7 +105,7 @@ def smoothed(series: str, weight: float) -> str:
 
     Moving the level by a share of the error keeps a constant series exactly constant.
     """
-    return f"aggregate({series}, get({series}, 0), (level, y) -> level + {float(weight)}d * (y - level))"
+    return f"aggregate({series}, get({series}, 0), (level, y) -> level + {double_literal(weight)} * (y - level))"
 
 
 def ticks_at(series: str, position: int | str) -> str:

@@ -16,11 +16,6 @@ _PLAIN_NUMBER = (
 )
 
 
-def quoted(name: str) -> str:
-    """Quote a column name so that Spark takes dots, spaces and accents in it literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def strip(text: Column | str) -> Column:
     """Remove outer white space, tabs and no-break spaces included."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparecast.config import Settings
+from sparecast.guards import require_columns
 from sparecast.operators import demand, evaluation
 from sparecast.operators.baselines import baseline_backtest
 from sparecast.operators.master import attributes_in
-from sparecast.operators.quality import require_columns
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.snapshots import Snapshot, SnapshotStore
 
 STAGE = "baselines"

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from sparecast.config import Settings
 from sparecast.errors import ConfigurationError
 from sparecast.frames import join_by_item
+from sparecast.guards import require_table_columns, require_unique
 from sparecast.operators import labels, quality
 from sparecast.operators.cluster_model import ClusterModel, fit_cluster_model
 from sparecast.operators.preprocessing import scaling_audit
 from sparecast.operators.profiling import scale_dominance
 from sparecast.operators.segments import segment_profiles
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.snapshots import Snapshot, SnapshotStore
 
 STAGE = "clustering"
@@ -29,11 +30,11 @@ def run_clustering(features: DataFrame, history: DataFrame, store: SnapshotStore
     options, run_date = settings.clustering, settings.calendar.run_date
     if len(options.labels) < options.count:
         raise ConfigurationError(f"{options.count} clusters need as many labels, but there are {len(options.labels)}")
-    quality.require_table_columns(
+    require_table_columns(
         {"features": features, "history": history}, {"features": ["item_id", *options.features], "history": ["item_id"]}
     )
     features = materialize(features.select("item_id", *options.features))
-    quality.require_unique(features, ["item_id"], "the features")
+    require_unique(features, ["item_id"], "the features")
 
     raw = quality.coerce_numeric(features, options.features)
     model, clustered = fit_cluster_model(raw, options.features, options.count, options.seed)

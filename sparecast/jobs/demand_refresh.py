@@ -11,7 +11,7 @@ from sparecast.functions.numbers import rounded
 from sparecast.operators.demand import demand_by_month
 from sparecast.operators.ledger import SALES, signed_ledger
 from sparecast.plans import Planning
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.tables import StoredTable
 
 

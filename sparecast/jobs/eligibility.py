@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparecast.config import Settings
+from sparecast.guards import require_columns
 from sparecast.operators.demand import to_panel
 from sparecast.operators.eligibility import ELIGIBILITY_COLUMNS, with_eligibility
 from sparecast.operators.master import attributes_in
 from sparecast.operators.profiling import class_distribution
-from sparecast.operators.quality import require_columns
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.snapshots import Snapshot, SnapshotStore
 
 STAGE = "eligibility"

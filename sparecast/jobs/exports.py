@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.guards import require_one_to_one
 from sparecast.jobs.replenishment import MASTER_TABLES
 from sparecast.operators import catalogue, demand, parameters, sales
 from sparecast.plans import Planning
+from sparecast.scratch import materialize
 from sparecast.sources.delimited import write_delimited
 from sparecast.sources.erp import Erp
 from sparecast.sources.folders import Folder
-from sparecast.sources.scratch import materialize
 from sparecast.sources.snapshots import Export, SnapshotStore
 
 logger = logging.getLogger(__name__)
@@ -95,7 +96,7 @@ def export_demand_matrix(planning: Planning, store: SnapshotStore) -> DataFrame:
     attributes = planning.branded_articles().select("item_id", "brand", "category")
     history = demand.without_negative_months(planning.with_history(attributes))
     matrix = materialize(demand.to_matrix(history, months, keep=["brand", "category"]))
-    demand.require_one_to_one(attributes, matrix)
+    require_one_to_one(attributes, matrix)
     dates = demand.matrix_dates(store.spark, months)
     store.save("demand_matrix", planning.calendar.run_date, matrix=Export(matrix), dates=Export(dates, ["month"]))
     return matrix

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sparecast.config import CANDIDATE_FEATURES, Settings
+from sparecast.guards import require_columns
 from sparecast.operators.behaviour import BEHAVIOUR_CLASSES, with_behaviour_classes
 from sparecast.operators.correlation import feature_correlations
 from sparecast.operators.features import with_demand_features
 from sparecast.operators.master import attributes_in
 from sparecast.operators.profiling import class_distribution
-from sparecast.operators.quality import require_columns
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.snapshots import Snapshot, SnapshotStore
 
 STAGE = "features"

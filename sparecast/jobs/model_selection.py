@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from sparecast.config import Settings
+from sparecast.guards import require_columns
 from sparecast.operators import evaluation
 from sparecast.operators.demand import without_negative_months
 from sparecast.operators.intermittent import holdout_backtest
-from sparecast.operators.quality import require_columns
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.snapshots import Snapshot, SnapshotStore
 
 STAGE = "model_selection"

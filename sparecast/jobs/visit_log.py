@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparecast.frames import concurrently
 from sparecast.operators.visits import accepted_visits, rejected_visits
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.tables import StoredTable
 
 

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.frames import concurrently, local_frame
-from sparecast.functions.distances import point
+from sparecast.frames import concurrently, lookup_table
+from sparecast.functions.sql import point
 from sparecast.operators.profiling import class_labels
 from sparecast.operators.projection import with_principal_components
 
@@ -86,7 +86,7 @@ def with_density_clusters(items: DataFrame, axes: Sequence[str]) -> DataFrame:
         .where(f"occupied AND nearby >= {max(_DENSE_ITEMS, _DENSE_SHARE * size)}")
     )
     regions = _regions({tuple(row.cube): row.nearby for row in dense.collect()})
-    lookup = local_frame(items.sparkSession, regions.items(), "cube array<bigint>, density_cluster int")
+    lookup = lookup_table(items.sparkSession, regions.items(), "cube array<bigint>, density_cluster int")
     return placed.join(lookup, "cube", "left").fillna({"density_cluster": NOISE}).drop("cube")
 
 

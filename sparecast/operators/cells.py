@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.distances import Cells, nearest_cell
+from sparecast.functions.sql import array_of
 from sparecast.operators.ranking import top_per_group
 
 
 def mean_point(dimensions: int) -> Column:
     """Aggregate: the mean of the `point` arrays."""
-    return F.expr("array(" + ", ".join(f"avg(point[{axis}])" for axis in range(dimensions)) + ")")
+    return F.expr(array_of(f"avg(point[{axis}])" for axis in range(dimensions)))
 
 
 def draw_anchors(points: DataFrame, count: int, seed: int) -> np.ndarray:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.frames import concurrently, local_frame
-from sparecast.functions.distances import nearest_centres, point
+from sparecast.functions.distances import nearest_centres
 from sparecast.functions.numbers import percent
+from sparecast.functions.sql import point, rows_for
 from sparecast.operators.kmeans import Clustering, fit_kmeans
 from sparecast.operators.preprocessing import Scaling, apply_scaling
 from sparecast.operators.segments import segment_quality, segment_silhouettes
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 
 _SWEEP_SCHEMA = (
     "k int, n bigint, inertia double, silhouette double, calinski_harabasz double, davies_bouldin double, place int"
@@ -59,8 +60,8 @@ def compare_clusterings(
     features = [one.feature for one in scaling]
     scaled = materialize(apply_scaling(items.select("item_id", *features, point(features).alias("raw")), scaling))
     fits = fit_kmeans(scaled, features, counts, seed)
-    per_count = F.inline(F.arrays_zip(F.lit(list(fits)), "clusters")).alias("k", "cluster")
-    per_feature = F.inline(F.arrays_zip(F.lit(features), point(features), "raw")).alias("feature", "scaled", "unscaled")
+    per_count = rows_for(fits, "clusters").alias("k", "cluster")
+    per_feature = rows_for(features, point(features), "raw").alias("feature", "scaled", "unscaled")
     return (
         _with_cluster_per_count(scaled, features, fits)
         .select(*features, "raw", per_count)

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.frames import collect_bounded, local_frame
+from sparecast.guards import require_columns
 from sparecast.operators.kmeans import fit_kmeans, with_clusters, with_nearest_centre
 from sparecast.operators.preprocessing import FeatureScaling, Scaling, apply_scaling, fit_scaling, scaling_table
-from sparecast.operators.quality import require_columns
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 
 _MAX_FEATURES = 1_000
 

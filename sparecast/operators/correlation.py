@@ -11,7 +11,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 
 from sparecast.frames import local_frame
-from sparecast.functions.distances import point
+from sparecast.functions.sql import point
 
 REDUNDANT = 0.85
 PRUNING_THRESHOLDS = (REDUNDANT, 0.70)

@@ -12,10 +12,10 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparecast.errors import KeyViolationError
 from sparecast.frames import local_frame
 from sparecast.functions import series
 from sparecast.functions.numbers import TICKS_PER_UNIT, quantity_sum, ticks
+from sparecast.functions.sql import array_of, rows_for
 from sparecast.operators.ledger import item_documents
 from sparecast.periods import Calendar
 
@@ -38,9 +38,7 @@ def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, coun
         ledger.withColumns({"position": _position("doc_date", months), "ticks": ticks("net_qty")})
         .fillna({"ticks": 0.0})
         .groupBy("item_id")
-        .agg(
-            F.expr(f"array({', '.join(monthly_sums)}) AS series"), *[sums.alias(name) for name, sums in totals.items()]
-        )
+        .agg(F.expr(array_of(monthly_sums)).alias("series"), *[total.alias(name) for name, total in totals.items()])
     )
     never_sold = {"series": F.array_repeat(F.lit(0.0), len(months)), **{name: F.lit(0) for name in totals}}
     return items.join(sold, "item_id", "left").withColumns(
@@ -64,8 +62,8 @@ def without_negative_months(history: DataFrame) -> DataFrame:
 
 def month_at(position: str, months: Sequence[date]) -> Column:
     """The month at a position, counted from 0, of a series."""
-    dates = ", ".join(f"DATE '{month}'" for month in months)
-    return F.expr(f"get(array({dates}), {position})")
+    dates = array_of(f"DATE '{month}'" for month in months)
+    return F.expr(f"get({dates}, {position})")
 
 
 def _position(day: str, months: Sequence[date]) -> Column:
@@ -81,7 +79,7 @@ def to_panel(history: DataFrame, months: Sequence[date], keep: Sequence[str] = (
 def from_panel(panel: DataFrame, months: Sequence[date]) -> DataFrame:
     """Collect (item_id, month, qty) rows into one series per item. A month without a row becomes null."""
     sums = (f"double(sum(qty) FILTER (WHERE month = DATE '{month}'))" for month in months)
-    return panel.groupBy("item_id").agg(F.expr(f"array({', '.join(sums)}) AS series"))
+    return panel.groupBy("item_id").agg(F.expr(array_of(sums)).alias("series"))
 
 
 def month_column(month: date) -> str:
@@ -119,20 +117,10 @@ def matrix_dates(spark: SparkSession, months: Sequence[date]) -> DataFrame:
     return local_frame(spark, [(month_column(month), month) for month in months], "column_name string, month date")
 
 
-def require_one_to_one(attributes: DataFrame, matrix: DataFrame) -> None:
-    """Stop unless both tables hold exactly the same items, each once."""
-    sides = attributes.selectExpr("item_id", "true AS described").union(matrix.selectExpr("item_id", "false"))
-    counts = sides.groupBy("item_id").agg(
-        F.expr("count_if(described) AS attribute_rows"), F.expr("count_if(NOT described) AS matrix_rows")
-    )
-    if examples := counts.where("attribute_rows <> 1 OR matrix_rows <> 1").take(5):
-        raise KeyViolationError(f"Attributes and matrix do not match one to one: {[row.asDict() for row in examples]}")
-
-
 def annual_demand(history: DataFrame, months: Sequence[date]) -> DataFrame:
     """Net units per item and calendar year."""
-    years = F.lit(sorted({month.year for month in months}))
-    return history.select("item_id", F.inline(F.arrays_zip(years, F.array(*year_columns(months)))).alias("year", "qty"))
+    years = sorted({month.year for month in months})
+    return history.select("item_id", rows_for(years, F.array(*year_columns(months))).alias("year", "qty"))
 
 
 def negative_demand_audit(history: DataFrame, months: Sequence[date]) -> DataFrame:

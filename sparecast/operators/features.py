@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparecast.functions import series
 from sparecast.functions.numbers import TOLERANCE, denoised
+from sparecast.functions.sql import array_of, double_literal
 from sparecast.periods import WINDOW_MONTHS
 
 SIZE_FEATURES = (
@@ -89,8 +90,8 @@ def with_gap_features(history: DataFrame) -> DataFrame:
 def with_trend_features(history: DataFrame) -> DataFrame:
     """Add the least-squares slope per month, and the correlation of the first year with the second."""
     offsets = [position - (WINDOW_MONTHS - 1) / 2 for position in range(WINDOW_MONTHS)]
-    centred_time = "array(" + ", ".join(f"{offset}d" for offset in offsets) + ")"
-    slope = f"{series.dot('_window', centred_time)} / {sum(offset * offset for offset in offsets)}d"
+    centred_time = array_of(map(double_literal, offsets))
+    slope = f"{series.dot('_window', centred_time)} / {double_literal(sum(offset**2 for offset in offsets))}"
     covariation = series.dot(series.centred("_earlier"), series.centred("_later"))
     spread = f"sqrt({series.squared_deviations('_earlier')} * {series.squared_deviations('_later')})"
     no_net_sales = f"{series.total('_earlier')} = 0 AND {series.total('_later')} = 0"

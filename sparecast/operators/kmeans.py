@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
-from sparecast.functions.distances import Cells, distances_to, nearest_centres, point, squared_distances
+from sparecast.functions.distances import Cells, distances_to, nearest_centres, squared_distances
+from sparecast.functions.sql import point
 from sparecast.operators.cells import draw_anchors, mean_point, summarise
 
 logger = logging.getLogger(__name__)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.config import ClusterLabel
+from sparecast.frames import join_despite_hot_keys
 from sparecast.functions.numbers import percent
 from sparecast.functions.text import code_key, strip
-from sparecast.sources.scratch import join_despite_hot_keys
 
 
 def with_cluster_labels(items: DataFrame, labels: Sequence[ClusterLabel]) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions.text import name_key, parse_number
-from sparecast.operators.quality import duplicate_keys, require_columns
+from sparecast.guards import require_columns
+from sparecast.operators.quality import duplicate_keys
 
 CLASSIFICATION = ("category", "subcategory", "item_type")
 

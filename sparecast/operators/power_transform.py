@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.frames import feature_values, local_frame
+from sparecast.frames import feature_values, lookup_table
 
 _POWER_LIMIT = 5.0
 _GRID_POINTS = 17
@@ -68,7 +68,7 @@ def _log_likelihoods(
     shifts: Mapping[str, float],
 ) -> dict[str, np.ndarray]:
     trials = [(name, power, shifts[name]) for name, grid in grids.items() for power in grid]
-    numbered = local_frame(
+    numbered = lookup_table(
         items.sparkSession,
         [(number, *trial) for number, trial in enumerate(trials)],
         "trial int, feature string, power double, shift double",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.frames import concurrently, feature_values, local_frame
-from sparecast.functions.text import quoted
+from sparecast.functions.sql import double_literal, quoted
 from sparecast.operators.power_transform import fit_powers, yeo_johnson
 from sparecast.operators.profiling import QUARTILES, moments
 from sparecast.operators.quantiles import quantile_neighbours
@@ -46,17 +46,17 @@ class FeatureScaling:
         value = f"double({quoted(self.feature)})"
         if self.lower_limit is None:
             return value
-        return f"least(greatest({value}, {self.lower_limit!r}d), {self.upper_limit!r}d)"
+        return f"least(greatest({value}, {double_literal(self.lower_limit)}), {double_literal(self.upper_limit)})"
 
     def treated(self) -> str:
         if self.treatment == "log1p":
             return f"log1p(greatest({self.clipped()}, 0d))"
         if self.treatment == "yeo_johnson":
-            return yeo_johnson(self.clipped(), f"{self.yj_lambda!r}d")
+            return yeo_johnson(self.clipped(), double_literal(self.yj_lambda))
         return self.clipped()
 
     def scaled(self) -> str:
-        return f"({self.treated()} - ({self.median!r}d)) / {self.spread!r}d"
+        return f"({self.treated()} - {double_literal(self.median)}) / {double_literal(self.spread)}"
 
 
 Scaling = Sequence[FeatureScaling]

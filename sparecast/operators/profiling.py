@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparecast.frames import feature_values
 from sparecast.functions.numbers import TOLERANCE, percent, rounded
-from sparecast.functions.text import quoted
+from sparecast.functions.sql import array_of, quoted, rows_for
 from sparecast.operators.quantiles import exact_quantiles
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -132,9 +132,8 @@ def scale_dominance(scaled: DataFrame, features: Sequence[str], max_std: float =
 
 def class_labels(items: DataFrame, variables: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn class columns into (variable, label) rows. An item without a label belongs to no class."""
-    labels = F.expr("array(" + ", ".join(f"string({quoted(name)})" for name in variables) + ")")
-    pairs = F.arrays_zip(F.lit(list(variables)), labels)
-    return items.select(*keep, F.inline(pairs).alias("variable", "label")).where("label IS NOT NULL")
+    labels = F.expr(array_of(f"string({quoted(name)})" for name in variables))
+    return items.select(*keep, rows_for(variables, labels).alias("variable", "label")).where("label IS NOT NULL")
 
 
 def class_distribution(items: DataFrame, variables: Sequence[str]) -> DataFrame:

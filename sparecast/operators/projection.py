@@ -10,8 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.distances import point
-from sparecast.functions.text import quoted
+from sparecast.functions.sql import double_literal, point, quoted
 from sparecast.operators.cells import mean_point
 
 
@@ -28,12 +27,11 @@ def with_principal_components(items: DataFrame, features: Sequence[str], count:
         model = PCA(k=count, inputCol="point").fit(points.select(array_to_vector("point").alias("point")))
         axes, explained = model.pc.toArray().T, np.nan_to_num(model.explainedVariance.toArray())
 
+    centred = [f"({quoted(name)} - {double_literal(at or 0)})" for name, at in zip(features, mean, strict=True)]
     columns = {}
     for number, axis in enumerate(axes, start=1):
-        signed = (axis * np.sign(axis[np.abs(axis).argmax()])).tolist()
-        terms = (
-            f"({quoted(name)} - ({at or 0.0!r}d)) * ({weight!r}d)" for name, at, weight in zip(features, mean, signed)
-        )
+        weights = axis * np.sign(axis[np.abs(axis).argmax()])
+        terms = (f"{value} * {double_literal(weight)}" for value, weight in zip(centred, weights, strict=True))
         columns[f"pc{number}"] = F.expr(" + ".join(terms))
     for number, share in enumerate(explained.tolist(), start=1):
         columns[f"explained_{number}"] = F.lit(share)

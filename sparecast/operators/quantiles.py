@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.frames import broadcast_if_small
+from sparecast.functions.sql import rows_for
 
 _ACCURACY = 10_000
 # Three times the sketch's guaranteed rank error.
@@ -74,6 +75,6 @@ def approximate_percentiles(values: DataFrame, by: Sequence[str], percents: Sequ
     return (
         values.groupBy(*by)
         .agg(estimates.alias("estimates"), F.count("value").alias("n"))
-        .select(*by, "n", F.inline(F.arrays_zip(F.lit(list(percents)), "estimates")).alias("pct", "value"))
+        .select(*by, "n", rows_for(percents, "estimates").alias("pct", "value"))
         .select(*by, "pct", "n", "value")
     )

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparecast.frames import broadcast_if_small, local_frame
-from sparecast.sources.scratch import materialize
+from sparecast.frames import broadcast_if_small, lookup_table
+from sparecast.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -36,7 +36,7 @@ def rank_all(df: DataFrame, order: Order, running_sum: str | None = None) -> Dat
     totals = sorted(ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(amount).alias("amount")).collect())
     *rows_before, _ = accumulate((total.rows for total in totals), initial=0)
     *amounts_before, grand_total = accumulate((total.amount for total in totals), initial=0.0)
-    starts = local_frame(
+    starts = lookup_table(
         df.sparkSession,
         zip((total["_range"] for total in totals), rows_before, amounts_before, strict=True),
         "_range int, _rows_before bigint, _amount_before double",

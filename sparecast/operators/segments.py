@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from sparecast.frames import collect_bounded, feature_values, local_frame
-from sparecast.functions.distances import point, summed_distances
+from sparecast.frames import collect_bounded, feature_values, local_frame, lookup_table
+from sparecast.functions.distances import summed_distances
 from sparecast.functions.numbers import first_match, rounded
+from sparecast.functions.sql import point
 from sparecast.operators.cells import draw_group_anchors, mean_point, summarise
 from sparecast.operators.profiling import class_labels, moments
 
@@ -36,7 +37,7 @@ def segment_quality(items: DataFrame, features: Sequence[str], variables: Sequen
     segment = ["variable", "label"]
     points = class_labels(items.withColumn("point", point(features)), variables, keep=["point"])
     centres = points.groupBy(*segment).agg(mean_point(len(features)).alias("centre"))
-    known = local_frame(
+    known = lookup_table(
         items.sparkSession,
         collect_bounded(centres, _MAX_SEGMENTS, "segments"),
         "variable string, label string, centre array<double>",
@@ -88,7 +89,7 @@ def segment_silhouettes(
     if not segments:
         return local_frame(items.sparkSession, [], "variable string, label string, items bigint, silhouette double")
     owners = [variable for variable, _, _ in segments]
-    numbered = local_frame(
+    numbered = lookup_table(
         items.sparkSession,
         [(*row, group, owners.index(row.variable), owners.count(row.variable)) for group, row in enumerate(segments)],
         "variable string, label string, size bigint, group int, first_group int, groups int",

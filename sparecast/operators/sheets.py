@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import SchemaError
-from sparecast.functions.text import code_key, parse_number, quoted
+from sparecast.functions.sql import array_of, quoted
+from sparecast.functions.text import code_key, parse_number
+from sparecast.guards import require_columns
 from sparecast.operators.demand import month_at
-from sparecast.operators.quality import require_columns
 from sparecast.periods import Calendar, month_end
 
 # The Spanish month names of column headings. September has two spellings.
@@ -89,7 +90,7 @@ def sheet_history(sheet: DataFrame) -> DataFrame:
     headings = list(map(sheet_months(sheet).get, sheet_span(sheet)))
 
     def sums(term: str) -> Column:
-        return F.expr("array(" + ", ".join(f"sum({term.format(position)})" for position in range(len(headings))) + ")")
+        return F.expr(array_of(f"sum({term.format(position)})" for position in range(len(headings))))
 
     # Typed numbers have no fixed scale, so cells that cancel are told by how little is left of their magnitude.
     return (
@@ -102,5 +103,4 @@ def sheet_history(sheet: DataFrame) -> DataFrame:
 
 
 def _cells(headings: Iterable[str | None]) -> Column:
-    cells = (f"string({quoted(heading) if heading else 'NULL'})" for heading in headings)
-    return F.expr(f"array({', '.join(cells)})")
+    return F.expr(array_of(f"string({quoted(heading) if heading else 'NULL'})" for heading in headings))

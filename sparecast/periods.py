@@ -46,6 +46,10 @@ class Calendar:
     def window_start(self) -> date:
         return months_before(self.run_date, WINDOW_MONTHS)
 
+    @property
+    def window(self) -> tuple[date, date]:
+        return self.window_start, self.run_date
+
     @property
     def months(self) -> tuple[date, ...]:
         start, end = self.history_start, self.run_date

@@ -20,8 +20,8 @@ from sparecast.operators.features import with_demand_features
 from sparecast.operators.labels import with_cluster_labels
 from sparecast.operators.ledger import PURCHASES, SALES, Trade, signed_ledger
 from sparecast.periods import Calendar
+from sparecast.scratch import materialize
 from sparecast.sources.erp import Erp
-from sparecast.sources.scratch import materialize
 
 # About two thousand articles, which is enough per-item arithmetic to be worth a task.
 _CATALOGUE_BYTES_PER_TASK = 64 * 1024
@@ -59,22 +59,16 @@ class Planning:
         return self._ledger(trade, lines, max(self.calendar.history_start, self.calendar.window_start))
 
     def _ledger(self, trade: Trade, lines: DataFrame | None, start: date) -> DataFrame:
-        return signed_ledger(
-            self.documents, self.lines if lines is None else lines, trade, start, self.calendar.run_date
-        )
+        lines = self.lines if lines is None else lines
+        return signed_ledger(self.documents, lines, trade, start, self.calendar.run_date)
 
     def lead_times(self) -> DataFrame:
-        receipts = purchasing.receipt_lines(
-            self.documents, self.lines, self.calendar.window_start, self.calendar.run_date
-        )
-        return purchasing.lead_times(
-            purchasing.deliveries(receipts, purchasing.order_lines(self.documents, self.lines))
-        )
+        orders = purchasing.order_lines(self.documents, self.lines)
+        receipts = purchasing.receipt_lines(self.documents, self.lines, *self.calendar.window)
+        return purchasing.lead_times(purchasing.deliveries(receipts, orders))
 
     def order_sizes(self) -> DataFrame:
-        return purchasing.purchase_order_sizes(
-            self.documents, self.lines, self.calendar.window_start, self.calendar.run_date
-        )
+        return purchasing.purchase_order_sizes(self.documents, self.lines, *self.calendar.window)
 
     def branded_articles(self) -> DataFrame:
         """The whole catalogue, with each article's `brand` if it has a known one."""
@@ -167,7 +161,5 @@ class Planning:
         items = self.forecastable_features(list(dict.fromkeys([*options.features, *columns])))
         features = materialize(items.select("item_id", *options.features))
         model, _ = fit_cluster_model(features, options.features, options.count, options.seed)
-        placed = model.assign(items.withColumn("unscaled", F.struct(*columns))).select(
-            "item_id", "unscaled.*", "cluster"
-        )
-        return with_cluster_labels(placed, options.labels)
+        placed = model.assign(items.withColumn("unscaled", F.struct(*columns)))
+        return with_cluster_labels(placed.select("item_id", "unscaled.*", "cluster"), options.labels)

@@ -13,7 +13,7 @@ from sparecast.operators.preprocessing import apply_scaling, fit_scaling
 from sparecast.operators.profiling import class_profiles
 from sparecast.operators.projection import with_principal_components
 from sparecast.queries.context import DEFAULTS, fresh_store, plan
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

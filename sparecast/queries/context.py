@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 from sparecast.config import Settings
 from sparecast.periods import Calendar
 from sparecast.plans import Planning
+from sparecast.scratch import scratch_location
 from sparecast.sources.erp import Erp
-from sparecast.sources.scratch import scratch_location
 from sparecast.sources.snapshots import SnapshotStore
 
 DEFAULTS = Settings(Calendar(run_date=date(2026, 7, 18), history_start=date(2024, 1, 1)))

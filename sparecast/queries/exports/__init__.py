@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparecast.config import Settings
 from sparecast.jobs import exports
 from sparecast.queries.context import DEFAULTS, fresh_store, plan
+from sparecast.scratch import scratch_location
 from sparecast.sources.delimited import read_delimited, write_delimited
-from sparecast.sources.scratch import scratch_location
 
 
 def item_master_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

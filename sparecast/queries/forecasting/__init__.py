@@ -12,7 +12,7 @@ from sparecast.operators.candidates import candidate_backtest
 from sparecast.operators.demand import without_negative_months
 from sparecast.operators.policy import with_available_stock
 from sparecast.queries.context import DEFAULTS, plan
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from sparecast.jobs.demand_refresh import demand_table, refresh_demand
 from sparecast.jobs.visit_log import VisitLog
 from sparecast.operators.visits import visits_per_month
 from sparecast.queries.context import DEFAULTS, plan
-from sparecast.sources.scratch import scratch_location
+from sparecast.scratch import scratch_location
 from sparecast.sources.tables import StoredTable
 from sparecast.streaming.alerts import start_reorder_alerts
 from sparecast.streaming.batches import StreamOptions

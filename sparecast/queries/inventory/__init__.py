@@ -14,8 +14,8 @@ from sparecast.operators import catalogue, classes, parameters, policy
 from sparecast.operators.profiling import class_crosstab, class_distribution
 from sparecast.operators.quality import overflow_rows
 from sparecast.queries.context import DEFAULTS, plan
+from sparecast.scratch import materialize
 from sparecast.sources.schemas import schema_of
-from sparecast.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

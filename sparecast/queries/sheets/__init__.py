@@ -14,7 +14,7 @@ from sparecast.operators.evaluation import best_model_per_item
 from sparecast.operators.intermittent import holdout_backtest
 from sparecast.periods import Split
 from sparecast.queries.context import DEFAULTS, fresh_store, plan
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 
 AUDITED_TABLES = ("articles", "warehouse_stock", "erp_documents", "erp_lines", "demand_sheet")
 REQUIRED_COLUMNS = {

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparecast.config import Settings
 from sparecast.jobs import baselines, clustering, cycle, eligibility, features, model_selection, replenishment
 from sparecast.queries.context import DEFAULTS, fresh_store, plan
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 
 _HISTORY_COLUMNS = ("description", "category", "subcategory", "item_type", "brand", "uom", "series")
 

@@ -33,12 +33,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a reliable checkpoint, for callers that pass over it several times."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-def join_despite_hot_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may hold any share, to an aggregate by that key.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate that is
-    already partitioned by the key does not. Its checkpoint does.
-    """
-    return rows.join(materialize(per_key), key, how)

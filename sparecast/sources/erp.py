@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.frames import concurrently
-from sparecast.operators.quality import require_table_columns
+from sparecast.guards import require_table_columns
 from sparecast.sources.delimited import read_sheet
 from sparecast.sources.folders import Folder
 from sparecast.sources.schemas import INPUT_SCHEMAS

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from sparecast.errors import NotStoredError
 from sparecast.frames import concurrently
-from sparecast.operators.quality import require_columns
+from sparecast.guards import require_columns
 from sparecast.sources.delimited import write_delimited
 from sparecast.sources.folders import Folder, commit_version, latest_version, next_version
 

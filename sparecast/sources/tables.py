@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sparecast.errors import NotStoredError, SchemaError
 from sparecast.frames import collect_bounded
-from sparecast.operators.quality import require_unique
+from sparecast.guards import require_unique
 from sparecast.sources.folders import Folder, Version, commit_version, latest_version, next_version
 
 Notes = dict[str, Any]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparecast.operators.policy import URGENT_DECISIONS, with_purchase_decision, with_reorder_point
 from sparecast.operators.sales import units_sold
 from sparecast.plans import Planning
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.tables import StoredTable
 from sparecast.streaming.batches import StreamOptions, for_each_change
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparecast.errors import ConfigurationError
 from sparecast.operators import purchasing
 from sparecast.plans import Planning
-from sparecast.sources.scratch import materialize
+from sparecast.scratch import materialize
 from sparecast.sources.tables import StoredTable
 from sparecast.streaming.batches import StreamOptions, for_each_batch
 
@@ -57,7 +57,7 @@ def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, opt
             log.orders.append(purchasing.order_lines(documents, arrived), notes)
         orders = log.orders.read()
 
-        receipts = purchasing.receipt_lines(documents, arrived, calendar.window_start, calendar.run_date)
+        receipts = purchasing.receipt_lines(documents, arrived, *calendar.window)
         receipts = materialize(receipts.unionByName(log.waiting.read()) if log.waiting.exists() else receipts)
         if lacks_batch(log.deliveries):
             log.deliveries.append(purchasing.deliveries(receipts, orders), notes)

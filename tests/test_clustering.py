@@ -14,7 +14,7 @@ AXES = ["x0", "x1", "x2"]
 
 
 def planted(sizes=(400, 300, 200)):
-    """Well separated round groups in three dimensions, the largest first."""
+    """Well separated spherical groups in three dimensions, the largest first."""
     groups = np.repeat(np.arange(len(sizes)), sizes)
     return 20 * np.eye(3)[groups] + np.random.default_rng(2).normal(size=(len(groups), 3)), groups
 

@@ -4,6 +4,7 @@ import pytest
 
 from sparecast.errors import KeyViolationError, SchemaError
 from sparecast.frames import local_frame
+from sparecast.guards import require_one_to_one
 from sparecast.operators import demand, sheets
 from sparecast.operators.behaviour import BEHAVIOUR_CLASSES, with_behaviour_classes
 from sparecast.operators.features import with_demand_features
@@ -85,9 +86,9 @@ def test_matrix_and_attributes_must_hold_the_same_items_once(spark, other):
     def items(codes):
         return local_frame(spark, [(code,) for code in codes], "item_id string")
 
-    demand.require_one_to_one(items("ab"), items("ba"))
+    require_one_to_one(items("ab"), items("ba"))
     with pytest.raises(KeyViolationError):
-        demand.require_one_to_one(items("ab"), items(other))
+        require_one_to_one(items("ab"), items(other))
 
 
 @pytest.mark.parametrize(

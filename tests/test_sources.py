@@ -11,10 +11,10 @@ import pytest
 from sparecast.errors import ConfigurationError, KeyViolationError, NotStoredError, SchemaError
 from sparecast.frames import local_frame
 from sparecast.jobs.database_sync import extract_input_table, publish_to_database
+from sparecast.scratch import shared_folder
 from sparecast.sources.database import Database
 from sparecast.sources.delimited import read_delimited, write_delimited
 from sparecast.sources.erp import Erp
-from sparecast.sources.scratch import shared_folder
 from sparecast.sources.tables import StoredTable
 from tests.builders import arrow_table, tuples, write_tables
 
