@@ -33,10 +33,12 @@ def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, coun
         totals["net_invoices"] = F.sum(F.when(in_window, F.col("sign")))
 
     months = calendar.months
-    monthly_sums = (f"sum(if(position = {position}, ticks, 0d)) / {TICKS_PER_UNIT}" for position in range(len(months)))
+    monthly_sums = (
+        f"coalesce(sum(ticks) FILTER (WHERE position = {position}) / {TICKS_PER_UNIT}, 0d)"
+        for position in range(len(months))
+    )
     sold = (
         ledger.withColumns({"position": _position("doc_date", months), "ticks": ticks("net_qty")})
-        .fillna({"ticks": 0.0})
         .groupBy("item_id")
         .agg(F.expr(array_of(monthly_sums)).alias("series"), *[total.alias(name) for name, total in totals.items()])
     )
