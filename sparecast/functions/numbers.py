@@ -40,8 +40,12 @@ def denoised(value: Column | str, tolerance: float = TOLERANCE) -> Column:
 
 
 def finite_or_null(value: Column | str) -> Column:
-    """Turn NaN and both infinities into null. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), as_column(value))
+    """Turn NaN and both infinities into null.
+
+    The remainder by infinity is NaN for exactly those and the value itself otherwise. Unlike a CASE, it evaluates a
+    costly `value` only once.
+    """
+    return F.nanvl(as_column(value) % float("inf"), F.lit(None))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparecast.functions.numbers import finite_or_null
+
 # The characters with Unicode's White_Space property. Spark's plain trim removes only U+0020.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -46,8 +48,7 @@ def parse_number(text: Column | str) -> Column:
 
     A bare cast is too lenient for typed cells: it accepts `5d`, `NaN` and `inf`.
     """
-    number = F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    return finite_or_null(F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast("double"))
 
 
 def party_label(code: Column, name: Column) -> Column:

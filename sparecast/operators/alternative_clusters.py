@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.frames import concurrently, lookup_table
-from sparecast.functions.sql import point
+from sparecast.functions.sql import array_of, point
 from sparecast.operators.profiling import class_labels
 from sparecast.operators.projection import with_principal_components
 
@@ -22,6 +22,7 @@ Cube = tuple[int, ...]
 
 _COMPONENTS = ("pc1", "pc2", "pc3")
 _STEPS = tuple(product((-1, 0, 1), repeat=3))
+_BLUR = 0.01
 _DENSE_ITEMS = 8
 _DENSE_SHARE = 0.002
 # A mixture component cannot have a full covariance in three dimensions with fewer distinct points.
@@ -53,13 +54,17 @@ def _with_fitted_clusters(projected: DataFrame, features: Sequence[str], count:
     vectors = projected.withColumns(
         {"vector": array_to_vector(point(features)), "components": array_to_vector(point(_COMPONENTS))}
     )
+    # MLlib puts no floor under a component's variance, so one can collapse onto identical items. A slight,
+    # repeatable blur of the training points acts as that floor.
+    blur = (f"{axis} + {_BLUR} * xxhash64(item_id, '{axis}') / pow(2, 63)" for axis in _COMPONENTS)
+    blurred = projected.select(array_to_vector(F.expr(array_of(blur))).alias("components"))
+
     mixture = GaussianMixture(k=count, seed=seed, maxIter=30, featuresCol="components", predictionCol="mixture_cluster")
     hierarchy = BisectingKMeans(
         k=count, seed=seed, maxIter=10, featuresCol="vector", predictionCol="hierarchical_cluster"
     )
-    mixed, divided = concurrently(
-        projected.sparkSession, [lambda: mixture.fit(vectors), lambda: hierarchy.fit(vectors)]
-    )
+    fits = [lambda: mixture.fit(blurred), lambda: hierarchy.fit(vectors)]
+    mixed, divided = concurrently(projected.sparkSession, fits)
     return divided.transform(mixed.transform(vectors)).withColumn(
         "mixture_probability", F.array_max(vector_to_array("probability"))
     )

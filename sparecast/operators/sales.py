@@ -100,6 +100,7 @@ def top_customers(totals: DataFrame, count: int = MAIN_CUSTOMERS) -> DataFrame:
 
 
 def _summed_by(totals: DataFrame, party: Sequence[str]) -> DataFrame:
+    """Sum totals up to one row per item and `party`, unless that is their grain already."""
     if totals.columns == ["item_id", *party, "units", "net_documents", "last_date"]:
         return totals
     return totals.groupBy("item_id", *party).agg(

@@ -112,6 +112,14 @@ def test_all_alternative_methods_find_planted_groups_and_density_flags_the_loner
     )
 
 
+def test_identical_items_do_not_swallow_the_whole_mixture(spark):
+    matrix = np.vstack([np.random.default_rng(4).standard_t(2, size=(40, 3)), np.zeros((400, 3))])
+    compared = alternative_clusters.with_alternative_clusters(points(spark, matrix), AXES)
+    found = compared.toPandas().sort_values("item_id").mixture_cluster.tolist()
+    assert len(set(found[40:])) == 1
+    assert found[-1] not in found[:40]
+
+
 def test_adjusted_rand_index_of_a_worked_example(spark):
     items = points(
         spark, np.zeros((4, 1)), base=[0, 0, 1, 1], renamed=[7, 7, 3, 3], split=[0, 0, 1, 2], crossed=[0, 1, 0, 1]

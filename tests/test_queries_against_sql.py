@@ -1,5 +1,8 @@
 """Every ready-made query whose result plain SQL can state must give exactly that result."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from sparecast.queries.listing import all_queries
@@ -27,3 +30,8 @@ def test_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", END_RESULTS)
 def test_sample_tables(spark, sample_dir, name):
     assert_same_table(QUERIES[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+
+
+def test_the_documentation_lists_every_query():
+    listing = Path(__file__).parents[1] / "docs" / "queries.md"
+    assert set(re.findall(r"^\| `(\w+)`", listing.read_text(), re.MULTILINE)) == set(QUERIES)
