@@ -87,8 +87,8 @@ def sale_positions(series: str) -> str:
 
 
 def steps(positions: str) -> str:
-    """The differences between consecutive positions, the first one counted from 0."""
-    return f"array_compact(zip_with({positions}, concat(array(0), {positions}), (p, previous) -> double(p - previous)))"
+    """The differences between consecutive elements of the column `positions`, the first one counted from 0."""
+    return f"transform({positions}, (p, i) -> double(p - coalesce(get({positions}, i - 1), 0)))"
 
 
 def longest_zero_run(series: str) -> str:

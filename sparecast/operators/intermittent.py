@@ -23,10 +23,6 @@ from sparecast.periods import WINDOW_MONTHS, Split
 
 MODELS = ("croston", "croston_optimized", "croston_sba", "dummy_mean_24", "imapa", "tsb")
 
-_SIZES = series.positives("series")
-_POSITIONS = series.sale_positions("series")
-_GAPS = series.steps(_POSITIONS)
-
 
 def hold_out(history: DataFrame, split: Split) -> DataFrame:
     """Move the test months out of `series` into `actual`, where no model can see them."""
@@ -38,12 +34,23 @@ def hold_out(history: DataFrame, split: Split) -> DataFrame:
     )
 
 
+def _with_sizes_and_gaps(history: DataFrame) -> DataFrame:
+    """Add the `sizes` of the sales and the `gaps` between them, once for all the models that need them."""
+    if {"sizes", "gaps"} <= set(history.columns):
+        return history
+    return (
+        history.withColumn("positions", F.expr(series.sale_positions("series")))
+        .withColumns({"sizes": F.expr(series.positives("series")), "gaps": F.expr(series.steps("positions"))})
+        .drop("positions")
+    )
+
+
 def with_croston(history: DataFrame, weight: float = 0.1) -> DataFrame:
     """Add `croston`, the smoothed size of a sale over the smoothed gap, and the bias-corrected `croston_sba`."""
     return (
-        history.withColumns(
-            {"size_level": F.expr(series.smoothed(_SIZES, weight)), "gap_level": F.expr(series.smoothed(_GAPS, weight))}
-        )
+        _with_sizes_and_gaps(history)
+        .withColumn("size_level", F.expr(series.smoothed("sizes", weight)))
+        .withColumn("gap_level", F.expr(series.smoothed("gaps", weight)))
         .withColumn("croston", F.expr("coalesce(size_level / gap_level, 0d)"))
         .withColumn("croston_sba", F.col("croston") * (1 - weight / 2))
     )
@@ -52,7 +59,8 @@ def with_croston(history: DataFrame, weight: float = 0.1) -> DataFrame:
 def with_optimized_croston(history: DataFrame) -> DataFrame:
     """Add `croston_optimized`, with the weights `size_alpha` and `gap_alpha` that suit each item best."""
     return (
-        history.withColumn("fits", tuned_levels(F.expr(f"array({_SIZES}, {_GAPS})")))
+        _with_sizes_and_gaps(history)
+        .withColumn("fits", tuned_levels(F.array("sizes", "gaps")))
         .withColumns(
             {
                 "size_alpha": F.expr("fits[0].weight"),
@@ -67,18 +75,21 @@ def with_optimized_croston(history: DataFrame) -> DataFrame:
 def with_tsb(history: DataFrame, size_weight: float = 0.1, probability_weight: float = 0.1) -> DataFrame:
     """Add `tsb`, the smoothed size of a sale times its smoothed `probability`, which decays without sales."""
     sold = "transform(series, y -> if(y > 0, 1d, 0d))"
-    return history.withColumns(
-        {
-            "size_level": F.expr(series.smoothed(_SIZES, size_weight)),
-            "probability": F.expr(series.smoothed(sold, probability_weight)),
-        }
-    ).withColumn("tsb", F.expr("coalesce(size_level * probability, 0d)"))
+    return (
+        _with_sizes_and_gaps(history)
+        .withColumn("size_level", F.expr(series.smoothed("sizes", size_weight)))
+        .withColumn("probability", F.expr(series.smoothed(sold, probability_weight)))
+        .withColumn("tsb", F.expr("coalesce(size_level * probability, 0d)"))
+    )
 
 
 def with_imapa(history: DataFrame) -> DataFrame:
     """Add `imapa`: the mean rate over aggregations of 1, 2 and up to `levels` months, the item's usual gap."""
-    levels = f"int(coalesce(rint(try_divide(array_max({_POSITIONS}), size({_SIZES}))), 0))"
-    return history.withColumn("levels", F.expr(levels)).withColumn("imapa", mean_block_rate("series", "levels"))
+    return (
+        _with_sizes_and_gaps(history)
+        .withColumn("levels", F.expr(f"int(coalesce(rint({series.mean('gaps')}), 0))"))
+        .withColumn("imapa", mean_block_rate("series", "levels"))
+    )
 
 
 def with_trailing_mean(history: DataFrame) -> DataFrame:
