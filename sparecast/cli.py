@@ -57,7 +57,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--input", required=True, help="folder of input tables")
     common.add_argument("--output", required=True, help="folder for results")
     common.add_argument("--run-date", required=True, type=date.fromisoformat, help="last day that counts")
-    common.add_argument("--history-start", required=True, type=date.fromisoformat, help="first day that counts")
+    common.add_argument("--history-start", required=True, type=date.fromisoformat, help="first day of monthly demand")
     common.add_argument("--settings", type=Path, help="TOML file that overrides rules and thresholds")
     parser = ArgumentParser(prog="sparecast", description="Demand forecasting and replenishment planning.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -23,8 +23,9 @@ from sparecast.periods import Calendar
 def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, count_invoices: bool = False) -> DataFrame:
     """Give every item its gap-free `series` of net units per month, and its `units_24m` in the day window.
 
-    With `count_invoices`, also its `net_invoices` in that window. All come from a single aggregation with a
-    fixed-size buffer per item, so a best-selling item reaches the shuffle as one row per task.
+    With `count_invoices`, also its `net_invoices` in that window. `ledger` must reach back to the calendar's
+    `first_day`. All come from a single aggregation with a fixed-size buffer per item, so a best-selling item reaches
+    the shuffle as one row per task.
     """
     in_window = F.col("doc_date") >= calendar.window_start
     totals = {"units_24m": quantity_sum(F.when(in_window, F.col("net_qty")))}
@@ -37,8 +38,9 @@ def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, coun
         f"coalesce(sum(ticks) FILTER (WHERE position = {position}) / {TICKS_PER_UNIT}, 0d)"
         for position in range(len(months))
     )
+    position = F.when(F.col("doc_date") >= calendar.history_start, _position("doc_date", months))
     sold = (
-        ledger.withColumns({"position": _position("doc_date", months), "ticks": ticks("net_qty")})
+        ledger.withColumns({"position": position, "ticks": ticks("net_qty")})
         .groupBy("item_id")
         .agg(F.expr(array_of(monthly_sums)).alias("series"), *[total.alias(name) for name, total in totals.items()])
     )

@@ -31,8 +31,8 @@ class Calendar:
     """The stretch of time from the start of history through the run date.
 
     "The last 24 months" has two meanings, and planning uses both. Sales and purchase metrics take the
-    days from `window_start` through the run date. Classes and demand features take the last 24 of
-    `months`, the unfinished current one included.
+    days from `window_start` through the run date, even if history starts later. Classes and demand features
+    take the last 24 of `months`, the unfinished current one included.
     """
 
     run_date: date
@@ -46,6 +46,11 @@ class Calendar:
     def window_start(self) -> date:
         return months_before(self.run_date, WINDOW_MONTHS)
 
+    @property
+    def first_day(self) -> date:
+        """The first day that either the history or the window covers."""
+        return min(self.history_start, self.window_start)
+
     @property
     def window(self) -> tuple[date, date]:
         return self.window_start, self.run_date
@@ -61,10 +66,11 @@ class Calendar:
 
     def require_full_window(self) -> None:
         """Stop if history is too short for the figures that describe the last 24 months."""
-        if len(self.months) < WINDOW_MONTHS:
+        covered = len(self.months) - (self.history_start.day > 1)
+        if covered < WINDOW_MONTHS:
             raise ConfigurationError(
                 f"{WINDOW_MONTHS} months of history are needed, "
-                f"but {self.history_start} to {self.run_date} covers only {len(self.months)}"
+                f"but {self.history_start} to {self.run_date} covers only {covered}"
             )
 
 

@@ -23,9 +23,6 @@ from sparecast.periods import Calendar
 from sparecast.scratch import materialize
 from sparecast.sources.erp import Erp
 
-# About two thousand articles, which is enough per-item arithmetic to be worth a task.
-_CATALOGUE_BYTES_PER_TASK = 64 * 1024
-
 
 @dataclass(frozen=True)
 class Planning:
@@ -55,8 +52,8 @@ class Planning:
         return self._ledger(trade, lines, self.calendar.history_start)
 
     def recent_ledger(self, trade: Trade = SALES, lines: DataFrame | None = None) -> DataFrame:
-        """The part of `ledger` that lies within the last 24 months."""
-        return self._ledger(trade, lines, max(self.calendar.history_start, self.calendar.window_start))
+        """The signed ledger of the last 24 months, all of them even if history starts later."""
+        return self._ledger(trade, lines, self.calendar.window_start)
 
     def _ledger(self, trade: Trade, lines: DataFrame | None, start: date) -> DataFrame:
         lines = self.lines if lines is None else lines
@@ -75,15 +72,9 @@ class Planning:
         return self.erp.table("articles").join(self.erp.table("brands"), "brand_id", "left")
 
     def with_history(self, items: DataFrame, count_invoices: bool = False) -> DataFrame:
-        """Give items their demand `series` and `units_24m` (see `demand.demand_history`).
-
-        Spark sizes tasks by bytes, but work on series is heavy for its size. A catalogue so small that it
-        would leave cores idle is therefore spread over them; a large one keeps Spark's own partitioning.
-        """
-        history = demand.demand_history(items, self.ledger(), self.calendar, count_invoices)
-        tasks = self.erp.size_in_bytes("articles") // _CATALOGUE_BYTES_PER_TASK
-        cores = self.erp.spark.sparkContext.defaultParallelism
-        return history.repartition(min(tasks, cores), "item_id") if 1 < tasks < 4 * cores else history
+        """Give items their demand `series` and `units_24m` (see `demand.demand_history`)."""
+        ledger = self._ledger(SALES, None, self.calendar.first_day)
+        return demand.demand_history(items, ledger, self.calendar, count_invoices)
 
     def catalogue_history(self) -> DataFrame:
         """Every article with its demand `series`."""
@@ -112,6 +103,7 @@ class Planning:
 
         `net_invoices` and `customers` each cost a further aggregation, so they come only if in `figures`.
         """
+        self.calendar.require_full_window()
         history = self.with_history(self.planned_items(), count_invoices="net_invoices" in figures)
         if "customers" not in figures:
             return history
@@ -131,7 +123,7 @@ class Planning:
         items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
         totals = sales.party_totals(self.recent_ledger())
         return master.item_master(
-            demand.demand_history(items, self.ledger(), self.calendar),
+            self.with_history(items),
             prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
             sales=sales.item_totals(totals),
             purchases=purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
@@ -143,7 +135,6 @@ class Planning:
 
     def eligibility(self, figures: Sequence[str] = ()) -> DataFrame:
         """The `planned_history` with `eligible` and `reason`."""
-        self.calendar.require_full_window()
         return with_eligibility(self.planned_history(figures), self.settings.eligibility)
 
     def forecastable(self, figures: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition of one side turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Work on series is heavy for its bytes, so small partitions are still worth a core each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A cycle generates several hundred classes, and the default cache of 100 would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Running totals per item and month outgrow the heap, so keep streaming state on disk.

@@ -51,9 +51,6 @@ class Erp:
         names = Folder(self.spark, self.location).names()
         return [name for name in INPUT_SCHEMAS if f"{name}.parquet" in names]
 
-    def size_in_bytes(self, name: str) -> int:
-        return Folder(self.spark, self._path(name)).size_in_bytes()
-
     def require(self, *names: str) -> None:
         """Stop if a table lacks a declared column, which Parquet would otherwise read as all null."""
         tables = concurrently(self.spark, [partial(self.as_stored, name) for name in names])

@@ -35,9 +35,6 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._path.suffix(f"/{name}"))
 
-    def size_in_bytes(self) -> int:
-        return self._file_system.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if there is no such folder."""
         if not self.exists():
