@@ -13,14 +13,17 @@ from pyspark.sql import SparkSession
 
 from sparecast.config import Settings
 from sparecast.errors import SparecastError
-from sparecast.jobs import cycle, exports
+from sparecast.jobs import backtests, cycle, exports
+from sparecast.jobs.database_sync import PUBLISHED_TABLE, run_database_replenishment
 from sparecast.jobs.demand_refresh import demand_table, refresh_demand
 from sparecast.jobs.model_selection import stored_forecasts
+from sparecast.jobs.replenishment import review_brand_sheet
 from sparecast.jobs.visit_log import VisitLog
 from sparecast.periods import Calendar
 from sparecast.plans import Planning
 from sparecast.queries.listing import all_queries
 from sparecast.session import build_session
+from sparecast.sources.database import Database
 from sparecast.sources.erp import Erp
 from sparecast.sources.snapshots import SnapshotStore
 from sparecast.sources.tables import StoredTable
@@ -89,6 +92,13 @@ def _add_planning_commands(command: Callable[[str, str, Handler], ArgumentParser
     single = command("stage", "run one stage again, finished or not", _job(cycle.run_stage, "name"))
     single.add_argument("name", choices=cycle.STAGES)
 
+    command("walk-forward", "refit the models before each test month", _job(backtests.run_walk_forward))
+    command("stock-impact", "replay the test months, buying what each model forecast", _job(backtests.run_stock_impact))
+
+    synced = command("database-replenishment", "advise from database to database", _job(_sync, "connections", "table"))
+    synced.add_argument("--connections", required=True, type=Path, help="TOML file with [source] and [target]")
+    synced.add_argument("--table", default=PUBLISHED_TABLE, help="the buyers' table in the target")
+
     lookup = command("forecasts", "show stored hold-out forecasts", _job(_show_forecasts, "items", "models"))
     lookup.add_argument("--items", nargs="+", required=True)
     lookup.add_argument("--models", nargs="+", default=[])
@@ -100,7 +110,9 @@ def _add_planning_commands(command: Callable[[str, str, Handler], ArgumentParser
 def _add_export_commands(command: Callable[[str, str, Handler], ArgumentParser]) -> None:
     command("item-master", "export the item master", _job(exports.export_item_master))
     command("demand-matrix", "export demand with one column per month", _job(exports.export_demand_matrix))
+    command("demand-profiles", "store growth and seasonal peak per item", _job(exports.export_demand_profiles))
     command("lifecycles", "export every article's life cycle", _job(exports.export_lifecycles))
+    command("brand-sheet", "store the brands' coverage targets and the repeated brands", _job(review_brand_sheet))
     command("lifecycle-template", "write an empty life-cycle sheet", _job(_write_template))
 
     listing = command("warehouse-listing", "export a brand's stock", _job(exports.export_warehouse_listing, "brand"))
@@ -134,6 +146,12 @@ def _show_forecasts(planning: Planning, store: SnapshotStore, items: list[str],
     forecasts.show(forecasts.count(), truncate=False)
 
 
+def _sync(planning: Planning, store: SnapshotStore, connections: Path, table: str) -> None:
+    sections = tomllib.loads(connections.read_text(encoding="utf-8"))
+    source, target = (Database(store.spark, sections.get(name, {})) for name in ("source", "target"))
+    run_database_replenishment(source, target, planning, store, table, sections.get("queries"))
+
+
 def _store_query(planning: Planning, store: SnapshotStore, name: str) -> None:
     result = all_queries()[name](store.spark, planning.erp.location, planning.settings)
     store.save(f"queries/{name}", planning.calendar.run_date, result=result)

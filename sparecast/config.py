@@ -142,10 +142,14 @@ class ClusterSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a run depends on besides its input tables."""
+    """Everything that a run depends on besides its input tables.
+
+    Forecasts reach `horizon` months ahead. As many are held out to test them, unless a `train_fraction` is given.
+    """
 
     calendar: Calendar
     horizon: int = 6
+    train_fraction: float | None = None
     scope: Scope = Scope()
     classes: ClassRules = ClassRules()
     policy: StockPolicy = StockPolicy()
@@ -154,6 +158,8 @@ class Settings:
 
     @property
     def split(self) -> Split:
+        if self.train_fraction is not None:
+            return Split.by_fraction(self.calendar.months, self.train_fraction)
         return Split(self.calendar.months, self.horizon)
 
     def overridden(self, overrides: Mapping[str, Any]) -> Settings:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.guards import require_one_to_one
+from sparecast.jobs.features import run_demand_profiles
 from sparecast.jobs.replenishment import MASTER_TABLES
 from sparecast.operators import catalogue, demand, parameters, sales
 from sparecast.plans import Planning
@@ -90,6 +91,12 @@ def write_lifecycle_template(erp: Erp, folder: str) -> DataFrame:
     return template
 
 
+def export_demand_profiles(planning: Planning, store: SnapshotStore) -> DataFrame:
+    """Store the forecastable items' demand profiles. They stay Parquet, since clustering can read them too."""
+    eligible = planning.identified_forecastable(planning.settings.clustering.features)
+    return run_demand_profiles(eligible, store, planning.settings).table("profiles")
+
+
 def export_demand_matrix(planning: Planning, store: SnapshotStore) -> DataFrame:
     """Export the item-by-month `matrix` of all articles without negative months, and its `dates`."""
     months = planning.calendar.months

@@ -2,40 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sparecast.config import CANDIDATE_FEATURES, Settings
 from sparecast.guards import require_columns
 from sparecast.operators.behaviour import BEHAVIOUR_CLASSES, with_behaviour_classes
 from sparecast.operators.correlation import feature_correlations
-from sparecast.operators.features import with_demand_features
-from sparecast.operators.master import attributes_in
+from sparecast.operators.features import GROWTH_FEATURES, with_demand_features, with_growth_features
+from sparecast.operators.master import ITEM_ATTRIBUTES
 from sparecast.operators.profiling import class_distribution
 from sparecast.scratch import materialize
 from sparecast.sources.snapshots import Snapshot, SnapshotStore
 
 STAGE = "features"
 
+IDENTIFYING_COLUMNS = ("item_id", *ITEM_ATTRIBUTES, "eligible", "reason")
+
 
 def run_features(eligible: DataFrame, store: SnapshotStore, settings: Settings) -> Snapshot:
     """Derive demand features and behaviour classes from the eligible items' series.
 
-    Stores the chosen `features` with the items' attributes, `class_counts` and `correlated_pairs`.
+    Stores the chosen `features` with the `IDENTIFYING_COLUMNS`, `class_counts`, and the `correlated_pairs` among all
+    candidate features.
     """
-    settings.calendar.require_full_window()
-    require_columns(eligible, ["item_id", "series"], "eligible_items")
     chosen = settings.clustering.features
-    described = with_behaviour_classes(with_demand_features(eligible))
-    require_columns(described, chosen, "features")
-
-    available = set(described.columns)
-    candidates = [name for name in dict.fromkeys([*CANDIDATE_FEATURES, *chosen]) if name in available]
-    identity = ["item_id", *attributes_in(eligible)]
-    described = materialize(described.select(*identity, *candidates, *BEHAVIOUR_CLASSES))
+    candidates = list(dict.fromkeys([*CANDIDATE_FEATURES, *chosen]))
+    described = with_behaviour_classes(_described(eligible, candidates, settings))
+    described = materialize(described.select(*IDENTIFYING_COLUMNS, *candidates, *BEHAVIOUR_CLASSES))
     return store.save(
         STAGE,
         settings.calendar.run_date,
-        features=described.select(*identity, *chosen),
+        features=described.select(*IDENTIFYING_COLUMNS, *chosen),
         class_counts=class_distribution(described, list(BEHAVIOUR_CLASSES)),
         correlated_pairs=feature_correlations(described, candidates).where("redundant"),
     )
+
+
+def run_demand_profiles(eligible: DataFrame, store: SnapshotStore, settings: Settings) -> Snapshot:
+    """Store `profiles`: growth and seasonal peak beside the stage's `features`, so clustering can start from them."""
+    chosen = settings.clustering.features
+    profiles = with_growth_features(_described(eligible, chosen, settings), settings.calendar.run_date)
+    profiles = profiles.select(*IDENTIFYING_COLUMNS, *chosen, *GROWTH_FEATURES)
+    return store.save("demand_profiles", settings.calendar.run_date, profiles=profiles)
+
+
+def _described(eligible: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
+    settings.calendar.require_full_window()
+    require_columns(eligible, [*IDENTIFYING_COLUMNS, "series"], "eligible_items")
+    described = with_demand_features(eligible)
+    require_columns(described, features, "features")
+    return described

@@ -5,6 +5,7 @@ The series (see `functions.series`) is the working shape. The other two are made
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
@@ -80,12 +81,6 @@ def to_panel(history: DataFrame, months: Sequence[date], keep: Sequence[str] = (
     return elements.select("item_id", month_at("position", months).alias("month"), "qty", *keep)
 
 
-def from_panel(panel: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Collect (item_id, month, qty) rows into one series per item. A month without a row becomes null."""
-    sums = (f"double(sum(qty) FILTER (WHERE month = DATE '{month}'))" for month in months)
-    return panel.groupBy("item_id").agg(F.expr(array_of(sums)).alias("series"))
-
-
 def month_column(month: date) -> str:
     """The name of a month's column in the matrix, as spreadsheet users know it."""
     return f"venta_{month:%Y_%m}"
@@ -106,6 +101,11 @@ def year_columns(months: Sequence[date]) -> list[Column]:
     return columns
 
 
+def is_period_column(name: str) -> bool:
+    """Whether `name` is that of one of the `month_columns` or `year_columns`."""
+    return re.fullmatch(r"venta_\d{4}_\d\d|qty_\d{4}", name) is not None
+
+
 def to_matrix(history: DataFrame, months: Sequence[date], keep: Sequence[str] = ()) -> DataFrame:
     """Turn series into one column per month."""
     return history.select("item_id", *keep, *month_columns(months))

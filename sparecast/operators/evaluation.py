@@ -25,20 +25,6 @@ from sparecast.operators.ranking import top_per_group
 WINNER_COLUMNS = ("item_id", "model", "actual_total", "forecast_total", "abs_error", "rmse", "wape")
 
 
-def align_forecasts(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Make a backtest of forecasts from elsewhere: (item_id, month, model, forecast) against a demand panel.
-
-    Only the months that both have count, and null counts as 0.
-    """
-    month = F.expr("struct(month, coalesce(double(qty), 0d) AS actual, coalesce(double(forecast), 0d) AS forecast)")
-    return (
-        forecasts.join(actuals, ["item_id", "month"])
-        .groupBy("item_id", "model")
-        .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .select("item_id", "model", "months.actual", "months.forecast")
-    )
-
-
 def monthly_forecasts(backtest: DataFrame, test_months: Sequence[date]) -> DataFrame:
     """Spell a backtest out as one row per item, month and model."""
     return backtest.selectExpr("item_id", "model", "forecast", "posexplode_outer(actual) AS (position, actual)").select(
@@ -58,6 +44,32 @@ def look_up(monthly: DataFrame, items: Sequence[str], models: Sequence[str] = ()
     return chosen.orderBy("item_id", "month", "model")
 
 
+def with_tracking_signal(monthly: DataFrame) -> DataFrame:
+    """Add to `monthly_forecasts` the `cumulative_error` so far, and that in mean absolute errors as `tracking_signal`.
+
+    A signal far from 0 says that a model keeps erring the same way. It is null while there has been no error.
+    """
+    so_far = Window.partitionBy("item_id", "model").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    error = F.expr("actual - forecast")
+    cumulative = denoised(F.sum(error).over(so_far))
+    signal = F.try_divide(cumulative, F.avg(F.abs(error)).over(so_far))
+    return monthly.withColumns({"cumulative_error": cumulative, "tracking_signal": signal})
+
+
+def monthly_scores(monthly: DataFrame) -> DataFrame:
+    """Score each model over all rows of its `monthly_forecasts`."""
+    return (
+        monthly.withColumn("error", F.expr("actual - forecast"))
+        .groupBy("model")
+        .agg(
+            percent(F.sum(F.abs("error")), F.sum("actual")).alias("wape"),
+            F.expr("avg(abs(error)) AS mae"),
+            F.expr("sqrt(avg(error * error)) AS rmse"),
+            F.avg("error").alias("bias"),
+        )
+    )
+
+
 def with_totals(backtest: DataFrame) -> DataFrame:
     """Add the totals over the horizon, their `error` and its `direction`."""
     forecast_type = backtest.schema["forecast"].dataType.elementType

@@ -5,11 +5,13 @@ Each is computed within the item's row from its `series`, and Spark drops those
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.functions import series
-from sparecast.functions.numbers import TOLERANCE, denoised
+from sparecast.functions.numbers import TICKS_PER_UNIT, TOLERANCE, denoised
 from sparecast.functions.sql import array_of, double_literal
 from sparecast.periods import WINDOW_MONTHS
 
@@ -34,6 +36,16 @@ GAP_FEATURES = (
     "active_cv",
 )
 TREND_FEATURES = ("trend_slope", "seasonal_corr")
+GROWTH_FEATURES = (
+    "last_3",
+    "last_6",
+    "previous_6",
+    "growth_pct",
+    "recent_share",
+    "top_3_share",
+    "peak_month_no",
+    "seasonality_index",
+)
 
 _WINDOW = series.last("series", WINDOW_MONTHS)
 _YEAR = 12
@@ -107,6 +119,34 @@ def with_trend_features(history: DataFrame) -> DataFrame:
     return trends.withColumns({name: denoised(name, _NOISE) for name in TREND_FEATURES})
 
 
+def with_growth_features(history: DataFrame, last_month: date) -> DataFrame:
+    """Add recent totals and their growth, and the calendar month with the highest mean, the earliest in a tie.
+
+    `seasonality_index` is the range of those means over the overall mean. Ratios need a positive divisor.
+    """
+    positions = [(month - last_month.month - 1) % _YEAR for month in range(1, _YEAR + 1)]
+    both_years = (f"{series.ticks_at('_window', at)} + {series.ticks_at('_window', at + _YEAR)}" for at in positions)
+    seasonal_range = f"(array_max(_by_month) - array_min(_by_month)) / 2 / {TICKS_PER_UNIT}"
+    return _derive(
+        history,
+        {"_window": _WINDOW},
+        {
+            "_total": series.total("_window"),
+            "_by_month": array_of(both_years),
+            "last_3": series.total(series.last("_window", 3)),
+            "last_6": series.total(series.last("_window", 6)),
+            "previous_6": series.total(series.first(series.last("_window", _YEAR), 6)),
+        },
+        {
+            "growth_pct": "if(previous_6 > 0, 100 * (last_6 - previous_6) / previous_6, NULL)",
+            "recent_share": "if(_total > 0, last_6 / _total, NULL)",
+            "top_3_share": f"if(_total > 0, {series.total(series.last('sort_array(_window)', 3))} / _total, NULL)",
+            "peak_month_no": "int(array_position(_by_month, array_max(_by_month)))",
+            "seasonality_index": f"if(_total > 0, {seasonal_range} / (_total / {WINDOW_MONTHS}), NULL)",
+        },
+    )
+
+
 def _derive(df: DataFrame, *layers: dict[str, str]) -> DataFrame:
     """Add layers of SQL columns that build on each other, then drop the helpers named with an underscore."""
     for layer in layers:

@@ -115,6 +115,20 @@ def holdout_backtest(history: DataFrame, split: Split, keep: Sequence[str] = ())
     )
 
 
+def walk_forward(history: DataFrame, split: Split) -> DataFrame:
+    """Refit all `MODELS` before each test month on all months before it. Gives one row per item, model and month."""
+    origins = f"explode(sequence({split.train_length}, {len(split.months) - 1})) AS train_months"
+    known = history.selectExpr("item_id", "series", origins).withColumns(
+        {"actual": F.expr("series[train_months]"), "series": F.expr(series.first("series", "train_months"))}
+    )
+    return (
+        with_forecasts(known)
+        .selectExpr("*", "explode_outer(forecasts) AS (model, forecast)")
+        .withColumn("month", month_at("train_months", split.months))
+        .select("item_id", "model", "month", "train_months", "actual", "forecast")
+    )
+
+
 def purchase_needs(items: DataFrame, coming_months: Sequence[date]) -> DataFrame:
     """Forecast each item with its `model`, trained on all of `series`, against what is `available`."""
     count = len(coming_months)

@@ -140,6 +140,10 @@ class Planning:
     def forecastable(self, figures: Sequence[str] = ()) -> DataFrame:
         return self.eligibility(figures).where("eligible")
 
+    def identified_forecastable(self, figures: Sequence[str] = ()) -> DataFrame:
+        """The `forecastable` items with `group_name`, the one attribute that the catalogue does not hold itself."""
+        return catalogue.with_group_names(self.forecastable(figures), self.erp.table("article_groups"))
+
     def forecastable_features(self, columns: Sequence[str]) -> DataFrame:
         """Materialize the named demand features, behaviour classes or other columns of the eligible items."""
         classes = [name for name in columns if name in BEHAVIOUR_CLASSES]

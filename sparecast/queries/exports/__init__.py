@@ -80,6 +80,11 @@ def lifecycle_assignment(spark: SparkSession, data_dir: str, settings: Settings
     return exports.export_lifecycles(plan(spark, data_dir, settings), fresh_store(spark))
 
 
+def demand_profile_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each forecastable item's growth, recent sales and seasonal peak, with its attributes and clustering features."""
+    return exports.export_demand_profiles(plan(spark, data_dir, settings), fresh_store(spark))
+
+
 def demand_matrix_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every article's demand with one column per month, negative months as 0."""
     return exports.export_demand_matrix(plan(spark, data_dir, settings), fresh_store(spark))

@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from sparecast.config import Settings
+from sparecast.jobs import backtests
 from sparecast.operators import baselines, evaluation, intermittent, learned
 from sparecast.operators.candidates import candidate_backtest
 from sparecast.operators.demand import without_negative_months
 from sparecast.operators.policy import with_available_stock
-from sparecast.queries.context import DEFAULTS, plan
+from sparecast.queries.context import DEFAULTS, fresh_store, plan
 from sparecast.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ def lag_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def series_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Totals and means of every article's training and test months."""
+    """Totals and means of every article's training and test months, split by horizon or by training fraction."""
     return baselines.series_summary(_catalogue(spark, data_dir, settings), settings.split)
 
 
@@ -111,7 +112,7 @@ def horizon_total_metrics(spark: SparkSession, data_dir: str, settings: Settings
 def winner_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many forecastable items each model wins, and how accurate it is on them."""
     backtest = intermittent.holdout_backtest(_forecastable(spark, data_dir, settings), settings.split)
-    return evaluation.winner_summary(materialize(evaluation.best_model_per_item(backtest)), settings.horizon)
+    return evaluation.winner_summary(materialize(evaluation.best_model_per_item(backtest)), settings.split.horizon)
 
 
 def forecast_purchase_needs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -123,6 +124,16 @@ def forecast_purchase_needs(spark: SparkSession, data_dir: str, settings: Settin
     return intermittent.purchase_needs(winners.withColumnRenamed("history", "series"), coming_months)
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Six models refitted before each test month of every forecastable item, and whether their errors drift one way."""
+    return backtests.run_walk_forward(plan(spark, data_dir, settings), fresh_store(spark)).table("forecasts")
+
+
+def forecast_stock_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stock-outs and the excess that buying exactly each model's forecasts would have caused in the test months."""
+    return backtests.run_stock_impact(plan(spark, data_dir, settings), fresh_store(spark)).table("impact")
+
+
 def learned_demand_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each test month forecast one step ahead by one regression trained across all forecastable items."""
     history = materialize(_forecastable(spark, data_dir, settings).select("item_id", "series"))

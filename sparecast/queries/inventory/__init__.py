@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sparecast.config import Settings
-from sparecast.frames import log_findings
+from sparecast.jobs.replenishment import review_brand_sheet
 from sparecast.operators import catalogue, classes, parameters, policy
 from sparecast.operators.profiling import class_crosstab, class_distribution
 from sparecast.operators.quality import overflow_rows
-from sparecast.queries.context import DEFAULTS, plan
+from sparecast.queries.context import DEFAULTS, fresh_store, plan
 from sparecast.scratch import materialize
 from sparecast.sources.schemas import schema_of
 
-logger = logging.getLogger(__name__)
-
 TARGET_TYPES = schema_of(
     on_hand=DecimalType(5, 2),
     units_24m=DecimalType(18, 4),
@@ -41,12 +37,7 @@ def brand_item_counts(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def brand_coverage_targets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each planned brand's months of coverage from the parameter sheet, flagging brands that it lacks."""
-    planning = plan(spark, data_dir, settings)
-    sheet = planning.erp.table("brand_params")
-    log_findings(
-        logger, "Brands listed more than once, of which the first row applies", parameters.repeated_brands(sheet)
-    )
-    return parameters.brand_coverage_targets(planning.planned_items(), sheet)
+    return review_brand_sheet(plan(spark, data_dir, settings), fresh_store(spark)).table("targets")
 
 
 def abc_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

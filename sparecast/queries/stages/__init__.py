@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparecast.config import Settings
+from sparecast.config import CANDIDATE_FEATURES, Settings
 from sparecast.jobs import baselines, clustering, cycle, eligibility, features, model_selection, replenishment
 from sparecast.queries.context import DEFAULTS, fresh_store, plan
 from sparecast.scratch import materialize
@@ -52,9 +52,9 @@ def forecast_eligibility(spark: SparkSession, data_dir: str, settings: Settings
 
 def clustering_input(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The features of the forecastable items that clustering starts from."""
-    chosen = settings.clustering.features
-    stored = features.run_features(plan(spark, data_dir, settings).forecastable(chosen), fresh_store(spark), settings)
-    return stored.table("features").select("item_id", "brand", *chosen)
+    eligible = plan(spark, data_dir, settings).identified_forecastable(CANDIDATE_FEATURES)
+    stored = features.run_features(eligible, fresh_store(spark), settings)
+    return stored.table("features").select("item_id", "brand", *settings.clustering.features)
 
 
 def item_clustering(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,7 +13,7 @@ from sparecast.sources.delimited import read_sheet
 from sparecast.sources.folders import Folder
 from sparecast.sources.schemas import INPUT_SCHEMAS
 
-_PARAMETER_SHEETS = ("brand_params", "lifecycle_params")
+PARAMETER_SHEETS = ("brand_params", "lifecycle_params")
 
 
 @dataclass(frozen=True)
@@ -61,4 +61,4 @@ class Erp:
         return f"{self.location}/{name}.parquet"
 
     def _is_delimited(self, name: str) -> bool:
-        return name in _PARAMETER_SHEETS and Folder(self.spark, self.location).holds(f"{name}.csv")
+        return name in PARAMETER_SHEETS and Folder(self.spark, self.location).holds(f"{name}.csv")

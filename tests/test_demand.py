@@ -69,15 +69,15 @@ def test_band_edges(spark, name, expected):
 
 def test_series_survive_both_other_shapes(spark):
     months, original = split(24, 6).months, history(spark, SERIES)
-    assert tuples(demand.from_panel(demand.to_panel(original, months), months)) == tuples(original)
+    cells = [(item, month, qty) for item, values in SERIES.items() for month, qty in zip(months, values, strict=True)]
+    assert tuples(demand.to_panel(original, months)) == sorted(cells)
     assert tuples(demand.from_matrix(demand.to_matrix(original, months), months)) == tuples(original)
     assert tuples(sheets.sheet_history(demand.to_matrix(original, months))) == tuples(original)
 
 
-def test_a_month_missing_from_a_panel_makes_the_series_incomplete(spark):
-    months = split(3, 1).months
-    panel = local_frame(spark, [("a", months[2], -1), ("a", months[0], 4)], "item_id string, month date, qty double")
-    found = tuples(demand.series_completeness(demand.from_panel(panel, months), 3))
+def test_a_missing_month_makes_the_series_incomplete(spark):
+    gappy = local_frame(spark, [("a", [4, None, -1])], "item_id string, series array<double>")
+    found = tuples(demand.series_completeness(gappy, 3))
     assert found == [("a", [4, None, -1], 2, 1, 3, True)]
 
 

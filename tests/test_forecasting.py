@@ -6,10 +6,13 @@ from statistics import fmean
 
 import pytest
 
+from sparecast.config import StockPolicy
+from sparecast.errors import ConfigurationError
 from sparecast.frames import local_frame
 from sparecast.operators import baselines, evaluation, intermittent
-from sparecast.operators.demand import to_panel
+from sparecast.operators.stock_impact import impact_by_model, stock_impact
 from sparecast.queries import forecasting, sheets
+from sparecast.queries.context import DEFAULTS
 from sparecast.queries.statements import sql_statements
 from tests.builders import by_key, column, history, split, tuples
 from tests.comparison import run_sql
@@ -146,11 +149,40 @@ def test_forecasting_demand_that_never_comes_ranks_as_infinite(spark):
     assert found == [("m", 1, 50, None), ("n", 0, 0, 0)]
 
 
-def test_outside_forecasts_align_into_the_same_backtest(spark):
-    months, sold = split(31, 6), history(spark, varied_series(31))
-    backtest = baselines.baseline_backtest(sold, months, ["rolling"]).drop("family")
-    forecasts = evaluation.monthly_forecasts(backtest, months.test_months).drop("actual")
-    assert tuples(evaluation.align_forecasts(to_panel(sold, months.months), forecasts)) == tuples(backtest)
+def test_walking_forward_equals_holding_out_from_each_month_on(spark):
+    months, sold = split(31, 7), history(spark, varied_series(31))
+    walked = intermittent.walk_forward(sold, months)
+    for horizon in (7, 6, 1):
+        later = split(31, horizon)
+        held_out = evaluation.monthly_forecasts(intermittent.holdout_backtest(sold, later), later.test_months)
+        expected = held_out.where(held_out.month == later.test_months[0])
+        assert tuples(walked.where(f"train_months = {31 - horizon}").select(*expected.columns)) == tuples(expected)
+
+
+def test_tracking_signals_and_monthly_scores_of_a_worked_example(spark):
+    backtest = backtest_of(spark, ("a", "m", [2, 5, 1, 0], [2] * 4))
+    monthly = evaluation.monthly_forecasts(backtest, split(5, 4).test_months)
+    tracked = evaluation.with_tracking_signal(monthly).orderBy("month").select("cumulative_error", "tracking_signal")
+    assert tracked.collect() == [(0, None), (3, 2), (2, 1.5), (0, 0)]
+    assert tuples(evaluation.monthly_scores(monthly)) == [("m", 75, 1.5, math.sqrt(3.5), 0)]
+
+
+def test_lost_demand_is_not_made_up_and_stock_carries_over(spark):
+    backtest = backtest_of(spark, ("a", "m", [5, 0, 5, 1], [2] * 4), ("b", "m", [0], [1]))
+    priced = backtest.selectExpr("*", "if(item_id = 'a', 10, NULL) AS last_purchase_price")
+    impact = stock_impact(priced, StockPolicy(markup=2))
+    assert tuples(impact) == [("a", "m", 2, 4, 7 / 11, 1, 80, 10), ("b", "m", 0, 0, None, 1, 0, 0)]
+    assert tuples(impact_by_model(impact)) == [("m", 2, 2, 4, 2, 80, 10)]
+
+
+def test_queries_split_by_a_training_fraction(spark, awkward_dir):
+    half, everything = (DEFAULTS.overridden({"train_fraction": fraction}) for fraction in (0.5, 1.0))
+    summary = forecasting.series_summary(spark, awkward_dir, half)
+    assert tuples(summary.select("train_months", "test_start").distinct()) == [(15, date(2025, 4, 30))]
+    walked = forecasting.walk_forward_backtest(spark, awkward_dir)
+    assert tuples(walked.select("train_months", "month").distinct()) == list(enumerate(DEFAULTS.calendar.months))[24:]
+    with pytest.raises(ConfigurationError, match="no training or no test month"):
+        forecasting.walk_forward_backtest(spark, awkward_dir, everything)
 
 
 def test_stock_runs_out_only_when_forecasts_exceed_it(spark):
