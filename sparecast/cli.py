@@ -26,10 +26,9 @@ from sparecast.session import build_session
 from sparecast.sources.database import Database
 from sparecast.sources.erp import Erp
 from sparecast.sources.snapshots import SnapshotStore
-from sparecast.sources.tables import StoredTable
-from sparecast.streaming.alerts import start_reorder_alerts
+from sparecast.streaming.alerts import AlertLog, start_reorder_alerts
 from sparecast.streaming.batches import StreamOptions
-from sparecast.streaming.demand import start_monthly_demand
+from sparecast.streaming.demand import DemandLog, start_monthly_demand
 from sparecast.streaming.lead_times import DeliveryLog, start_lead_times
 from sparecast.streaming.visits import start_visit_log
 
@@ -176,9 +175,9 @@ def _stream(planning: Planning, store: SnapshotStore, name: str, interval: str |
         query = start_visit_log(planning.erp.stream("visit_forms"), VisitLog(spark, target), options)
     else:
         start, sink = {
-            "monthly_demand": (start_monthly_demand, demand_table),
+            "monthly_demand": (start_monthly_demand, DemandLog),
             "lead_times": (start_lead_times, DeliveryLog),
-            "reorder_alerts": (start_reorder_alerts, StoredTable),
+            "reorder_alerts": (start_reorder_alerts, AlertLog),
         }[name]
         query = start(planning.erp.stream("erp_lines"), planning, sink(spark, target), options)
     query.awaitTermination()

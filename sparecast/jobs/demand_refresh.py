@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparecast.errors import ConfigurationError
 from sparecast.functions.numbers import rounded
 from sparecast.operators.demand import demand_by_month
-from sparecast.operators.ledger import SALES, signed_ledger
+from sparecast.operators.ledger import SALES, id_ranges, signed_ledger, within_ranges
+from sparecast.periods import Calendar
 from sparecast.plans import Planning
 from sparecast.scratch import materialize
-from sparecast.sources.tables import StoredTable
+from sparecast.sources.tables import Notes, StoredTable
 
 
 def demand_table(spark: SparkSession, location: str) -> StoredTable:
@@ -20,31 +22,48 @@ def demand_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, location, month_column="month")
 
 
+def calendar_notes(calendar: Calendar, table: StoredTable) -> Notes:
+    """The dates for a table of demand to note. Stops unless they continue those that it has noted."""
+    dates = {"history_start": calendar.history_start.isoformat(), "run_date": calendar.run_date.isoformat()}
+    noted = dates | table.notes()
+    if noted["history_start"] != dates["history_start"] or noted["run_date"] > dates["run_date"]:
+        raise ConfigurationError(
+            f"The stored demand covers {noted['history_start']} to {noted['run_date']}. "
+            "Keep that start and do not go back, or choose another output"
+        )
+    return dates
+
+
 def refresh_demand(planning: Planning, table: StoredTable, entered_through: date | None = None) -> bool:
-    """Merge in the documents entered since the last load, whatever month they are dated in.
+    """Merge in the documents that were entered since the last load, or whose date the run date has reached since.
 
-    The first load also takes those without an entry date. `entered_through` defaults to the latest entry
-    date, and must be a day on which no more will be entered. It is committed together with the rows, so a
-    load counts once however often it is run. Returns whether there was a new day to load.
+    Those without an entry date count as entered from the start. `entered_through` defaults to the latest entry
+    date, and must be a day on which no more will be entered. It is committed together with the run date and the rows,
+    so a load counts once however often it is run. Returns whether either date has moved on.
     """
-    documents = planning.documents
+    documents, calendar, last = planning.documents, planning.calendar, table.notes()
     entered_through = entered_through or documents.agg(F.max("created_date")).first()[0] or date.min
-    entered = F.col("created_date")
-    if last_load := table.notes().get("entered_through"):
-        if entered_through <= date.fromisoformat(last_load):
-            return False
-        new = documents.where((entered > date.fromisoformat(last_load)) & (entered <= entered_through))
-    else:
-        new = documents.where(entered.isNull() | (entered <= entered_through))
-
-    ledger = signed_ledger(new, planning.lines, SALES, planning.calendar.history_start, planning.calendar.run_date)
+    notes = calendar_notes(calendar, table)
+    notes["entered_through"] = max(entered_through.isoformat(), last.get("entered_through", ""))
+    if notes == last:
+        return False
+
+    new = documents.where(_is_loaded(notes) & ~_is_loaded(last) if last else _is_loaded(notes))
+    lines = within_ranges(planning.lines, id_ranges(new, SALES))
+    ledger = signed_ledger(new, lines, SALES, calendar.history_start, calendar.run_date)
     load = materialize(
         demand_by_month(ledger).selectExpr("item_id", "month", "qty AS first_qty", "qty", "false AS revised")
     )
-    table.merge(load, lambda stored: _revised(stored, load), {"entered_through": entered_through.isoformat()})
+    table.merge(load, lambda stored: _revised(stored, load), notes)
     return True
 
 
+def _is_loaded(notes: Notes) -> Column:
+    """Whether a document is in the table once a load with these notes is."""
+    entered, dated = (date.fromisoformat(notes[name]) for name in ("entered_through", "run_date"))
+    return (F.isnull("created_date") | (F.col("created_date") <= entered)) & (F.col("doc_date") <= dated)
+
+
 def _revised(stored: DataFrame, load: DataFrame) -> DataFrame:
     """Add a later load to the stored rows. `first_qty` keeps what the table's first load said."""
     return stored.join(load.selectExpr("item_id", "month", "qty AS added"), ["item_id", "month"], "full").select(

@@ -52,7 +52,7 @@ def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, coun
 
 
 def demand_by_month(ledger: DataFrame) -> DataFrame:
-    """Net `qty` and `line_count` for only those items and months that have lines. `ledger` may be a stream."""
+    """Net `qty` and `line_count` for only those items and months that have lines."""
     return (
         ledger.where("item_id IS NOT NULL")
         .groupBy("item_id", F.last_day("doc_date").alias("month"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,11 +45,31 @@ def posted_documents(
     return documents.where(wanted)
 
 
-def signed_ledger(documents: DataFrame, lines: DataFrame, trade: Trade, start: date, end: date) -> DataFrame:
+def id_ranges(rows: DataFrame, doc_types: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """Look up the smallest and largest `doc_id` of each of the given types among some headers or lines."""
+    bounds = rows.where(F.col("doc_type").isin(*doc_types)).groupBy("doc_type").agg(F.min("doc_id"), F.max("doc_id"))
+    return {doc_type: (low, high) for doc_type, low, high in bounds.collect()}
+
+
+def within_ranges(rows: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Keep the headers or lines within `id_ranges`. Ids rise with entry, so a small load skips most files."""
+    wanted = ((F.col("doc_type") == doc_type) & F.col("doc_id").between(*ids) for doc_type, ids in ranges.items())
+    return rows.where(reduce(or_, wanted, F.lit(False)))
+
+
+def sales_of(lines: DataFrame, documents: DataFrame, start: date | None = None) -> DataFrame:
+    """The sales ledger of a batch of item lines, without an end date, reading only the headers that it can need."""
+    headers = within_ranges(documents, id_ranges(lines, SALES))
+    return signed_ledger(headers, lines, SALES, start).where("item_id IS NOT NULL")
+
+
+def signed_ledger(
+    documents: DataFrame, lines: DataFrame, trade: Trade, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Join the lines of one trade to their standing documents, with `sign` +1 or -1 and `net_qty`.
 
     Invoices and credit notes share one scan and one join. The sign stands in for the document type in the
-    join key, which keeps text out of the largest shuffle. `lines` may be a stream.
+    join key, which keeps text out of the largest shuffle.
     """
     sign = f"if(doc_type = '{trade.invoice}', 1, -1) AS sign"
     headers = posted_documents(documents, trade, start, end).selectExpr(

@@ -36,46 +36,56 @@ def purchase_metrics(recent_purchases: DataFrame) -> DataFrame:
     )
 
 
-def purchase_order_sizes(documents: DataFrame, lines: DataFrame, start: date, end: date) -> DataFrame:
-    """The mean quantity per order of each item. Several lines of it in one order make one order."""
+def ordered(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The item lines of standing purchase orders of any age, with the order's dates."""
+    item_lines = _posted_lines(documents, lines, PURCHASE_ORDER).where("item_id IS NOT NULL")
+    return item_lines.select("doc_id", "line_no", "item_id", "qty", "doc_date", "created_date")
+
+
+def purchase_order_sizes(ordered_lines: DataFrame, start: date, end: date) -> DataFrame:
+    """The mean quantity per order of each item that was `ordered`. Several lines of it in one order make one order."""
     return (
-        _posted_lines(documents, lines, PURCHASE_ORDER, start, end)
-        .where("item_id IS NOT NULL")
+        ordered_lines.where(F.col("doc_date").between(start, end))
         .groupBy("item_id")
         .agg(F.count_distinct("doc_id").alias("order_count"), quantity_sum("qty").alias("ordered_qty"))
         .withColumn("mean_order_qty", F.expr("ordered_qty / order_count"))
     )
 
 
-def order_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """The item lines of standing purchase orders of any age, with the day the order was entered."""
-    return (
-        _posted_lines(documents, lines, PURCHASE_ORDER)
-        .where("item_id IS NOT NULL")
-        .selectExpr("doc_id AS order_id", "line_no AS order_line_no", "item_id", "created_date AS ordered_on")
+def order_lines(ordered_lines: DataFrame) -> DataFrame:
+    """What was `ordered`, under the key by which receipts name it and with the day the order was entered."""
+    return ordered_lines.selectExpr(
+        "doc_id AS order_id", "line_no AS order_line_no", "item_id", "created_date AS ordered_on"
     )
 
 
-def receipt_lines(documents: DataFrame, lines: DataFrame, start: date, end: date) -> DataFrame:
+def from_orders(lines: DataFrame) -> DataFrame:
+    """The lines that name the order line they were copied from."""
+    return lines.where(f"base_type = {_FROM_PURCHASE_ORDER} AND base_doc_id IS NOT NULL AND base_line_no IS NOT NULL")
+
+
+def receipt_lines(
+    documents: DataFrame, lines: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The lines of standing goods receipts that name the order line they deliver."""
-    return (
-        _posted_lines(documents, lines, GOODS_RECEIPT, start, end)
-        .where(f"base_type = {_FROM_PURCHASE_ORDER} AND base_doc_id IS NOT NULL AND base_line_no IS NOT NULL")
-        .selectExpr(
-            "base_doc_id AS order_id",
-            "base_line_no AS order_line_no",
-            "doc_id AS receipt_id",
-            "line_no",
-            "doc_date AS receipt_date",
-        )
+    return _posted_lines(documents, from_orders(lines), GOODS_RECEIPT, start, end).selectExpr(
+        "base_doc_id AS order_id",
+        "base_line_no AS order_line_no",
+        "doc_id AS receipt_id",
+        "line_no",
+        "doc_date AS receipt_date",
     )
 
 
 def deliveries(receipts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Pair `receipt_lines` with `order_lines`. Goods that came before their order was entered are left out."""
+    """Pair `receipt_lines` with `order_lines`, and time them."""
+    return timed(receipts.join(orders, ORDER_LINE_KEY))
+
+
+def timed(paired: DataFrame) -> DataFrame:
+    """Give receipts with their order lines the `days` between. Goods that came before their order are left out."""
     return (
-        receipts.join(orders, ORDER_LINE_KEY)
-        .withColumn("days", F.datediff("receipt_date", "ordered_on"))
+        paired.withColumn("days", F.datediff("receipt_date", "ordered_on"))
         .where("days >= 0")
         .select("receipt_id", "line_no", "order_id", "item_id", "receipt_date", "days")
     )

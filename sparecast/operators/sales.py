@@ -27,7 +27,7 @@ def with_seller_names(df: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def units_sold(recent_sales: DataFrame) -> DataFrame:
-    """Net `units_24m` per item, from the ledger of the last 24 months, which may be a stream."""
+    """Net `units_24m` per item, from the ledger of the last 24 months."""
     return recent_sales.where("item_id IS NOT NULL").groupBy("item_id").agg(quantity_sum("net_qty").alias("units_24m"))
 
 

@@ -47,25 +47,25 @@ class Planning:
     def lines(self) -> DataFrame:
         return self.erp.table("erp_lines")
 
-    def ledger(self, trade: Trade = SALES, lines: DataFrame | None = None) -> DataFrame:
-        """The signed ledger since the start of history, of the stored lines or of given ones."""
-        return self._ledger(trade, lines, self.calendar.history_start)
+    def ledger(self, trade: Trade = SALES, start: date | None = None) -> DataFrame:
+        """The signed ledger since `start`, by default that of history."""
+        start = start or self.calendar.history_start
+        return signed_ledger(self.documents, self.lines, trade, start, self.calendar.run_date)
 
-    def recent_ledger(self, trade: Trade = SALES, lines: DataFrame | None = None) -> DataFrame:
+    def recent_ledger(self, trade: Trade = SALES) -> DataFrame:
         """The signed ledger of the last 24 months, all of them even if history starts later."""
-        return self._ledger(trade, lines, self.calendar.window_start)
+        return self.ledger(trade, self.calendar.window_start)
 
-    def _ledger(self, trade: Trade, lines: DataFrame | None, start: date) -> DataFrame:
-        lines = self.lines if lines is None else lines
-        return signed_ledger(self.documents, lines, trade, start, self.calendar.run_date)
+    def ordered(self) -> DataFrame:
+        return purchasing.ordered(self.documents, self.lines)
 
-    def lead_times(self) -> DataFrame:
-        orders = purchasing.order_lines(self.documents, self.lines)
+    def lead_times(self, ordered: DataFrame | None = None) -> DataFrame:
+        orders = purchasing.order_lines(self.ordered() if ordered is None else ordered)
         receipts = purchasing.receipt_lines(self.documents, self.lines, *self.calendar.window)
         return purchasing.lead_times(purchasing.deliveries(receipts, orders))
 
     def order_sizes(self) -> DataFrame:
-        return purchasing.purchase_order_sizes(self.documents, self.lines, *self.calendar.window)
+        return purchasing.purchase_order_sizes(self.ordered(), *self.calendar.window)
 
     def branded_articles(self) -> DataFrame:
         """The whole catalogue, with each article's `brand` if it has a known one."""
@@ -73,7 +73,7 @@ class Planning:
 
     def with_history(self, items: DataFrame, count_invoices: bool = False) -> DataFrame:
         """Give items their demand `series` and `units_24m` (see `demand.demand_history`)."""
-        ledger = self._ledger(SALES, None, self.calendar.first_day)
+        ledger = self.ledger(start=self.calendar.first_day)
         return demand.demand_history(items, ledger, self.calendar, count_invoices)
 
     def catalogue_history(self) -> DataFrame:

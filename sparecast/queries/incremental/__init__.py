@@ -13,10 +13,9 @@ from sparecast.jobs.visit_log import VisitLog
 from sparecast.operators.visits import visits_per_month
 from sparecast.queries.context import DEFAULTS, plan
 from sparecast.scratch import scratch_location
-from sparecast.sources.tables import StoredTable
-from sparecast.streaming.alerts import start_reorder_alerts
+from sparecast.streaming.alerts import AlertLog, start_reorder_alerts
 from sparecast.streaming.batches import StreamOptions
-from sparecast.streaming.demand import start_monthly_demand
+from sparecast.streaming.demand import DemandLog, start_monthly_demand
 from sparecast.streaming.lead_times import DeliveryLog, start_lead_times
 from sparecast.streaming.visits import start_visit_log
 
@@ -60,9 +59,9 @@ def stream_visit_log(spark: SparkSession, data_dir: str, settings: Settings = DE
 def stream_monthly_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Net units and lines per item and month, after streaming all document lines."""
     planning = plan(spark, data_dir, settings)
-    table = demand_table(spark, scratch_location(spark, "demand"))
-    start_monthly_demand(planning.erp.stream("erp_lines"), planning, table, _from_the_start(spark)).awaitTermination()
-    return table.read()
+    log = DemandLog(spark, scratch_location(spark, "demand"))
+    start_monthly_demand(planning.erp.stream("erp_lines"), planning, log, _from_the_start(spark)).awaitTermination()
+    return log.read()
 
 
 def stream_lead_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,13 +69,13 @@ def stream_lead_times(spark: SparkSession, data_dir: str, settings: Settings = D
     planning = plan(spark, data_dir, settings)
     log = DeliveryLog(spark, scratch_location(spark, "deliveries"))
     start_lead_times(planning.erp.stream("erp_lines"), planning, log, _from_the_start(spark)).awaitTermination()
-    return log.deliveries.read()
+    return log.read(settings.calendar)
 
 
 def stream_reorder_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The items that must be bought urgently, after streaming all sales and returns."""
     planning = plan(spark, data_dir, settings)
-    alerts = StoredTable(spark, scratch_location(spark, "alerts"))
+    alerts = AlertLog(spark, scratch_location(spark, "alerts"))
     start_reorder_alerts(planning.erp.stream("erp_lines"), planning, alerts, _from_the_start(spark)).awaitTermination()
     return alerts.read()
 

@@ -18,6 +18,7 @@ Notes = dict[str, Any]
 
 _PERIOD = "period"
 _MAX_MONTHS = 12_000
+_MAX_FRAGMENTS = 200
 
 
 class StoredTable:
@@ -56,9 +57,20 @@ class StoredTable:
             _require_same_columns(StructType.fromJson(version.manifest["schema"]), rows.schema)
         self._commit(rows, version.manifest["folders"] if version else [], notes)
 
-    def compact(self) -> None:
-        """Rewrite the table into few, evenly sized files. Every append adds a folder, so a log needs this at times."""
-        self.replace(self.read().hint("rebalance"), self.notes())
+    def annotate(self, notes: Notes) -> None:
+        """Add to the notes of an existing table without touching its rows."""
+        version = latest_version(self._root)
+        if version and not notes.items() <= version.manifest["notes"].items():
+            commit_version(next_version(self._root), version.manifest | {"notes": version.manifest["notes"] | notes})
+
+    def is_fragmented(self) -> bool:
+        """Whether so many loads have been appended that the table should be compacted."""
+        version = latest_version(self._root)
+        return version is not None and len(version.manifest["folders"]) > _MAX_FRAGMENTS
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance")) -> None:
+        """Rewrite the table as `fold(rows)`, by default into few, even files. Every append adds a folder to a log."""
+        self.replace(fold(self.read()), self.notes())
 
     def upsert(self, load: DataFrame, key: Sequence[str], allow_new_columns: bool = False) -> None:
         """Insert new keys and overwrite known ones in every column, nulls included; delete nothing.

@@ -2,35 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparecast.frames import broadcast_if_small
+from sparecast.functions.numbers import quantity_sum
+from sparecast.operators.ledger import sales_of
 from sparecast.operators.policy import URGENT_DECISIONS, with_purchase_decision, with_reorder_point
 from sparecast.operators.sales import units_sold
 from sparecast.plans import Planning
 from sparecast.scratch import materialize
 from sparecast.sources.tables import StoredTable
-from sparecast.streaming.batches import StreamOptions, for_each_change
+from sparecast.streaming.batches import StreamOptions, for_each_batch, lacks_batch
 
 _FIXED_COLUMNS = ("item_id", "brand", "on_hand", "committed_qty", "on_order", "lead_days", "target_months")
 _ALERT_COLUMNS = ("item_id", "brand", "available", "reorder_point", "order_qty", "decision")
 
 
-def start_reorder_alerts(
-    lines: DataFrame, planning: Planning, alerts: StoredTable, options: StreamOptions
-) -> StreamingQuery:
-    """Keep the planned items with an urgent purchase decision in `alerts`.
+class AlertLog:
+    """Net `sales` per item and day, whatever their date, and the `decisions` on items, of which the latest holds."""
 
-    The state is one running total per item. Stock and buying terms are those of the run date and are worked
-    out once. Each batch decides anew on the items whose total changed, which may so enter or leave the list.
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.sales = StoredTable(spark, f"{location}/sales")
+        self.decisions = StoredTable(spark, f"{location}/decisions")
+
+    def read(self) -> DataFrame:
+        """The items that must now be bought urgently."""
+        return _latest(self.decisions.read()).where(F.col("decision").isin(*URGENT_DECISIONS)).select(*_ALERT_COLUMNS)
+
+
+def start_reorder_alerts(lines: DataFrame, planning: Planning, log: AlertLog, options: StreamOptions) -> StreamingQuery:
+    """Keep the purchase decisions in `log` current.
+
+    Every start decides all items anew from the stored sales, since the run date, stock and policy may have changed.
+    After that, a batch writes decisions only for the items that it has lines of.
     """
     policy = planning.settings.policy
+    options.require_own(log.sales)
     items = materialize(planning.with_buying_terms(planning.planned_items()).select(*_FIXED_COLUMNS))
 
-    def revise(changed: DataFrame) -> None:
-        decided = with_purchase_decision(with_reorder_point(items.join(changed, "item_id"), policy), policy)
-        urgent = decided.where(F.col("decision").isin(*URGENT_DECISIONS)).select(*_ALERT_COLUMNS)
-        alerts.merge(urgent, lambda listed: listed.join(changed, "item_id", "left_anti").unionByName(urgent))
+    def in_window(sales: DataFrame) -> DataFrame:
+        return sales.where(F.col("doc_date").between(*planning.calendar.window)).select("item_id", "net_qty")
+
+    def decide(quantities: DataFrame, batch: int) -> DataFrame:
+        sold = items.join(broadcast_if_small(units_sold(quantities)), "item_id")
+        decided = with_purchase_decision(with_reorder_point(sold, policy), policy)
+        return decided.selectExpr(*_ALERT_COLUMNS, "units_24m", f"{batch}L AS batch")
+
+    def revise(arrived: DataFrame, batch: int) -> None:
+        if not lacks_batch(log.sales, batch):
+            return
+        by_day = sales_of(arrived, planning.documents).groupBy("item_id", "doc_date")
+        sales = materialize(by_day.agg(quantity_sum("net_qty").alias("net_qty")))
+        log.sales.append(sales, options.notes(batch))
+        quantities = in_window(sales)
+        if log.decisions.exists():
+            changed = broadcast_if_small(quantities.select("item_id").distinct())
+            before = _latest(log.decisions.read().join(changed, "item_id", "left_semi"))
+            quantities = quantities.unionByName(before.selectExpr("item_id", "units_24m AS net_qty"))
+        log.decisions.append(decide(quantities, batch), options.notes(batch))
+        if log.decisions.is_fragmented():
+            log.decisions.compact(_latest)
+
+    # This also completes a batch that was cut short after its sales had been stored.
+    if notes := log.sales.notes():
+        log.decisions.replace(decide(in_window(log.sales.read()), notes["batch"]), notes)
+    return for_each_batch(lines, revise, options)
+
 
-    return for_each_change(units_sold(planning.recent_ledger(lines=lines)), revise, options)
+def _latest(decisions: DataFrame) -> DataFrame:
+    return decisions.groupBy("item_id").agg(F.max_by(F.struct("*"), "batch").alias("latest")).select("latest.*")

@@ -1,15 +1,15 @@
-"""How a streaming job is started."""
+"""How a streaming job is started, and how its tables keep track of its batches."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sparecast.scratch import materialize
+from sparecast.errors import ConfigurationError
+from sparecast.sources.tables import Notes, StoredTable
 
 
 @dataclass(frozen=True)
@@ -22,32 +22,23 @@ class StreamOptions:
     checkpoint: str
     interval: str | None = None
 
+    def notes(self, batch: int) -> Notes:
+        """What a table commits together with a batch's rows."""
+        return {"batch": batch, "checkpoint": self.checkpoint}
+
+    def require_own(self, table: StoredTable) -> None:
+        """Stop if the table's batch numbers are those of another checkpoint."""
+        if (owner := table.notes().get("checkpoint", self.checkpoint)) != self.checkpoint:
+            raise ConfigurationError(f"The output belongs to the stream with the checkpoint {owner}")
+
 
 def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None], options: StreamOptions) -> StreamingQuery:
     """Start handing each batch's rows, with the batch's number, to `store`."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(store)
-        .option("checkpointLocation", options.checkpoint)
-        .trigger(**trigger)
-        .start()
+        rows.writeStream.foreachBatch(store).option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
     )
 
 
-def for_each_change(totals: DataFrame, store: Callable[[DataFrame], None], options: StreamOptions) -> StreamingQuery:
-    """Start handing the rows of a running aggregate that each batch changes, materialized, to `store`.
-
-    A stateful stream runs in a session without adaptive execution. The rows are passed back to the caller's
-    session, so that the joins and writes that follow can still adapt to skew and size.
-    """
-    spark, view = totals.sparkSession, f"changes_{uuid.uuid4().hex}"
-
-    def hand_over(changed: DataFrame, _batch: int) -> None:
-        materialize(changed).createOrReplaceGlobalTempView(view)
-        try:
-            store(spark.table(f"global_temp.{view}"))
-        finally:
-            spark.catalog.dropGlobalTempView(view)
-
-    return for_each_batch(totals, hand_over, options)
+def lacks_batch(table: StoredTable, batch: int) -> bool:
+    return table.notes().get("batch", -1) < batch

@@ -2,22 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparecast.operators.demand import demand_by_month
+from sparecast.functions.numbers import quantity_sum
+from sparecast.jobs.demand_refresh import calendar_notes
+from sparecast.operators.ledger import sales_of
 from sparecast.plans import Planning
 from sparecast.sources.tables import StoredTable
-from sparecast.streaming.batches import StreamOptions, for_each_change
+from sparecast.streaming.batches import StreamOptions, for_each_batch, lacks_batch
+
+
+class DemandLog:
+    """Demand per item and month, stored as the `changes` that each batch brought, and added up when read.
+
+    A change that is dated after the run date carries that day as `due`, and counts once the run date has reached it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.changes = StoredTable(spark, location)
+
+    def read(self) -> DataFrame:
+        """The `qty` and `line_count` per item and month, as of the run date of the stream's last start."""
+        return _summed(self._with_due_reached(self.changes.read()).where("due IS NULL"))
+
+    def compact(self) -> None:
+        """Add the stored changes up, so that reading stays quick."""
+        self.changes.compact(lambda changes: _summed(self._with_due_reached(changes), "due"))
+
+    def _with_due_reached(self, changes: DataFrame) -> DataFrame:
+        run_date = date.fromisoformat(self.changes.notes()["run_date"])
+        return changes.withColumn("due", F.when(F.col("due") > run_date, F.col("due")))
 
 
 def start_monthly_demand(
-    lines: DataFrame, planning: Planning, table: StoredTable, options: StreamOptions
+    lines: DataFrame, planning: Planning, log: DemandLog, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep `qty` and `line_count` per item and month in `table`.
+    """Append each batch's totals to `log`. The run date may move on between starts, but not back."""
+    calendar, changes = planning.calendar, log.changes
+    options.require_own(changes)
+    dates = calendar_notes(calendar, changes)
+    changes.annotate(dates)
 
-    The state is one running total per item and month of the calendar. A batch upserts the totals that
-    changed rather than adding to the stored ones, which is what makes replaying it harmless.
-    """
-    totals = demand_by_month(planning.ledger(lines=lines))
-    return for_each_change(totals, lambda changed: table.upsert(changed, ["item_id", "month"]), options)
+    def add(arrived: DataFrame, batch: int) -> None:
+        if lacks_batch(changes, batch):
+            sold = sales_of(arrived, planning.documents, calendar.history_start).select(
+                "item_id",
+                F.last_day("doc_date").alias("month"),
+                F.when(F.col("doc_date") > calendar.run_date, F.col("doc_date")).alias("due"),
+                F.col("net_qty").alias("qty"),
+                F.lit(1).alias("line_count"),
+            )
+            changes.append(_summed(sold, "due"), options.notes(batch) | dates)
+        if changes.is_fragmented():
+            log.compact()
+
+    return for_each_batch(lines, add, options)
+
+
+def _summed(changes: DataFrame, *by: str) -> DataFrame:
+    return changes.groupBy("item_id", "month", *by).agg(
+        quantity_sum("qty").alias("qty"), F.sum("line_count").alias("line_count")
+    )

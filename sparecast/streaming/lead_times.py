@@ -2,65 +2,59 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparecast.errors import ConfigurationError
 from sparecast.operators import purchasing
+from sparecast.operators.ledger import GOODS_RECEIPT, PURCHASE_ORDER, id_ranges, within_ranges
+from sparecast.periods import Calendar
 from sparecast.plans import Planning
 from sparecast.scratch import materialize
 from sparecast.sources.tables import StoredTable
-from sparecast.streaming.batches import StreamOptions, for_each_batch
+from sparecast.streaming.batches import StreamOptions, for_each_batch, lacks_batch
 
 
-@dataclass(frozen=True)
 class DeliveryLog:
-    """The matched `deliveries`, the `orders` seen so far, and the receipts still `waiting` for their order."""
-
-    spark: SparkSession
-    location: str
-
-    @property
-    def deliveries(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/deliveries")
+    """The matched `deliveries` of any date, the `orders` seen so far, and the receipts still `waiting` for theirs."""
 
-    @property
-    def orders(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/orders")
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.deliveries = StoredTable(spark, f"{location}/deliveries")
+        self.orders = StoredTable(spark, f"{location}/orders")
+        self.waiting = StoredTable(spark, f"{location}/waiting")
 
-    @property
-    def waiting(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/waiting")
+    def read(self, calendar: Calendar) -> DataFrame:
+        """The deliveries of the last 24 months before any run date."""
+        return self.deliveries.read().where(F.col("receipt_date").between(*calendar.window))
 
 
 def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, options: StreamOptions) -> StreamingQuery:
     """Append each delivery once, whichever of its two lines arrives first and however far apart.
 
     With no bound on that distance, a stream-stream join would hold every line in its state for good, and all
-    receipts of one order line in one task. Tables hold only what can still match, and their join can be split.
+    receipts of one order line in one task. Here all order lines are kept in a table, of which a batch reads only the
+    id ranges that can give a new match: those of its own orders, and those that its receipts name.
     """
-    documents, calendar = planning.documents, planning.calendar
-    if (owner := log.orders.notes().get("checkpoint", options.checkpoint)) != options.checkpoint:
-        raise ConfigurationError(f"The log in {log.location} belongs to the stream with the checkpoint {owner}")
+    options.require_own(log.orders)
 
     def match(arrived: DataFrame, batch: int) -> None:
         # Each table notes its last batch, and `waiting` goes last, so a replay redoes just what is missing.
-        def lacks_batch(table: StoredTable) -> bool:
-            return table.notes().get("batch", -1) < batch
-
-        if not lacks_batch(log.waiting):
+        if not lacks_batch(log.waiting, batch):
             return
-        notes = {"batch": batch, "checkpoint": options.checkpoint}
-        if lacks_batch(log.orders):
-            log.orders.append(purchasing.order_lines(documents, arrived), notes)
-        orders = log.orders.read()
-
-        receipts = purchasing.receipt_lines(documents, arrived, *calendar.window)
-        receipts = materialize(receipts.unionByName(log.waiting.read()) if log.waiting.exists() else receipts)
-        if lacks_batch(log.deliveries):
-            log.deliveries.append(purchasing.deliveries(receipts, orders), notes)
-        log.waiting.replace(receipts.join(orders, purchasing.ORDER_LINE_KEY, "left_anti"), notes)
+        ranges = id_ranges(arrived, [PURCHASE_ORDER, GOODS_RECEIPT])
+        documents = within_ranges(planning.documents, ranges)
+        if lacks_batch(log.orders, batch):
+            log.orders.append(purchasing.order_lines(purchasing.ordered(documents, arrived)), options.notes(batch))
+
+        receipts = purchasing.receipt_lines(documents, arrived)
+        named = purchasing.from_orders(arrived).agg(F.min("base_doc_id"), F.max("base_doc_id")).first()
+        order_id = F.col("order_id")
+        wanted = order_id.between(*named) | order_id.between(*ranges.get(PURCHASE_ORDER, named))
+        if log.waiting.exists():
+            receipts = receipts.unionByName(log.waiting.read())
+        paired = materialize(receipts.join(log.orders.read().where(wanted), purchasing.ORDER_LINE_KEY, "left"))
+        if lacks_batch(log.deliveries, batch):
+            log.deliveries.append(purchasing.timed(paired), options.notes(batch))
+        log.waiting.replace(paired.where("item_id IS NULL").select(*receipts.columns), options.notes(batch))
 
     return for_each_batch(lines, match, options)

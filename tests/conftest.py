@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -35,8 +36,48 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def hot_rows(spark):
+    """Rows with an `id` and a `key` that holds a third of them, under size limits scaled down to match."""
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name) for name in scaled_down}
+    for name, value in scaled_down.items():
+        spark.conf.set(name, value)
+    yield spark.range(0, 60_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key")
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed_plans(spark):
+    """A function that gives the plans of all that has run since it was last called, checkpoints and writes included."""
+    history, seen = spark._jsparkSession.sharedState().statusStore(), -1
+
+    def newer_executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList().reverseIterator()
+        while executions.hasNext() and (execution := executions.next()).executionId() > seen:
+            yield execution
+
+    def since_last_call(most=None) -> str:
+        nonlocal seen
+        executions = list(islice(newer_executions(), most))
+        seen = executions[0].executionId() if executions else seen
+        return "\n".join(execution.physicalPlanDescription() for execution in executions)
+
+    since_last_call(1)
+    return since_last_call
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -79,39 +79,24 @@ def test_the_item_master_totals_sales_by_party_only_once(spark, awkward_dir, exp
 class TestAKeyWithAThirdOfAllRows:
     """Each join that can meet such a key must split it over several tasks."""
 
-    @pytest.fixture
-    def rows(self, spark):
-        """Rows with an `id` and a hot `key`, under skew limits scaled down to their size."""
-        scaled_down = {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-        before = {name: spark.conf.get(name) for name in scaled_down}
-        for name, value in scaled_down.items():
-            spark.conf.set(name, value)
-        yield spark.range(0, 60_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id) AS key")
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
     @pytest.fixture
     def is_split(self, explained):
         return lambda df: len(df.toArrow()) > 0 and "skew=true" in explained(df)
 
-    def test_one_document(self, spark, rows, is_split):
+    def test_one_document(self, spark, hot_rows, is_split):
         day = date(2026, 1, 1)
         common = ["'sales_invoice' AS doc_type", f"DATE '{day}' AS doc_date", "'N' AS cancelled"]
         headers = spark.range(60_000).selectExpr(
             *common, "id AS doc_id", "string(id) AS partner_id", "'' AS partner_name", "id AS seller_id"
         )
-        lines = rows.selectExpr(*common, "key AS doc_id", "id AS line_no", "string(id) AS item_id", "1 AS qty")
+        lines = hot_rows.selectExpr(*common, "key AS doc_id", "id AS line_no", "string(id) AS item_id", "1 AS qty")
         assert is_split(sales.sales_metrics(signed_ledger(headers, lines, SALES, day, day)))
 
-    def test_one_order_line(self, spark, rows, is_split):
+    def test_one_order_line(self, spark, hot_rows, is_split):
         orders = spark.range(60_000).selectExpr(
             "id AS order_id", "id % 2 AS order_line_no", "'a' AS item_id", "DATE '2026-01-01' AS ordered_on"
         )
-        receipts = rows.selectExpr(
+        receipts = hot_rows.selectExpr(
             "key AS order_id",
             "key % 2 AS order_line_no",
             "id AS receipt_id",
@@ -120,8 +105,8 @@ class TestAKeyWithAThirdOfAllRows:
         )
         assert is_split(purchasing.lead_times(purchasing.deliveries(receipts, orders)))
 
-    def test_one_code_of_a_sheet(self, spark, rows, is_split):
-        sheet = rows.selectExpr("id AS row_no", "string(key) AS item_id", "string(id) AS description")
+    def test_one_code_of_a_sheet(self, spark, hot_rows, is_split):
+        sheet = hot_rows.selectExpr("id AS row_no", "string(key) AS item_id", "string(id) AS description")
         known = spark.range(60_000).selectExpr("string(id) AS item_id", "id % 5 AS segment")
         assert is_split(labels.label_untidy_codes(sheet, known))
         assert is_split(quality.attribute_variants(sheet, ["description"]))

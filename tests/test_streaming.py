@@ -1,5 +1,8 @@
 """Each stream must end up with the batch result, whatever the order of arrival and wherever it is stopped."""
 
+import re
+from dataclasses import replace
+from datetime import date
 from itertools import count
 from pathlib import Path
 
@@ -8,17 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparecast.errors import ConfigurationError
-from sparecast.jobs.demand_refresh import demand_table
+from sparecast.jobs.demand_refresh import demand_table, refresh_demand
 from sparecast.jobs.visit_log import VisitLog
+from sparecast.operators import purchasing
+from sparecast.operators.demand import demand_by_month
 from sparecast.operators.visits import visits_per_month
 from sparecast.queries.context import DEFAULTS, plan
 from sparecast.queries.statements import sql_statements
 from sparecast.sources import tables
 from sparecast.sources.erp import Erp
-from sparecast.sources.tables import StoredTable
-from sparecast.streaming.alerts import start_reorder_alerts
+from sparecast.streaming.alerts import AlertLog, start_reorder_alerts
 from sparecast.streaming.batches import StreamOptions
-from sparecast.streaming.demand import start_monthly_demand
+from sparecast.streaming.demand import DemandLog, start_monthly_demand
 from sparecast.streaming.lead_times import DeliveryLog, start_lead_times
 from sparecast.streaming.visits import start_visit_log
 from tests.builders import arrow_table, write_tables
@@ -72,8 +76,9 @@ def test_visit_log(spark, awkward_dir, tmp_path, feed, options):
     assert {row.reason for row in rejected.collect()} == {"missing_comment", "blank_comment"}
 
 
-def test_monthly_demand(spark, awkward_dir, tmp_path, feed, options):
-    planning, table = plan(spark, awkward_dir, DEFAULTS), demand_table(spark, str(tmp_path / "demand"))
+def test_monthly_demand(spark, awkward_dir, tmp_path, feed, options, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 1)
+    planning, table = plan(spark, awkward_dir, DEFAULTS), DemandLog(spark, str(tmp_path / "demand"))
     feed("erp_lines", lambda lines: start_monthly_demand(lines, planning, table, options))
     assert_same_table(table.read(), run_sql(STATEMENTS["stream_monthly_demand"], awkward_dir))
 
@@ -82,13 +87,14 @@ def test_monthly_demand(spark, awkward_dir, tmp_path, feed, options):
 def test_lead_times(spark, awkward_dir, tmp_path, feed, options, commits_before_crash):
     planning, log = plan(spark, awkward_dir, DEFAULTS), DeliveryLog(spark, str(tmp_path / "log"))
     feed("erp_lines", lambda lines: start_lead_times(lines, planning, log, options), commits_before_crash)
-    assert_same_table(log.deliveries.read(), run_sql(STATEMENTS["stream_lead_times"], awkward_dir))
+    assert_same_table(log.read(DEFAULTS.calendar), run_sql(STATEMENTS["stream_lead_times"], awkward_dir))
     with pytest.raises(ConfigurationError, match="belongs to the stream"):
         start_lead_times(planning.erp.stream("erp_lines"), planning, log, StreamOptions(str(tmp_path / "other")))
 
 
-def test_reorder_alerts(spark, awkward_dir, tmp_path, feed, options):
-    planning, alerts = plan(spark, awkward_dir, DEFAULTS), StoredTable(spark, str(tmp_path / "alerts"))
+def test_reorder_alerts(spark, awkward_dir, tmp_path, feed, options, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 1)
+    planning, alerts = plan(spark, awkward_dir, DEFAULTS), AlertLog(spark, str(tmp_path / "alerts"))
     feed("erp_lines", lambda lines: start_reorder_alerts(lines, planning, alerts, options))
     assert_same_table(alerts.read(), run_sql(STATEMENTS["stream_reorder_alerts"], awkward_dir))
 
@@ -103,7 +109,7 @@ def test_a_return_takes_an_item_off_the_alert_list(spark, tmp_path, options):
         warehouse_stock=[{"item_id": "a", "warehouse": "11", "on_hand": 1}],
         erp_documents=[sale, credit],
     )
-    inbox, alerts = tmp_path / "erp_lines.parquet", StoredTable(spark, str(tmp_path / "alerts"))
+    inbox, alerts = tmp_path / "erp_lines.parquet", AlertLog(spark, str(tmp_path / "alerts"))
     inbox.mkdir()
     listed = []
     for number, line in enumerate([sale | {"qty": 48}, credit | {"qty": 1}]):
@@ -112,3 +118,82 @@ def test_a_return_takes_an_item_off_the_alert_list(spark, tmp_path, options):
         start_reorder_alerts(lines, plan(spark, fixed, DEFAULTS), alerts, options).awaitTermination()
         listed.append([row.decision for row in alerts.read().collect()])
     assert listed == [["urgent_minimum"], []]
+
+
+class TestALaterRunDate:
+    """A second run on the same output must give that date's batch result, though no further line has arrived."""
+
+    @pytest.fixture
+    def runs(self, spark, awkward_dir):
+        june = replace(DEFAULTS, calendar=replace(DEFAULTS.calendar, run_date=date(2026, 6, 18)))
+        runs = [plan(spark, awkward_dir, settings) for settings in (june, DEFAULTS)]
+        ahead = "created_date <= DATE '2026-06-18' AND doc_date BETWEEN DATE '2026-06-19' AND DATE '2026-07-18'"
+        assert not runs[0].documents.where(f"doc_type = 'sales_invoice' AND cancelled = 'N' AND {ahead}").isEmpty()
+        return runs
+
+    @pytest.mark.parametrize("first_entered_through", [None, date(2026, 6, 18)])
+    def test_refresh(self, spark, runs, tmp_path, first_entered_through):
+        table = demand_table(spark, str(tmp_path))
+        assert refresh_demand(runs[0], table, first_entered_through) and refresh_demand(runs[1], table)
+        expected = demand_by_month(runs[1].ledger()).drop("line_count")
+        assert_same_table(table.read().select(*expected.columns), expected.toArrow())
+        with pytest.raises(ConfigurationError, match="do not go back"):
+            refresh_demand(runs[0], table)
+
+    def test_monthly_demand(self, spark, runs, tmp_path, options):
+        log = DemandLog(spark, str(tmp_path / "log"))
+        for planning in runs:
+            start_monthly_demand(planning.erp.stream("erp_lines"), planning, log, options).awaitTermination()
+            log.compact()
+            assert_same_table(log.read(), demand_by_month(planning.ledger()).toArrow())
+        with pytest.raises(ConfigurationError, match="do not go back"):
+            start_monthly_demand(planning.erp.stream("erp_lines"), runs[0], log, options)
+
+    def test_lead_times(self, spark, runs, tmp_path, options):
+        log = DeliveryLog(spark, str(tmp_path / "log"))
+        for planning in runs:
+            start_lead_times(planning.erp.stream("erp_lines"), planning, log, options).awaitTermination()
+            receipts = purchasing.receipt_lines(planning.documents, planning.lines, *planning.calendar.window)
+            expected = purchasing.deliveries(receipts, purchasing.order_lines(planning.ordered()))
+            assert_same_table(log.read(planning.calendar), expected.toArrow())
+
+    def test_reorder_alerts(self, spark, runs, tmp_path, options):
+        log = AlertLog(spark, str(tmp_path / "log"))
+        for planning in runs:
+            start_reorder_alerts(planning.erp.stream("erp_lines"), planning, log, options).awaitTermination()
+            expected = planning.stock_advice().where("decision LIKE 'urgent%'").select(*log.read().columns)
+            assert_same_table(log.read(), expected.toArrow())
+
+
+@pytest.mark.parametrize(
+    ("start", "log_type"),
+    [(start_monthly_demand, DemandLog), (start_reorder_alerts, AlertLog), (start_lead_times, DeliveryLog)],
+)
+def test_a_small_second_batch_reads_only_its_own_headers_and_orders(
+    spark, tmp_path, options, executed_plans, start, log_type
+):
+    kinds = ("sales_invoice", "purchase_order", "goods_receipt")
+    headers = [{"doc_id": doc_id, "doc_type": kind} for kind in kinds for doc_id in range(100)]
+    planning = plan(spark, write_tables(tmp_path / "fixed", erp_documents=headers), DEFAULTS)
+    receipt = {"doc_id": 99, "doc_type": "goods_receipt", "base_type": 22, "base_doc_id": 7, "base_line_no": 0}
+    (tmp_path / "erp_lines.parquet").mkdir()
+    for number, lines in enumerate([[line for line in headers if line["doc_id"] < 99], [{"doc_id": 99}, receipt]]):
+        executed_plans()
+        pq.write_table(arrow_table("erp_lines", lines), tmp_path / "erp_lines.parquet" / f"{number}.parquet")
+        log = log_type(spark, str(tmp_path / "log"))
+        start(Erp(spark, str(tmp_path)).stream("erp_lines"), planning, log, options).awaitTermination()
+    pushed = "".join(re.findall("PushedFilters: .*", executed_plans()))
+    assert "GreaterThanOrEqual(doc_id,99), LessThanOrEqual(doc_id,99)" in pushed
+    assert ("GreaterThanOrEqual(order_id,7), LessThanOrEqual(order_id,7)" in pushed) == (log_type is DeliveryLog)
+
+
+def test_a_document_with_a_third_of_a_batchs_lines_is_split(spark, tmp_path, options, executed_plans, hot_rows):
+    planning = plan(spark, str(tmp_path), DEFAULTS)
+    kind = "'sales_invoice' AS doc_type"
+    headers = spark.range(60_000).selectExpr("id AS doc_id", kind, "DATE '2026-01-01' AS doc_date", "'N' AS cancelled")
+    headers.write.parquet(str(tmp_path / "erp_documents.parquet"))
+    lines = hot_rows.selectExpr("key AS doc_id", kind, "string(id) AS item_id")
+    lines.write.parquet(str(tmp_path / "erp_lines.parquet"))
+    log = DemandLog(spark, str(tmp_path / "log"))
+    start_monthly_demand(planning.erp.stream("erp_lines"), planning, log, options).awaitTermination()
+    assert "skew=true" in executed_plans()

@@ -57,7 +57,8 @@ def test_lead_time_counts_each_partial_delivery_but_none_before_the_order(spark)
     documents = table(spark, "erp_documents", order | {"created_date": ordered}, *arrivals)
     lines = table(spark, "erp_lines", order, *(based_on_order | {"doc_id": n, "qty": 10**n} for n in range(3)))
     delivered = purchasing.deliveries(
-        purchasing.receipt_lines(documents, lines, START, END), purchasing.order_lines(documents, lines)
+        purchasing.receipt_lines(documents, lines, START, END),
+        purchasing.order_lines(purchasing.ordered(documents, lines)),
     )
     assert tuples(purchasing.lead_times(delivered)) == [("a", 2, 20.0, 10, 30, date(2026, 2, 9))]
 
