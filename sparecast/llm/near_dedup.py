@@ -1,9 +1,9 @@
 """Classes of near-duplicate documents, by the weighted Jaccard similarity of their word shingles.
 
 A shingle weighs as much as it is frequent, so a text that repeats a passage ten times is no copy of that passage.
-Words are split at ASCII white space with A to Z in lower case; a text shorter than a shingle is one shingle. BagMinHash
-signatures propose candidates, and every link is verified on the whole multisets. Texts and shingles are identified
-by 64-bit hashes.
+Words are split at ASCII white space, and compared without case and without punctuation, unless they hold nothing else.
+A text shorter than a shingle is one shingle. BagMinHash signatures propose candidates, and every link is verified on
+the whole multisets. Texts and shingles are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sparecast.llm.arrays import as_lists, extend_hashes, offsets, ranges, row_n
 from sparecast.llm.bag_minhash import signatures
 from sparecast.llm.linking import similarity_classes
 from sparecast.llm.storage import lookup, stored
-from sparecast.llm.texts import lower_case_words, map_blocks, spare_name, whole_text
+from sparecast.llm.texts import map_blocks, spare_name, split_words, whole_text
 from sparecast.llm.union_find import find
 
 _BLOCK_BYTES = 2 << 20
@@ -77,8 +78,9 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bags(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of all texts, how often each occurs in its text, and how many each text has."""
-    words = lower_case_words(texts)
-    hashes = string_hashes(words.distinct)[words.codes]
+    words = split_words(texts)
+    plain = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"\pP+", "")
+    hashes = string_hashes(pc.if_else(pc.equal(plain, ""), words.distinct, plain))[words.codes]
     widths = np.minimum(words.lengths, shingle_words)
     counts = np.where(widths > 0, words.lengths - widths + 1, 0)
     text_of, starts = row_numbers(counts), ranges(offsets(words.lengths)[:-1], counts)

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from sparecast.llm.bag_minhash import signatures
 from sparecast.llm.near_dedup import drop_near_duplicates, duplicate_classes
@@ -10,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, u
 
 
 def bag(text):
-    words = words_of(text)
+    words = [regex.sub(r"\p{P}", "", word.decode().lower()) or word for word in words_of(text)]
     return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)) if words)
 
 
@@ -40,7 +41,7 @@ def test_classes_equal_those_of_comparing_all_documents(spark):
     passage, long = prose(1, 40), prose(2, 20_000)
     texts = [edited(prose(seed % 3 + 10, 150), seed, seed % 8) for seed in range(72)]
     texts += [f"{passage} {prose(seed, 12)}" for seed in range(100, 120)]
-    texts += [*ODD_TEXTS, "", None, "SAME text\ttwice", *(" ".join([passage] * times) for times in (2, 9, 10))]
+    texts += [*ODD_TEXTS, "", None, "SAME text,\ttwice!", *(" ".join([passage] * times) for times in (2, 9, 10))]
     texts += [long, edited(long, 0, 300)]
 
     rows = by_key(duplicate_classes(documents(spark, texts)), "doc_id")
