@@ -37,8 +37,8 @@ class Matching:
     so that one q-gram must survive.
     """
 
-    passage_chars: int = 80
-    stride: int = 10
+    passage_chars: int = 60
+    stride: int = 5
     error_rate: float = 0.08
     q: int = 9
     min_chars: int = 24
