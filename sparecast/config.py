@@ -100,44 +100,44 @@ class EligibilityRules:
 
 @dataclass(frozen=True)
 class ClusterLabel:
-    """A planner's reading of one cluster."""
+    """A cluster's type of demand, and the forecast models that are worth trying on it."""
 
     demand_type: str
     candidate_models: tuple[str, ...]
 
 
-# Starting labels for clusters 0 to 3. Clusters are numbered by size, not by meaning, so check
-# these against the profiles that the clustering stage reports and pass your own.
-STARTING_LABELS = (
-    ClusterLabel(
-        "Frequent peaks, controlled variability",
-        ("Moving Average", "Exponential Smoothing", "Random Forest", "Gradient Boosting"),
-    ),
-    ClusterLabel(
-        "Historically important, variable, possibly slowing",
-        ("Damped Trend", "AutoARIMA", "Random Forest", "Gradient Boosting"),
-    ),
-    ClusterLabel(
-        "Active and recent, with signs of growth",
-        ("Exponential Smoothing", "AutoARIMA", "Random Forest", "Gradient Boosting"),
-    ),
-    ClusterLabel(
-        "Low, intermittent or less dynamic",
-        ("Naive", "Moving Average", "Croston", "SBA", "TSB"),
-    ),
-)
-
-
 @dataclass(frozen=True)
 class ClusterSettings:
-    """What to cluster on, into how many groups, and how to label and sign the result."""
+    """What to cluster on, into how many groups, and how to label and sign the result.
+
+    Clusters are numbered by size. Without `labels`, each is named after what its items' demand shows. In the density
+    cross-check, an item is dense if `density_min_items` lie within `density_radius` of it in scaled features.
+    """
 
     count: int = 4
     seed: int = 42
     features: tuple[str, ...] = CLUSTER_FEATURES
-    labels: tuple[ClusterLabel, ...] = STARTING_LABELS
+    labels: tuple[ClusterLabel, ...] = ()
     reviewed_by: str = "planning"
-    review_comment: str = "Preliminary K-Means assignment; the listed models are candidates, not winners."
+    review_comment: str = "Stamped by the clustering stage, which stores the figures behind each label as 'profiles'."
+    density_radius: float = 1.5
+    density_min_items: int = 8
+
+    def require_enough_labels(self) -> None:
+        if 0 < len(self.labels) < self.count:
+            raise ConfigurationError(f"{self.count} clusters need as many labels, but there are {len(self.labels)}")
+
+
+@dataclass(frozen=True)
+class CandidateSettings:
+    """How far the heavier forecast models search. Boosting stops earlier once its validation error stops falling."""
+
+    arima_max_lags: int = 3
+    arima_shock_step: float = 0.1
+    forest_trees: int = 20
+    tree_depth: int = 5
+    max_boosting_rounds: int = 100
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -155,6 +155,7 @@ class Settings:
     policy: StockPolicy = StockPolicy()
     eligibility: EligibilityRules = EligibilityRules()
     clustering: ClusterSettings = ClusterSettings()
+    candidates: CandidateSettings = CandidateSettings()
 
     @property
     def split(self) -> Split:

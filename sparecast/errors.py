@@ -19,3 +19,7 @@ class KeyViolationError(SparecastError, ValueError):
 
 class NotStoredError(SparecastError, LookupError):
     """A table or run date was asked for that has never been completely written."""
+
+
+class ConvergenceError(SparecastError, RuntimeError):
+    """An iterative fit has not settled within its limit of passes."""

@@ -52,7 +52,7 @@ def nearest_centres(points: Column | str, centre_sets: Sequence[np.ndarray]) ->
     """An array with the number of the nearest centre in each of several sets."""
 
     def nearest(batch: pa.Array) -> pa.Array:
-        matrix = _to_matrix(batch)
+        matrix = to_matrix(batch)
         numbers = [squared_distances(matrix, centres).argmin(axis=1) for centres in centre_sets]
         return _to_lists(np.column_stack(numbers).astype(np.int32))
 
@@ -66,7 +66,7 @@ def nearest_cell(points: Column | str, group: Column | str, anchors: Sequence[np
     """
 
     def cell(batch: pa.Array, groups: pa.Array) -> pa.Array:
-        matrix, numbers = _to_matrix(batch), groups.to_numpy()
+        matrix, numbers = to_matrix(batch), groups.to_numpy()
         cells = np.empty(len(numbers), np.int32)
         for number in np.unique(numbers):
             members = numbers == number
@@ -86,7 +86,7 @@ def summed_distances(points: Column | str, groups: Sequence[Cells]) -> Column:
     """
 
     def estimate(batch: pa.Array) -> pa.Array:
-        matrix = _to_matrix(batch)
+        matrix = to_matrix(batch)
         sums = []
         for means, sizes, scatter in groups:
             to_mean = squared_distances(matrix, means)
@@ -98,7 +98,7 @@ def summed_distances(points: Column | str, groups: Sequence[Cells]) -> Column:
     return F.arrow_udf(estimate, "array<double>")(points)
 
 
-def _to_matrix(batch: pa.Array) -> np.ndarray:
+def to_matrix(batch: pa.Array) -> np.ndarray:
     return batch.flatten().to_numpy().reshape(len(batch), -1)
 
 

@@ -7,15 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from sparecast.config import Settings
-from sparecast.errors import ConfigurationError
 from sparecast.frames import join_by_item
 from sparecast.guards import require_table_columns, require_unique
 from sparecast.operators import labels, quality
 from sparecast.operators.cluster_model import ClusterModel, fit_cluster_model
+from sparecast.operators.demand_types import cluster_labels
 from sparecast.operators.preprocessing import scaling_audit
 from sparecast.operators.profiling import scale_dominance
 from sparecast.operators.segments import segment_profiles
-from sparecast.scratch import materialize
 from sparecast.sources.snapshots import Snapshot, SnapshotStore
 
 STAGE = "clustering"
@@ -24,21 +23,22 @@ STAGE = "clustering"
 def run_clustering(features: DataFrame, history: DataFrame, store: SnapshotStore, settings: Settings) -> Snapshot:
     """Scale and cluster `features`, and attach the result to `history` without adding rows.
 
+    Both are read several times, so they should be stored or materialized.
+
     Stores `clusters`, `labelled_history` and the fitted `model`, with the reports `null_counts`,
     `preprocessing`, `scale_dominance`, `cluster_sizes`, `profiles` and `unclustered_items`.
     """
     options, run_date = settings.clustering, settings.calendar.run_date
-    if len(options.labels) < options.count:
-        raise ConfigurationError(f"{options.count} clusters need as many labels, but there are {len(options.labels)}")
-    require_table_columns(
-        {"features": features, "history": history}, {"features": ["item_id", *options.features], "history": ["item_id"]}
-    )
-    features = materialize(features.select("item_id", *options.features))
+    options.require_enough_labels()
+    required = {"features": ["item_id", *options.features], "history": ["item_id", "series"]}
+    require_table_columns({"features": features, "history": history}, required)
+    features = features.select("item_id", *options.features)
     require_unique(features, ["item_id"], "the features")
 
     raw = quality.coerce_numeric(features, options.features)
     model, clustered = fit_cluster_model(raw, options.features, options.count, options.seed)
-    clustered = materialize(labels.with_cluster_labels(clustered, options.labels))
+    members = clustered.select("item_id", "cluster").join(history.select("item_id", "series"), "item_id")
+    clustered = labels.with_cluster_labels(clustered, cluster_labels(members, options))
     clusters = clustered.select("item_id", "cluster", "cluster_items", "distance", "demand_type", "candidate_models")
     labelled = join_by_item(history.drop(*clusters.columns[1:]), clusters)
     return store.save(

@@ -3,116 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.ml.clustering import BisectingKMeans, GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.frames import concurrently, lookup_table
-from sparecast.functions.sql import array_of, point
+from sparecast.config import ClusterSettings
+from sparecast.frames import concurrently, join_by_item
+from sparecast.functions.distances import distances_to
+from sparecast.operators.density import NOISE, with_density_clusters
+from sparecast.operators.kmeans import fit_kmeans
+from sparecast.operators.mixture import with_mixture_clusters
 from sparecast.operators.profiling import class_labels
-from sparecast.operators.projection import with_principal_components
 
 METHODS = ("mixture_cluster", "hierarchical_cluster", "density_cluster")
-NOISE = -1
 
-Cube = tuple[int, ...]
 
-_COMPONENTS = ("pc1", "pc2", "pc3")
-_STEPS = tuple(product((-1, 0, 1), repeat=3))
-_BLUR = 0.01
-_DENSE_ITEMS = 8
-_DENSE_SHARE = 0.002
-# A mixture component cannot have a full covariance in three dimensions with fewer distinct points.
-_POINTS_PER_COMPONENT = 4
-
-
-def with_alternative_clusters(scaled: DataFrame, features: Sequence[str], count: int = 4, seed: int = 42) -> DataFrame:
+def with_alternative_clusters(scaled: DataFrame, centres: np.ndarray, options: ClusterSettings) -> DataFrame:
     """Add the three `METHODS`, the mixture's `mixture_probability`, and whether an item `fits_no_group`.
 
-    The hierarchy is divisive (bisecting K-Means). Mixture and density work on three principal components,
-    because both degenerate on features with few distinct values. Mixture and hierarchy are null if there are
-    too few distinct items to fit them.
+    `scaled` must be stored or materialized, and `centres` are those of its K-Means clusters. All methods use all
+    features, run until they have settled, and give the same result however the rows are partitioned.
     """
-    projected = with_principal_components(scaled, features)
-    labelled = with_density_clusters(_with_fitted_clusters(projected, features, count, seed), _COMPONENTS)
+    features = options.features
+    items = scaled.select("item_id", *features)
+    fits = [
+        lambda: with_mixture_clusters(items, features, centres),
+        lambda: with_hierarchical_clusters(items, features, options.count, options.seed),
+        lambda: with_density_clusters(items, features, options.density_radius, options.density_min_items),
+    ]
+    labelled = join_by_item(scaled, *(fit.drop(*features) for fit in concurrently(scaled.sparkSession, fits)))
     return labelled.select(
         *scaled.columns, *METHODS, "mixture_probability", F.expr(f"density_cluster = {NOISE} AS fits_no_group")
     )
 
 
-def _with_fitted_clusters(projected: DataFrame, features: Sequence[str], count: int, seed: int) -> DataFrame:
-    if projected.select(*features).distinct().count() < count * _POINTS_PER_COMPONENT:
-        return projected.selectExpr(
-            "*",
-            "int(NULL) AS mixture_cluster",
-            "double(NULL) AS mixture_probability",
-            "int(NULL) AS hierarchical_cluster",
-        )
-    vectors = projected.withColumns(
-        {"vector": array_to_vector(point(features)), "components": array_to_vector(point(_COMPONENTS))}
-    )
-    # MLlib puts no floor under a component's variance, so one can collapse onto identical items. A slight,
-    # repeatable blur of the training points acts as that floor.
-    blur = (f"{axis} + {_BLUR} * xxhash64(item_id, '{axis}') / pow(2, 63)" for axis in _COMPONENTS)
-    blurred = projected.select(array_to_vector(F.expr(array_of(blur))).alias("components"))
-
-    mixture = GaussianMixture(k=count, seed=seed, maxIter=30, featuresCol="components", predictionCol="mixture_cluster")
-    hierarchy = BisectingKMeans(
-        k=count, seed=seed, maxIter=10, featuresCol="vector", predictionCol="hierarchical_cluster"
-    )
-    fits = [lambda: mixture.fit(blurred), lambda: hierarchy.fit(vectors)]
-    mixed, divided = concurrently(projected.sparkSession, fits)
-    return divided.transform(mixed.transform(vectors)).withColumn(
-        "mixture_probability", F.array_max(vector_to_array("probability"))
-    )
-
-
-def with_density_clusters(items: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Add `density_cluster`: connected dense regions along three axes, or `NOISE` away from all of them.
-
-    This is DBSCAN on a grid of cubes, so no two items are ever compared. A cube is dense if it and its 26
-    neighbours hold enough items, at least 0.2% of all. An item counts towards 27 cubes, so there are at most
-    13,500 dense cubes whatever the size of the catalogue.
-    """
-    size, spread = items.agg(F.count("*"), F.greatest(*map(F.stddev_pop, axes))).first()
-    # The more items, the finer the grid that they can fill, down to a quarter of their spread.
-    edge = (spread or 1.0) * max(0.25, 3 / max(size, 1) ** (1 / 3))
-    placed = items.withColumn("cube", F.array(*[F.floor(F.col(axis) / edge) for axis in axes]))
-    steps = ", ".join(f"array{step}" for step in _STEPS)
-    dense = (
-        placed.groupBy("cube")
-        .count()
-        .selectExpr("*", f"explode(array({steps})) AS step")
-        .groupBy(F.expr("zip_with(cube, step, (at, by) -> at + by) AS cube"))
-        .agg(F.sum("count").alias("nearby"), F.expr("any(step = array(0, 0, 0)) AS occupied"))
-        .where(f"occupied AND nearby >= {max(_DENSE_ITEMS, _DENSE_SHARE * size)}")
-    )
-    regions = _regions({tuple(row.cube): row.nearby for row in dense.collect()})
-    lookup = lookup_table(items.sparkSession, regions.items(), "cube array<bigint>, density_cluster int")
-    return placed.join(lookup, "cube", "left").fillna({"density_cluster": NOISE}).drop("cube")
-
-
-def _regions(density: dict[Cube, int]) -> dict[Cube, int]:
-    """Flood-fill the dense cubes, densest first. A cube next to a region joins it without extending it."""
-    regions: dict[Cube, int] = {}
-    found = 0
-    for start in sorted(density, key=lambda cube: (-density[cube], cube)):
-        if start in regions:
-            continue
-        regions[start], frontier = found, [start]
-        while frontier:
-            cube = frontier.pop()
-            for step in _STEPS:
-                neighbour = tuple(at + by for at, by in zip(cube, step, strict=True))
-                if neighbour not in regions:
-                    regions[neighbour] = found
-                    if neighbour in density:
-                        frontier.append(neighbour)
-        found += 1
-    return regions
+def with_hierarchical_clusters(items: DataFrame, features: Sequence[str], count: int, seed: int = 42) -> DataFrame:
+    """Add `hierarchical_cluster`: the most scattered cluster is halved until there are `count`, or none can be."""
+    cluster = F.col("hierarchical_cluster")
+    scatter = sum(F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0) for name in features) * F.count("*")
+    items = items.withColumn("hierarchical_cluster", F.lit(0))
+    for new in range(1, count):
+        scatters = dict(sorted(items.groupBy(cluster).agg(scatter).collect()))
+        if not any(scatters.values()):
+            break
+        in_widest = cluster == max(scatters, key=scatters.get)
+        distances = distances_to(features, fit_kmeans(items.where(in_widest), features, [2], seed)[2].centres)
+        moves = in_widest & (F.get(distances, 1) < F.get(distances, 0))
+        items = items.withColumn("hierarchical_cluster", F.when(moves, new).otherwise(cluster))
+    return items
 
 
 def agreement(items: DataFrame, base: str, others: Sequence[str]) -> DataFrame:

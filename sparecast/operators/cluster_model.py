@@ -55,10 +55,10 @@ def fit_cluster_model(
 ) -> tuple[ClusterModel, DataFrame]:
     """Scale and cluster stored or materialized items.
 
-    Returns the model, and the items with scaled features, `cluster`, `cluster_items` and `distance`.
+    Returns the model, and each `item_id` with scaled features, `cluster`, `cluster_items` and `distance`.
     """
     require_columns(items, ["item_id", *features], "items")
     scaling = fit_scaling(items, features)
-    scaled = materialize(apply_scaling(items, scaling))
+    scaled = materialize(apply_scaling(items.select("item_id", *features), scaling))
     clustering = fit_kmeans(scaled, features, [count], seed)[count]
     return ClusterModel(scaling, clustering.centres), with_clusters(scaled, features, clustering)

@@ -8,7 +8,6 @@ pass being one grouped aggregation for all counts.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,16 +15,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.errors import ConfigurationError
+from sparecast.errors import ConfigurationError, ConvergenceError
 from sparecast.functions.distances import Cells, distances_to, nearest_centres, squared_distances
 from sparecast.functions.sql import point
 from sparecast.operators.cells import draw_anchors, mean_point, summarise
 
-logger = logging.getLogger(__name__)
-
 _ANCHORS = 512
 _RESTARTS = 40
-_MAX_PASSES = 100
+_MAX_PASSES = 300
 # A fit is settled when moving its centres to their members' means is a small step that hardly anyone notices.
 _SETTLED_SHARE = 0.005
 _SETTLED_STEP = 0.03
@@ -129,8 +126,7 @@ def _refine(points: DataFrame, starts: Mapping[int, np.ndarray], anchors: np.nda
                 moving.remove(count)
             else:
                 fits[count] = improved
-    logger.warning("K-Means with %s clusters has not settled after %d passes", moving, _MAX_PASSES)
-    return fits
+    raise ConvergenceError(f"K-Means with {moving} clusters has not settled after {_MAX_PASSES} passes")
 
 
 def _next_centres(fit: Clustering, anchors: np.ndarray) -> np.ndarray:

@@ -29,25 +29,32 @@ def quantile_neighbours(values: DataFrame, by: Sequence[str], probabilities: Seq
     values = values.where("value IS NOT NULL")
     wanted = F.lit([float(p) for p in probabilities])
     edges = [min(max(p + side * _MARGIN, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
-    brackets = (
-        values.groupBy(*by)
-        .agg(F.percentile_approx("value", edges, _ACCURACY).alias("edges"), F.count("*").alias("n"))
-        .select(*by, "edges", "n", F.posexplode(wanted).alias("i", "probability"))
-        .selectExpr(
-            *by, "probability", "probability * (n - 1) AS position", "edges[2 * i] AS low", "edges[2 * i + 1] AS high"
-        )
+    brackets = broadcast_if_small(
+        values.groupBy(*by).agg(F.percentile_approx("value", edges, _ACCURACY).alias("edges"), F.count("*").alias("n"))
+    )
+
+    # Each stretch between two brackets shrinks to one row, before rows are copied for each probability.
+    lows = range(0, len(edges), 2)
+    stretch = " + ".join(f"int(value >= edges[{low}])" for low in lows)
+    in_any = " OR ".join(f"value >= edges[{low}] AND value <= edges[{low + 1}]" for low in lows)
+    stretches = (
+        values.join(brackets, list(by))
+        .groupBy(*by, F.expr(f"{stretch} AS stretch"), F.expr(f"if({in_any}, value, NULL) AS inside"))
+        .agg(F.count("*").alias("copies"), F.min("value").alias("least"), F.max("value").alias("most"))
     )
 
-    # Each side of the bracket shrinks to one row. It keeps its nearest value, which a small group may need.
+    # Each side of a bracket shrinks to one row. It keeps its nearest value, which a small group may need.
     target = [*by, "probability", "position"]
     tallies = (
-        values.join(broadcast_if_small(brackets), list(by))
+        stretches.join(brackets, list(by))
+        .select("*", F.posexplode(wanted).alias("i", "probability"))
+        .withColumn("position", F.expr("probability * (n - 1)"))
         .groupBy(
             *target,
-            F.expr("value < low AS below"),
-            F.expr("if(value >= low AND value <= high, value, NULL) AS inside"),
+            F.expr("most < edges[2 * i] AS below"),
+            F.expr("if(most >= edges[2 * i] AND least <= edges[2 * i + 1], least, NULL) AS inside"),
         )
-        .agg(F.count("*").alias("copies"), F.min("value").alias("least"), F.max("value").alias("most"))
+        .agg(F.sum("copies").alias("copies"), F.min("least").alias("least"), F.max("most").alias("most"))
         .selectExpr(*target, "copies", "if(below, most, least) AS value")
     )
     seen = F.sum("copies").over(Window.partitionBy(*target).orderBy("value"))

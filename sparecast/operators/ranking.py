@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,27 +27,37 @@ def rank_all(df: DataFrame, order: Order, running_sum: str | None = None) -> Dat
     """Number all rows from 1 in `place`. `order` must end in a unique key.
 
     With `running_sum`, also add that column's `running_total` up to each row and its `grand_total`.
-    Rows are cut into ranges of equal size and ranked within each; one row of totals per range then says
-    where each range starts. Spark samples the input for the ranges' bounds, so the input is checkpointed to be
-    computed only once, and the ranges are checkpointed so that their bounds stay put.
+    Rows are sorted into ranges of equal size, with the only shuffle, and checkpointed so that the ranges' bounds stay
+    put. One row of totals per range then says where each range starts.
     """
-    ranges = materialize(materialize(df).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     amount = F.coalesce(F.col(running_sum).cast("double"), F.lit(0.0)) if running_sum else F.lit(0.0)
-    totals = sorted(ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(amount).alias("amount")).collect())
-    *rows_before, _ = accumulate((total.rows for total in totals), initial=0)
-    *amounts_before, grand_total = accumulate((total.amount for total in totals), initial=0.0)
-    starts = lookup_table(
-        df.sparkSession,
-        zip((total["_range"] for total in totals), rows_before, amounts_before, strict=True),
-        "_range int, _rows_before bigint, _amount_before double",
-    )
+    positions = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id(), "_amount": amount}
+    ranges = materialize(df.orderBy(*order).withColumns(positions))
+    totals = sorted(ranges.groupBy("_range").agg(F.min("_row"), F.count("*"), F.sum("_amount")).collect())
+    starts, rows, grand_total = [], 0, 0.0
+    for number, first_row, count, total in totals:
+        starts.append((number, rows + 1 - first_row, grand_total))
+        rows, grand_total = rows + count, grand_total + total
 
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {"place": F.col("_rows_before") + F.row_number().over(so_far)}
+    ranked = ranges.join(lookup_table(df.sparkSession, starts, "_range int, _shift bigint, _before double"), "_range")
+    ranked, added = ranked.withColumn("place", F.expr("_row + _shift")), ["place"]
     if running_sum:
-        columns["running_total"] = F.col("_amount_before") + F.sum(amount).over(so_far)
-        columns["grand_total"] = F.lit(grand_total)
-    return ranges.join(starts, "_range").withColumns(columns).drop(*starts.columns)
+        ranked = _with_running_total(ranked).withColumn("grand_total", F.lit(grand_total))
+        added += ["running_total", "grand_total"]
+    return ranked.select(*df.columns, *added)
+
+
+def _with_running_total(ranges: DataFrame) -> DataFrame:
+    """Sum along ranges that lie sorted in their partitions. A window would shuffle and sort them once more."""
+
+    def accumulate(batches):
+        carried = 0.0
+        for batch in batches:
+            sums = pc.cumulative_sum(batch["_amount"], start=carried)
+            carried = sums[-1]
+            yield batch.append_column("running_total", pc.add(batch["_before"], sums))
+
+    return ranges.mapInArrow(accumulate, ranges.withColumn("running_total", F.col("_before")).schema)
 
 
 def rank_within(df: DataFrame, group: str, order: Order) -> DataFrame:

@@ -57,10 +57,19 @@ def party_totals(ledger: DataFrame, parties: Sequence[str] = (*SELLER, *CUSTOMER
     A document has one seller and one customer, so totals by both add up to totals by either. Results that
     are drawn from the same totals thereby share one pass over the lines.
     """
-    documents = item_documents(ledger, "doc_date", *parties)
-    return _summed_by(
-        documents.selectExpr("*", "net_qty AS units", "sign AS net_documents", "doc_date AS last_date"), parties
-    )
+    return totals_since(party_documents(ledger, parties), None, parties)
+
+
+def party_documents(ledger: DataFrame, parties: Sequence[str] = (*SELLER, *CUSTOMER)) -> DataFrame:
+    return item_documents(ledger, "doc_date", *parties)
+
+
+def totals_since(documents: DataFrame, start: date | None, parties: Sequence[str] = (*SELLER, *CUSTOMER)) -> DataFrame:
+    """The `party_totals` of the `party_documents` from `start` on. Earlier ones are blanked, not filtered out."""
+    figures = {"units": "net_qty", "net_documents": "sign", "last_date": "doc_date"}
+    recent = F.col("doc_date") >= start if start else F.lit(True)
+    blanked = documents.withColumns({name: F.when(recent, F.col(source)) for name, source in figures.items()})
+    return _summed_by(blanked, parties).where("last_date IS NOT NULL")
 
 
 def item_totals(totals: DataFrame) -> DataFrame:

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.config import Settings
+from sparecast.config import ClusterLabel, Settings
 from sparecast.frames import join_by_item
 from sparecast.operators import catalogue, demand, master, parameters, policy, purchasing, sales
 from sparecast.operators.behaviour import BEHAVIOUR_CLASSES, with_behaviour_classes
 from sparecast.operators.cluster_model import fit_cluster_model
+from sparecast.operators.demand_types import cluster_labels
 from sparecast.operators.eligibility import with_eligibility
 from sparecast.operators.features import with_demand_features
 from sparecast.operators.labels import with_cluster_labels
@@ -119,16 +120,22 @@ class Planning:
         return policy.with_advice(self.with_buying_terms(self.planned_sales()), self.settings.policy)
 
     def item_master(self) -> DataFrame:
-        """The item master, with each item's demand `series`."""
+        """The item master, with each item's demand `series`. Reads the order lines now, and every line only once.
+
+        Months and parties are summed from the same rows per item and document. Both use all their columns and push no
+        filter into them, so Spark joins the sales lines once.
+        """
+        calendar, ordered = self.calendar, materialize(self.ordered())
         items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
-        totals = sales.party_totals(self.recent_ledger())
+        sold = sales.party_documents(self.ledger(start=calendar.first_day))
+        totals = sales.totals_since(sold, calendar.window_start)
         return master.item_master(
-            self.with_history(items),
+            demand.demand_history(items, sold, calendar),
             prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
             sales=sales.item_totals(totals),
             purchases=purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
-            lead_times=self.lead_times(),
-            order_sizes=self.order_sizes(),
+            lead_times=self.lead_times(ordered),
+            order_sizes=purchasing.purchase_order_sizes(ordered, *calendar.window),
             sellers=sales.top_sellers(totals, self.erp.table("sellers")),
             customers=sales.top_customers(totals),
         ).select("*", *demand.year_columns(self.calendar.months))
@@ -150,11 +157,16 @@ class Planning:
         described = with_behaviour_classes(with_demand_features(self.forecastable(columns)), classes)
         return materialize(described.select("item_id", *columns))
 
-    def clustered_items(self, columns: Sequence[str]) -> DataFrame:
-        """Cluster the eligible items now, and return the named columns, unscaled, with `cluster` and its labels."""
-        options = self.settings.clustering
-        items = self.forecastable_features(list(dict.fromkeys([*options.features, *columns])))
-        features = materialize(items.select("item_id", *options.features))
-        model, _ = fit_cluster_model(features, options.features, options.count, options.seed)
-        placed = model.assign(items.withColumn("unscaled", F.struct(*columns)))
-        return with_cluster_labels(placed.select("item_id", "unscaled.*", "cluster"), options.labels)
+    def clustered_items(self, columns: Sequence[str]) -> tuple[DataFrame, tuple[ClusterLabel, ...]]:
+        """Cluster the eligible items now. Gives the named columns, unscaled and labelled, and the clusters' labels."""
+        options, kept = self.settings.clustering, list(dict.fromkeys([*columns, "series"]))
+        items = self.forecastable_features(list(dict.fromkeys([*options.features, *kept])))
+        model, _ = fit_cluster_model(items, options.features, options.count, options.seed)
+        placed = model.assign(items.withColumn("unscaled", F.struct(*kept))).select("item_id", "unscaled.*", "cluster")
+        labels = cluster_labels(placed, options)
+        return with_cluster_labels(placed.select("item_id", *columns, "cluster"), labels), labels
+
+    def at_end_of_training(self) -> Planning:
+        """The same run as if it were the last day before the test months. Only the stock remains that of today."""
+        calendar = replace(self.calendar, run_date=self.settings.split.train_months[-1])
+        return replace(self, settings=replace(self.settings, calendar=calendar))

@@ -32,10 +32,10 @@ def clustering_comparison(spark: SparkSession, data_dir: str, settings: Settings
 def cluster_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cluster's labels, and the count, mean, median, spread and range of its unscaled features."""
     options = settings.clustering
-    items = materialize(plan(spark, data_dir, settings).clustered_items(options.features))
-    profiles = class_profiles(items, ["cluster"], options.features)
+    items, readings = plan(spark, data_dir, settings).clustered_items(options.features)
+    profiles = class_profiles(materialize(items), ["cluster"], options.features)
     figures = profiles.columns[profiles.columns.index("feature") :]
-    return labels.with_cluster_labels(profiles.selectExpr("int(label) AS cluster", *figures), options.labels)
+    return labels.with_cluster_labels(profiles.selectExpr("int(label) AS cluster", *figures), readings)
 
 
 def segment_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,10 +86,9 @@ def alternative_clusterings(spark: SparkSession, data_dir: str, settings: Settin
     """Each item's K-Means cluster beside its mixture, hierarchical and density cluster, flagging loners."""
     options = settings.clustering
     items = plan(spark, data_dir, settings).forecastable_features(options.features)
-    _, clustered = fit_cluster_model(items, options.features, options.count, options.seed)
+    model, clustered = fit_cluster_model(items, options.features, options.count, options.seed)
     scaled = clustered.selectExpr("item_id", "cluster AS kmeans_cluster", *options.features)
-    compared = alternative_clusters.with_alternative_clusters(scaled, options.features, options.count, options.seed)
-    return compared.drop(*options.features)
+    return alternative_clusters.with_alternative_clusters(scaled, model.centres, options).drop(*options.features)
 
 
 def clustering_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -146,10 +146,11 @@ def learned_demand_forecast(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def cluster_candidate_forecasts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Damped smoothing, ARIMA, a forest and boosted trees scored per cluster, with the winner marked."""
-    clustered = plan(spark, data_dir, settings).clustered_items(["series"])
-    history = materialize(without_negative_months(clustered).select("item_id", "cluster", "series"))
-    backtest = candidate_backtest(history, settings.split, range(settings.clustering.count), settings.clustering.seed)
+    """Each cluster's candidate models scored, with the winner marked. Not even the clusters see a test month."""
+    planning = plan(spark, data_dir, settings)
+    clustered, labels = planning.at_end_of_training().clustered_items([])
+    history = materialize(without_negative_months(planning.with_history(clustered.select("item_id", "cluster"))))
+    backtest = candidate_backtest(history, settings.split, labels, settings.candidates)
     return evaluation.model_scores(evaluation.with_totals(backtest), ["cluster"])
 
 

@@ -65,8 +65,8 @@ def item_clustering(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def cluster_baseline_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each forecastable item, the fixed and the rolling baseline that do best in its cluster."""
-    labelled = materialize(plan(spark, data_dir, settings).clustered_items(_HISTORY_COLUMNS))
-    return baselines.run_baselines(labelled, fresh_store(spark), settings).table("selection")
+    labelled, _ = plan(spark, data_dir, settings).clustered_items(_HISTORY_COLUMNS)
+    return baselines.run_baselines(materialize(labelled), fresh_store(spark), settings).table("selection")
 
 
 def best_model_per_item(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

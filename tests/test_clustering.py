@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
-from sparecast.config import ClusterLabel
+from sparecast.config import ClusterLabel, ClusterSettings
 from sparecast.frames import local_frame
-from sparecast.operators import alternative_clusters, labels, segments
+from sparecast.operators import alternative_clusters, density, labels, segments
 from sparecast.operators.cluster_choice import cluster_count_sweep
 from sparecast.operators.cluster_model import ClusterModel, fit_cluster_model
+from sparecast.operators.demand_types import cluster_labels
 from sparecast.operators.kmeans import fit_kmeans, with_clusters, with_nearest_centre
+from sparecast.operators.mixture import with_mixture_clusters
 from tests import plain_numpy
 from tests.builders import by_key, column, points, tuples
 
@@ -101,10 +103,17 @@ def test_estimated_silhouettes_are_close_even_with_heavy_tails_and_tiny_segments
     assert column(found, "silhouette", key="label") == pytest.approx(expected, abs=0.01)
 
 
+def second_opinions(items, **options):
+    features = tuple(name for name in items.columns if name.startswith("x"))
+    settings = ClusterSettings(features=features, **options)
+    centres = fit_kmeans(items, features, [settings.count])[settings.count].centres
+    return alternative_clusters.with_alternative_clusters(items, centres, settings)
+
+
 def test_all_alternative_methods_find_planted_groups_and_density_flags_the_loner(spark):
     matrix, groups = planted()
     items = points(spark, np.vstack([matrix, [20, -9, -9]]), truth=[*groups, 0])
-    compared = alternative_clusters.with_alternative_clusters(items, AXES, count=3)
+    compared = second_opinions(items, count=3, density_radius=2.5)
     assert [item for item, alone in column(compared, "fits_no_group").items() if alone] == ["i00900"]
     agreement = alternative_clusters.agreement(compared, "truth", alternative_clusters.METHODS)
     assert column(agreement, "adjusted_rand", key="method") == pytest.approx(
@@ -113,13 +122,67 @@ def test_all_alternative_methods_find_planted_groups_and_density_flags_the_loner
 
 
 def test_identical_items_do_not_swallow_the_whole_mixture(spark):
-    matrix = np.vstack([np.random.default_rng(4).standard_t(2, size=(40, 3)), np.zeros((400, 3))])
-    compared = alternative_clusters.with_alternative_clusters(points(spark, matrix), AXES)
+    items = points(spark, np.vstack([np.random.default_rng(4).standard_t(2, size=(40, 3)), np.zeros((400, 3))]))
+    compared = with_mixture_clusters(items, AXES, fit_kmeans(items, AXES, [4])[4].centres)
     found = compared.toPandas().sort_values("item_id").mixture_cluster.tolist()
     assert len(set(found[40:])) == 1
     assert found[-1] not in found[:40]
 
 
+def test_alternative_labels_do_not_depend_on_partitioning(spark):
+    items = points(spark, np.random.default_rng(8).normal(size=(300, 8)) / 2)
+    layouts = (second_opinions(items.repartition(count), count=3) for count in (1, 2, 7))
+    first, *others = (tuples(compared.select("item_id", *alternative_clusters.METHODS)) for compared in layouts)
+    assert others == [first, first]
+
+
+def test_a_handful_of_items_get_the_clusters_that_they_allow(spark):
+    compared = second_opinions(points(spark, np.c_[[0, 0, 9], [1, 1, 9], [2, 2, 9]]))
+    assert tuples(compared.select(*alternative_clusters.METHODS)) == [(0, 0, -1), (0, 0, -1), (1, 1, -1)]
+
+
+def test_density_equals_plain_dbscan_on_groups_that_differ_in_all_eight_features(spark, monkeypatch):
+    monkeypatch.setattr(density, "_TILE_POINTS", 16)
+    groups = np.repeat(np.arange(8), 60)
+    matrix = 9 * np.eye(8)[groups] + np.random.default_rng(3).normal(size=(len(groups), 8))
+    matrix[:9] = matrix[0] + 50
+    items = density.with_density_clusters(points(spark, matrix), [f"x{axis}" for axis in range(8)], 2.8, 9)
+    found = items.toPandas().sort_values("item_id").density_cluster.to_numpy()
+
+    distances = plain_numpy.distances(matrix, matrix)
+    dense = (distances <= 2.8).sum(axis=1) >= 9
+    regions = np.arange(len(matrix))
+    for _ in range(20):
+        regions = np.where(dense & (distances <= 2.8), regions, len(matrix)).min(axis=1)
+    to_dense = np.where(dense, distances, np.inf)
+    expected = np.where(to_dense.min(axis=1) <= 2.8, regions[to_dense.argmin(axis=1)], -1)
+    assert len(set(zip(found, expected, strict=True))) == len(set(found)) == len(set(expected)) == 8 + 2
+    assert np.array_equal(found == density.NOISE, expected == -1)
+
+
+@pytest.mark.parametrize("sizes", [(40, 20, 10, 5, 3), (3, 5, 10, 20, 40)])
+def test_labels_follow_each_clusters_demand_whatever_its_size_unless_the_caller_has_some(spark, sizes):
+    rates = {
+        "growing, smooth, high volume": np.linspace(5, 60, 24),
+        "fading, smooth, high volume": np.linspace(60, 5, 24),
+        "steady, smooth, high volume": np.full(24, 33),
+        "steady, intermittent, seasonal, low volume": np.tile([0, 0, 20], 8),
+        "steady, lumpy, low volume": np.array([0, 50, 0, 3, 3] * 5)[:24],
+    }
+    random = np.random.default_rng(0)
+    rows = [
+        (cluster, random.poisson(rate).astype(float).tolist())
+        for cluster, (rate, size) in enumerate(zip(rates.values(), sizes, strict=True))
+        for _ in range(size)
+    ]
+    clustered = local_frame(spark, rows, "cluster int, series array<double>")
+    found = cluster_labels(clustered, ClusterSettings(count=5))
+    assert [label.demand_type for label in found] == list(rates)
+    assert ["croston_sba" in label.candidate_models for label in found] == [False, False, False, True, True]
+    assert ["auto_arima" in label.candidate_models for label in found] == [True, True, True, False, False]
+    assert cluster_labels(clustered, ClusterSettings(count=5, labels=found[::-1])) == found[::-1]
+
+
 def test_adjusted_rand_index_of_a_worked_example(spark):
     items = points(
         spark, np.zeros((4, 1)), base=[0, 0, 1, 1], renamed=[7, 7, 3, 3], split=[0, 0, 1, 2], crossed=[0, 1, 0, 1]

@@ -7,6 +7,7 @@ import pytest
 
 from sparecast.operators import labels, purchasing, quality, sales
 from sparecast.operators.ledger import SALES, signed_ledger
+from sparecast.operators.ranking import rank_all
 from sparecast.queries import demand, forecasting, inventory, trade
 from sparecast.queries.context import DEFAULTS, plan
 from tests.builders import tuples
@@ -33,8 +34,18 @@ def explained(capsys):
     "query",
     [inventory.brand_priority, inventory.abc_classes, inventory.supply_types, forecasting.forecast_purchase_needs],
 )
-def test_nothing_is_paired_up_gathered_into_one_task_or_run_row_by_row(spark, awkward_dir, explained, query):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", explained(query(spark, awkward_dir)))
+def test_nothing_is_paired_up_gathered_into_one_task_or_run_row_by_row(spark, awkward_dir, executed_plans, query):
+    query(spark, awkward_dir).collect()
+    plans = executed_plans()
+    assert "erp_lines" in plans
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plans)
+
+
+def test_a_full_ranking_shuffles_its_rows_once(spark, executed_plans):
+    rank_all(spark.range(100).selectExpr("id", "id % 7 AS amount"), ["amount", "id"], running_sum="amount").collect()
+    plans = executed_plans()
+    assert "rangepartitioning" in plans
+    assert "Window" not in plans
 
 
 @pytest.mark.parametrize(
@@ -76,6 +87,14 @@ def test_the_item_master_totals_sales_by_party_only_once(spark, awkward_dir, exp
     assert len(re.findall("ReusedExchange.*seller_id.*partner_name", explained(master))) == 2
 
 
+def test_the_item_master_scans_each_kind_of_line_once(spark, awkward_dir, explained, executed_plans):
+    master = plan(spark, awkward_dir, DEFAULTS).item_master()
+    assert len(re.findall("Location: .*erp_lines", executed_plans())) == 1
+    master.collect()
+    # The checkpoint took the order lines, which leaves sales, purchases and receipts.
+    assert len(re.findall(r"FileScan parquet \[doc_id[^\]]*(item_id|base_type)", explained(master))) == 3
+
+
 class TestAKeyWithAThirdOfAllRows:
     """Each join that can meet such a key must split it over several tasks."""
 

@@ -8,13 +8,16 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from sparecast.cli import main
 from sparecast.errors import ConfigurationError, KeyViolationError, NotStoredError, SchemaError
 from sparecast.frames import local_frame
 from sparecast.jobs.database_sync import extract_input_table, publish_to_database
+from sparecast.jobs.replenishment import MASTER_TABLES
+from sparecast.operators.ledger import SALES
 from sparecast.scratch import shared_folder
 from sparecast.sources.database import Database
 from sparecast.sources.delimited import read_delimited, write_delimited
-from sparecast.sources.erp import Erp
+from sparecast.sources.erp import PARAMETER_SHEETS, Erp
 from sparecast.sources.tables import StoredTable
 from tests.builders import arrow_table, tuples, write_tables
 
@@ -181,6 +184,37 @@ class TestDatabase:
             publish_to_database(advice(("a", 5), ("d", 100)), database, "advice")
         assert tuples(database.read(table="advice")) == [("a", 1), ("b", None), ("c", Decimal("3.46"))]
 
+    def test_the_command_advises_from_database_to_database(self, spark, database, tmp_path):
+        codes = ["7", "7 ", "007"]
+        folder = write_tables(
+            tmp_path / "input",
+            articles=[{"item_id": code, "brand_id": 1, "description": f' "ñ";\n{code * 20_000}'} for code in codes],
+            brands=[{"brand_id": 1, "brand": "X"}],
+            brand_params=[{"row_no": 1, "brand": "X", "stocked": True}],
+            warehouse_stock=[{"item_id": code, "warehouse": "11", "on_hand": 1} for code in codes],
+            erp_documents=[{"doc_id": 1}, {"doc_id": 1, "doc_type": "sales_credit", "doc_date": date(2026, 7, 1)}],
+            erp_lines=[{"doc_id": 1, "doc_type": kind, "item_id": "7", "qty": 48} for kind in SALES],
+        )
+        for name in set(MASTER_TABLES) - set(PARAMETER_SHEETS):
+            database.append(Erp(spark, folder).table(name), name)
+        section = "".join(f'{name} = "{value}"\n' for name, value in database.settings.items())
+
+        def run(run_date, connections=f"[source]\n{section}[target]\n{section}"):
+            (tmp_path / "connections.toml").write_text(connections)
+            places = ["--input", folder, "--output", f"{tmp_path}/out", "--connections", f"{tmp_path}/connections.toml"]
+            dates = ["--history-start", "2024-01-01", "--run-date", run_date]
+            return main(["database-replenishment", *places, *dates], spark)
+
+        def published(*columns):
+            return tuples(database.read(table="published_items").select("item_id", *columns))
+
+        assert run("2026-06-18", f"[source]\n{section}") == 1
+        assert run("2026-06-18") == 0
+        assert published("coverage", "venta_2026_01") == [("007", None, 0), ("7", 0.5, 48), ("7 ", None, 0)]
+        assert run("2026-07-18") == 0
+        assert published("coverage", "venta_2026_07") == [("007", None, 0), ("7", None, -48), ("7 ", None, 0)]
+        assert published("description") == tuples(Erp(spark, folder).table("articles").select("item_id", "description"))
+
     def test_an_extract_becomes_an_input_table(self, spark, database, tmp_path):
         database.append(local_frame(spark, [(7, "Peña")], "CODE int, NAME string"), "makers", "NAME VARCHAR(9)")
         query = 'SELECT CODE AS "brand_id", NAME AS "brand" FROM makers'

@@ -92,10 +92,11 @@ def test_lead_times(spark, awkward_dir, tmp_path, feed, options, commits_before_
         start_lead_times(planning.erp.stream("erp_lines"), planning, log, StreamOptions(str(tmp_path / "other")))
 
 
-def test_reorder_alerts(spark, awkward_dir, tmp_path, feed, options, monkeypatch):
+@pytest.mark.parametrize("commits_before_crash", [2, 3])
+def test_reorder_alerts(spark, awkward_dir, tmp_path, feed, options, monkeypatch, commits_before_crash):
     monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 1)
     planning, alerts = plan(spark, awkward_dir, DEFAULTS), AlertLog(spark, str(tmp_path / "alerts"))
-    feed("erp_lines", lambda lines: start_reorder_alerts(lines, planning, alerts, options))
+    feed("erp_lines", lambda lines: start_reorder_alerts(lines, planning, alerts, options), commits_before_crash)
     assert_same_table(alerts.read(), run_sql(STATEMENTS["stream_reorder_alerts"], awkward_dir))
 
 
