@@ -31,7 +31,8 @@ def test_long_runs_and_all_scripts_survive_the_round_trip_in_small_blocks(spark,
     monkeypatch.setattr(bpe, "_BLOCK_BYTES", 20_000)
     monkeypatch.setattr(bpe, "_BLOCK_IDS", 5_000)
     scripts = "".join(map(chr, [*range(0x800), *range(0x2000, 0x2070), *range(0x3000, 0x3100)]))
-    texts = [*ODD_TEXTS, "a" * 20_001, " " * 9_000, "=-" * 4_000, prose(1, 2_000).replace(" ", ""), prose(2, 3_000, scripts)]
+    texts = [*ODD_TEXTS, "a" * 20_001, " " * 9_000, "=-" * 4_000]
+    texts += [prose(1, 2_000).replace(" ", ""), prose(2, 3_000, scripts)]
     rows = by_key(bpe.decode(bpe.encode(documents(spark, texts), ranks), ranks), "doc_id")
     encode = library_encoder(ranks)
     for doc, text in enumerate(texts):

@@ -45,7 +45,8 @@ def test_shards_and_blocks_with_many_ties_and_a_hot_code(spark, width):
 def test_untidy_rows_fewer_rows_than_k_and_no_rows(spark):
     rows = [(1, b"\1"), (1, b"\1"), (1, b"\7"), (2, b"\xfe\xff"), (3, None), (None, b"\1"), (4, b"")]
     table = codes(spark, rows).selectExpr("*", "0 AS part", "0 AS distance")
-    assert tuples(nearest_codes(table, table.where("id = 1"), shard_rows=1)) == [(1, 1, 1, 0), (1, 2, 4, 1), (1, 3, 2, 16)]
+    found = nearest_codes(table, table.where("id = 1"), shard_rows=1)
+    assert tuples(found) == [(1, 1, 1, 0), (1, 2, 4, 1), (1, 3, 2, 16)]
     assert nearest_codes(codes(spark, []), table).collect() == nearest_codes(table, codes(spark, [])).collect() == []
 
 

@@ -47,5 +47,6 @@ def test_finds_nearly_all_pairs_right_at_the_threshold(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = untidy_documents(spark, "one line", "lines", "kept", "document", "node", "N_LINES")
-    kept = dedup_lines(docs).selectExpr("doc_id", "text", "n_lines", "n_removed", "concat(lines, kept, document, `a.b`)")
-    assert tuples(kept) == [(1, "", 1, 1, "mine" * 4), (None, "one line", 1, 0, "mine" * 4), (None, None, 0, 0, "mine" * 4)]
+    kept = dedup_lines(docs).where("concat(lines, kept, document, node, `a.b`) = repeat('mine', 5)")
+    found = tuples(kept.select("doc_id", "text", "n_lines", "n_removed"))
+    assert found == [(1, "", 1, 1), (None, "one line", 1, 0), (None, None, 0, 0)]

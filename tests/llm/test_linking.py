@@ -41,7 +41,8 @@ def test_one_crowded_bucket_gives_the_classes_of_all_its_pairs_without_listing_t
         linking, "_with_similarity", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
     )
 
-    forest = linking.similarity_classes(contents.selectExpr("node", "1L AS bucket"), lambda _: contents, lambda x: x, 0.8)
+    buckets = contents.selectExpr("node", "1L AS bucket")
+    forest = linking.similarity_classes(buckets, lambda _: contents, lambda x: x, 0.8)
     expected = components({node: Counter(items) for node, items in sets.items()}, 0.8)
     assert 1 < len(set(expected.values())) < 115
     assert column(forest, "root", key="node") == {node: root for node, root in expected.items() if node != root}

@@ -60,7 +60,8 @@ def test_base_columns_equal_their_sql(spark, corpus_dir):
 
 def test_untidy_rows_no_training_rows_and_no_rows(spark):
     docs = untidy_documents(spark, "a b", "trains", "block", "score")
-    scored = score_documents(docs, F.col("doc_id") == 1, order=2).select("doc_id", "n_tokens", "n_known", "train_tokens")
-    assert tuples(scored) == [(1, 3, 3, 6), (1, 3, 3, 6), (None, 1, 1, 6), (None, 3, 3, 6)]
+    scored = score_documents(docs, F.col("doc_id") == 1, order=2)
+    counts = tuples(scored.select("doc_id", "n_tokens", "n_known", "train_tokens"))
+    assert counts == [(1, 3, 3, 6), (1, 3, 3, 6), (None, 1, 1, 6), (None, 3, 3, 6)]
     assert set(tuples(score_documents(docs, F.lit(False)).select("n_known", "base_score", "score"))) == {(0, 0, 0)}
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []

@@ -39,7 +39,8 @@ def test_the_best_split_is_not_the_greedy_one_and_ties_go_to_the_longer_last_pie
 
 def test_a_shared_prefix_has_one_node():
     trie = token_counts._Trie([b"tea", b"team", b"ten", b"to"])
-    assert (bytes(trie.labels), list(trie.depths), list(trie.terminals)) == (b"teamno", [1, 2, 3, 4, 3, 2], [3, 4, 5, 6])
+    assert (bytes(trie.labels), list(trie.depths)) == (b"teamno", [1, 2, 3, 4, 3, 2])
+    assert list(trie.terminals) == [3, 4, 5, 6]
 
 
 def test_untidy_rows_and_no_rows(spark):

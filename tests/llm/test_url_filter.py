@@ -29,15 +29,24 @@ def test_rules_equal_their_sql_and_no_python_runs(spark, corpus_dir, written_pla
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
 
 
-def test_hosts_with_few_labels_follow_their_relatives_and_rules_go_first(spark):
+def blocked_hosts(spark, more_counts):
+    """The blocked ones of further hosts, beside those of six good domains and a bad one."""
     counts = {f"h{host}.fine{domain}.test": (1 + host % 2, 18) for host in range(5) for domain in range(6)}
     counts |= {f"h{host}.spam.test": (18, 1 + host % 2) for host in range(8)}
-    counts |= {"new.spam.test": (0, 0), "unlucky.fine0.test": (1, 0), "hacked.fine1.test": (90, 10)}
-    counts |= {"honest.spam.test": (2, 200), "unheard.example": (0, 0)}
-    pages = outcomes(spark, counts).withColumn("url", F.expr("concat('https://', host, '/')"))
+    pages = outcomes(spark, counts | more_counts).withColumn("url", F.expr("concat('https://', host, '/')"))
     judged = judge_urls(pages, F.col("is_bad"), UrlPolicy([Rule("allow", "h0.spam.test")]))
     blocked = {row.host for row in judged.where("verdict = 'block'").collect()}
-    assert blocked == {*(f"h{host}.spam.test" for host in range(1, 8)), "new.spam.test", "hacked.fine1.test"}
+    assert blocked & counts.keys() == {f"h{host}.spam.test" for host in range(1, 8)}
+    return blocked - counts.keys()
+
+
+def test_hosts_with_few_labels_follow_their_relatives(spark):
+    few = {"new.spam.test": (0, 0), "unlucky.fine0.test": (1, 0), "unheard.example": (0, 0)}
+    assert blocked_hosts(spark, few) == {"new.spam.test"}
+
+
+def test_hosts_with_many_labels_stand_for_themselves(spark):
+    assert blocked_hosts(spark, {"hacked.fine1.test": (90, 10), "honest.spam.test": (2, 200)}) == {"hacked.fine1.test"}
 
 
 def test_shrinking_recovers_the_prior_and_beats_raw_rates(spark):
