@@ -3,5 +3,5 @@
 Documents are entered months late, or ahead of their date, and must still count. So no job drops rows behind a
 watermark or beyond the run date: what a later run date will need is stored too. The jobs keep their state in tables
 rather than in the stream, which lets adaptive execution split hot keys. Each resumes from its checkpoint, and stores a
-batch in such a way that replaying it changes nothing.
+batch in such a way that replaying it changes nothing. Every batch opens the table of headers anew, to see new files.
 """

@@ -53,7 +53,7 @@ def start_reorder_alerts(lines: DataFrame, planning: Planning, log: AlertLog, op
     def revise(arrived: DataFrame, batch: int) -> None:
         if not lacks_batch(log.sales, batch):
             return
-        by_day = sales_of(arrived, planning.documents).groupBy("item_id", "doc_date")
+        by_day = sales_of(arrived, planning.erp.table("erp_documents")).groupBy("item_id", "doc_date")
         sales = materialize(by_day.agg(quantity_sum("net_qty").alias("net_qty")))
         log.sales.append(sales, options.notes(batch))
         quantities = in_window(sales)

@@ -49,7 +49,7 @@ def start_monthly_demand(
 
     def add(arrived: DataFrame, batch: int) -> None:
         if lacks_batch(changes, batch):
-            sold = sales_of(arrived, planning.documents, calendar.history_start).select(
+            sold = sales_of(arrived, planning.erp.table("erp_documents"), calendar.history_start).select(
                 "item_id",
                 F.last_day("doc_date").alias("month"),
                 F.when(F.col("doc_date") > calendar.run_date, F.col("doc_date")).alias("due"),

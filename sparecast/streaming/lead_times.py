@@ -42,7 +42,7 @@ def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, opt
         if not lacks_batch(log.waiting, batch):
             return
         ranges = id_ranges(arrived, [PURCHASE_ORDER, GOODS_RECEIPT])
-        documents = within_ranges(planning.documents, ranges)
+        documents = within_ranges(planning.erp.table("erp_documents"), ranges)
         if lacks_batch(log.orders, batch):
             log.orders.append(purchasing.order_lines(purchasing.ordered(documents, arrived)), options.notes(batch))
 
