@@ -10,6 +10,7 @@ from sparecast.config import Settings
 from sparecast.periods import Calendar
 from sparecast.plans import Planning
 from sparecast.scratch import scratch_location
+from sparecast.session import split_hot_keys
 from sparecast.sources.erp import Erp
 from sparecast.sources.snapshots import SnapshotStore
 
@@ -17,6 +18,7 @@ DEFAULTS = Settings(Calendar(run_date=date(2026, 7, 18), history_start=date(2024
 
 
 def plan(spark: SparkSession, data_dir: str, settings: Settings) -> Planning:
+    split_hot_keys(spark)
     return Planning(Erp(spark, data_dir), settings)
 
 

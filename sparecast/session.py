@@ -6,11 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Join by hashing instead of sorting wherever every partition of one side turns out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Work on series is heavy for its bytes, so small partitions are still worth a core each.
@@ -26,3 +28,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Return a session. Without `master`, the choice of cluster is left to spark-submit."""
     builder = SparkSession.builder.appName("sparecast").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have a session that was built elsewhere split a hot document too, unless its owner has decided otherwise."""
+    spark.conf.set(_SPLIT_HOT_KEYS, spark.conf.get(_SPLIT_HOT_KEYS, "true"))

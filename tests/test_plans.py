@@ -102,7 +102,9 @@ class TestAKeyWithAThirdOfAllRows:
     def is_split(self, explained):
         return lambda df: len(df.toArrow()) > 0 and "skew=true" in explained(df)
 
-    def test_one_document(self, spark, hot_rows, is_split):
+    def test_one_document_even_in_a_session_that_was_built_elsewhere(self, spark, hot_rows, is_split):
+        spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+        plan(spark, "unused", DEFAULTS)
         day = date(2026, 1, 1)
         common = ["'sales_invoice' AS doc_type", f"DATE '{day}' AS doc_date", "'N' AS cancelled"]
         headers = spark.range(60_000).selectExpr(
