@@ -9,17 +9,21 @@ Lines and shingles are identified by 64-bit hashes. Characters are UTF-16 units,
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
 from sparecast.llm.linking import similarity_classes
-from sparecast.llm.storage import lookup, stored
+from sparecast.llm.storage import stored
 from sparecast.llm.texts import spare_name
+from sparecast.llm.union_find import find
 
 # Shingles are dealt into bins by their hash, and each band is drawn from one bin. Since some bin is at least as
 # similar as the whole lines, recall does not suffer, and a shingle updates only a quarter of the minima.
-_BINS, _BANDS_PER_BIN, _ROWS_PER_BAND = 4, 3, 4
+_BINS, _BANDS, _ROWS_PER_BAND = 4, ("band_0", "band_1", "band_2"), 4
 _OUTER_SPACE = " \t\r"
 _BYTES_PER_CHAR = 2
 
@@ -35,16 +39,15 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 8)
         raise ConfigurationError("A shingle needs at least one character")
     width = shingle_chars * _BYTES_PER_CHAR
     lines = _lines(docs)
-    signed = stored(_signatures(_first_occurrences(lines), width))
-    bands = [column for column in signed.columns if column.startswith("band_")]
     forest = similarity_classes(
-        signed.select("node", F.explode(F.array(*bands)).alias("bucket")).where("bucket IS NOT NULL"),
-        lambda nodes: _first_occurrences(lines.join(nodes, "node", "left_semi")).select("node", "content"),
-        lambda content: F.transform(_shingle_starts(content, width), lambda start: _shingle(content, start, width)),
+        stored(_band_keys(_contents(lines), width)).select("node", F.explode(F.array(*_BANDS)).alias("bucket")),
+        lambda nodes: _contents(lines.join(nodes, "node", "left_semi")),
+        lambda content: _shingles(content, width),
         threshold,
     )
-    places = signed.drop(*bands)
-    return _rewrite(docs, places.join(_later_in_class(places, forest), "node", "left_anti"))
+    places = find(lines.drop("line"), forest)
+    firsts = places.groupBy("root").agg(F.expr("min(struct(doc_id, document, line_no)) AS first"))
+    return _rewrite(docs, firsts.select("first.*"))
 
 
 def _document_key() -> Column:
@@ -52,7 +55,9 @@ def _document_key() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_OUTER_SPACE))
+    """Trimming decodes the whole line, so it is done only where there is something to trim."""
+    padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _OUTER_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(_OUTER_SPACE))).otherwise(line)
 
 
 def _shingle_starts(content: Column, width: int) -> Column:
@@ -63,53 +68,43 @@ def _shingle(content: Column, start: Column, width: int) -> Column:
     return F.xxhash64(F.substring(content, start, width))
 
 
+def _shingles(content: Column, width: int) -> Column:
+    """The content is bound to a variable first, since a lambda would copy a binary column anew for every shingle."""
+    return F.transform(
+        F.array(content), lambda line: F.transform(_shingle_starts(line, width), lambda at: _shingle(line, at, width))
+    )[0]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", _document_key().alias("document"))
     lines = keyed.select("doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumn("line", _trimmed(F.col("line"))).where("line <> ''").withColumn("node", F.xxhash64("line"))
 
 
-def _first_occurrences(lines: DataFrame) -> DataFrame:
+def _contents(lines: DataFrame) -> DataFrame:
     """One row per distinct line. A frequent line is reduced within each task before the shuffle."""
-    first = lines.groupBy("node").agg(F.expr("min(struct(doc_id, document, line_no, line)) AS first"))
-    return first.select("node", "first.*").withColumn("content", F.encode("line", "UTF-16LE")).drop("line")
+    return lines.groupBy("node").agg(F.encode(F.first("line"), "UTF-16LE").alias("content"))
 
 
-def _signatures(lines: DataFrame, width: int) -> DataFrame:
-    """The place and band keys of each line; those of an empty bin are null.
+def _band_keys(contents: DataFrame, width: int) -> DataFrame:
+    """The keys of the bands of each line's filled bins.
 
     The lines are already partitioned by node, so shingles are made and aggregated in generated code without a shuffle.
     """
-    place = [F.first(column).alias(column) for column in ("doc_id", "document", "line_no")]
-    starts = lines.withColumn("start", F.explode(_shingle_starts(F.col("content"), width)))
+    starts = contents.withColumn("start", F.explode(_shingle_starts(F.col("content"), width)))
     shingles = starts.withColumn("shingle", _shingle(F.col("content"), F.col("start"), width))
-    bins = shingles.groupBy("node", F.expr(f"shingle & {_BINS - 1} AS bin")).agg(
-        *place, *(F.xxhash64(*_minima(band)).alias(f"key_{band}") for band in range(_BANDS_PER_BIN))
-    )
-    keys = [
-        F.expr(f"max(if(bin = {number}, key_{band}, NULL)) AS band_{number}_{band}")
-        for number in range(_BINS)
-        for band in range(_BANDS_PER_BIN)
-    ]
-    return bins.groupBy("node").agg(*place, *keys)
+    keys = (F.xxhash64(*_minima(band)).alias(name) for band, name in enumerate(_BANDS))
+    return shingles.groupBy("node", F.expr(f"shingle & {_BINS - 1} AS bin")).agg(*keys).drop("bin")
 
 
 def _minima(band: int) -> list[Column]:
     """A band's min-hashes. It ranks shingles by its own stretch of their hash; each row flips other top bits."""
-    turn = band * (64 // _BANDS_PER_BIN)
+    turn = band * (64 // len(_BANDS))
     rotated = F.shiftleft("shingle", turn).bitwiseOR(F.shiftrightunsigned("shingle", 64 - turn))
     masks = range(-(2**63), 2**63, 2**64 // _ROWS_PER_BAND)
     return [F.min(rotated.bitwiseXOR(F.lit(mask))) for mask in masks]
 
 
-def _later_in_class(places: DataFrame, forest: DataFrame) -> DataFrame:
-    """The distinct lines that another line of their class precedes."""
-    members = forest.unionByName(forest.selectExpr("root AS node", "root").distinct())
-    placed = stored(places.join(lookup(members), "node"))
-    firsts = placed.groupBy("root").agg(F.expr("min_by(node, struct(doc_id, document, line_no)) AS node"))
-    return lookup(placed.join(firsts, "node", "left_anti").select("node"))
-
-
 def _rewrite(docs: DataFrame, kept_places: DataFrame) -> DataFrame:
     key, kept, lines, blank = (spare_name(docs, name) for name in ("document", "kept", "lines", "blank"))
     numbers = kept_places.groupBy(F.col("document").alias(key)).agg(F.collect_list("line_no").alias(kept))

@@ -23,6 +23,7 @@ from sparecast.llm.union_find import find, union_find
 TILE_ROWS = 1024
 
 _ITEMS_PER_BITMAP_WORD = 32
+_NARROW_WORDS = 32
 _ROUNDING = 1e-12
 
 
@@ -108,7 +109,10 @@ def _unrefuted_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     others = seated.selectExpr(
         "*", f"explode(sequence(0, {rows} - 1)) AS tile_row", f"pmod(xxhash64(node), {columns}) AS tile_column"
     )
-    differing_bits = "aggregate(zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0, (n, bits) -> n + bits)"
+    # Sums that are spelt out run as generated code, many times faster than a lambda.
+    narrow = " + ".join(f"nvl(bit_count(get(a.bitmap, {at}) ^ get(b.bitmap, {at})), 0)" for at in range(_NARROW_WORDS))
+    wide = "aggregate(zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0, (n, bits) -> n + bits)"
+    differing_bits = f"if(size(a.bitmap) <= {_NARROW_WORDS}, {narrow}, {wide})"
     return (
         strays.alias("a")
         .join(others.alias("b").hint("merge"), ["bucket", "scale", "tile_row", "tile_column"])
