@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = spare_name(docs, "document")
     kept = lookup(_members(docs, similarity).groupBy("root").agg(first.alias(key)).select(key))
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    return keyed.join(kept, key, "left_semi").dropDuplicates(["doc_id", key]).drop(key)
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -68,7 +68,8 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = stored(texts.select("doc_id", "node", F.xxhash64("doc_id", "text").alias("document"), keys.alias("keys")))
 
     def shingles_of(nodes: DataFrame) -> DataFrame:
-        wanted = texts.join(nodes, "node", "left_semi").select("node", "text").distinct()
+        """Copies are merged before any shuffle. If the nodes are broadcast, Spark still applies the join first."""
+        wanted = texts.groupBy("node").agg(F.first("text").alias("text")).join(nodes, "node", "left_semi")
         return wanted.select("node", items.alias("content"))
 
     buckets = signed.dropDuplicates(["node"]).select("node", F.explode("keys").alias("bucket"))

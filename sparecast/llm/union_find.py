@@ -21,7 +21,7 @@ def union_find(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     while (links := stored(_between_sets(links, forest))).count():
         hooked = _compress(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")))
         forest = hooked if forest is None else lookup(find(forest, hooked, "root", "root").unionByName(hooked))
-    return links.selectExpr("a AS node", "b AS root") if forest is None else forest
+    return lookup(links.selectExpr("a AS node", "b AS root")) if forest is None else forest
 
 
 def find(rows: DataFrame, forest: DataFrame, node: str = "node", root: str = "root") -> DataFrame:
