@@ -61,6 +61,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's id, key and root. Exact copies are one node, however many they are."""
+    if min(similarity.shingle_words, similarity.bands, similarity.rows_per_band) < 1:
+        raise ConfigurationError(f"Cannot sign texts with {similarity}")
     text = whole_text("text")
     keys = map_blocks(lambda texts: _band_keys(texts, similarity), text, "array<long>", _BLOCK_BYTES)
     items = map_blocks(lambda texts: _numbered_shingles(texts, similarity), text, "array<long>", _BLOCK_BYTES)
