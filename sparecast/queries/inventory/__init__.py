@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from sparecast.config import Settings
 from sparecast.jobs.replenishment import review_brand_sheet
-from sparecast.operators import catalogue, classes, parameters, policy
+from sparecast.operators import catalogue, classes, policy
 from sparecast.operators.profiling import class_crosstab, class_distribution
 from sparecast.operators.quality import overflow_rows
 from sparecast.queries.context import DEFAULTS, fresh_store, plan
