@@ -1,4 +1,4 @@
-"""Removing lines that repeat anywhere in a corpus, exactly or nearly. Runs wholly inside the JVM.
+"""Removing lines that repeat anywhere in a corpus, exactly or nearly.
 
 Two lines are linked if their sets of character shingles are similar enough. Of each connected component, the line
 that comes first by document id and line number stays. Candidates come from MinHash signatures in 12 bands of 4, which
@@ -9,13 +9,14 @@ Lines and shingles are identified by 64-bit hashes. Characters are UTF-16 units,
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
+from sparecast.llm import line_kernels
 from sparecast.llm.linking import similarity_classes
 from sparecast.llm.storage import stored
 from sparecast.llm.texts import spare_name
@@ -25,28 +26,32 @@ from sparecast.llm.union_find import find
 # similar as the whole lines, recall does not suffer, and a shingle updates only a quarter of the minima.
 _BINS, _BANDS, _ROWS_PER_BAND = 4, ("band_0", "band_1", "band_2"), 4
 _OUTER_SPACE = " \t\r"
-_BYTES_PER_CHAR = 2
+_ENCODING, _BYTES_PER_CHAR = "UTF-16LE", 2
+_FIRST_PLACE = "min(struct(doc_id, document, line_no)) AS first"
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 8) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, use_numpy: bool = False) -> DataFrame:
     """Rewrite `text` without the lines that repeat an earlier one, and add `n_lines` and `n_removed`.
 
     Outer white space is ignored when comparing. Blank lines are layout: they stay and are not counted. A line shorter
     than a shingle matches only its exact copies. A null text stays null, and a null `doc_id` comes first. Of rows
     equal in `doc_id` and `text`, one is returned. Other columns pass through, unless they are named like the new ones.
+
+    Everything runs inside the JVM, unless `use_numpy` hands signatures and verification to Python workers, which
+    saves about a third of the processor time.
     """
     if shingle_chars < 1:
         raise ConfigurationError("A shingle needs at least one character")
-    width = shingle_chars * _BYTES_PER_CHAR
-    lines = _lines(docs)
+    width, lines = shingle_chars * _BYTES_PER_CHAR, _lines(docs)
+    buckets, places = _signed_in_numpy(lines, shingle_chars) if use_numpy else _signed(lines, width)
     forest = similarity_classes(
-        stored(_band_keys(_contents(lines), width)).select("node", F.explode(F.array(*_BANDS)).alias("bucket")),
-        lambda nodes: _contents(lines.join(nodes, "node", "left_semi")),
-        lambda content: _shingles(content, width),
+        buckets,
+        lambda nodes: _contents(lines).join(nodes, "node", "left_semi"),
+        partial(_shingles, width=width),
         threshold,
+        partial(line_kernels.jaccard, chars=shingle_chars) if use_numpy else None,
     )
-    places = find(lines.drop("line"), forest)
-    firsts = places.groupBy("root").agg(F.expr("min(struct(doc_id, document, line_no)) AS first"))
+    firsts = find(places, forest).groupBy("root").agg(F.expr(_FIRST_PLACE))
     return _rewrite(docs, firsts.select("first.*"))
 
 
@@ -83,18 +88,27 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _contents(lines: DataFrame) -> DataFrame:
     """One row per distinct line. A frequent line is reduced within each task before the shuffle."""
-    return lines.groupBy("node").agg(F.encode(F.first("line"), "UTF-16LE").alias("content"))
+    return lines.groupBy("node").agg(F.encode(F.first("line"), _ENCODING).alias("content"))
 
 
-def _band_keys(contents: DataFrame, width: int) -> DataFrame:
-    """The keys of the bands of each line's filled bins.
+def _signed(lines: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The buckets of the distinct lines, for the bands of their filled bins, and the places of the lines.
 
-    The lines are already partitioned by node, so shingles are made and aggregated in generated code without a shuffle.
+    Contents are already partitioned by node, so shingles are made and aggregated in generated code without a shuffle.
     """
-    starts = contents.withColumn("start", F.explode(_shingle_starts(F.col("content"), width)))
+    starts = _contents(lines).withColumn("start", F.explode(_shingle_starts(F.col("content"), width)))
     shingles = starts.withColumn("shingle", _shingle(F.col("content"), F.col("start"), width))
     keys = (F.xxhash64(*_minima(band)).alias(name) for band, name in enumerate(_BANDS))
-    return shingles.groupBy("node", F.expr(f"shingle & {_BINS - 1} AS bin")).agg(*keys).drop("bin")
+    signed = stored(shingles.groupBy("node", F.expr(f"shingle & {_BINS - 1} AS bin")).agg(*keys).drop("bin"))
+    return signed.select("node", F.explode(F.array(*_BANDS)).alias("bucket")), lines.drop("line")
+
+
+def _signed_in_numpy(lines: DataFrame, chars: int) -> tuple[DataFrame, DataFrame]:
+    """Like `_signed`. Here it costs less to sign a line's copies too than to shuffle its text."""
+    keys = line_kernels.band_keys(F.encode("line", _ENCODING), chars, _BINS * len(_BANDS), _ROWS_PER_BAND)
+    distinct = lines.withColumn("keys", keys).groupBy("node").agg(F.expr(_FIRST_PLACE), F.first("keys").alias("keys"))
+    signed = stored(distinct)
+    return signed.select("node", F.explode("keys").alias("bucket")), signed.select("node", "first.*")
 
 
 def _minima(band: int) -> list[Column]:

@@ -32,7 +32,7 @@ BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, and how many those were."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), use_numpy=True)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:

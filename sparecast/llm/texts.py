@@ -26,9 +26,17 @@ def whole_text(text: Column | str) -> Column:
 
 
 def blocks_of(values: pa.Array, block_size: int) -> Iterator[slice]:
-    """Cut texts or lists into blocks of about `block_size` bytes or elements. No value is ever split."""
-    sizes = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
-    return slices_by_weight(sizes.to_numpy() + 1, block_size)
+    """Cut texts or lists into blocks of about `block_size` bytes or numbers. No value is ever split."""
+    return slices_by_weight(_sizes(values) + 1, block_size)
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    if not pa.types.is_list(values.type):
+        return pc.binary_length(values).to_numpy()
+    lengths = values.value_lengths().to_numpy()
+    if pa.types.is_primitive(values.type.value_type):
+        return lengths
+    return np.diff(offsets(_sizes(values.flatten()))[offsets(lengths)])
 
 
 def map_blocks(kernel: Callable[[pa.Array], pa.Array], values: Column, returns: str, block_size: int) -> Column:
