@@ -26,6 +26,8 @@ from sparecast.llm.storage import stored
 _REQUEST = "shard long, block long, hashes binary, small binary, large binary"
 _REPLY = "shard long, block long, length long, owned long, small binary, large binary"
 _OVERFLOW = 255
+# The shard already stands for part of a hash. Six more bytes tell its million or so n-grams apart, at any corpus size.
+_KEY_BYTES = 6
 
 
 class Statistics(NamedTuple):
@@ -56,7 +58,7 @@ def exchange_counts(blocks: DataFrame, order: int, shards: int) -> list[DataFram
         return blocks.groupBy("block").cogroup(longer_replies.groupBy("block")).applyInArrow(ask, _REQUEST)
 
     def answer(requests: DataFrame, length: int) -> DataFrame:
-        return stored(requests.groupBy("shard").applyInArrow(lambda shard: _replies(shard, length), _REPLY))
+        return stored(requests.groupBy("shard").applyInArrow(lambda shard: _replies(shard, length), _REPLY), "zstd")
 
     replies = [answer(blocks.mapInArrow(ask_first, _REQUEST), order)]
     for length in range(order - 1, 0, -1):
@@ -82,11 +84,12 @@ def _requests(block: Block, ngrams: Ngrams, followers: np.ndarray, shards: int)
     order, shard = _route(ngrams, shards)
     starts = run_starts(shard)
     bounds = np.append(starts, len(shard))
+    keys = ngrams.hashes[order].view(np.uint8).reshape(-1, 8)[:, -_KEY_BYTES:]
     return pa.table(
         {
             "shard": shard[starts].astype(np.int64),
             "block": np.full(len(starts), block.number),
-            "hashes": _as_binaries(ngrams.hashes[order], bounds),
+            "hashes": _as_binaries(keys.reshape(-1), bounds * _KEY_BYTES),
             **_pack(np.column_stack([ngrams.training_counts[order], followers[order]]), bounds),
         }
     )
@@ -94,10 +97,11 @@ def _requests(block: Block, ngrams: Ngrams, followers: np.ndarray, shards: int)
 
 def _replies(requests: pa.Table, length: int) -> pa.Table:
     """Add up one shard. The first block to ask for a seen n-gram owns it, which the count's extra bit tells it."""
-    numbers, _ = pd.factorize(_from_binaries(requests["hashes"], np.uint64))
+    keys = _from_binaries(requests["hashes"], np.uint8).reshape(-1, _KEY_BYTES)
+    numbers, _ = pd.factorize(np.pad(keys, ((0, 0), (0, 8 - _KEY_BYTES))).view(np.uint64).reshape(-1))
     counts, followers = (np.bincount(numbers, column).astype(np.int64)[numbers] for column in _unpack(requests).T)
     owned = (counts > 0) & (np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0)
-    bounds = offsets(pc.binary_length(requests["hashes"]).to_numpy() // 8)
+    bounds = offsets(pc.binary_length(requests["hashes"]).to_numpy() // _KEY_BYTES)
     return pa.table(
         {
             "shard": requests["shard"],

@@ -21,7 +21,7 @@ _PARQUET_OPTIONS = {
 }
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Write `df` to a new table and read it back.
 
     Unlike a checkpoint, a table tells the optimizer its true size; estimates multiply with every join of a loop.
@@ -29,7 +29,7 @@ def stored(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     location = scratch_location(spark, "corpus")
     with _releasing_shuffles(spark):
-        df.write.options(**_PARQUET_OPTIONS).parquet(location)
+        df.write.options(**_PARQUET_OPTIONS).parquet(location, compression=compression)
     return spark.read.schema(df.schema).parquet(location)
 
 
