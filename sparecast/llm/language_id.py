@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby, islice
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.errors import ConfigurationError
+from sparecast.frames import collect_bounded, lookup_table
+from sparecast.guards import require_columns
 from sparecast.llm.language_tagger import UNDETERMINED, LanguageTagger
-from sparecast.llm.storage import lookup
+from sparecast.llm.storage import stored
 from sparecast.llm.texts import map_blocks, whole_text, with_fields
 
 # A task holds a few numbers per word and language, so its blocks shrink as languages are added.
 _BLOCK_BYTES_TIMES_LANGUAGES = 24 << 20
+_SPARE_DRAWS = 100
 _LETTER = r"\p{L}"
 _RESULT = "lang_pred string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the training sample: for each language, one passage from each of so many distinct texts."""
+    """The bounds of the training sample: for each language, one passage from each of up to so many distinct texts."""
 
     texts_per_language: int = 400
     passage_chars: int = 1000
@@ -34,16 +37,13 @@ def train_tagger(docs: DataFrame, training: Training = Training()) -> LanguageTa
 
     Texts and passages are drawn by a hash of the text, so neither copies nor ids nor the order of rows affect the fit.
     """
-    draw = F.xxhash64(F.lit(training.seed), "lang", "text").alias("draw")
-    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select("lang", "text", draw)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = labelled.select("lang", "draw").distinct().withColumn("rank", rank)
-    drawn = lookup(ranked.where(F.col("rank") <= training.texts_per_language).select("draw", "rank"))
-    if drawn.where("rank = 1").count() > training.max_languages:
-        raise ConfigurationError(f"Expected at most {training.max_languages} languages")
+    require_columns(docs, ["lang", "text"], "documents")
+    draw, lang = F.xxhash64(F.lit(training.seed), "lang", "text").alias("draw"), F.col("lang").cast("string")
+    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select(lang, "text", draw)
+    drawn = _lowest_draws(stored(labelled.select("lang", "draw").distinct()), training)
     start = F.pmod("draw", F.greatest(F.length("text") - training.passage_chars + 1, F.lit(1))) + 1
     passage = F.substring(whole_text("text"), start.cast("int"), training.passage_chars).alias("text")
-    sample = labelled.join(drawn, "draw").select("draw", F.col("lang").cast("string"), passage).distinct()
+    sample = labelled.join(drawn, "draw").select("draw", "lang", passage).distinct()
     _, languages, passages = (column.combine_chunks() for column in sample.toArrow().sort_by("draw").columns)
     return LanguageTagger.fit(passages, languages, training.epochs, training.seed)
 
@@ -70,6 +70,16 @@ def keep_identified(docs: DataFrame, tagger: LanguageTagger, min_score: float =
     return docs.where((tagged["lang_pred"] != UNDETERMINED) & (tagged["score"] >= min_score))
 
 
+def _lowest_draws(draws: DataFrame, training: Training) -> DataFrame:
+    """Draws are spread evenly, so a language's count says where its lowest ones end, and no task has to rank them."""
+    spark, wanted = draws.sparkSession, training.texts_per_language
+    counts = collect_bounded(draws.groupBy("lang").count(), training.max_languages, "languages")
+    counted = draws.join(lookup_table(spark, counts, "lang string, texts long"), "lang")
+    low = sorted(counted.where(f"(draw / pow(2, 64) + 0.5) * texts <= {wanted + _SPARE_DRAWS}").collect())
+    lowest = ((row.draw,) for _, rows in groupby(low, lambda row: row.lang) for row in islice(rows, wanted))
+    return lookup_table(spark, lowest, "draw long")
+
+
 def _tagged(tagger: LanguageTagger) -> Column:
     block_bytes = _BLOCK_BYTES_TIMES_LANGUAGES // max(len(tagger.languages), 4)
     return map_blocks(tagger.tag, whole_text("text"), _RESULT, block_bytes)
