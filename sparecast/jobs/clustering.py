@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from sparecast.config import Settings
-from sparecast.frames import join_by_item
+from sparecast.frames import concurrently, join_by_item
 from sparecast.guards import require_table_columns, require_unique
 from sparecast.operators import labels, quality
 from sparecast.operators.cluster_model import ClusterModel, fit_cluster_model
@@ -33,27 +33,38 @@ def run_clustering(features: DataFrame, history: DataFrame, store: SnapshotStore
     required = {"features": ["item_id", *options.features], "history": ["item_id", "series"]}
     require_table_columns({"features": features, "history": history}, required)
     features = features.select("item_id", *options.features)
-    require_unique(features, ["item_id"], "the features")
-
-    raw = quality.coerce_numeric(features, options.features)
-    model, clustered = fit_cluster_model(raw, options.features, options.count, options.seed)
-    members = clustered.select("item_id", "cluster").join(history.select("item_id", "series"), "item_id")
-    clustered = labels.with_cluster_labels(clustered, cluster_labels(members, options))
-    clusters = clustered.select("item_id", "cluster", "cluster_items", "distance", "demand_type", "candidate_models")
-    labelled = join_by_item(history.drop(*clusters.columns[1:]), clusters)
-    return store.save(
-        STAGE,
-        run_date,
-        clusters=clusters,
-        labelled_history=labels.with_review_stamp(labelled, options.reviewed_by, run_date, options.review_comment),
-        model=model.to_table(store.spark),
-        null_counts=quality.column_audit({"features": features}),
-        preprocessing=scaling_audit(raw, model.scaling),
-        scale_dominance=scale_dominance(clustered, options.features),
-        cluster_sizes=labels.cluster_sizes(clusters),
-        profiles=segment_profiles(join_by_item(raw, clusters), clustered, options.features, "cluster"),
-        unclustered_items=labelled.where("cluster IS NULL").select("item_id"),
+    raw, draft = quality.coerce_numeric(features, options.features), store.begin(STAGE, run_date)
+    (model, clustered), *_ = concurrently(
+        store.spark,
+        [
+            lambda: fit_cluster_model(raw, options.features, options.count, options.seed),
+            lambda: require_unique(features, ["item_id"], "the features"),
+            lambda: draft.write(null_counts=quality.column_audit({"features": features})),
+        ],
     )
+    members = clustered.select("item_id", "cluster", "cluster_items", "distance")
+
+    def store_labels() -> None:
+        readings = cluster_labels(members.join(history.select("item_id", "series"), "item_id"), options)
+        clusters = labels.with_cluster_labels(members, readings)
+        labelled = join_by_item(history.drop(*clusters.columns[1:]), clusters)
+        draft.write(
+            clusters=clusters,
+            labelled_history=labels.with_review_stamp(labelled, options.reviewed_by, run_date, options.review_comment),
+            cluster_sizes=labels.cluster_sizes(clusters),
+            unclustered_items=labelled.where("cluster IS NULL").select("item_id"),
+        )
+
+    def store_fit() -> None:
+        draft.write(
+            model=model.to_table(store.spark),
+            preprocessing=scaling_audit(raw, model.scaling),
+            scale_dominance=scale_dominance(clustered, options.features),
+            profiles=segment_profiles(join_by_item(raw, members), clustered, options.features, "cluster"),
+        )
+
+    concurrently(store.spark, [store_labels, store_fit])
+    return draft.commit()
 
 
 def load_cluster_model(store: SnapshotStore, run_date: date, stage: str = STAGE) -> ClusterModel:

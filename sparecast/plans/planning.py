@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.config import ClusterLabel, Settings
-from sparecast.frames import join_by_item
+from sparecast.frames import concurrently, join_by_item
 from sparecast.operators import catalogue, demand, master, parameters, policy, purchasing, sales
 from sparecast.operators.behaviour import BEHAVIOUR_CLASSES, with_behaviour_classes
 from sparecast.operators.cluster_model import fit_cluster_model
@@ -120,25 +120,31 @@ class Planning:
         return policy.with_advice(self.with_buying_terms(self.planned_sales()), self.settings.policy)
 
     def item_master(self) -> DataFrame:
-        """The item master, with each item's demand `series`. Reads the order lines now, and every line only once.
-
-        Months and parties are summed from the same rows per item and document. Both use all their columns and push no
-        filter into them, so Spark joins the sales lines once.
-        """
-        calendar, ordered = self.calendar, materialize(self.ordered())
+        """The item master, with each item's demand `series`. Reads the order lines now, and every line only once."""
+        selling, buying = concurrently(self.erp.spark, [self._sales_facts, self._purchase_facts])
+        prices = catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists)
+        items = master.item_master(**selling, **buying, prices=prices)
+        return items.select("*", *demand.year_columns(self.calendar.months))
+
+    def _sales_facts(self) -> dict[str, DataFrame]:
+        """Months and parties are summed from the same rows, with no filter between, so lines are shuffled once."""
         items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
-        sold = sales.party_documents(self.ledger(start=calendar.first_day))
-        totals = sales.totals_since(sold, calendar.window_start)
-        return master.item_master(
-            demand.demand_history(items, sold, calendar),
-            prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
-            sales=sales.item_totals(totals),
-            purchases=purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
-            lead_times=self.lead_times(ordered),
-            order_sizes=purchasing.purchase_order_sizes(ordered, *calendar.window),
-            sellers=sales.top_sellers(totals, self.erp.table("sellers")),
-            customers=sales.top_customers(totals),
-        ).select("*", *demand.year_columns(self.calendar.months))
+        sold = sales.party_documents(self.ledger(start=self.calendar.first_day))
+        totals = sales.totals_since(sold, self.calendar.window_start)
+        return {
+            "items": demand.demand_history(items, sold, self.calendar),
+            "sales": sales.item_totals(totals),
+            "sellers": sales.top_sellers(totals, self.erp.table("sellers")),
+            "customers": sales.top_customers(totals),
+        }
+
+    def _purchase_facts(self) -> dict[str, DataFrame]:
+        ordered = materialize(self.ordered())
+        return {
+            "purchases": purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
+            "lead_times": self.lead_times(ordered),
+            "order_sizes": purchasing.purchase_order_sizes(ordered, *self.calendar.window),
+        }
 
     def eligibility(self, figures: Sequence[str] = ()) -> DataFrame:
         """The `planned_history` with `eligible` and `reason`."""

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A cycle generates several hundred classes, and the default cache of 100 would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression makes building a wide plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

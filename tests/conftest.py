@@ -20,7 +20,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
