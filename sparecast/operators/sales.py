@@ -57,19 +57,25 @@ def party_totals(ledger: DataFrame, parties: Sequence[str] = (*SELLER, *CUSTOMER
     A document has one seller and one customer, so totals by both add up to totals by either. Results that
     are drawn from the same totals thereby share one pass over the lines.
     """
-    return totals_since(party_documents(ledger, parties), None, parties)
+    documents = item_documents(ledger, "doc_date", *parties)
+    return _summed_by(
+        documents.selectExpr("*", "net_qty AS units", "sign AS net_documents", "doc_date AS last_date"), parties
+    )
+
 
+def period_totals(ledger: DataFrame, *cuts: date) -> DataFrame:
+    """The `party_totals` per month, where a month is split at any of the `cuts` that falls into it."""
+    starts = (F.when(F.col("doc_date") >= cut, F.lit(cut)) for cut in cuts)
+    dated = ledger.withColumn("period", F.greatest(F.trunc("doc_date", "month"), *starts))
+    return party_totals(dated, (*SELLER, *CUSTOMER, "period"))
 
-def party_documents(ledger: DataFrame, parties: Sequence[str] = (*SELLER, *CUSTOMER)) -> DataFrame:
-    return item_documents(ledger, "doc_date", *parties)
 
+def as_ledger(totals: DataFrame) -> DataFrame:
+    """Let each of the `period_totals` stand for its lines, on its last date.
 
-def totals_since(documents: DataFrame, start: date | None, parties: Sequence[str] = (*SELLER, *CUSTOMER)) -> DataFrame:
-    """The `party_totals` of the `party_documents` from `start` on. Earlier ones are blanked, not filtered out."""
-    figures = {"units": "net_qty", "net_documents": "sign", "last_date": "doc_date"}
-    recent = F.col("doc_date") >= start if start else F.lit(True)
-    blanked = documents.withColumns({name: F.when(recent, F.col(source)) for name, source in figures.items()})
-    return _summed_by(blanked, parties).where("last_date IS NOT NULL")
+    The filter drops nothing. It keeps the unused total in the plan, which can then be shared with the other readers.
+    """
+    return totals.where("net_documents IS NOT NULL").selectExpr("item_id", "last_date AS doc_date", "units AS net_qty")
 
 
 def item_totals(totals: DataFrame) -> DataFrame:

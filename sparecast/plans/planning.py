@@ -127,12 +127,14 @@ class Planning:
         return items.select("*", *demand.year_columns(self.calendar.months))
 
     def _sales_facts(self) -> dict[str, DataFrame]:
-        """Months and parties are summed from the same rows, with no filter between, so lines are shuffled once."""
+        """Months, sellers and customers are all summed from one table of totals, so from one pass over the lines."""
+        calendar = self.calendar
         items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
-        sold = sales.party_documents(self.ledger(start=self.calendar.first_day))
-        totals = sales.totals_since(sold, self.calendar.window_start)
+        ledger = self.ledger(start=calendar.first_day)
+        by_period = sales.period_totals(ledger, calendar.history_start, calendar.window_start)
+        totals = by_period.where(F.col("last_date") >= calendar.window_start)
         return {
-            "items": demand.demand_history(items, sold, self.calendar),
+            "items": demand.demand_history(items, sales.as_ledger(by_period), calendar),
             "sales": sales.item_totals(totals),
             "sellers": sales.top_sellers(totals, self.erp.table("sellers")),
             "customers": sales.top_customers(totals),

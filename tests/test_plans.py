@@ -84,7 +84,7 @@ def test_a_hot_items_customers_are_cut_down_before_the_shuffle(spark, awkward_di
 def test_the_item_master_totals_sales_by_party_only_once(spark, awkward_dir, explained):
     master = plan(spark, awkward_dir, DEFAULTS).item_master()
     master.collect()
-    assert len(re.findall("ReusedExchange.*seller_id.*partner_name", explained(master))) == 2
+    assert len(re.findall("ReusedExchange.*seller_id.*partner_name", explained(master))) == 3
 
 
 def test_the_item_master_scans_each_kind_of_line_once(spark, awkward_dir, explained, executed_plans):
