@@ -12,6 +12,7 @@ from sparecast.scratch import scratch_location
 
 BROADCAST_ROWS = 500_000
 
+_LOOKUP_FILES_PER_CORE = 2
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Most columns are hashes, which no dictionary shortens, and some rows hold megabytes.
 _PARQUET_OPTIONS = {
@@ -37,9 +38,10 @@ def lookup(df: DataFrame) -> DataFrame:
     """Store a table of a few numbers per row, to be joined to larger ones.
 
     It is broadcast if it has at most `BROADCAST_ROWS` rows. Otherwise both sides of the join come straight from a
-    shuffle, which lets adaptive execution split a hot key of the other side.
+    shuffle, which lets adaptive execution split a hot key of the other side. Such rows are quick to make and are read
+    several times, so they go into a few files per core, not one per shuffle partition.
     """
-    table = stored(df)
+    table = stored(df.coalesce(_LOOKUP_FILES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism))
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
