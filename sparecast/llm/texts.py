@@ -40,12 +40,16 @@ def _sizes(values: pa.Array) -> np.ndarray:
 
 
 def map_blocks(kernel: Callable[[pa.Array], pa.Array], values: Column, returns: str, block_size: int) -> Column:
-    """Compute one result per value. A task's memory follows `block_size` and the longest value, not the partition."""
+    """Compute one result per value. A task's memory follows `block_size` and the longest value, not the partition.
+
+    Arrow's allocator keeps what a block has freed, where NumPy cannot reuse it, so it is handed back after each one.
+    """
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for block in blocks_of(batch, block_size):
                 yield kernel(batch[block])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, returns)(values)
 
