@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sparecast.frames import broadcast_if_small, lookup_table
 from sparecast.scratch import materialize
@@ -24,40 +24,31 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Order, count: int) ->
 
 
 def rank_all(df: DataFrame, order: Order, running_sum: str | None = None) -> DataFrame:
-    """Number all rows from 1 in `place`. `order` must end in a unique key.
+    """Number all rows from 1 in `place`. `order` must end in a unique key, unless rows that tie are equal.
 
-    With `running_sum`, also add that column's `running_total` up to each row and its `grand_total`.
-    Rows are sorted into ranges of equal size, with the only shuffle, and checkpointed so that the ranges' bounds stay
-    put. One row of totals per range then says where each range starts.
+    With `running_sum`, also add that column's `running_total` up to each row and its `grand_total`, null counting as 0.
+    Whole numbers are summed as such, and all else as doubles.
+
+    Rows are sorted into ranges of equal size, and checkpointed so that the ranges' bounds stay put. One row of totals
+    per range then says where each range starts. Only a running sum takes a second shuffle, for a window per range.
     """
-    amount = F.coalesce(F.col(running_sum).cast("double"), F.lit(0.0)) if running_sum else F.lit(0.0)
-    positions = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id(), "_amount": amount}
+    amount = F.coalesce(running_sum, F.lit(0)) if running_sum else F.lit(0)
+    kind = "bigint" if isinstance(df.select(amount).schema[0].dataType, IntegralType) else "double"
+    positions = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id(), "_amount": amount.cast(kind)}
     ranges = materialize(df.orderBy(*order).withColumns(positions))
     totals = sorted(ranges.groupBy("_range").agg(F.min("_row"), F.count("*"), F.sum("_amount")).collect())
-    starts, rows, grand_total = [], 0, 0.0
+    starts, rows, grand_total = [], 0, 0
     for number, first_row, count, total in totals:
         starts.append((number, rows + 1 - first_row, grand_total))
         rows, grand_total = rows + count, grand_total + total
 
-    ranked = ranges.join(lookup_table(df.sparkSession, starts, "_range int, _shift bigint, _before double"), "_range")
-    ranked, added = ranked.withColumn("place", F.expr("_row + _shift")), ["place"]
+    added = {"place": F.expr("_row + _shift")}
     if running_sum:
-        ranked = _with_running_total(ranked).withColumn("grand_total", F.lit(grand_total))
-        added += ["running_total", "grand_total"]
-    return ranked.select(*df.columns, *added)
-
-
-def _with_running_total(ranges: DataFrame) -> DataFrame:
-    """Sum along ranges that lie sorted in their partitions. A window would shuffle and sort them once more."""
-
-    def accumulate(batches):
-        carried = 0.0
-        for batch in batches:
-            sums = pc.cumulative_sum(batch["_amount"], start=carried)
-            carried = sums[-1]
-            yield batch.append_column("running_total", pc.add(batch["_before"], sums))
-
-    return ranges.mapInArrow(accumulate, ranges.withColumn("running_total", F.col("_before")).schema)
+        so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+        added["running_total"] = F.col("_before") + F.sum("_amount").over(so_far)
+        added["grand_total"] = F.lit(grand_total).cast(kind)
+    offsets = lookup_table(df.sparkSession, starts, f"_range int, _shift bigint, _before {kind}")
+    return ranges.join(offsets, "_range").withColumns(added).select(*df.columns, *added)
 
 
 def rank_within(df: DataFrame, group: str, order: Order) -> DataFrame:

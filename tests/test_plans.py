@@ -42,12 +42,19 @@ def test_nothing_is_paired_up_gathered_into_one_task_or_run_row_by_row(spark, aw
 
 
 def test_a_full_ranking_shuffles_its_rows_once(spark, executed_plans):
-    rank_all(spark.range(100).selectExpr("id", "id % 7 AS amount"), ["amount", "id"], running_sum="amount").collect()
+    rank_all(spark.range(100).selectExpr("id", "id % 7 AS amount"), ["amount", "id"]).collect()
     plans = executed_plans()
     assert "rangepartitioning" in plans
     assert "Window" not in plans
 
 
+def test_the_running_share_stays_in_the_jvm_with_one_window_per_range(spark, awkward_dir, executed_plans):
+    inventory.abc_classes(spark, awkward_dir).collect()
+    plans = executed_plans()
+    assert set(re.findall(r"windowspecdefinition\((\w+)#\d+, _row", plans)) == {"_range"}
+    assert not re.search("Arrow|Python|Pandas|SinglePartition", plans)
+
+
 @pytest.mark.parametrize(
     "query",
     [demand.behaviour_classes, forecasting.lag_features, forecasting.rolling_baselines, forecasting.item_model_metrics],

@@ -72,6 +72,12 @@ def test_ranks_and_running_totals_run_on_across_partitions(spark, many_partition
     assert set(found.grand_total) == {amounts.sum()}
 
 
+def test_a_running_sum_of_whole_numbers_is_exact_beyond_doubles(spark, many_partitions):
+    rows = local_frame(spark, [(1, 2**60), (2, None), (3, 1), (4, 1)], "n int, amount long")
+    ranked = ranking.rank_all(rows, ["n"], running_sum="amount")
+    assert [row[3] - 2**60 for row in tuples(ranked)] == [0, 0, 1, 2]
+
+
 def test_ranks_restart_in_every_group_even_the_null_one(spark, many_partitions):
     rows = [("hot", n) for n in range(900)] + [("rare", 5), (None, 8), (None, 9)]
     ranked = ranking.rank_within(local_frame(spark, rows, "kind string, n int"), "kind", ["n"])
