@@ -14,9 +14,12 @@ from sparecast.llm.line_dedup import dedup_lines
 from sparecast.llm.lm_scoring import score_documents
 from sparecast.llm.near_dedup import duplicate_classes
 from sparecast.llm.tables import read_table
+from sparecast.llm.text_encoder import read_tokenizer
 from sparecast.llm.token_counts import count_tokens, zipf_scores
+from sparecast.llm.token_files import write_token_files
 from sparecast.llm.url_filter import Rule, UrlPolicy, is_junk_page, judge_urls
 from sparecast.llm.vocabulary import read_ranks
+from sparecast.scratch import scratch_location
 
 # The hand-kept rules that go before a host's reputation.
 URL_RULES = (
@@ -109,5 +112,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def token_file_digests(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, end_id: int = 1
+) -> DataFrame:
+    """Every document's place and size in compressed token files, with the checksum of its ids as read back."""
+    docs, location = read_table(spark, data_dir, "documents"), scratch_location(spark, "tokens")
+    files = write_token_files(docs, location, read_tokenizer(tokenizer_file), end_id)
+    return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

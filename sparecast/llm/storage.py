@@ -15,7 +15,7 @@ BROADCAST_ROWS = 500_000
 _LOOKUP_FILES_PER_CORE = 2
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Most columns are hashes, which no dictionary shortens, and some rows hold megabytes.
-_PARQUET_OPTIONS = {
+PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "2",
@@ -30,7 +30,7 @@ def stored(df: DataFrame, compression: str | None = None) -> DataFrame:
     spark = df.sparkSession
     location = scratch_location(spark, "corpus")
     with _releasing_shuffles(spark):
-        df.write.options(**_PARQUET_OPTIONS).parquet(location, compression=compression)
+        df.write.options(**PARQUET_OPTIONS).parquet(location, compression=compression)
     return spark.read.schema(df.schema).parquet(location)
 
 
