@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
-from sparecast.llm import line_kernels
 from sparecast.llm.linking import similarity_classes
 from sparecast.llm.storage import stored
 from sparecast.llm.texts import spare_name
@@ -30,28 +29,24 @@ _ENCODING, _BYTES_PER_CHAR = "UTF-16LE", 2
 _FIRST_PLACE = "min(struct(doc_id, document, line_no)) AS first"
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 8, use_numpy: bool = False) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 8) -> DataFrame:
     """Rewrite `text` without the lines that repeat an earlier one, and add `n_lines` and `n_removed`.
 
     Outer white space is ignored when comparing. Blank lines are layout: they stay and are not counted. A line shorter
     than a shingle matches only its exact copies. A null text stays null, and a null `doc_id` comes first. Of rows
     equal in `doc_id` and `text`, one is returned. Other columns pass through, unless they are named like the new ones.
-
-    Everything runs inside the JVM, unless `use_numpy` hands signatures and verification to Python workers, which
-    saves about a third of the processor time.
+    Texts and lines of any length are compared whole, and an empty table stays empty. Everything runs inside the JVM.
     """
     if shingle_chars < 1:
         raise ConfigurationError("A shingle needs at least one character")
     width, lines = shingle_chars * _BYTES_PER_CHAR, _lines(docs)
-    buckets, places = _signed_in_numpy(lines, shingle_chars) if use_numpy else _signed(lines, width)
     forest = similarity_classes(
-        buckets,
+        _buckets(lines, width),
         lambda nodes: _contents(lines).join(nodes, "node", "left_semi"),
         partial(_shingles, width=width),
         threshold,
-        partial(line_kernels.jaccard, chars=shingle_chars) if use_numpy else None,
     )
-    firsts = find(places, forest).groupBy("root").agg(F.expr(_FIRST_PLACE))
+    firsts = find(lines.drop("line"), forest).groupBy("root").agg(F.expr(_FIRST_PLACE))
     return _rewrite(docs, firsts.select("first.*"))
 
 
@@ -91,8 +86,8 @@ def _contents(lines: DataFrame) -> DataFrame:
     return lines.groupBy("node").agg(F.encode(F.first("line"), _ENCODING).alias("content"))
 
 
-def _signed(lines: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """The buckets of the distinct lines, for the bands of their filled bins, and the places of the lines.
+def _buckets(lines: DataFrame, width: int) -> DataFrame:
+    """The buckets of the distinct lines, for the bands of their filled bins.
 
     Contents are already partitioned by node, so shingles are made and aggregated in generated code without a shuffle.
     """
@@ -100,15 +95,7 @@ def _signed(lines: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     shingles = starts.withColumn("shingle", _shingle(F.col("content"), F.col("start"), width))
     keys = (F.xxhash64(*_minima(band)).alias(name) for band, name in enumerate(_BANDS))
     signed = stored(shingles.groupBy("node", F.expr(f"shingle & {_BINS - 1} AS bin")).agg(*keys).drop("bin"))
-    return signed.select("node", F.explode(F.array(*_BANDS)).alias("bucket")), lines.drop("line")
-
-
-def _signed_in_numpy(lines: DataFrame, chars: int) -> tuple[DataFrame, DataFrame]:
-    """Like `_signed`. Here it costs less to sign a line's copies too than to shuffle its text."""
-    keys = line_kernels.band_keys(F.encode("line", _ENCODING), chars, _BINS * len(_BANDS), _ROWS_PER_BAND)
-    distinct = lines.withColumn("keys", keys).groupBy("node").agg(F.expr(_FIRST_PLACE), F.first("keys").alias("keys"))
-    signed = stored(distinct)
-    return signed.select("node", F.explode("keys").alias("bucket")), signed.select("node", "first.*")
+    return signed.select("node", F.explode(F.array(*_BANDS)).alias("bucket"))
 
 
 def _minima(band: int) -> list[Column]:

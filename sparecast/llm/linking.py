@@ -32,13 +32,11 @@ def similarity_classes(
     contents_of: Callable[[DataFrame], DataFrame],
     items_of: Callable[[Column], Column],
     threshold: float,
-    similarity_of: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Link nodes that share a bucket and have a Jaccard similarity of `threshold` or more; return their forest.
 
     `buckets` has distinct rows (node, bucket), both long. `contents_of` turns a table of nodes into one row
     (node, content) for each, and `items_of` turns a content into its set, as an array of 64-bit hashes.
-    `similarity_of` may offer a quicker way from two contents to the similarity of their sets.
     """
     if not 0 < threshold <= 1:
         raise ConfigurationError("The similarity threshold must be above 0 and at most 1")
@@ -48,7 +46,7 @@ def similarity_classes(
     contents = stored(contents_of(lookup(members.select("node").distinct())))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        scored = _with_similarity(pairs, contents, items_of, similarity_of)
+        scored = _with_similarity(pairs, contents, items_of)
         return stored(scored).where(F.col("similarity") >= threshold)
 
     forest = union_find(verified(members.where("node <> hub").selectExpr("node AS a", "hub AS b").distinct()))
@@ -60,14 +58,10 @@ def similarity_classes(
     return union_find(verified(_unrefuted_pairs(nodes, threshold)), forest)
 
 
-def _with_similarity(
-    pairs: DataFrame, contents: DataFrame, items_of: Callable, similarity_of: Callable | None
-) -> DataFrame:
+def _with_similarity(pairs: DataFrame, contents: DataFrame, items_of: Callable[[Column], Column]) -> DataFrame:
     for end in "ab":
         pairs = pairs.join(contents.selectExpr(f"node AS {end}", f"content AS content_{end}"), end)
     one, other = F.col("content_a"), F.col("content_b")
-    if similarity_of:
-        return pairs.select("a", "b", similarity_of(one, other).alias("similarity"))
     sets = pairs.select("a", "b", items_of(one).alias("x"), items_of(other).alias("y"))
     return sets.selectExpr("a", "b", "size(array_intersect(x, y)) / size(array_union(x, y)) AS similarity")
 
