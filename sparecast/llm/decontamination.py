@@ -1,19 +1,18 @@
 """Finding benchmark passages in documents, even where they were reformatted or lightly edited.
 
 The benchmark's q-gram index goes to the documents, which are not shuffled. A benchmark too large for one index is
-searched part by part, with one pass over the documents for each.
+searched part by part, with one pass over the documents for each. Only the hits are stored, and joined back once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
+from sparecast.frames import union_all
 from sparecast.llm.qgram_filter import Matching, QGramIndex
 from sparecast.llm.storage import stored
 from sparecast.llm.texts import map_blocks, spare_name, whole_text
@@ -21,7 +20,7 @@ from sparecast.llm.texts import map_blocks, spare_name, whole_text
 INDEX_CHARS = 4_000_000
 
 _BLOCK_BYTES = 2 << 20
-_LEAKS = "array<struct<item_id: long, edits: long, start: long, end: long>>"
+_LEAKS = "array<struct<item_id: long, edits: long, start: long, end: long, short: boolean>>"
 
 
 def find_leaks(
@@ -31,32 +30,48 @@ def find_leaks(
     index_chars: int = INDEX_CHARS,
     output: str = "leaks",
 ) -> DataFrame:
-    """Add a list with one (item_id, edits, start, end) for every item of `benchmark` that has a passage in `text`.
+    """Add a list with one (item_id, edits, start, end, short) for every item that has a passage in `text`.
 
     `edits` is that of the closest passage. The span runs from the first character found, counted from 0, to just
-    after the last. Items with the same text are reported under their smallest id. Null texts, on either side, match
-    nothing. Every row is treated on its own, and other columns pass through, unless they are named like `output`.
+    after the last; for a `short` item it is the first occurrence. Items with the same text are reported under their
+    smallest id. Null and empty texts, on either side, match nothing, and those of any length are searched whole. Every
+    row is treated on its own, and other columns pass through, unless they are named like `output`. Either table may be
+    empty.
     """
-    if not (1 <= matching.q <= matching.passage_chars and matching.stride >= 1 and 0 <= matching.error_rate < 0.5):
+    if not (1 <= matching.q <= matching.passage_chars and 0 <= matching.error_rate < 0.5):
         raise ConfigurationError(f"Cannot search with {matching}")
-    for number, items in enumerate(_parts(benchmark, index_chars)):
+
+    def leaks_of(part: DataFrame) -> Column:
+        items = part.toArrow().sort_by("item_id")
         index = QGramIndex(items["item_id"].combine_chunks(), items["text"].combine_chunks(), matching)
-        leaks = map_blocks(index.leaks, whole_text("text"), _LEAKS, _BLOCK_BYTES)
-        if number:
-            docs, leaks = stored(docs), F.sort_array(F.concat(output, leaks))
-        docs = docs.withColumn(output, leaks)
-    return docs
+        return map_blocks(index.leaks, whole_text("text"), _LEAKS, _BLOCK_BYTES)
+
+    parts = _parts(benchmark, index_chars)
+    if len(parts) == 1:
+        return docs.withColumn(output, leaks_of(parts[0]))
+
+    text_hash, key, found = F.xxhash64(whole_text("text")), spare_name(docs, "text_hash"), spare_name(docs, "found")
+    hits = [
+        stored(docs.select(text_hash.alias(key), F.explode(leaks_of(part)).alias("leak")).distinct()) for part in parts
+    ]
+    lists = union_all(hits).groupBy(key).agg(F.sort_array(F.collect_list("leak")).alias(found))
+    joined = docs.withColumn(key, text_hash).join(stored(lists), key, "left")
+    return joined.withColumn(output, F.coalesce(found, F.array().cast(_LEAKS))).drop(*{key, found} - {output})
+
+
+def is_contaminated(leaks: Column | str) -> Column:
+    """Whether leaks condemn `text`. A short item can occur by chance, so it counts only as half the text or more."""
+    return F.exists(leaks, lambda leak: ~leak.short | (2 * (leak.end - leak.start) >= F.length("text")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Keep the rows in which `find_leaks` finds nothing, with all their columns."""
+    """Keep the rows that their leaks do not condemn, with all their columns."""
     leaks = spare_name(docs, "leaks")
-    return find_leaks(docs, benchmark, matching, output=leaks).where(F.size(leaks) == 0).drop(leaks)
+    return find_leaks(docs, benchmark, matching, output=leaks).where(~is_contaminated(leaks)).drop(leaks)
 
 
-def _parts(benchmark: DataFrame, index_chars: int) -> Iterator[pa.Table]:
-    """Fetch the distinct items in at least one part of about `index_chars` characters, one part at a time."""
+def _parts(benchmark: DataFrame, index_chars: int) -> list[DataFrame]:
+    """Deal the distinct items into at least one part of about `index_chars` characters."""
     items = stored(benchmark.groupBy(whole_text("text").alias("text")).agg(F.expr("bigint(min(item_id)) AS item_id")))
     parts = math.ceil((items.selectExpr("sum(length(text))").first()[0] or 1) / index_chars)
-    for part in range(parts):
-        yield items.where(f"pmod(xxhash64(text), {parts}) = {part}").toArrow().sort_by("item_id")
+    return [items.where(f"pmod(xxhash64(text), {parts}) = {part}") for part in range(parts)]

@@ -2,20 +2,32 @@
 
 If a passage of m characters occurs with at most k edits, then m + 1 - q * (k + 1) of its q-grams occur unchanged, on
 at most k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991). So shared q-grams are counted per item in overlapping
-bands of diagonals, and only bands that reach the bound are aligned. No occurrence within the edit budget is missed.
+bands of diagonals, and only the passages that reach the bound in a band are aligned there. No occurrence within the edit
+budget is missed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sparecast.llm.arrays import as_lists, as_structs, offsets, ranges, row_numbers, run_starts, slices_by_weight
+from sparecast.llm.arrays import (
+    GOLDEN_GAMMA,
+    as_lists,
+    as_structs,
+    offsets,
+    ranges,
+    row_numbers,
+    run_starts,
+    slices_by_weight,
+)
 from sparecast.llm.texts import code_points
 
 _SPACE, _BETWEEN_TEXTS = ord(" "), 0
@@ -32,13 +44,11 @@ class Matching:
     """What counts as a leak: one of an item's passages, with at most `error_rate` edits per character.
 
     Case is ignored, and every run of characters other than letters and digits counts as one space. An item's passages
-    are its stretches of `passage_chars` that start every `stride` characters, and its last such stretch. A shorter
-    item is one passage; one below `min_chars` is too short to prove anything. Where needed, the edit budget is lowered
-    so that one q-gram must survive.
+    are all its stretches of `passage_chars`, wherever they start, and a shorter item is one passage. Where needed, the
+    edit budget is lowered so that one q-gram must survive. An item below `min_chars` is *short*, and must occur exactly.
     """
 
     passage_chars: int = 60
-    stride: int = 5
     error_rate: float = 0.08
     q: int = 9
     min_chars: int = 24
@@ -61,8 +71,16 @@ class QGramIndex:
         self._band = max(int(matching.passage_chars * matching.error_rate), 1)
         self._is_alphanumeric = np.strings.isalnum(np.arange(0x110000, dtype=np.uint32).view("U1"))
         self._chars, _, starts, lengths = self._fold(texts)
-        lengths = np.where(lengths < max(matching.min_chars, matching.q), 0, lengths)
-        self._starts, self._lengths, self._stride = starts, lengths, matching.stride
+        self._is_short = lengths < max(matching.min_chars, matching.q)
+        self._short_items = ahocorasick.Automaton()
+        for item in np.flatnonzero(self._is_short & (lengths > 0)).tolist():
+            key = _as_text(self._chars[starts[item] : starts[item] + lengths[item]])
+            self._short_items.add_word(key, (*self._short_items.get(key, (len(key),)), item))
+        self._short_items.make_automaton()
+
+        lengths = np.where(self._is_short, 0, lengths)
+        self._starts, self._lengths = starts, lengths
+        self._reach = matching.passage_chars + 4 * self._band
         self._widths = np.minimum(lengths, matching.passage_chars)
         self._budgets = np.minimum((self._widths * matching.error_rate).astype(int), self._widths // matching.q - 1)
         self._needed = self._widths + 1 - matching.q * (self._budgets + 1)
@@ -79,13 +97,8 @@ class QGramIndex:
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, a struct per item found: the fewest edits of a passage, and the span of all passages found."""
         folded = self._fold(texts)
-        items, diagonals = self._dense_bands(folded.chars)
-        passages = -(-(self._lengths - self._widths)[items] // self._stride) + 1
-        found = [np.zeros((4, 0), np.int64)]
-        for some in slices_by_weight(passages, _ALIGNMENTS_AT_ONCE):
-            item, diagonal = np.repeat(items[some], passages[some]), np.repeat(diagonals[some], passages[some])
-            place = np.minimum(ranges(0, passages[some]) * self._stride, self._lengths[item] - self._widths[item])
-            found.append(self._align(folded.chars, item, place, diagonal))
+        found = [self._short_matches(folded)]
+        found += [self._align(folded.chars, *passages) for passages in self._likely_passages(folded)]
         return self._summarize(folded, *np.concatenate(found, axis=1))
 
     def _fold(self, texts: pa.Array) -> _Folded:
@@ -113,27 +126,69 @@ class QGramIndex:
             hashes *= _GRAM_MULTIPLIER
         return hashes
 
-    def _dense_bands(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The item and first diagonal of every two adjacent bands that together hold enough shared q-grams."""
-        hashes = self._gram_hashes(chars)
+    def _short_matches(self, folded: _Folded) -> np.ndarray:
+        """The first occurrence of each short item in each text, in the form that `_align` gives."""
+        matches = []
+        for start, length in zip(folded.starts, folded.lengths, strict=True) if self._short_items else ():
+            ends: dict[tuple, int] = {}
+            for last, entry in self._short_items.iter(_as_text(folded.chars[start : start + length])):
+                ends.setdefault(entry, start + last + 1)
+            matches += [(item, 0, end - size, end) for (size, *items), end in ends.items() for item in items]
+        return np.array(matches, np.int64).reshape(-1, 4).T
+
+    def _likely_passages(self, folded: _Folded) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of item, place and first diagonal, for each passage with enough q-grams in two adjacent bands."""
+        hashes = self._gram_hashes(folded.chars)
         positions = np.flatnonzero(self._sieve[hashes >> 32 - _SIEVE_BITS])
         grams = self._grams.get_indexer(hashes[positions])
         positions, grams = positions[grams >= 0], grams[grams >= 0]
         sizes = self._postings[grams + 1] - self._postings[grams]
-        # Slices overlap by the length of a passage, so each occurrence lies wholly within one of them.
-        reach = int(self._widths.max(initial=0)) + self._band
-        dense = [np.zeros(0, np.int64)]
+        if sizes.sum() > _HITS_AT_ONCE:
+            needed = self._outside_repeats(folded, positions)
+            positions, grams, sizes = positions[needed], grams[needed], sizes[needed]
+
+        # Slices overlap by more than a passage, so each occurrence lies wholly within one of them.
         for some in slices_by_weight(sizes, _HITS_AT_ONCE):
-            some = slice(some.start, positions.searchsorted(positions[some.stop - 1] + reach))
+            some = slice(some.start, positions.searchsorted(positions[some.stop - 1] + self._reach))
             entries = ranges(self._postings[grams[some]], sizes[some])
-            bands = (np.repeat(positions[some], sizes[some]) - self._gram_places[entries]) // self._band
-            keys = np.sort((self._gram_items[entries].astype(np.int64) << _BAND_BITS) + bands + (1 << _BAND_BITS - 1))
-            firsts = run_starts(keys)
-            keys, hits = keys[firsts], np.diff(firsts, append=len(keys))
-            hits[:-1] += np.where(np.diff(keys) == 1, hits[1:], 0)
-            dense.append(keys[hits >= self._needed[keys >> _BAND_BITS]])
-        items, bands = np.divmod(np.unique(np.concatenate(dense)), 1 << _BAND_BITS)
-        return items, (bands - (1 << _BAND_BITS - 1)) * self._band
+            places = self._gram_places[entries]
+            bands = (np.repeat(positions[some], sizes[some]) - places) // self._band
+            keys = (self._gram_items[entries].astype(np.int64) << _BAND_BITS) + bands + (1 << _BAND_BITS - 1)
+            keys, firsts, counts = self._dense_stretches(keys, places)
+            for batch in slices_by_weight(counts, _ALIGNMENTS_AT_ONCE):
+                items, bands = np.divmod(np.repeat(keys[batch], counts[batch]), 1 << _BAND_BITS)
+                yield items, ranges(firsts[batch], counts[batch]), (bands - (1 << _BAND_BITS - 1)) * self._band
+
+    def _outside_repeats(self, folded: _Folded, positions: np.ndarray) -> np.ndarray:
+        """Which hits are needed. Where a text repeats a hit's surroundings, their first and last copy show it all."""
+        surroundings = folded.starts.searchsorted(positions, side="right").astype(np.uint64)
+        for step in range(-self._reach, self._reach + 1):
+            surroundings = surroundings * GOLDEN_GAMMA + folded.chars.take(positions + step, mode="clip")
+        copies = pd.Index(surroundings)
+        shown = positions[~(copies.duplicated("first") & copies.duplicated("last"))]
+        return shown.searchsorted(positions - self._reach) < shown.searchsorted(positions + self._reach, side="right")
+
+    def _dense_stretches(self, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From the band and place of every hit to runs of passages: a band, the first one's place, and how many."""
+        bands, hits = np.unique(keys, return_counts=True)
+        hits[:-1] += np.where(np.diff(bands) == 1, hits[1:], 0)
+        dense = pd.Index(bands[hits >= self._needed[bands >> _BAND_BITS]])
+        # A hit counts for its own band and for the one before.
+        keys, places = np.concatenate([keys, keys - 1]), np.tile(places, 2)
+        inside = np.flatnonzero(dense.get_indexer(keys) >= 0)
+        order = inside[np.lexsort((places[inside], keys[inside]))]
+        keys, places = keys[order], places[order]
+
+        # The passages whose first hit is a given one must reach as far as the last hit that they need.
+        items = keys >> _BAND_BITS
+        last_hit = np.arange(len(keys)) + self._needed[items] - 1
+        enough = (last_hit < len(keys)) & (keys.take(last_hit, mode="clip") == keys)
+        after_previous = np.roll(places, 1) + 1
+        after_previous[run_starts(keys)] = 0
+        firsts = np.maximum(places.take(last_hit, mode="clip") + self._q - self._widths[items], after_previous)
+        counts = np.minimum(places, self._lengths[items] - self._widths[items]) - firsts + 1
+        kept = enough & (counts > 0)
+        return keys[kept], firsts[kept], counts[kept]
 
     def _align(self, chars: np.ndarray, item: np.ndarray, place: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Align passages within their two bands and one more on either side. Gives item, edits, start and end.
@@ -169,5 +224,10 @@ class QGramIndex:
             edits=np.minimum.reduceat(edits[order], groups),
             start=np.minimum.reduceat(start[order], groups),
             end=np.maximum.reduceat(end[order], groups),
+            short=self._is_short[item[order][groups]],
         )
         return as_lists(leaks, np.bincount(text[order][groups], minlength=len(folded.starts)))
+
+
+def _as_text(chars: np.ndarray) -> str:
+    return chars.astype("<u4").tobytes().decode("utf-32-le")

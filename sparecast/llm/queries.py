@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.llm.bpe import round_trip
-from sparecast.llm.decontamination import find_leaks
+from sparecast.llm.decontamination import find_leaks, is_contaminated
 from sparecast.llm.hamming_search import nearest_codes, sign_code
 from sparecast.llm.language_id import identify_languages, train_tagger
 from sparecast.llm.licenses import scan_licenses
@@ -78,8 +78,8 @@ def token_counts(spark: SparkSession, data_dir: str, ranks_file: str | None = No
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds passages of the benchmark, of how many items, and where."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
-        "doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_items", "to_json(leaks) AS leaks"
+    return found.withColumn("contaminated", is_contaminated("leaks")).selectExpr(
+        "doc_id", "contaminated", "size(leaks) AS n_items", "to_json(leaks) AS leaks"
     )
 
 

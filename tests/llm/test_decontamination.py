@@ -17,14 +17,14 @@ def benchmark(spark, items):
     return local_frame(spark, items, "item_id long, text string")
 
 
-def fewest_edits(passage, text):
-    """The edit distance from `passage` to the closest stretch of `text`, by the whole table."""
+def fewest_edits(passages, text):
+    """The least edit distance from any of equally long `passages` to a stretch of `text`, by the whole tables."""
     chars, steps = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.append(row[0] + 1, np.minimum(row[:-1] + (chars != char), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    for wanted in np.array(list(map(list, passages))).T:
+        rows = np.c_[rows[:, 0] + 1, np.minimum(rows[:, :-1] + (chars != wanted[:, None]), rows[:, 1:] + 1)]
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return int(rows.min())
 
 
 def damaged(text, edits, draw):
@@ -35,8 +35,9 @@ def damaged(text, edits, draw):
     return text
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(40, error_rate=0.1, q=5, min_chars=10)])
 @pytest.mark.parametrize("seed", range(6))
-def test_the_filter_misses_nothing_that_full_alignment_finds(seed, monkeypatch):
+def test_the_filter_misses_nothing_that_full_alignment_finds(seed, matching, monkeypatch):
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", 500)
     monkeypatch.setattr(qgram_filter, "_ALIGNMENTS_AT_ONCE", 64)
     draw = random.Random(seed)
@@ -44,18 +45,48 @@ def test_the_filter_misses_nothing_that_full_alignment_finds(seed, monkeypatch):
     def noise(low, high):
         return "".join(draw.choices("abcd"[: 2 + seed % 3], k=draw.randint(low, high)))
 
-    items = [noise(20, 75) for _ in range(5)]
+    items, width = [noise(20, 110) for _ in range(5)], matching.passage_chars
     texts = [noise(0, 30) + damaged(draw.choice(items), draw.randint(0, 12), draw) + noise(0, 30) for _ in range(50)]
-    index = QGramIndex(pa.array(range(5)), pa.array(items), Matching(40, stride=7, error_rate=0.1, q=5, min_chars=10))
+    index = QGramIndex(pa.array(range(5)), pa.array(items), matching)
     for text, leaks in zip(texts, index.leaks(pa.array(texts)).to_pylist(), strict=True):
         expected = {}
         for number, item in enumerate(items):
-            passages = [item[-40:], *(item[start : start + 40] for start in range(0, len(item) - 39, 7))]
-            if (edits := min(fewest_edits(passage, text) for passage in passages)) <= len(passages[0]) // 10:
+            passages = [item[start : start + width] for start in range(max(len(item) - width, 0) + 1)]
+            budget = int(len(passages[0]) * matching.error_rate) if len(item) >= matching.min_chars else 0
+            if (edits := fewest_edits(passages, text)) <= min(budget, len(passages[0]) // matching.q - 1):
                 expected[number] = edits
         assert {leak["item_id"]: leak["edits"] for leak in leaks} == expected
 
 
+def test_any_sixty_characters_with_four_edits_are_found():
+    draw, item = random.Random(0), prose(1, 200).replace(" ", "")
+    excerpts = [damaged(item[start : start + 60], 4, draw) for start in range(500)]
+    assert all(QGramIndex(pa.array([1]), pa.array([item]), Matching()).leaks(pa.array(excerpts)).to_pylist())
+
+
+def test_a_megabyte_of_repetitive_text_takes_no_more_alignments_than_a_page(monkeypatch):
+    index, aligned, align = QGramIndex(pa.array([1]), pa.array(["0 " * 500]), Matching()), [], QGramIndex._align
+
+    def counted(self, chars, items, *places):
+        aligned[-1] += len(items)
+        return align(self, chars, items, *places)
+
+    monkeypatch.setattr(QGramIndex, "_align", counted)
+    for zeros in (3_000, 500_000):
+        aligned.append(0)
+        [[leak]] = index.leaks(pa.array(["0 " * zeros])).to_pylist()
+        assert (leak["edits"], leak["start"], leak["end"]) == (0, 0, 2 * zeros - 1)
+    assert aligned[1] <= aligned[0]
+
+
+def test_short_items_are_reported_but_condemn_only_a_text_that_they_fill(spark):
+    question = "下列哪一个城市是这个国家的首都，为什么？"
+    docs, items = documents(spark, [question, "Yes, and much else."]), benchmark(spark, [(1, question), (2, "yes")])
+    leaks = column(find_leaks(docs, items), "leaks", key="doc_id")
+    assert leaks == {0: [(1, 0, 0, len(question) - 1, True)], 1: [(2, 0, 0, 3, True)]}
+    assert tuples(drop_contaminated(docs, items).select("doc_id")) == [(1,)]
+
+
 @pytest.mark.parametrize("index_chars", [10_000, 150])
 def test_reformatted_partial_and_split_passages(spark, index_chars):
     item, other, before = prose(1, 40), prose(2, 12), f"Él dijo 👍: {prose(3, 20_000)} ... "
@@ -63,7 +94,8 @@ def test_reformatted_partial_and_split_passages(spark, index_chars):
     texts = [f"{before}{shouted}! And so on.", item[60:160], item[:50], item[50:100], f"{other}? {item}", *ODD_TEXTS]
     items = benchmark(spark, [(7, item), (9, item), (8, other), (1, "same text twice"), (2, None), (None, "")])
     leaks = column(find_leaks(documents(spark, texts), items, index_chars=index_chars), "leaks", key="doc_id")
-    assert leaks.pop(0) == [(7, 0, len(before), len(before + shouted))]
+    assert leaks.pop(0) == [(7, 0, len(before), len(before + shouted), False)]
+    assert leaks.pop(len(texts) - 1) == leaks.pop(len(texts) - 2) == [(1, 0, 0, 15, True)]
     assert {doc: [leak.item_id for leak in found] for doc, found in leaks.items() if found} == {1: [7], 4: [7, 8]}
 
 
