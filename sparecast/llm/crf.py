@@ -8,6 +8,9 @@ from sparecast.llm.arrays import offsets, ranges, row_numbers
 
 # No label of a word is less likely than the best by more than this, so that products never vanish.
 _LOWEST_SCORE = -25.0
+_PIECE_LENGTH = 2048
+# A transfer matrix costs as much as one pass per label. With more labels than this, stepping is the quicker way.
+_MOST_LABELS_TO_CUT = 32
 
 
 def potentials(scores: np.ndarray) -> np.ndarray:
@@ -21,9 +24,51 @@ def forward_backward(
     """Each position's posterior over the labels, and the expected number of uses of each transition.
 
     `emissions` holds the `potentials` of all chains end to end, and `transitions` the score from each label to each.
-    The chains are laid out step by step, longest first, so that one step of all of them is one slice.
+    A long chain is cut into pieces that advance side by side. Each first takes in the exact messages from the rest of
+    its chain, so no result changes.
     """
     moves = np.exp(transitions - transitions.max()).astype(np.float32)
+    counts = -(-lengths // _PIECE_LENGTH)
+    if counts.max(initial=0) <= 1 or len(moves) > _MOST_LABELS_TO_CUT:
+        return _side_by_side(emissions, lengths, moves)
+
+    numbers = ranges(0, counts)
+    pieces = np.minimum(np.repeat(lengths, counts) - numbers * _PIECE_LENGTH, _PIECE_LENGTH)
+    cut = np.flatnonzero(np.repeat(counts > 1, counts))
+    starts, later = offsets(pieces)[cut], np.flatnonzero(numbers[cut])
+    matrices = _transfer_matrices(emissions, starts, pieces[cut], moves)
+    # What the words before a piece say about its first label, and those after it about its last.
+    before, after, uses = np.ones(matrices.shape[:2]), np.ones(matrices.shape[:2]), np.zeros(moves.shape)
+    for piece in later:
+        before[piece] = _normalized(before[piece - 1] @ matrices[piece - 1] @ moves)
+    for piece in later[::-1]:
+        ahead = matrices[piece] @ after[piece]
+        after[piece - 1] = _normalized(moves @ ahead)
+        uses += _normalized(np.outer(before[piece - 1] @ matrices[piece - 1], ahead) * moves)
+
+    informed = emissions.copy()
+    informed[starts] *= before
+    informed[starts + pieces[cut] - 1] *= after
+    posteriors, uses_within = _side_by_side(informed, pieces, moves)
+    return posteriors, uses + uses_within
+
+
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum()
+
+
+def _transfer_matrices(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """For each piece, the weight of all labellings from each first label to each last one, up to a common factor."""
+    matrices = emissions[starts, None, :] * np.eye(len(moves))
+    for step in range(1, lengths.max()):
+        running = np.flatnonzero(lengths > step)
+        products = matrices[running] @ moves * emissions[starts[running] + step, None, :]
+        matrices[running] = products / products.max(axis=(1, 2), keepdims=True)
+    return matrices
+
+
+def _side_by_side(emissions: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the chains out step by step, longest first, so that one step of all of them is one slice."""
     ones = np.ones((len(moves), 1), np.float32)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     slots = offsets(running)[ranges(0, lengths)] + np.argsort(np.argsort(-lengths, kind="stable"))[row_numbers(lengths)]

@@ -23,10 +23,9 @@ _RESULT = "lang_pred string, score double, spans array<struct<lang: string, firs
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the training sample: for each language, one passage from each of up to so many distinct texts."""
+    """The bounds of the training sample: for each language, up to so many distinct texts, each taken whole."""
 
     texts_per_language: int = 400
-    passage_chars: int = 1000
     max_languages: int = 256
     epochs: int = 2
     seed: int = 42
@@ -35,17 +34,15 @@ class Training:
 def train_tagger(docs: DataFrame, training: Training = Training()) -> LanguageTagger:
     """Fit a tagger to a sample of the rows that have a `lang`, and a letter in their `text`.
 
-    Texts and passages are drawn by a hash of the text, so neither copies nor ids nor the order of rows affect the fit.
+    Texts are drawn by their hash, so neither copies nor ids nor the order of rows affect the fit.
     """
     require_columns(docs, ["lang", "text"], "documents")
     draw, lang = F.xxhash64(F.lit(training.seed), "lang", "text").alias("draw"), F.col("lang").cast("string")
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).select(lang, "text", draw)
     drawn = _lowest_draws(stored(labelled.select("lang", "draw").distinct()), training)
-    start = F.pmod("draw", F.greatest(F.length("text") - training.passage_chars + 1, F.lit(1))) + 1
-    passage = F.substring(whole_text("text"), start.cast("int"), training.passage_chars).alias("text")
-    sample = labelled.join(drawn, "draw").select("draw", "lang", passage).distinct()
-    _, languages, passages = (column.combine_chunks() for column in sample.toArrow().sort_by("draw").columns)
-    return LanguageTagger.fit(passages, languages, training.epochs, training.seed)
+    sample = labelled.join(drawn, "draw").select("draw", "lang", whole_text("text").alias("text")).distinct()
+    _, languages, texts = (column.combine_chunks() for column in sample.toArrow().sort_by("draw").columns)
+    return LanguageTagger.fit(texts, languages, training.epochs, training.seed)
 
 
 def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
@@ -54,7 +51,8 @@ def identify_languages(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     `lang_pred` is the language with the largest expected share of the words, the first by name in a tie, and `score`
     is that share. `spans` lists the runs of one language, counting from 0 the words that hold a letter. A text that is
     null or has no letter gets `und`, 0 and no spans, as does every text if the tagger learned no language. Every row
-    is treated on its own. Other columns pass through, unless they are named like a new one.
+    is treated on its own and whole, however long, and an empty table stays empty. Other columns pass through, unless
+    they are named like a new one.
     """
     return with_fields(docs, _tagged(tagger))
 
