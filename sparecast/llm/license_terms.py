@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
 
 # How much each family restricts reuse, from 0 (not at all) to 1 (no permission given). Identifiers start with these.
 RESTRICTIONS = {
+    "0bsd": 0.0,
     "cc0": 0.0,
     "public-domain": 0.0,
     "unlicense": 0.0,
@@ -34,6 +36,9 @@ RESTRICTIONS = {
 _EXCEPTION_FACTOR = 0.75
 _PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 _SINGLE = 4
+# What tells an identifier of an unknown family, and the identifier of an exception, from a word of prose.
+_IDENTIFIER = re.compile(r"(?:Document|License)Ref-.+|[A-Za-z].*?-\d.*")
+_EXCEPTION = re.compile(r"AdditionRef-.+|.+-(?:exception|note)(?:-.+)?", re.IGNORECASE)
 
 
 class Terms(NamedTuple):
@@ -53,11 +58,11 @@ def single_license(identifier: str) -> Terms:
     return Terms(identifier, frozenset([family]), RESTRICTIONS[family])
 
 
-def evaluate(tokens: Iterable[str | Terms]) -> Terms | None:
+def evaluate(tokens: Sequence[str | Terms]) -> Terms | None:
     """Evaluate identifiers, parentheses and AND, OR and WITH, in any case, by the shunting-yard algorithm.
 
-    WITH binds tightest and OR loosest. The expression ends where it is complete and no operator follows, so prose
-    may come after it. Returns None if it is malformed.
+    WITH binds tightest and OR loosest. Prose may follow, so a complete expression goes on only with AND or OR and an
+    identifier, or after a single licence with WITH and an exception. Returns None if it is malformed.
     """
     values: list[Terms] = []
     operators: list[str] = []
@@ -68,7 +73,7 @@ def evaluate(tokens: Iterable[str | Terms]) -> Terms | None:
             right, left = values.pop(), values.pop()
             values.append(_apply(operators.pop(), left, right))
 
-    for token in tokens:
+    for place, token in enumerate(tokens):
         word = token.upper() if isinstance(token, str) else None
         if wants_operand:
             if word in _PRECEDENCE or word == ")":
@@ -79,7 +84,7 @@ def evaluate(tokens: Iterable[str | Terms]) -> Terms | None:
             else:
                 values.append(token if word is None else single_license(token))
                 wants_operand = False
-        elif word in _PRECEDENCE:
+        elif word in _PRECEDENCE and not _is_prose(tokens, place):
             reduce_down_to(_PRECEDENCE[word])
             operators.append(word)
             wants_operand = True
@@ -95,6 +100,17 @@ def evaluate(tokens: Iterable[str | Terms]) -> Terms | None:
     return values[0]
 
 
+def _is_prose(tokens: Sequence[str | Terms], place: int) -> bool:
+    """Whether the "and", "or" or "with" at `place` is a plain word. An operator that dangles is not."""
+    operand = next((tokens[later] for later in range(place + 1, len(tokens)) if tokens[later] != "("), None)
+    if not isinstance(operand, str) or operand.upper() in _PRECEDENCE:
+        return False
+    if tokens[place].upper() == "WITH":
+        after_one_license = tokens[place - 1] != ")" and not _EXCEPTION.fullmatch(tokens[place - 1])
+        return not (after_one_license and _EXCEPTION.fullmatch(tokens[place + 1]))
+    return UNKNOWN in single_license(operand).families and not _IDENTIFIER.fullmatch(operand)
+
+
 def _apply(operator: str, left: Terms, right: Terms) -> Terms:
     """A choice is as free as its freer side, a conjunction as strict as its stricter, and an exception eases terms."""
     binding = _PRECEDENCE[operator]

@@ -69,10 +69,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     - `expression`: all statements joined by AND, or null if there is none. A statement is the expression after an
       `SPDX-License-Identifier` tag (`unknown` if malformed), or notices with "or" between them. A notice that lies
       within a longer one states nothing of its own.
-    - `labels`: the sorted families in the expression, and `score`: how much it restricts reuse, from 0 to 1.
+    - `labels`: the sorted families in the expression, and `score`: how much it restricts reuse, from 0 to 1. Beside a
+      grant, "all rights reserved" is the usual copyright line, and does not count towards the score.
 
-    A null text counts as empty, and a text without a statement scores 0. Every row is treated on its own. Other
-    columns pass through, unless they are named like a new one.
+    A null text counts as empty, and a text without a statement scores 0. Every row is treated on its own and whole,
+    however long, and an empty table stays empty. Other columns pass through, unless they are named like a new one.
     """
     scanner, result = _Scanner(dict(notices)), to_arrow_type(StructType.fromDDL(_RESULT))
 
@@ -116,12 +117,14 @@ class _Scanner:
         tags = [place.word for place in places if place.phrase == _TAG]
         statements = dict.fromkeys([*_tag_statements(text, tags), *self._notice_statements(words, notices)])
         terms = _joined("AND", list(statements))
+        grants = _joined("AND", [one for one in statements if one.families != {"reserved"}])
+        binding = grants if grants and grants.families != {UNKNOWN} else terms
         return {
             "n_words": words.count(" ") - 1,
             "notices": [(place.phrase, self._notices[place.phrase], place.word) for place in notices],
             "labels": sorted(terms.families) if terms else [],
             "expression": terms and terms.expression,
-            "score": terms.restriction if terms else 0.0,
+            "score": binding.restriction if binding else 0.0,
         }
 
     def _places(self, words: str) -> Iterator[_Place]:

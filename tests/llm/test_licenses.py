@@ -27,6 +27,12 @@ def test_base_columns_equal_their_sql(spark, corpus_dir):
         ("MPL-2.0 AND GPL-2.0+ WITH Bison-exception", "MPL-2.0 AND GPL-2.0+ WITH Bison-exception", 0.45),
         ("( ( CC-BY-NC-4.0 ) ) ) as stated", "CC-BY-NC-4.0", 0.8),
         ("LicenseRef-ours", "LicenseRef-ours", 0.9),
+        ("MIT and Artistic-2.0", "MIT AND Artistic-2.0", 0.9),
+        ("MIT and the rest is ours", "MIT", 0.1),
+        ("AGPL-3.0 with no exceptions", "AGPL-3.0", 0.7),
+        ("GPL-2.0 or ( at your option ) later", "GPL-2.0", 0.6),
+        ("( MIT AND GPL-3.0 ) WITH Bison-exception", "MIT AND GPL-3.0", 0.6),
+        ("0BSD", "0BSD", 0),
     ],
 )
 def test_precedence_and_parentheses(tokens, expression, restriction):
@@ -42,7 +48,7 @@ def test_malformed_expressions(tokens):
 def test_tags_choices_and_nested_notices(spark):
     cases = {
         "é /* SPDX-License-Identifier: (MIT OR GPL-2.0) */": ("MIT OR GPL-2.0", ["gpl", "mit"], 0.1),
-        "<!-- spdx-license-identifier: ISC -->\nAll rights reserved.": ("ISC AND reserved", ["isc", "reserved"], 1),
+        "<!-- spdx-license-identifier: ISC -->\nAll rights reserved.": ("ISC AND reserved", ["isc", "reserved"], 0.1),
         "SPDX-License-Identifier:\nMIT": ("unknown", ["unknown"], 0.9),
         "SPDX-License-Identifier: " + "(" * 50_000: ("unknown", ["unknown"], 0.9),
         "Apache License, Version 2.0, or (at your option) the MIT license": ("apache OR mit", ["apache", "mit"], 0.1),
