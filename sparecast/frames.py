@@ -46,12 +46,14 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a summary with narrow rows now, and broadcast it if it has few; else leave the join to Spark.
+    """Compute a summary with narrow rows now, and broadcast it if it has few; else checkpoint it for a shuffled join.
 
     Spark cannot foresee the size of an aggregate, so it would first shuffle the large side by a handful of keys.
     """
     rows = summary.limit(_BROADCAST_ROWS + 1).toArrow()
-    return F.broadcast(summary.sparkSession.createDataFrame(rows)) if rows.num_rows <= _BROADCAST_ROWS else summary
+    if rows.num_rows > _BROADCAST_ROWS:
+        return materialize(summary)
+    return F.broadcast(summary.sparkSession.createDataFrame(rows))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

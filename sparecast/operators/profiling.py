@@ -5,7 +5,7 @@ Most take several passes over their input, which should therefore be stored or m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,24 @@ from sparecast.operators.quantiles import exact_quantiles
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _PERCENTILES = {f"p{pct:02d}": pct / 100 for pct in (1, 5, 10, 25, 50, 75, 90, 95, 97, 99)}
+_RAW_MOMENTS = (
+    "count(value) AS n",
+    "avg(value) AS mean",
+    "stddev_samp(value) AS deviation",
+    "min(value) AS min_value",
+    "max(value) AS max_value",
+    "skewness(value) AS g1",
+    "kurtosis(value) AS g2",
+)
+_MOMENTS = (
+    "n",
+    "mean",
+    "if(n < 2, NULL, if(min_value < max_value, deviation, 0d)) AS std",
+    "min_value",
+    "max_value",
+    "if(n < 3, NULL, if(min_value < max_value, g1 * sqrt(n * (n - 1d)) / (n - 2), 0d)) AS skewness",
+    "if(n < 4, NULL, if(min_value < max_value, ((n + 1) * g2 + 6) * (n - 1) / (n - 2) / (n - 3), 0d)) AS kurtosis",
+)
 
 
 def moments(values: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
@@ -26,50 +44,29 @@ def moments(values: DataFrame, by: Sequence[str] = ("feature",)) -> DataFrame:
     Spark's skewness and kurtosis describe a population. These are corrected for sample size (G1 and G2), and
     are 0 for a constant group.
     """
-    varies = "min_value < max_value"
-    return (
-        values.groupBy(*by)
-        .agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("deviation"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.skewness("value").alias("g1"),
-            F.kurtosis("value").alias("g2"),
-        )
-        .selectExpr(
-            *by,
-            "n",
-            "mean",
-            f"if(n < 2, NULL, if({varies}, deviation, 0d)) AS std",
-            "min_value",
-            "max_value",
-            f"if(n < 3, NULL, if({varies}, g1 * sqrt(n * (n - 1d)) / (n - 2), 0d)) AS skewness",
-            f"if(n < 4, NULL, if({varies}, ((n + 1) * g2 + 6) * (n - 1) / (n - 2) / (n - 3), 0d)) AS kurtosis",
-        )
-    )
+    return values.groupBy(*by).agg(*map(F.expr, _RAW_MOMENTS)).selectExpr(*by, *_MOMENTS)
+
+
+def description(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The `moments` of `value` per group together with its named exact quantiles, for no pass of their own."""
+    described = exact_quantiles(values, by, quantiles, beside=[F.expr(aggregate) for aggregate in _RAW_MOMENTS])
+    return described.selectExpr(*by, *_MOMENTS, *quantiles)
 
 
 def feature_distributions(items: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's `moments`, exact percentiles, and how far its extremes lie beyond its tails."""
-    values = feature_values(items, features)
-    return (
-        moments(values)
-        .join(exact_quantiles(values, ["feature"], _PERCENTILES), "feature", "left")
-        .selectExpr(
-            "feature",
-            "n",
-            "mean",
-            "std",
-            "min_value",
-            "max_value",
-            *_PERCENTILES,
-            "skewness",
-            "kurtosis",
-            "try_divide(max_value, p97) AS max_to_p97",
-            "abs(try_divide(min_value, p01)) AS min_to_p01",
-        )
+    return description(feature_values(items, features), ["feature"], _PERCENTILES).selectExpr(
+        "feature",
+        "n",
+        "mean",
+        "std",
+        "min_value",
+        "max_value",
+        *_PERCENTILES,
+        "skewness",
+        "kurtosis",
+        "try_divide(max_value, p97) AS max_to_p97",
+        "abs(try_divide(min_value, p01)) AS min_to_p01",
     )
 
 
@@ -153,8 +150,7 @@ def class_profiles(items: DataFrame, variables: Sequence[str], features: Sequenc
     group = ["variable", "label", "feature"]
     values = feature_values(class_labels(items, variables, keep=features), features, keep=["variable", "label"])
     return (
-        moments(values, group)
+        description(values, group, {"median": 0.5})
         .withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy("variable", "feature"))))
-        .join(exact_quantiles(values, group, {"median": 0.5}), group, "left")
         .selectExpr(*group, "n AS items", "pct", "mean", "median", "std", "min_value", "max_value")
     )

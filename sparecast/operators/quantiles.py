@@ -1,79 +1,87 @@
-"""Quantiles of groups that are too large for one task.
+"""Exact quantiles of groups of any size, by distributed selection.
 
-Spark's exact `percentile` gathers all distinct values of a group in one task's memory. Here a sketch first
-brackets each wanted rank. A second pass then only counts what lies outside the bracket, and sorts the
-sliver inside it, which is under a thousandth of the group however its values are spread.
+Spark's exact `percentile` gathers all distinct values of a group in one task. Here each wanted position is held in a
+bracket of two values. A pass over the table counts what lies below each bracket and sketches what lies strictly inside,
+which gives a bracket some 200 times narrower in rank, however the values are spread or tied. Once no bracket can hold
+more than a fixed number of rows, a last pass sorts those. All groups and probabilities share every pass: groups of up
+to ten million rows take two, and each further one allows 200 times as many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.errors import ConfigurationError
 from sparecast.frames import broadcast_if_small
-from sparecast.functions.sql import rows_for
+from sparecast.functions.sql import array_of, double_literal, rows_for
 
 _ACCURACY = 10_000
-# Three times the sketch's guaranteed rank error.
-_MARGIN = 3 / _ACCURACY
+# A sketch is off by at most a quarter of a step, and a bracket leaves a whole step to spare on either side.
+_ERRORS_PER_STEP = 4
+_STEPS_PER_BRACKET = 5
+
+
+@dataclass(frozen=True)
+class Selection:
+    """A pass cuts each bracket into `steps` of equal rank. No task sorts more than `most_rows` values for a quantile."""
+
+    steps: int = 1000
+    most_rows: int = 50_000
+
+    def __post_init__(self) -> None:
+        if min(self.steps, self.most_rows) < 2 * _STEPS_PER_BRACKET:
+            raise ConfigurationError(f"Brackets would not narrow with {self}")
+
+
+def exact_quantiles(
+    values: DataFrame,
+    by: Sequence[str],
+    named: Mapping[str, float],
+    beside: Sequence[Column] = (),
+    selection: Selection = Selection(),
+) -> DataFrame:
+    """One row per group with a column per named probability, interpolating linearly between sorted `value`s.
+
+    The aggregates in `beside` are computed in the last pass. Null values are ignored, and so are rows with a null in
+    `by`. The table is read several times, so it should be stored or materialized.
+    """
+    between = "if({0}.lower = {0}.upper, {0}.lower, {0}.lower + ({0}.upper - {0}.lower) * {0}.fraction)"
+    columns = [f"{between.format(f'found[{target}]')} AS {name}" for target, name in enumerate(named)]
+    return _selected(values, by, list(named.values()), beside, selection).selectExpr("* EXCEPT (found)", *columns)
 
 
 def quantile_neighbours(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """For each group and `probability`, find the sorted `value`s on either side of position p(n-1).
 
     They come as `lower` and `upper`, with the `fraction` of the way between them at which the position lies.
-    Rows with a null value or group are ignored.
     """
-    values = values.where("value IS NOT NULL")
-    wanted = F.lit([float(p) for p in probabilities])
-    edges = [min(max(p + side * _MARGIN, 0.0), 1.0) for p in probabilities for side in (-1, 1)]
-    brackets = broadcast_if_small(
-        values.groupBy(*by).agg(F.percentile_approx("value", edges, _ACCURACY).alias("edges"), F.count("*").alias("n"))
-    )
+    return _selected(values, by, probabilities, (), Selection()).select(*by, F.inline("found"))
 
-    # Each stretch between two brackets shrinks to one row, before rows are copied for each probability.
-    lows = range(0, len(edges), 2)
-    stretch = " + ".join(f"int(value >= edges[{low}])" for low in lows)
-    in_any = " OR ".join(f"value >= edges[{low}] AND value <= edges[{low + 1}]" for low in lows)
-    stretches = (
-        values.join(brackets, list(by))
-        .groupBy(*by, F.expr(f"{stretch} AS stretch"), F.expr(f"if({in_any}, value, NULL) AS inside"))
-        .agg(F.count("*").alias("copies"), F.min("value").alias("least"), F.max("value").alias("most"))
-    )
 
-    # Each side of a bracket shrinks to one row. It keeps its nearest value, which a small group may need.
-    target = [*by, "probability", "position"]
-    tallies = (
-        stretches.join(brackets, list(by))
-        .select("*", F.posexplode(wanted).alias("i", "probability"))
-        .withColumn("position", F.expr("probability * (n - 1)"))
-        .groupBy(
-            *target,
-            F.expr("most < edges[2 * i] AS below"),
-            F.expr("if(most >= edges[2 * i] AND least <= edges[2 * i + 1], least, NULL) AS inside"),
-        )
-        .agg(F.sum("copies").alias("copies"), F.min("least").alias("least"), F.max("most").alias("most"))
-        .selectExpr(*target, "copies", "if(below, most, least) AS value")
-    )
-    seen = F.sum("copies").over(Window.partitionBy(*target).orderBy("value"))
-    return (
-        tallies.withColumn("seen", seen)
-        .groupBy(*target)
-        .agg(
-            F.expr("min(value) FILTER (WHERE seen > floor(position)) AS lower"),
-            F.expr("min(value) FILTER (WHERE seen > ceil(position)) AS upper"),
-        )
-        .selectExpr(*by, "probability", "lower", "upper", "position - floor(position) AS fraction")
-    )
+def narrowed_brackets(
+    values: DataFrame, by: Sequence[str], probabilities: Sequence[float], selection: Selection = Selection()
+) -> DataFrame:
+    """Per group: its number of values `_n`, and for the i-th probability the ends `_low_i` and `_high_i` of a bracket.
 
+    The two values around that quantile lie in the bracket, ends included, and at most `most_rows` lie strictly inside.
+    """
+    steps, targets = selection.steps, range(len(probabilities))
+    fractions = ",".join(repr(step / steps) for step in range(steps + 1))
+    sketch = f"percentile_approx(value, CAST(split('{fractions}', ',') AS array<double>), {steps * _ERRORS_PER_STEP})"
 
-def exact_quantiles(values: DataFrame, by: Sequence[str], named: Mapping[str, float]) -> DataFrame:
-    """One row per group with a column per named probability, interpolating linearly between sorted values."""
-    quantile = "if(lower = upper, lower, lower + (upper - lower) * fraction)"
-    columns = [F.expr(f"max({quantile}) FILTER (WHERE probability = {p}d) AS {name}") for name, p in named.items()]
-    return quantile_neighbours(values, by, sorted(set(named.values()))).groupBy(*by).agg(*columns)
+    of_all = ("count(value) AS _n", "min(value) AS _min", "max(value) AS _max", f"{sketch} AS _grid")
+    whole = values.groupBy(*by).agg(*map(F.expr, of_all))
+    start = ("_min AS _low_{}", "_max AS _high_{}", "0 AS _below_{}", "_n AS _inside_{}", "_grid AS _grid_{}")
+    tallies = whole.selectExpr(*by, "_n", *(column.format(target) for target in targets for column in start))
+    while True:
+        brackets = broadcast_if_small(_narrowed(tallies, by, probabilities, steps))
+        if brackets.where(f"_most_inside > {selection.most_rows}").isEmpty():
+            return brackets.drop("_most_inside")
+        tallies = _tallied(values, by, brackets, targets, {"_inside": "count(*)", "_grid": sketch})
 
 
 def approximate_percentiles(values: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -85,3 +93,62 @@ def approximate_percentiles(values: DataFrame, by: Sequence[str], percents: Sequ
         .select(*by, "n", rows_for(percents, "estimates").alias("pct", "value"))
         .select(*by, "pct", "n", "value")
     )
+
+
+def _position(probability: float) -> str:
+    return f"({double_literal(probability)} * (_n - 1))"
+
+
+def _tallied(
+    values: DataFrame,
+    by: Sequence[str],
+    brackets: DataFrame,
+    targets: range,
+    of_inside: Mapping[str, str],
+    beside: Sequence[Column] = (),
+) -> DataFrame:
+    """One pass. Per bracket: the number of values up to its low end, and the named aggregates of those strictly inside."""
+    aggregates = [f"first({name}) AS {name}" for name in brackets.columns if name not in by]
+    for i in targets:
+        aggregates.append(f"count_if(value <= _low_{i}) AS _below_{i}")
+        inside = f"FILTER (WHERE value > _low_{i} AND value < _high_{i})"
+        aggregates += [f"{aggregate} {inside} AS {name}_{i}" for name, aggregate in of_inside.items()]
+    return values.join(brackets, list(by)).groupBy(*by).agg(*beside, *map(F.expr, aggregates))
+
+
+def _narrowed(tallies: DataFrame, by: Sequence[str], probabilities: Sequence[float], steps: int) -> DataFrame:
+    """Move each end of a bracket to the nearest step that is safely on its side. A position on an end closes it."""
+    ends, sizes = [], ["0"]
+    for i, probability in enumerate(probabilities):
+        lower, upper = (f"({cut}({_position(probability)}) - _below_{i})" for cut in ("floor", "ceil"))
+        step_below = f"int(floor({lower} / _inside_{i} * {steps})) - 1"
+        step_above = f"int(ceil(({upper} + 1) / _inside_{i} * {steps})) + 1"
+        on_an_end = f"WHEN {upper} < 0 THEN _low_{i} WHEN {lower} >= _inside_{i} THEN _high_{i}"
+        ends += [
+            f"CASE {on_an_end} WHEN _inside_{i} = 0 THEN {end} ELSE nvl(get(_grid_{i}, {step}), {end}) END AS {end}"
+            for end, step in [(f"_low_{i}", step_below), (f"_high_{i}", step_above)]
+        ]
+        sizes.append(f"if({upper} < 0 OR {lower} >= _inside_{i}, 0, _inside_{i})")
+    most_inside = f"greatest({', '.join(sizes)}) * {_STEPS_PER_BRACKET} / {steps} + 2 AS _most_inside"
+    return tallies.selectExpr(*by, "_n", *ends, most_inside)
+
+
+def _selected(
+    values: DataFrame, by: Sequence[str], probabilities: Sequence[float], beside: Sequence[Column], selection: Selection
+) -> DataFrame:
+    """Per group: the aggregates `beside`, and for each probability an element of `found` with its neighbours."""
+    brackets, targets = narrowed_brackets(values, by, probabilities, selection), range(len(probabilities))
+    tallies = _tallied(values, by, brackets, targets, {"_values": "collect_list(value)"}, beside)
+
+    def neighbours(i: int, probability: float) -> str:
+        position = _position(probability)
+        lower, upper = (
+            f"CASE WHEN {at} < 0 THEN _low_{i} WHEN {at} < size(_values_{i}) THEN _values_{i}[{at}] ELSE _high_{i} END"
+            for at in (f"floor({position}) - _below_{i}", f"ceil({position}) - _below_{i}")
+        )
+        fields = f"{lower} AS lower, {upper} AS upper, {position} - floor({position}) AS fraction"
+        return f"struct({double_literal(probability)} AS probability, {fields})"
+
+    found = F.expr(array_of(map(neighbours, targets, probabilities))).alias("found")
+    in_order = tallies.withColumns({f"_values_{i}": F.sort_array(f"_values_{i}") for i in targets})
+    return in_order.select(*tallies.columns[: len(by) + len(beside)], found)

@@ -3,9 +3,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sparecast import frames
 from sparecast.frames import feature_values, local_frame
-from sparecast.operators import correlation, profiling, ranking
-from sparecast.operators.quantiles import approximate_percentiles, exact_quantiles
+from sparecast.operators import correlation, profiling, quantiles, ranking
+from sparecast.operators.quantiles import Selection, approximate_percentiles, exact_quantiles
 from tests.builders import by_key, column, points, tuples
 
 PROBABILITIES = {"p0": 0, "p1": 0.01, "p25": 0.25, "p50": 0.5, "p97": 0.97, "p100": 1}
@@ -35,6 +36,27 @@ def test_quantiles_are_exact_at_any_size(spark, many_partitions, size):
     np.testing.assert_allclose([found[name][1:] for name in features], expected, rtol=1e-13)
 
 
+def test_brackets_narrow_pass_by_pass_until_no_task_sorts_more_than_its_bound(spark, many_partitions, monkeypatch):
+    passes, tally = [], quantiles._tallied
+    monkeypatch.setattr(quantiles, "_tallied", lambda *arguments: passes.append(tally(*arguments)) or passes[-1])
+    matrix = hard_columns(20_000)
+    features = [f"x{axis}" for axis in range(matrix.shape[1])]
+    values = feature_values(points(spark, matrix).drop("item_id"), features)
+    found = by_key(exact_quantiles(values, ["feature"], PROBABILITIES, selection=Selection(25, 20)), "feature")
+    expected = np.quantile(matrix, list(PROBABILITIES.values()), axis=0).T
+    np.testing.assert_allclose([found[name][1:] for name in features], expected, rtol=1e-13)
+    sorted_rows = [len(cell) for row in passes[-1].collect() for cell in row if isinstance(cell, list)]
+    assert len(passes) >= 3 and 0 < max(sorted_rows) <= 20
+
+
+def test_quantiles_of_nulls_infinities_and_more_groups_than_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_BROADCAST_ROWS", 2)
+    groups = {"some null": [1, None, 4], "all null": [None], "infinite": [1, np.inf, np.inf], None: [7]}
+    rows = local_frame(spark, [(name, x) for name, xs in groups.items() for x in xs], "name string, value double")
+    medians = exact_quantiles(rows, ["name"], {"median": 0.5}, beside=[F.count("*").alias("rows")])
+    assert tuples(medians) == [("all null", 1, None), ("infinite", 3, np.inf), ("some null", 3, 2.5)]
+
+
 def test_approximate_percentiles_keep_their_rank_bound(spark):
     values = spark.range(200_000).selectExpr("'x' AS feature", "double(id) AS value")
     for row in approximate_percentiles(values, ["feature"], [1, 50, 99]).collect():
