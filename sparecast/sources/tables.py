@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +12,38 @@ from pyspark.sql.types import StructType
 
 from sparecast.errors import NotStoredError, SchemaError
 from sparecast.frames import collect_bounded
+from sparecast.functions.sql import quoted
 from sparecast.guards import require_unique
 from sparecast.sources.folders import Folder, Version, commit_version, latest_version, next_version
 
 Notes = dict[str, Any]
 
-_PERIOD = "period"
-_MAX_MONTHS = 12_000
 _MAX_FRAGMENTS = 200
+_LEAST_KEY_PARTS, _MOST_PARTS = 16, 16_384
+_ROWS_PER_KEY_PART = 500_000
+
+
+class _Layout(NamedTuple):
+    """How rows are dealt into folders `<name>=<value>`, by the value of a SQL `expression`."""
+
+    name: str
+    expression: str
 
 
 class StoredTable:
     """A table whose every change is written to a new folder and then committed in one step.
 
-    A commit lists the folders that make up the table, and carries the writer's `notes`, such as how far
-    it has loaded. With `month_column`, each month is a folder of its own and a merge rewrites only the
-    months that it touches. Superseded folders are left in place for readers that still use them.
+    A commit lists the folders that make up the table, and carries the writer's `notes`, such as how far it has loaded.
+    With `month_column`, each month is a folder of its own; a table without one that takes upserts has a folder per hash
+    of their key. A load rewrites only the folders that it touches. Superseded ones are left in place for readers that
+    still use them.
     """
 
     def __init__(self, spark: SparkSession, location: str, month_column: str | None = None) -> None:
         self._root = Folder(spark, location)
-        self._month_column = month_column
+        self._by_month = None
+        if month_column:
+            self._by_month = _Layout("period", f"coalesce(date_format({quoted(month_column)}, 'yyyy-MM'), 'none')")
 
     def exists(self) -> bool:
         return latest_version(self._root) is not None
@@ -48,14 +60,14 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self._commit(rows, [], notes)
+        self._commit(rows, [], notes, self._layout())
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows without touching the earlier ones."""
         version = latest_version(self._root)
         if version:
             _require_same_columns(StructType.fromJson(version.manifest["schema"]), rows.schema)
-        self._commit(rows, version.manifest["folders"] if version else [], notes)
+        self._commit(rows, version.manifest["folders"] if version else [], notes, self._layout())
 
     def annotate(self, notes: Notes) -> None:
         """Add to the notes of an existing table without touching its rows."""
@@ -66,7 +78,8 @@ class StoredTable:
     def is_fragmented(self) -> bool:
         """Whether so many loads have been appended that the table should be compacted."""
         version = latest_version(self._root)
-        return version is not None and len(version.manifest["folders"]) > _MAX_FRAGMENTS
+        parts = Counter(folder.partition("/")[2] for folder in version.manifest["folders"]) if version else {}
+        return max(parts.values(), default=0) > _MAX_FRAGMENTS
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance")) -> None:
         """Rewrite the table as `fold(rows)`, by default into few, even files. Every append adds a folder to a log."""
@@ -77,53 +90,70 @@ class StoredTable:
 
         A load with a repeated or null key, or with other columns than the table, is rejected whole. It is
         read several times, so it should be stored or materialized.
+
+        The number of key hashes doubles as the table grows, which costs one full rewrite each time. In between, a load
+        of a few rows rewrites a few folders of bounded size, however large the table is.
         """
         require_unique(load, key, "the load")
+        stored = self.read() if self.exists() else load
+        _require_same_columns(stored.schema, load.schema, allow_new_columns)
 
-        def overwrite_known(stored: DataFrame) -> DataFrame:
-            _require_same_columns(stored.schema, load.schema, allow_new_columns)
-            return load.unionByName(stored.join(load, list(key), "left_anti"), allowMissingColumns=True)
+        def overwrite_known(touched: DataFrame) -> DataFrame:
+            return load.unionByName(touched.join(load, list(key), "left_anti"), allowMissingColumns=True)
 
-        self.merge(load, overwrite_known)
+        layout = self._by_month or _by_key_hash(key, max(stored.count(), load.count()))
+        self._merge(load, overwrite_known, self.notes(), layout)
 
     def merge(self, load: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
-        """Replace the stored rows of the months in `load` by `combine(those rows)`.
+        """Replace the stored rows of the folders that `load` falls into by `combine(those rows)`.
 
-        Without a month column that is all rows. A table that does not exist yet starts as `load`.
+        A table that does not exist yet starts as `load`.
         """
+        self._merge(load, combine, notes, self._layout())
+
+    def _merge(
+        self, load: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None, layout: _Layout | None
+    ) -> None:
         version = latest_version(self._root)
         if version is None:
-            self.replace(load, notes)
+            self._commit(load, [], notes, layout)
             return
-        folders = version.manifest["folders"]
-        touched = self._touched_by(load, folders)
-        untouched = [folder for folder in folders if folder not in touched]
-        self._commit(combine(self._read(version, touched)), untouched, notes)
+        folders, untouched = version.manifest["folders"], set()
+        if layout and layout == _stored_layout(version):
+            values = collect_bounded(load.selectExpr(layout.expression).distinct(), _MOST_PARTS, "folders")
+            parts = {f"{layout.name}={value}" for (value,) in values}
+            untouched = {folder for folder in folders if folder.partition("/")[2] not in parts}
+        touched = self._read(version, [folder for folder in folders if folder not in untouched])
+        self._commit(combine(touched), sorted(untouched), notes, layout)
 
-    def _touched_by(self, load: DataFrame, folders: list[str]) -> list[str]:
-        if self._month_column is None:
-            return folders
-        periods = collect_bounded(self._with_period(load).select(_PERIOD).distinct(), _MAX_MONTHS, "months")
-        endings = tuple(f"/{_PERIOD}={row[_PERIOD]}" for row in periods)
-        return [folder for folder in folders if folder.endswith(endings)]
-
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PERIOD, F.coalesce(F.date_format(self._month_column, "yyyy-MM"), F.lit("none")))
+    def _layout(self) -> _Layout | None:
+        return self._by_month or _stored_layout(latest_version(self._root))
 
     def _read(self, version: Version, folders: Iterable[str]) -> DataFrame:
         reader = self._root.spark.read.schema(StructType.fromJson(version.manifest["schema"]))
         return reader.parquet(*[f"{self._root.location}/{folder}" for folder in folders])
 
-    def _commit(self, rows: DataFrame, kept: list[str], notes: Notes | None) -> None:
+    def _commit(self, rows: DataFrame, kept: list[str], notes: Notes | None, layout: _Layout | None) -> None:
         target = next_version(self._root)
-        if self._month_column is None:
+        if layout is None:
             rows.write.parquet(target.location)
             written = [target.name]
         else:
-            # Rebalancing gathers each month into few files, yet splits a month too large for one task.
-            self._with_period(rows).hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(target.location)
-            written = [f"{target.name}/{name}" for name in target.names() if name.startswith(f"{_PERIOD}=")]
-        commit_version(target, {"schema": rows.schema.jsonValue(), "folders": kept + written, "notes": notes or {}})
+            # Rebalancing gathers each folder's rows into few files, yet splits a folder too large for one task.
+            dealt = rows.withColumn(layout.name, F.expr(layout.expression)).hint("rebalance", layout.name)
+            dealt.write.partitionBy(layout.name).parquet(target.location)
+            written = [f"{target.name}/{name}" for name in target.names() if name.startswith(f"{layout.name}=")]
+        manifest = {"schema": rows.schema.jsonValue(), "layout": layout, "folders": kept + written, "notes": notes or {}}
+        commit_version(target, manifest)
+
+
+def _stored_layout(version: Version | None) -> _Layout | None:
+    return _Layout(*version.manifest["layout"]) if version and version.manifest.get("layout") else None
+
+
+def _by_key_hash(key: Sequence[str], rows: int) -> _Layout:
+    parts = min(max(_LEAST_KEY_PARTS, 1 << (rows // _ROWS_PER_KEY_PART).bit_length()), _MOST_PARTS)
+    return _Layout("key_hash", f"pmod(xxhash64({', '.join(map(quoted, key))}), {parts})")
 
 
 def _require_same_columns(table: StructType, load: StructType, allow_new_columns: bool = False) -> None:
