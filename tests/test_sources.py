@@ -1,9 +1,11 @@
 import codecs
 import uuid
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +17,7 @@ from sparecast.jobs.database_sync import extract_input_table, publish_to_databas
 from sparecast.jobs.replenishment import MASTER_TABLES
 from sparecast.operators.ledger import SALES
 from sparecast.scratch import shared_folder
+from sparecast.sources import tables
 from sparecast.sources.database import Database
 from sparecast.sources.delimited import read_delimited, write_delimited
 from sparecast.sources.erp import PARAMETER_SHEETS, Erp
@@ -112,11 +115,35 @@ class TestStoredTable:
         table.replace(items(spark, ("c", 3)))
         assert (table.read().count(), opened_earlier.count()) == (1, 2)
 
-    def test_compacting_keeps_rows_and_notes(self, spark, table):
+    def test_compacting_keeps_rows_and_notes(self, spark, tmp_path):
+        table = StoredTable(spark, str(tmp_path))
+        table.append(items(spark, ("a", 1), ("b", 2)))
         table.append(items(spark, ("c", 3)), {"batch": 7})
         table.compact()
         assert (table.read().count(), len(table.read().inputFiles()), table.notes()) == (3, 1, {"batch": 7})
 
+    def test_a_one_row_upsert_rewrites_one_file_and_a_failed_one_none(self, spark, tmp_path, monkeypatch):
+        table, rows = StoredTable(spark, str(tmp_path)), {f"i{n}": n for n in range(300)}
+        table.upsert(items(spark, *rows.items()), ["item_id"])
+        table.compact()
+        before = set(table.read().inputFiles())
+        with monkeypatch.context() as patched, pytest.raises(OSError, match="lost"):
+            patched.setattr(tables, "commit_version", Mock(side_effect=OSError("lost")))
+            table.upsert(items(spark, ("i7", -1)), ["item_id"])
+        assert set(table.read().inputFiles()) == before and dict(tuples(table.read())) == rows
+
+        table.upsert(items(spark, ("i7", -1)), ["item_id"])
+        after = set(table.read().inputFiles())
+        assert (len(before), len(before - after), len(after - before)) == (16, 1, 1)
+        assert dict(tuples(table.read())) == rows | {"i7": -1}
+
+    def test_a_table_that_has_grown_gets_more_key_hashes_and_no_key_twice(self, spark, table, monkeypatch):
+        monkeypatch.setattr(tables, "_ROWS_PER_KEY_PART", 20)
+        rows = {"a": 9} | {f"i{n}": n for n in range(400)}
+        table.upsert(items(spark, *rows.items()), ["item_id"])
+        assert len(table.read().inputFiles()) == 32
+        assert tuples(table.read()) == sorted((rows | {"b": 2}).items())
+
     def test_a_merge_rewrites_only_the_months_it_touches(self, spark, tmp_path):
         table = StoredTable(spark, str(tmp_path), month_column="month")
         schema, key = "item_id string, month date, qty int", ["item_id", "month"]
@@ -172,6 +199,27 @@ class TestDatabase:
         assert tuples(database.read(query="SELECT CODE FROM stock WHERE QTY < 0")) == [("001ñ",)]
         assert database.read(query="SELECT * FROM stock WHERE QTY IS NULL", split_by="QTY").count() == 1
 
+    @pytest.mark.parametrize("split_by", [["AMOUNT"], ["CODE", "DUE"], ["HOT", "AMOUNT"]])
+    def test_connections_get_even_shares_of_skewed_numbers_texts_and_nulls(self, spark, database, split_by):
+        rows = spark.range(600).selectExpr(
+            "CAST(pow(1.05, id) AS decimal(18, 4)) AS AMOUNT",
+            "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN 'O\\'Peña' ELSE concat('007', id, ' ') END AS CODE",
+            "date_add(DATE '2024-01-01', int(id)) AS DUE",
+            "if(id < 500, 11, id) AS HOT",
+        )
+        database.append(rows, "skewed", column_types="CODE VARCHAR(20)")
+        with_nulls = "SELECT AMOUNT, NULLIF(CODE, '') AS CODE, DUE, HOT FROM skewed"
+        read = database.read(query=with_nulls, split_by=split_by, connections=5)
+        found = read.selectExpr("*", "spark_partition_id() AS part").collect()
+        assert Counter(row[:-1] for row in found) == Counter(map(tuple, rows.replace("", None).collect()))
+        assert list(Counter(row.part for row in found).values()) == pytest.approx([120] * 5, abs=3)
+
+    def test_rows_that_arrive_after_the_bounds_were_chosen_are_read_once(self, spark, database):
+        database.append(local_frame(spark, [(n,) for n in range(10, 20)], "N long"), "numbers")
+        read = database.read(table="numbers", split_by="N", connections=3)
+        database.append(local_frame(spark, [(None,), (0,), (99,)], "N long"), "numbers")
+        assert [n for (n,) in tuples(read)] == [0, *range(10, 20), 99, None]
+
     def test_publishing_upserts_the_tables_own_columns_unless_one_overflows(self, spark, database):
         def advice(*rows):
             return local_frame(spark, rows, "item_id string, score double").selectExpr("*", "1 AS unpublished")
@@ -196,7 +244,9 @@ class TestDatabase:
             erp_lines=[{"doc_id": 1, "doc_type": kind, "item_id": "7", "qty": 48} for kind in SALES],
         )
         for name in set(MASTER_TABLES) - set(PARAMETER_SHEETS):
-            database.append(Erp(spark, folder).table(name), name)
+            rows = Erp(spark, folder).table(name)
+            codes = [f"{column} VARCHAR(20)" for column in ("item_id", "warehouse") if column in rows.columns]
+            database.append(rows, name, ", ".join(codes) or None)
         section = "".join(f'{name} = "{value}"\n' for name, value in database.settings.items())
 
         def run(run_date, connections=f"[source]\n{section}[target]\n{section}"):
