@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.functions.numbers import quantity_sum
+from sparecast.functions.numbers import first_match, quantity_sum
 from sparecast.operators.ledger import GOODS_RECEIPT, PURCHASE_ORDER, posted_documents, trade_activity
+from sparecast.operators.quantiles import exact_quantiles
 from sparecast.periods import WINDOW_MONTHS
 
 ORDER_LINE_KEY = ["order_id", "order_line_no"]
@@ -59,6 +60,36 @@ def order_lines(ordered_lines: DataFrame) -> DataFrame:
     )
 
 
+def order_lines_and_tombstones(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every purchase order line, like `order_lines`, with its `status`.
+
+    That is 'standing', or else says why no receipt can ever be timed against the line: 'order_missing',
+    'order_cancelled' or 'no_item'. Such a line remains as a tombstone, without item or date.
+    """
+    is_order = F.col("doc_type") == PURCHASE_ORDER
+    headers = documents.where(is_order).select("doc_id", "cancelled", "created_date")
+    status = first_match(
+        [
+            (F.isnull("cancelled"), "order_missing"),
+            (F.col("cancelled") != "N", "order_cancelled"),
+            (F.isnull("item_id"), "no_item"),
+        ],
+        otherwise="standing",
+    )
+    return (
+        lines.where(is_order)
+        .join(headers, "doc_id", "left")
+        .withColumn("status", status)
+        .selectExpr(
+            "doc_id AS order_id",
+            "line_no AS order_line_no",
+            "if(status = 'standing', item_id, NULL) AS item_id",
+            "if(status = 'standing', created_date, NULL) AS ordered_on",
+            "status",
+        )
+    )
+
+
 def from_orders(lines: DataFrame) -> DataFrame:
     """The lines that name the order line they were copied from."""
     return lines.where(f"base_type = {_FROM_PURCHASE_ORDER} AND base_doc_id IS NOT NULL AND base_line_no IS NOT NULL")
@@ -91,6 +122,17 @@ def timed(paired: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_receipts(receipts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The `receipt_lines` that are no `deliveries`, with the `reason` that `order_lines_and_tombstones` shows."""
+    reason = """CASE WHEN status IS NULL THEN 'line_missing' WHEN status <> 'standing' THEN status
+        WHEN ordered_on IS NULL THEN 'order_undated' WHEN receipt_date < ordered_on THEN 'before_order' END"""
+    return (
+        receipts.join(orders, ORDER_LINE_KEY, "left")
+        .selectExpr("receipt_id", "line_no", "receipt_date", *ORDER_LINE_KEY, f"{reason} AS reason")
+        .where("reason IS NOT NULL")
+    )
+
+
 def lead_times(delivered: DataFrame) -> DataFrame:
     """Each item's lead time from its `deliveries`. Every partial delivery counts once, whatever its size."""
     return delivered.groupBy("item_id").agg(
@@ -102,6 +144,13 @@ def lead_times(delivered: DataFrame) -> DataFrame:
     )
 
 
+def lead_time_percentiles(delivered: DataFrame) -> DataFrame:
+    """How long each item's `deliveries` usually take and how long the slow ones do, which a mean hides."""
+    days = delivered.selectExpr("item_id", "double(days) AS value")
+    wanted = {"median_days": 0.5, "p90_days": 0.9, "p95_days": 0.95}
+    return exact_quantiles(days, ["item_id"], wanted, beside=[F.count("*").alias("deliveries")])
+
+
 def _posted_lines(
     documents: DataFrame,
     lines: DataFrame,

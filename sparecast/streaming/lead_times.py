@@ -11,7 +11,7 @@ from sparecast.operators.ledger import GOODS_RECEIPT, PURCHASE_ORDER, id_ranges,
 from sparecast.periods import Calendar
 from sparecast.plans import Planning
 from sparecast.scratch import materialize
-from sparecast.sources.tables import StoredTable
+from sparecast.sources.tables import Notes, StoredTable
 from sparecast.streaming.batches import StreamOptions, for_each_batch, lacks_batch
 
 
@@ -34,6 +34,9 @@ def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, opt
     With no bound on that distance, a stream-stream join would hold every line in its state for good, and all
     receipts of one order line in one task. Here all order lines are kept in a table, of which a batch reads only the
     id ranges that can give a new match: those of its own orders, and those that its receipts name.
+
+    An order line that is cancelled or has no item is kept as a tombstone, which releases its receipts unmatched. So a
+    receipt waits only for a line that has not arrived, and those waiting are rewritten only when one of them leaves.
     """
     options.require_own(log.orders)
 
@@ -44,17 +47,32 @@ def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, opt
         ranges = id_ranges(arrived, [PURCHASE_ORDER, GOODS_RECEIPT])
         documents = within_ranges(planning.erp.table("erp_documents"), ranges)
         if lacks_batch(log.orders, batch):
-            log.orders.append(purchasing.order_lines(purchasing.ordered(documents, arrived)), options.notes(batch))
+            log.orders.append(purchasing.order_lines_and_tombstones(documents, arrived), options.notes(batch))
 
         receipts = purchasing.receipt_lines(documents, arrived)
         named = purchasing.from_orders(arrived).agg(F.min("base_doc_id"), F.max("base_doc_id")).first()
         order_id = F.col("order_id")
         wanted = order_id.between(*named) | order_id.between(*ranges.get(PURCHASE_ORDER, named))
+        open_receipts = receipts.withColumn("has_waited", F.lit(False))
         if log.waiting.exists():
-            receipts = receipts.unionByName(log.waiting.read())
-        paired = materialize(receipts.join(log.orders.read().where(wanted), purchasing.ORDER_LINE_KEY, "left"))
+            open_receipts = open_receipts.unionByName(log.waiting.read().withColumn("has_waited", F.lit(True)))
+        paired = materialize(open_receipts.join(log.orders.read().where(wanted), purchasing.ORDER_LINE_KEY, "left"))
         if lacks_batch(log.deliveries, batch):
             log.deliveries.append(purchasing.timed(paired), options.notes(batch))
-        log.waiting.replace(paired.where("item_id IS NULL").select(*receipts.columns), options.notes(batch))
+        _keep_waiting(log.waiting, paired, receipts.columns, options.notes(batch))
 
     return for_each_batch(lines, match, options)
+
+
+def _keep_waiting(waiting: StoredTable, paired: DataFrame, columns: list[str], notes: Notes) -> None:
+    """Store the receipts that met neither an order line nor a tombstone, writing no more than has changed."""
+    unmet = paired.where("status IS NULL")
+    released, joined = paired.selectExpr(
+        "count_if(has_waited AND status IS NOT NULL)", "count_if(NOT has_waited AND status IS NULL)"
+    ).first()
+    if released or not waiting.exists() or waiting.is_fragmented():
+        waiting.replace(unmet.select(columns), notes)
+    elif joined:
+        waiting.append(unmet.where("NOT has_waited").select(columns), notes)
+    else:
+        waiting.annotate(notes)
