@@ -22,7 +22,18 @@ from sparecast.periods import Calendar
 
 
 def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, count_invoices: bool = False) -> DataFrame:
-    """Give every item its gap-free `series` of net units per month, and its `units_24m` in the day window.
+    """Give every item its `sold_series`, all zeros if it has no line in the ledger."""
+    sold = sold_series(ledger, calendar, count_invoices)
+    return with_zero_series(items.join(sold, "item_id", "left"), calendar.months).fillna(0, sold.columns[2:])
+
+
+def with_zero_series(items: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Fill in the `series` of the items that were never sold."""
+    return items.withColumn("series", F.coalesce("series", F.array_repeat(F.lit(0.0), len(months))))
+
+
+def sold_series(ledger: DataFrame, calendar: Calendar, count_invoices: bool = False) -> DataFrame:
+    """Per item in the ledger: its gap-free `series` of net units per month, and its `units_24m` in the day window.
 
     With `count_invoices`, also its `net_invoices` in that window. `ledger` must reach back to the calendar's
     `first_day`. All come from a single aggregation with a fixed-size buffer per item, so a best-selling item reaches
@@ -40,15 +51,11 @@ def demand_history(items: DataFrame, ledger: DataFrame, calendar: Calendar, coun
         for position in range(len(months))
     )
     position = F.when(F.col("doc_date") >= calendar.history_start, _position("doc_date", months))
-    sold = (
+    return (
         ledger.withColumns({"position": position, "ticks": ticks("net_qty")})
         .groupBy("item_id")
         .agg(F.expr(array_of(monthly_sums)).alias("series"), *[total.alias(name) for name, total in totals.items()])
     )
-    never_sold = {"series": F.array_repeat(F.lit(0.0), len(months)), **{name: F.lit(0) for name in totals}}
-    return items.join(sold, "item_id", "left").withColumns(
-        {name: F.coalesce(name, nothing) for name, nothing in never_sold.items()}
-    )
 
 
 def demand_by_month(ledger: DataFrame) -> DataFrame:

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.frames import join_by_item
 from sparecast.operators.catalogue import STOCK_LIMITS, STOCK_QUANTITIES
-from sparecast.operators.sales import MAIN_CUSTOMERS, MAIN_SELLERS
+from sparecast.operators.demand import sold_series, with_zero_series
+from sparecast.operators.sales import (
+    MAIN_CUSTOMERS,
+    MAIN_SELLERS,
+    item_totals,
+    leading_sellers,
+    seller_label,
+    top_customers,
+)
+from sparecast.periods import Calendar
 
 ITEM_ATTRIBUTES = ("description", "group_name", "category", "subcategory", "item_type", "brand", "uom")
 
@@ -36,41 +48,73 @@ _SELLER_PLACES = range(1, MAIN_SELLERS + 1)
 _CUSTOMER_PLACES = range(1, MAIN_CUSTOMERS + 1)
 
 
+def sales_facts(totals: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per item in the `document_totals`: its `series`, its figures of the last 24 months, and its main parties in those.
+
+    Every aggregate, window and join here is by item, so none shuffles a table that is bucketed by item.
+    """
+    recent = totals.where(F.col("last_date") >= calendar.window_start)
+    months = sold_series(totals.selectExpr("item_id", "last_date AS doc_date", "units AS net_qty"), calendar)
+    sellers = _by_place(
+        leading_sellers(recent), _SELLER_PLACES, place="seller_{}", share="seller_{}_share", seller_id="seller_{}_id"
+    )
+    customers = _by_place(top_customers(recent), _CUSTOMER_PLACES, label="customer_{}")
+    # Joining within a bucket moves nothing, so it beats a broadcast even where the facts are few.
+    facts = (fact.hint("merge") for fact in (item_totals(recent), sellers, customers))
+    return join_by_item(months.select("item_id", "series"), *facts)
+
+
 def item_master(
     items: DataFrame,
+    months: Sequence[date],
     *,
     prices: DataFrame,
     sales: DataFrame,
+    sellers: DataFrame,
     purchases: DataFrame,
     lead_times: DataFrame,
     order_sizes: DataFrame,
-    sellers: DataFrame,
-    customers: DataFrame,
 ) -> DataFrame:
-    """Join the per-item results to the planned items, which bring their attributes, stock and `series`.
+    """Join the `sales_facts` and the other per-item results to the planned items, which bring attributes and stock.
 
     An item without activity gets 0 for counts, quantities and shares; its durations, prices and names stay
-    null. Every input is already reduced to item grain, so no join can be skewed or add rows.
+    null. Every input but the names of the `sellers` is reduced to item grain, so no join by item is skewed or adds rows.
     """
-    master = join_by_item(
-        items.select(
-            "item_id", *ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS, "series"
-        ),
-        prices,
-        sales,
+    attributes = [*ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS]
+    buying = [
         purchases.select("item_id", *_PURCHASE_FIGURES, "months_between_purchases"),
         lead_times,
         order_sizes.select("item_id", "mean_order_qty"),
-        _by_place(sellers, _SELLER_PLACES, label="seller_{}", share="seller_{}_share"),
-        _by_place(customers, _CUSTOMER_PLACES, label="customer_{}"),
+    ]
+    master = join_by_item(items.select("item_id", *attributes), prices, _with_seller_labels(sales, sellers), *buying)
+    master = master.select(
+        "item_id",
+        *attributes,
+        "series",
+        *prices.columns[1:],
+        *_SALES_FIGURES,
+        "last_sale_date",
+        *(name for fact in buying for name in fact.columns[1:]),
+        *(f"seller_{place}{figure}" for place in _SELLER_PLACES for figure in ("", "_share")),
+        *(f"customer_{place}" for place in _CUSTOMER_PLACES),
     )
     shares = [f"seller_{place}_share" for place in _SELLER_PLACES]
     decimals = {name: F.col(name).cast("double") for name, kind in master.dtypes if kind.startswith("decimal")}
-    return master.withColumns(decimals).fillna(
+    return with_zero_series(master.withColumns(decimals), months).fillna(
         0, [*_SALES_FIGURES, *_PURCHASE_FIGURES, "receipts", "mean_order_qty", *shares]
     )
 
 
+def _with_seller_labels(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Name the sellers in the places that are taken. This comes last, since its join is not by item."""
+    for place in _SELLER_PLACES:
+        heading, seller_id = f"seller_{place}", f"seller_{place}_id"
+        named = sales.join(sellers.selectExpr(f"seller_id AS {seller_id}", "seller_name"), seller_id, "left")
+        label = F.when(F.isnotnull(heading), seller_label(F.col(seller_id), F.col("seller_name")))
+        sales = named.withColumn(heading, label).drop(seller_id, "seller_name")
+    return sales
+
+
 def _by_place(ranked: DataFrame, places: range, **headings: str) -> DataFrame:
     return ranked.groupBy("item_id").agg(
         *[

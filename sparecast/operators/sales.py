@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparecast.functions.numbers import quantity_sum, ticks
@@ -51,35 +51,15 @@ def sales_metrics(recent_sales: DataFrame) -> DataFrame:
     )
 
 
-def party_totals(ledger: DataFrame, parties: Sequence[str] = (*SELLER, *CUSTOMER)) -> DataFrame:
-    """Net `units`, `net_documents` and the `last_date` per item and seller, customer or both.
-
-    A document has one seller and one customer, so totals by both add up to totals by either. Results that
-    are drawn from the same totals thereby share one pass over the lines.
-    """
-    documents = item_documents(ledger, "doc_date", *parties)
-    return _summed_by(
-        documents.selectExpr("*", "net_qty AS units", "sign AS net_documents", "doc_date AS last_date"), parties
+def document_totals(ledger: DataFrame, *attributes: str) -> DataFrame:
+    """Net `units` per item and document, with its sign as `net_documents`, its `last_date` and the given attributes."""
+    return item_documents(ledger, "doc_date", *attributes).selectExpr(
+        "item_id", *attributes, "net_qty AS units", "sign AS net_documents", "doc_date AS last_date"
     )
 
 
-def period_totals(ledger: DataFrame, *cuts: date) -> DataFrame:
-    """The `party_totals` per month, where a month is split at any of the `cuts` that falls into it."""
-    starts = (F.when(F.col("doc_date") >= cut, F.lit(cut)) for cut in cuts)
-    dated = ledger.withColumn("period", F.greatest(F.trunc("doc_date", "month"), *starts))
-    return party_totals(dated, (*SELLER, *CUSTOMER, "period"))
-
-
-def as_ledger(totals: DataFrame) -> DataFrame:
-    """Let each of the `period_totals` stand for its lines, on its last date.
-
-    The filter drops nothing. It keeps the unused total in the plan, which can then be shared with the other readers.
-    """
-    return totals.where("net_documents IS NOT NULL").selectExpr("item_id", "last_date AS doc_date", "units AS net_qty")
-
-
 def item_totals(totals: DataFrame) -> DataFrame:
-    """The main figures of `sales_metrics`, and the `last_sale_date`, from the last 24 months' `party_totals`."""
+    """The main figures of `sales_metrics`, and the `last_sale_date`, from the last 24 months' `document_totals`."""
     units, net_invoices = quantity_sum("units"), F.sum("net_documents")
     return (
         _summed_by(totals, ["partner_id"])
@@ -96,28 +76,40 @@ def item_totals(totals: DataFrame) -> DataFrame:
 
 
 def top_sellers(totals: DataFrame, sellers: DataFrame, count: int = MAIN_SELLERS) -> DataFrame:
-    """Each item's main sellers in `party_totals`, with their `share`. Sales without a seller compete as one."""
-    # An item has at most one row per member of the sales force here, however often it sold.
-    share = F.try_divide(ticks("units"), F.sum(ticks("units")).over(Window.partitionBy("item_id")))
-    leaders = _leading_parties(_summed_by(totals, SELLER).withColumn("share", share), SELLER, count)
-    label = party_label(F.col("seller_id"), F.coalesce("seller_name", F.lit("no seller")))
-    return with_seller_names(leaders, sellers).select(
+    """Each item's `leading_sellers`, with a `label` of id and name."""
+    label = seller_label(F.col("seller_id"), F.col("seller_name"))
+    return with_seller_names(leading_sellers(totals, count), sellers).select(
         "item_id", "place", "seller_id", label.alias("label"), "units", "net_documents", "last_date", "share"
     )
 
 
+def leading_sellers(totals: DataFrame, count: int = MAIN_SELLERS) -> DataFrame:
+    """Each item's main sellers in `document_totals`, with their `share`. Sales without a seller compete as one.
+
+    The aggregation by seller also gives the item's total, as one more row that is ranked first. It so passes the cut
+    together with the leaders, and neither a second pass nor a window over all sellers is needed.
+    """
+    twice = totals.withColumn("is_total", F.explode(F.lit([True, False])))
+    summed = _summed_by(twice.withColumn("seller_id", F.expr("if(is_total, NULL, seller_id)")), ["is_total", *SELLER])
+    kept = top_per_group(summed, ["item_id"], [F.desc("is_total"), *_by_importance(SELLER)], count + 1)
+    total = F.max(F.when(F.col("is_total"), ticks("units"))).over(Window.partitionBy("item_id"))
+    shares = kept.withColumns({"share": F.try_divide(ticks("units"), total), "place": F.col("place") - 1})
+    return shares.where("NOT is_total").drop("is_total")
+
+
+def seller_label(seller_id: Column, name: Column) -> Column:
+    return party_label(seller_id, F.coalesce(name, F.lit("no seller")))
+
+
 def top_customers(totals: DataFrame, count: int = MAIN_CUSTOMERS) -> DataFrame:
-    """Each item's main customers in `party_totals`. Two spellings of a name compete as two customers."""
+    """Each item's main customers in `document_totals`. Two spellings of a name compete as two customers."""
     label = party_label(F.col("partner_id"), F.col("partner_name"))
-    return _leading_parties(_summed_by(totals, CUSTOMER), CUSTOMER, count).select(
+    return top_per_group(_summed_by(totals, CUSTOMER), ["item_id"], _by_importance(CUSTOMER), count).select(
         "item_id", "place", "partner_id", label.alias("label"), "units", "net_documents", "last_date"
     )
 
 
 def _summed_by(totals: DataFrame, party: Sequence[str]) -> DataFrame:
-    """Sum totals up to one row per item and `party`, unless that is their grain already."""
-    if totals.columns == ["item_id", *party, "units", "net_documents", "last_date"]:
-        return totals
     return totals.groupBy("item_id", *party).agg(
         quantity_sum("units").alias("units"),
         F.sum("net_documents").alias("net_documents"),
@@ -125,9 +117,8 @@ def _summed_by(totals: DataFrame, party: Sequence[str]) -> DataFrame:
     )
 
 
-def _leading_parties(totals: DataFrame, party: Sequence[str], count: int) -> DataFrame:
-    order = [F.desc("units"), F.desc("net_documents"), F.desc("last_date"), *map(F.asc_nulls_last, party)]
-    return top_per_group(totals, ["item_id"], order, count)
+def _by_importance(party: Sequence[str]) -> list[Column]:
+    return [F.desc("units"), F.desc("net_documents"), F.desc("last_date"), *map(F.asc_nulls_last, party)]
 
 
 def seller_invoices(documents: DataFrame, sellers: DataFrame, name_part: str, since: date) -> DataFrame:

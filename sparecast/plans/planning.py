@@ -22,6 +22,7 @@ from sparecast.operators.labels import with_cluster_labels
 from sparecast.operators.ledger import PURCHASES, SALES, Trade, signed_ledger
 from sparecast.periods import Calendar
 from sparecast.scratch import materialize
+from sparecast.sources.buckets import BucketedTable, Bucketing
 from sparecast.sources.erp import Erp
 
 
@@ -60,10 +61,16 @@ class Planning:
     def ordered(self) -> DataFrame:
         return purchasing.ordered(self.documents, self.lines)
 
-    def lead_times(self, ordered: DataFrame | None = None) -> DataFrame:
+    def deliveries(self, ordered: DataFrame | None = None) -> DataFrame:
+        """The receipt lines of the last 24 months with the `days` since their order."""
         orders = purchasing.order_lines(self.ordered() if ordered is None else ordered)
-        receipts = purchasing.receipt_lines(self.documents, self.lines, *self.calendar.window)
-        return purchasing.lead_times(purchasing.deliveries(receipts, orders))
+        return purchasing.deliveries(self.recent_receipts(), orders)
+
+    def recent_receipts(self) -> DataFrame:
+        return purchasing.receipt_lines(self.documents, self.lines, *self.calendar.window)
+
+    def lead_times(self, ordered: DataFrame | None = None) -> DataFrame:
+        return purchasing.lead_times(self.deliveries(ordered))
 
     def order_sizes(self) -> DataFrame:
         return purchasing.purchase_order_sizes(self.ordered(), *self.calendar.window)
@@ -120,25 +127,26 @@ class Planning:
         return policy.with_advice(self.with_buying_terms(self.planned_sales()), self.settings.policy)
 
     def item_master(self) -> DataFrame:
-        """The item master, with each item's demand `series`. Reads the order lines now, and every line only once."""
-        selling, buying = concurrently(self.erp.spark, [self._sales_facts, self._purchase_facts])
-        prices = catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists)
-        items = master.item_master(**selling, **buying, prices=prices)
+        """The item master, with each item's demand `series`. Stores the sales and the order lines now."""
+        by_item, buying = concurrently(self.erp.spark, [self.sales_by_item, self._purchase_facts])
+        items = master.item_master(
+            catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups")),
+            self.calendar.months,
+            prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
+            sales=by_item.per_key(lambda totals: master.sales_facts(totals, self.calendar)),
+            sellers=self.erp.table("sellers"),
+            **buying,
+        )
         return items.select("*", *demand.year_columns(self.calendar.months))
 
-    def _sales_facts(self) -> dict[str, DataFrame]:
-        """Months, sellers and customers are all summed from one table of totals, so from one pass over the lines."""
-        calendar = self.calendar
-        items = catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups"))
-        ledger = self.ledger(start=calendar.first_day)
-        by_period = sales.period_totals(ledger, calendar.history_start, calendar.window_start)
-        totals = by_period.where(F.col("last_date") >= calendar.window_start)
-        return {
-            "items": demand.demand_history(items, sales.as_ledger(by_period), calendar),
-            "sales": sales.item_totals(totals),
-            "sellers": sales.top_sellers(totals, self.erp.table("sellers")),
-            "customers": sales.top_customers(totals),
-        }
+    def sales_by_item(self) -> BucketedTable:
+        """Store the `document_totals` of all sales now, with seller and customer, in buckets by item."""
+        bucketing = Bucketing.of(self.lines.where(F.col("doc_type").isin(*SALES)), "item_id")
+        return bucketing.store(
+            self.ledger(start=self.calendar.first_day),
+            spread_by="doc_id",
+            reduce=lambda lines, lane: sales.document_totals(lines, lane, *sales.SELLER, *sales.CUSTOMER),
+        )
 
     def _purchase_facts(self) -> dict[str, DataFrame]:
         ordered = materialize(self.ordered())

@@ -9,6 +9,7 @@ from sparecast.operators import purchasing, sales
 from sparecast.operators.ledger import PURCHASES
 from sparecast.operators.reach import estimated_reach
 from sparecast.queries.context import DEFAULTS, plan
+from sparecast.scratch import materialize
 
 _LINE_COLUMNS = ("doc_type", "doc_id", "line_no", "item_id", "doc_date", "partner_id", "partner_name")
 
@@ -45,15 +46,28 @@ def lead_times(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return plan(spark, data_dir, settings).lead_times()
 
 
+def lead_time_percentiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The exact median, 90th and 95th percentile of each item's lead times."""
+    return purchasing.lead_time_percentiles(materialize(plan(spark, data_dir, settings).deliveries()))
+
+
+def unmatched_receipts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The receipt lines of the last 24 months that name an order line but give no lead time, each with the reason."""
+    planning = plan(spark, data_dir, settings)
+    orders = purchasing.order_lines_and_tombstones(planning.documents, planning.lines)
+    return purchasing.unmatched_receipts(planning.recent_receipts(), orders)
+
+
 def top_sellers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each item's two main sellers and their share of its units."""
     planning = plan(spark, data_dir, settings)
-    return sales.top_sellers(sales.party_totals(planning.recent_ledger(), sales.SELLER), planning.erp.table("sellers"))
+    totals = sales.document_totals(planning.recent_ledger(), *sales.SELLER)
+    return sales.top_sellers(totals, planning.erp.table("sellers"))
 
 
 def top_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each item's five main customers."""
-    return sales.top_customers(sales.party_totals(plan(spark, data_dir, settings).recent_ledger(), sales.CUSTOMER))
+    return sales.top_customers(sales.document_totals(plan(spark, data_dir, settings).recent_ledger(), *sales.CUSTOMER))
 
 
 def approx_customer_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,7 +7,7 @@ from sparecast.frames import local_frame
 from sparecast.guards import require_one_to_one
 from sparecast.operators import demand, sheets
 from sparecast.operators.behaviour import BEHAVIOUR_CLASSES, with_behaviour_classes
-from sparecast.operators.features import with_demand_features
+from sparecast.operators.features import with_demand_features, with_growth_features
 from tests.builders import by_key, column, history, split, tuples
 
 SERIES = {
@@ -130,3 +130,15 @@ def test_typed_cells_that_cancel_are_no_sale(spark):
 def test_a_month_without_a_column_keeps_its_place_in_the_series(spark):
     sheet = local_frame(spark, [("a", "3", "1")], "item_id string, venta_2024_03 string, venta_2024_01 string")
     assert tuples(sheets.sheet_history(sheet)) == [("a", [1, None, 3])]
+
+
+def test_a_tied_peak_goes_to_the_earlier_month_and_ratios_need_a_positive_divisor(spark):
+    # The series run from August 2024, so their third month is October and their eighth March.
+    tied = [0, 0, 6, 0, 0, 0, 0, 2] + [0] * 6 + [2, 0, 0, 0, 0, 6, 0, 0, 0, 0]
+    returned = [0] * 12 + [-5] + [0] * 10 + [3]
+    profiles = with_growth_features(history(spark, {"tied": tied, "returned": returned}), date(2026, 7, 31))
+    figures = ["peak_month_no", "growth_pct", "recent_share", "top_3_share", "seasonality_index"]
+    assert tuples(profiles.select("item_id", *figures)) == [
+        ("returned", 7, None, None, None, None),
+        ("tied", 3, 200, 6 / 16, 14 / 16, pytest.approx(6)),
+    ]

@@ -4,8 +4,9 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparecast.operators import labels, purchasing, quality, sales
+from sparecast.operators import labels, master, purchasing, quality, sales
 from sparecast.operators.ledger import SALES, signed_ledger
 from sparecast.operators.ranking import rank_all
 from sparecast.queries import demand, forecasting, inventory, trade
@@ -84,22 +85,32 @@ def test_distinct_counts_do_not_copy_lines(spark, awkward_dir, explained):
     assert "Expand" not in explained(trade.sales_metrics(spark, awkward_dir))
 
 
-def test_a_hot_items_customers_are_cut_down_before_the_shuffle(spark, awkward_dir, explained):
-    assert re.search("WindowGroupLimit.*Partial", explained(trade.top_customers(spark, awkward_dir)))
+@pytest.mark.parametrize("query", [trade.top_customers, trade.top_sellers])
+def test_a_hot_items_parties_are_cut_down_before_the_shuffle(spark, awkward_dir, explained, query):
+    text = explained(query(spark, awkward_dir))
+    _, below_the_cut = re.split(r"Exchange hashpartitioning\(item_id#\d+, \d+\).*\n.*WindowGroupLimit.*Partial", text)
+    assert "Window" not in below_the_cut
+    assert len(re.findall(r"FileScan parquet \[doc_id[^\]]*item_id", text)) == 1
 
 
-def test_the_item_master_totals_sales_by_party_only_once(spark, awkward_dir, explained):
-    master = plan(spark, awkward_dir, DEFAULTS).item_master()
-    master.collect()
-    assert len(re.findall("ReusedExchange.*seller_id.*partner_name", explained(master))) == 3
+def test_the_item_masters_sales_need_no_shuffle_once_bucketed_and_the_hot_item_is_spread(spark, awkward_dir, explained):
+    by_item = plan(spark, awkward_dir, DEFAULTS).sales_by_item()
+    text = explained(master.sales_facts(by_item.ordinary, DEFAULTS.calendar))
+    assert "Exchange" not in text and text.count("Bucketed: true") == 4
 
+    per_file = by_item.hot.groupBy("item_id", F.input_file_name()).count().collect()
+    assert len({row.item_id for row in per_file}) == 1 < len(per_file)
+    assert by_item.ordinary.where(F.col("item_id") == per_file[0].item_id).isEmpty()
+    assert by_item.ordinary.select(F.input_file_name()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert not spark.catalog.listTables()
 
-def test_the_item_master_scans_each_kind_of_line_once(spark, awkward_dir, explained, executed_plans):
-    master = plan(spark, awkward_dir, DEFAULTS).item_master()
-    assert len(re.findall("Location: .*erp_lines", executed_plans())) == 1
-    master.collect()
-    # The checkpoint took the order lines, which leaves sales, purchases and receipts.
-    assert len(re.findall(r"FileScan parquet \[doc_id[^\]]*(item_id|base_type)", explained(master))) == 3
+
+def test_the_item_master_joins_each_kind_of_line_to_its_headers_once(spark, awkward_dir, explained, executed_plans):
+    items = plan(spark, awkward_dir, DEFAULTS).item_master()
+    assert len(re.findall(r"ReadSchema: struct<doc_id[^>]*item_id", executed_plans())) == 2
+    items.collect()
+    # Sales and order lines have been stored, which leaves purchases and receipts.
+    assert len(re.findall(r"FileScan parquet \[doc_id[^\]]*(item_id|base_type)", explained(items))) == 2
 
 
 class TestAKeyWithAThirdOfAllRows:

@@ -44,7 +44,7 @@ def test_both_ends_of_the_period_count(spark):
 def test_tied_sellers_go_by_id_and_have_no_share_of_nothing(spark):
     documents = [{"doc_id": 1}, {"doc_id": 2, "seller_id": 5}, {"doc_id": 3, "seller_id": 9} | CREDIT]
     lines = [{"doc_id": 1, "qty": 0.1}, {"doc_id": 2, "qty": 0.1}, {"doc_id": 3, "qty": 0.2} | CREDIT]
-    totals = sales.party_totals(ledger(spark, documents, lines))
+    totals = sales.document_totals(ledger(spark, documents, lines), *sales.SELLER)
     top = sales.top_sellers(totals, table(spark, "sellers", {"seller_id": 5, "seller_name": "Ana"}))
     assert tuples(top.select("place", "label", "share")) == [(1, "5 - Ana", None), (2, " - no seller", None)]
 
