@@ -1,11 +1,12 @@
-"""Two further views of the forecast models: how their errors drift, and what they would have done to the stock."""
+"""Further views of the forecast models: their drift, their effect on stock, and a choice that weighs both."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sparecast.operators import evaluation, intermittent
+from sparecast.operators import balanced_choice, evaluation, intermittent
 from sparecast.operators.demand import without_negative_months
+from sparecast.operators.seasonal import seasonal_backtest
 from sparecast.operators.stock_impact import impact_by_model, stock_impact
 from sparecast.periods import Split
 from sparecast.plans import Planning
@@ -38,5 +39,34 @@ def run_stock_impact(planning: Planning, store: SnapshotStore) -> Snapshot:
     return draft.commit()
 
 
+def run_balanced_selection(planning: Planning, store: SnapshotStore) -> Snapshot:
+    """Cluster the forecastable items, and choose each cluster's model by accuracy, bias and stock impact together.
+
+    Stores every model's figures and ranks per cluster as `scores`, and each item with its winner as `selection`.
+    """
+    split = planning.settings.split
+    clustered, _ = planning.clustered_items(["series"])
+    backtest = intermittent.holdout_backtest(without_negative_months(clustered), split, keep=["cluster"])
+    outcomes = materialize(balanced_choice.item_outcomes(backtest, "cluster"))
+    draft = store.begin("balanced_selection", planning.calendar.run_date)
+    scores = draft.keep("scores", balanced_choice.balanced_scores(outcomes, "cluster"))
+    draft.write(selection=balanced_choice.with_balanced_winner(outcomes, scores, "cluster"))
+    return draft.commit()
+
+
+def run_seasonal_backtest(planning: Planning, store: SnapshotStore) -> Snapshot:
+    """Store both seasonal models' `forecasts` of every article's test months, and each model's `scores`.
+
+    Stops if fewer than 24 months are left to train on.
+    """
+    split = planning.settings.split
+    backtest = seasonal_backtest(without_negative_months(planning.catalogue_history()), split)
+    monthly = evaluation.monthly_forecasts(backtest, split.test_months, keep=["alpha"])
+    draft = store.begin("seasonal_backtest", planning.calendar.run_date)
+    forecasts = draft.keep("forecasts", monthly.select("item_id", "model", "month", "actual", "forecast", "alpha"))
+    draft.write(scores=evaluation.monthly_scores(forecasts))
+    return draft.commit()
+
+
 def _history(planning: Planning) -> DataFrame:
     return without_negative_months(planning.forecastable())

@@ -26,7 +26,7 @@ _MODELS_FOR = {
     "erratic": ("random_forest",),
     "intermittent": ("croston_sba", "tsb"),
     "lumpy": ("croston_sba", "tsb", "random_forest"),
-    "seasonal": ("random_forest", "gradient_boosting"),
+    "seasonal": ("seasonal_naive", "seasonal_smoothing", "random_forest", "gradient_boosting"),
     "high volume": ("random_forest",),
     "low volume": (),
 }

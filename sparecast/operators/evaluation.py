@@ -25,14 +25,16 @@ from sparecast.operators.ranking import top_per_group
 WINNER_COLUMNS = ("item_id", "model", "actual_total", "forecast_total", "abs_error", "rmse", "wape")
 
 
-def monthly_forecasts(backtest: DataFrame, test_months: Sequence[date]) -> DataFrame:
+def monthly_forecasts(backtest: DataFrame, test_months: Sequence[date], keep: Sequence[str] = ()) -> DataFrame:
     """Spell a backtest out as one row per item, month and model."""
-    return backtest.selectExpr("item_id", "model", "forecast", "posexplode_outer(actual) AS (position, actual)").select(
+    months = backtest.selectExpr("item_id", "model", "forecast", *keep, "posexplode_outer(actual) AS (position, actual)")
+    return months.select(
         "item_id",
         month_at("position", test_months).alias("month"),
         "model",
         "actual",
         F.expr("forecast[position] AS forecast"),
+        *keep,
     )
 
 

@@ -12,11 +12,10 @@ from sparecast.functions.numbers import TOLERANCE
 _AMOUNTS = ("stockout_months", "lost_units", "excess_units", "lost_value", "excess_value")
 
 
-def stock_impact(backtest: DataFrame, policy: StockPolicy = StockPolicy()) -> DataFrame:
-    """Replay the test months of a backtest that has each item's `last_purchase_price`, starting without stock.
+def with_replay(backtest: DataFrame) -> DataFrame:
+    """Add a `replay` of the test months: the final `stock`, the units `lost`, and in how many `months` any were.
 
-    Each month the forecast arrives first. Demand that the stock cannot serve is lost, and valued at the selling price.
-    What is left carries over, and after the last month is excess, valued at cost.
+    Stock starts at 0, and each month's forecast arrives first. Demand beyond the stock is lost; what is left stays.
     """
     balance = "(so_far.stock + surplus)"
     replay = f"""aggregate(
@@ -28,9 +27,16 @@ def stock_impact(backtest: DataFrame, policy: StockPolicy = StockPolicy()) -> Da
             so_far.months + int({balance} <= -{TOLERANCE}) AS months
         )
     )"""
-    return backtest.selectExpr(
-        "*", f"{replay} AS replay", "double(coalesce(last_purchase_price, 0)) AS price"
-    ).selectExpr(
+    return backtest.withColumn("replay", F.expr(replay))
+
+
+def stock_impact(backtest: DataFrame, policy: StockPolicy = StockPolicy()) -> DataFrame:
+    """Value the replay of a backtest that has each item's `last_purchase_price`.
+
+    Lost demand counts at the selling price. What is left after the last month is excess, and counts at cost.
+    """
+    priced = with_replay(backtest).withColumn("price", F.expr("double(coalesce(last_purchase_price, 0))"))
+    return priced.selectExpr(
         "item_id",
         "model",
         "replay.months AS stockout_months",

@@ -134,6 +134,16 @@ def forecast_stock_impact(spark: SparkSession, data_dir: str, settings: Settings
     return backtests.run_stock_impact(plan(spark, data_dir, settings), fresh_store(spark)).table("impact")
 
 
+def balanced_model_selection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each forecastable item, the model that does best in its cluster by accuracy, bias and stock impact."""
+    return backtests.run_balanced_selection(plan(spark, data_dir, settings), fresh_store(spark)).table("selection")
+
+
+def seasonal_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every article's test months, forecast by the year before and by seasonal exponential smoothing."""
+    return backtests.run_seasonal_backtest(plan(spark, data_dir, settings), fresh_store(spark)).table("forecasts")
+
+
 def learned_demand_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each test month forecast one step ahead by one regression trained across all forecastable items."""
     history = materialize(_forecastable(spark, data_dir, settings).select("item_id", "series"))
