@@ -15,7 +15,7 @@ from sparecast.config import Settings
 from sparecast.errors import SparecastError
 from sparecast.jobs import backtests, cycle, exports
 from sparecast.jobs.database_sync import PUBLISHED_TABLE, run_database_replenishment
-from sparecast.jobs.demand_refresh import demand_table, refresh_demand
+from sparecast.jobs.demand_refresh import DemandTable, refresh_demand
 from sparecast.jobs.model_selection import stored_forecasts
 from sparecast.jobs.replenishment import review_brand_sheet
 from sparecast.jobs.visit_log import VisitLog
@@ -44,6 +44,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logger.setLevel(logging.INFO)
     try:
         overrides = tomllib.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
+        if options.horizon is not None:
+            overrides["horizon"] = options.horizon
         settings = Settings(Calendar(options.run_date, options.history_start)).overridden(overrides)
         erp = Erp(spark or build_session(), options.input)
         erp.require(*erp.present_tables())
@@ -60,6 +62,7 @@ def _parser() -> ArgumentParser:
     common.add_argument("--output", required=True, help="folder for results")
     common.add_argument("--run-date", required=True, type=date.fromisoformat, help="last day that counts")
     common.add_argument("--history-start", required=True, type=date.fromisoformat, help="first day of monthly demand")
+    common.add_argument("--horizon", type=int, help="months to forecast and to hold out")
     common.add_argument("--settings", type=Path, help="TOML file that overrides rules and thresholds")
     parser = ArgumentParser(prog="sparecast", description="Demand forecasting and replenishment planning.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -93,6 +96,8 @@ def _add_planning_commands(command: Callable[[str, str, Handler], ArgumentParser
 
     command("walk-forward", "refit the models before each test month", _job(backtests.run_walk_forward))
     command("stock-impact", "replay the test months, buying what each model forecast", _job(backtests.run_stock_impact))
+    command("balanced-selection", "choose models by accuracy, bias and stock", _job(backtests.run_balanced_selection))
+    command("seasonal-backtest", "test the models that follow a yearly pattern", _job(backtests.run_seasonal_backtest))
 
     synced = command("database-replenishment", "advise from database to database", _job(_sync, "connections", "table"))
     synced.add_argument("--connections", required=True, type=Path, help="TOML file with [source] and [target]")
@@ -132,7 +137,9 @@ def _add_export_commands(command: Callable[[str, str, Handler], ArgumentParser])
 def _add_incremental_commands(command: Callable[[str, str, Handler], ArgumentParser]) -> None:
     command("load-visits", "append new visit forms to the log", _job(_load_visits))
 
-    refresh = command("refresh-demand", "merge newly entered documents", _job(_refresh_demand, "entered_through"))
+    refresh = command(
+        "refresh-demand", "add new documents and take back cancelled ones", _job(_refresh_demand, "entered_through")
+    )
     refresh.add_argument("--entered-through", type=date.fromisoformat, help="last closed day of entry")
 
     stream = command("stream", "keep a table current as input files arrive", _job(_stream, "name", "interval"))
@@ -165,7 +172,7 @@ def _load_visits(planning: Planning, store: SnapshotStore) -> None:
 
 
 def _refresh_demand(planning: Planning, store: SnapshotStore, entered_through: date | None) -> None:
-    refresh_demand(planning, demand_table(store.spark, f"{store.location}/refreshed_demand"), entered_through)
+    refresh_demand(planning, DemandTable(store.spark, f"{store.location}/refreshed_demand"), entered_through)
 
 
 def _stream(planning: Planning, store: SnapshotStore, name: str, interval: str | None) -> None:

@@ -1,25 +1,68 @@
-"""Keeping a stored demand table current without recomputing all of history."""
+"""Keeping a stored demand table current without recomputing all of history.
+
+Documents are entered late, and are cancelled long after they were counted. A journal therefore records what each load
+took from which document. A refresh holds the headers that stand now against it, and writes signed entries: the lines
+of a document that is new, and the opposite of its earlier entries for one that no longer stands. Only then are the
+entries added to the totals of their months.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
-from sparecast.functions.numbers import rounded
-from sparecast.operators.demand import demand_by_month
-from sparecast.operators.ledger import SALES, id_ranges, signed_ledger, within_ranges
+from sparecast.frames import broadcast_if_small, union_all
+from sparecast.functions.numbers import quantity_sum
+from sparecast.operators.changes import net_changes
+from sparecast.operators.ledger import SALES, id_ranges, posted_documents, within_ranges
 from sparecast.periods import Calendar
 from sparecast.plans import Planning
 from sparecast.scratch import materialize
 from sparecast.sources.tables import Notes, StoredTable
 
+# With its date in the key, a document that moves to another day is taken back and added anew.
+_DOCUMENT = ["doc_type", "doc_id", "doc_date"]
+_MOVEMENTS = ("added_qty", "retracted_qty", "qty")
+
 
-def demand_table(spark: SparkSession, location: str) -> StoredTable:
-    """A table of net units per item and month, of which a load rewrites only the months it touches."""
-    return StoredTable(spark, location, month_column="month")
+class DemandTable:
+    """The `totals` per item and month, and the `journal` of the entries that they are the sum of.
+
+    An entry has the number of its `load`, a document, an `item_id`, and a `qty` and `line_count` that are negated if it
+    takes something back. Each document also has an entry without an item, which stands for its header.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.totals = StoredTable(spark, f"{location}/totals", month_column="month")
+        self.journal = StoredTable(spark, f"{location}/journal")
+
+    def read(self) -> DataFrame:
+        """One row per item and month that has ever had a line, with its net `qty` and the `line_count` that stands.
+
+        `qty` is `first_qty`, from the first load and null if that had no line there, plus what later loads have added
+        (`added_qty`) minus what they have taken back (`retracted_qty`). A row is `revised` if several loads touched it.
+        """
+        return self.totals.read().selectExpr("* EXCEPT (first_load, last_load)", "last_load > first_load AS revised")
+
+    def notes(self) -> Notes:
+        """The dates and the number of the last load that the totals include."""
+        return self.totals.notes()
+
+    def retractions(self) -> DataFrame:
+        """Each document that a `load` has taken back, with the `items`, lines and net units that went with it."""
+        return (
+            self.journal.read()
+            .where("line_count < 0")
+            .groupBy("load", *_DOCUMENT)
+            .agg(
+                F.count("item_id").alias("items"),
+                F.expr("-sum(if(item_id IS NULL, 0, line_count)) AS line_count"),
+                quantity_sum(-F.col("qty")).alias("retracted_qty"),
+            )
+        )
 
 
 def calendar_notes(calendar: Calendar, table: StoredTable) -> Notes:
@@ -34,42 +77,90 @@ def calendar_notes(calendar: Calendar, table: StoredTable) -> Notes:
     return dates
 
 
-def refresh_demand(planning: Planning, table: StoredTable, entered_through: date | None = None) -> bool:
-    """Merge in the documents that were entered since the last load, or whose date the run date has reached since.
+def refresh_demand(planning: Planning, table: DemandTable, entered_through: date | None = None) -> bool:
+    """Make the table equal to one full load of the sales documents entered through a day, by default the latest.
+
+    Documents without an entry date count as entered from the start, and the day never moves back. The planning must
+    have all headers since the start of history, because one that is missing is taken back like a cancelled one. Lines
+    are read only for new documents, once: they must be there when their header is.
 
-    Those without an entry date count as entered from the start. `entered_through` defaults to the latest entry
-    date, and must be a day on which no more will be entered. It is committed together with the run date and the rows,
-    so a load counts once however often it is run. Returns whether either date has moved on.
+    A refresh that fails leaves the totals as they were, and the next one completes it. Returns whether the totals have
+    taken in a load or later dates, so a repeat returns False.
     """
-    documents, calendar, last = planning.documents, planning.calendar, table.notes()
+    documents, calendar, last = planning.documents, planning.calendar, table.journal.notes()
+    notes = {"load": 0} | last | calendar_notes(calendar, table.journal)
     entered_through = entered_through or documents.agg(F.max("created_date")).first()[0] or date.min
-    notes = calendar_notes(calendar, table)
     notes["entered_through"] = max(entered_through.isoformat(), last.get("entered_through", ""))
-    if notes == last:
-        return False
-
-    new = documents.where(_is_loaded(notes) & ~_is_loaded(last) if last else _is_loaded(notes))
-    lines = within_ranges(planning.lines, id_ranges(new, SALES))
-    ledger = signed_ledger(new, lines, SALES, calendar.history_start, calendar.run_date)
-    load = materialize(
-        demand_by_month(ledger).selectExpr("item_id", "month", "qty AS first_qty", "qty", "false AS revised")
+
+    entered = f"created_date IS NULL OR created_date <= DATE '{notes['entered_through']}'"
+    standing = posted_documents(documents.where(entered), SALES, calendar.history_start, calendar.run_date)
+    changes = materialize(_changed_headers(standing.select(_DOCUMENT), table.journal))
+    if last and changes.isEmpty():
+        table.journal.annotate(notes)
+    else:
+        notes["load"] += 1
+        entries = _entries(changes, planning.lines, table.journal)
+        table.journal.append(entries.withColumn("load", F.lit(notes["load"])), notes)
+    return _post(table)
+
+
+def _changed_headers(standing: DataFrame, journal: StoredTable) -> DataFrame:
+    if not journal.exists():
+        return standing.withColumn("weight", F.lit(1))
+    counted = journal.read().where("item_id IS NULL").selectExpr(*_DOCUMENT, "line_count AS weight")
+    return net_changes(standing, counted, "doc_id")
+
+
+def _entries(changes: DataFrame, lines: DataFrame, journal: StoredTable) -> DataFrame:
+    """The entries for changed headers. What is taken back comes from the journal, whatever the ERP now has."""
+
+    def rows_of(headers: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+        wanted = within_ranges(rows, id_ranges(headers, SALES)).where("item_id IS NOT NULL")
+        return wanted.join(broadcast_if_small(headers), key)
+
+    signed_qty = f"double(if(doc_type = '{SALES.invoice}', qty, -qty)) AS qty"
+    added = rows_of(changes.where("weight > 0"), lines, ["doc_type", "doc_id"])
+    parts = [added.selectExpr(*_DOCUMENT, "item_id", signed_qty, "1L AS line_count")]
+    if journal.exists():
+        gone = rows_of(changes.where("weight < 0"), journal.read(), _DOCUMENT)
+        parts.append(gone.selectExpr(*_DOCUMENT, "item_id", "-qty AS qty", "-line_count AS line_count"))
+    items = (
+        union_all(parts)
+        .groupBy(*_DOCUMENT, "item_id")
+        .agg(quantity_sum("qty").alias("qty"), F.sum("line_count").alias("line_count"))
+        .where("line_count <> 0")
     )
-    table.merge(load, lambda stored: _revised(stored, load), notes)
-    return True
+    return items.unionByName(changes.withColumnRenamed("weight", "line_count"), allowMissingColumns=True)
 
 
-def _is_loaded(notes: Notes) -> Column:
-    """Whether a document is in the table once a load with these notes is."""
-    entered, dated = (date.fromisoformat(notes[name]) for name in ("entered_through", "run_date"))
-    return (F.isnull("created_date") | (F.col("created_date") <= entered)) & (F.col("doc_date") <= dated)
+def _post(table: DemandTable) -> bool:
+    """Add the entries that the totals still lack, and commit the journal's notes together with them."""
+    posted, notes = table.totals.notes(), table.journal.notes()
+    if posted.get("load") == notes["load"]:
+        table.totals.annotate(notes)
+        return posted != notes
+    pending = table.journal.read().where(f"load > {posted.get('load', 0)} AND item_id IS NOT NULL")
+    movements = pending.selectExpr(
+        "item_id",
+        "last_day(doc_date) AS month",
+        "if(load = 1, qty, NULL) AS first_qty",
+        "if(load > 1 AND line_count > 0, qty, 0) AS added_qty",
+        "if(line_count < 0, -qty, 0) AS retracted_qty",
+        "qty",
+        "line_count",
+        "load AS first_load",
+        "load AS last_load",
+    )
+    load = materialize(_summed(movements))
+    table.totals.merge(load, lambda stored: _summed(stored.unionByName(load)), notes)
+    return True
 
 
-def _revised(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """Add a later load to the stored rows. `first_qty` keeps what the table's first load said."""
-    return stored.join(load.selectExpr("item_id", "month", "qty AS added"), ["item_id", "month"], "full").select(
-        "item_id",
-        "month",
-        "first_qty",
-        rounded(F.expr("coalesce(qty, 0) + coalesce(added, 0)"), 4).alias("qty"),
-        F.expr("qty IS NOT NULL AND (revised OR added IS NOT NULL) AS revised"),
+def _summed(movements: DataFrame) -> DataFrame:
+    return movements.groupBy("item_id", "month").agg(
+        F.when(F.count("first_qty") > 0, quantity_sum("first_qty")).alias("first_qty"),
+        *[quantity_sum(name).alias(name) for name in _MOVEMENTS],
+        F.sum("line_count").alias("line_count"),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.config import Settings
-from sparecast.jobs.demand_refresh import demand_table, refresh_demand
+from sparecast.jobs.demand_refresh import DemandTable, refresh_demand
 from sparecast.jobs.visit_log import VisitLog
 from sparecast.operators.visits import visits_per_month
 from sparecast.queries.context import DEFAULTS, plan
@@ -42,10 +42,10 @@ def late_document_refresh(
 ) -> DataFrame:
     """Monthly demand as first loaded, and as revised by the documents that were entered afterwards."""
     planning = plan(spark, data_dir, settings)
-    table = demand_table(spark, scratch_location(spark, "demand"))
+    table = DemandTable(spark, scratch_location(spark, "demand"))
     for entered_through in (first_load_on, None, None):
         refresh_demand(planning, table, entered_through)
-    return table.read()
+    return table.read().select("item_id", "month", "first_qty", "qty", "revised")
 
 
 def stream_visit_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

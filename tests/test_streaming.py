@@ -9,9 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
-from sparecast.jobs.demand_refresh import demand_table, refresh_demand
+from sparecast.jobs.demand_refresh import DemandTable, refresh_demand
 from sparecast.jobs.visit_log import VisitLog
 from sparecast.operators import purchasing
 from sparecast.operators.demand import demand_by_month
@@ -88,10 +89,41 @@ def test_lead_times(spark, awkward_dir, tmp_path, feed, options, commits_before_
     planning, log = plan(spark, awkward_dir, DEFAULTS), DeliveryLog(spark, str(tmp_path / "log"))
     feed("erp_lines", lambda lines: start_lead_times(lines, planning, log, options), commits_before_crash)
     assert_same_table(log.read(DEFAULTS.calendar), run_sql(STATEMENTS["stream_lead_times"], awkward_dir))
+    never_came = f"SELECT receipt_id, line_no FROM ({STATEMENTS['unmatched_receipts']}) WHERE reason = 'line_missing'"
+    waiting = log.waiting.read().where(F.col("receipt_date").between(*DEFAULTS.calendar.window))
+    assert_same_table(waiting.select("receipt_id", "line_no"), run_sql(never_came, awkward_dir))
     with pytest.raises(ConfigurationError, match="belongs to the stream"):
         start_lead_times(planning.erp.stream("erp_lines"), planning, log, StreamOptions(str(tmp_path / "other")))
 
 
+def test_tombstones_release_receipts_and_an_unchanged_backlog_is_not_rewritten(spark, tmp_path, options):
+    def order(doc_id, **more):
+        return {"doc_id": doc_id, "doc_type": "purchase_order", **more}
+
+    def receipts(doc_id, *order_ids):
+        common = {"doc_id": doc_id, "doc_type": "goods_receipt", "base_type": 22, "base_line_no": 0}
+        return [common | {"line_no": order_id, "base_doc_id": order_id} for order_id in order_ids]
+
+    standing, cancelled, service, absent = range(4)
+    headers = [order(n, created_date=date(2026, 1, 5), cancelled="NYNN"[n]) for n in range(4)]
+    headers += [{"doc_id": doc_id, "doc_type": "goods_receipt"} for doc_id in (1, 2)]
+    planning = plan(spark, write_tables(tmp_path / "fixed", erp_documents=headers), DEFAULTS)
+    batches = [
+        receipts(1, standing, cancelled, service, absent),
+        [order(standing), order(cancelled), order(service, item_id=None)],
+        receipts(2, cancelled, service),
+    ]
+    (tmp_path / "erp_lines.parquet").mkdir()
+    log, backlogs = DeliveryLog(spark, str(tmp_path / "log")), []
+    for number, lines in enumerate(batches):
+        pq.write_table(arrow_table("erp_lines", lines), tmp_path / "erp_lines.parquet" / f"{number}.parquet")
+        start_lead_times(Erp(spark, str(tmp_path)).stream("erp_lines"), planning, log, options).awaitTermination()
+        backlogs.append(log.waiting.read())
+    assert [sorted(row.order_id for row in rows.collect()) for rows in backlogs] == [[0, 1, 2, 3], [absent], [absent]]
+    assert backlogs[1].inputFiles() == backlogs[2].inputFiles()
+    assert [(row.order_id, row.days) for row in log.read(DEFAULTS.calendar).collect()] == [(standing, 10)]
+
+
 @pytest.mark.parametrize("commits_before_crash", [2, 3])
 def test_reorder_alerts(spark, awkward_dir, tmp_path, feed, options, monkeypatch, commits_before_crash):
     monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 1)
@@ -134,7 +166,7 @@ class TestALaterRunDate:
 
     @pytest.mark.parametrize("first_entered_through", [None, date(2026, 6, 18)])
     def test_refresh(self, spark, runs, tmp_path, first_entered_through):
-        table = demand_table(spark, str(tmp_path))
+        table = DemandTable(spark, str(tmp_path))
         assert refresh_demand(runs[0], table, first_entered_through) and refresh_demand(runs[1], table)
         expected = demand_by_month(runs[1].ledger()).drop("line_count")
         assert_same_table(table.read().select(*expected.columns), expected.toArrow())
