@@ -1,6 +1,7 @@
 """The steps from raw documents to training tokens, as functions of (spark, docs, data_dir).
 
-All but the last return the columns that they were given, whatever else those hold, and all accept an empty table.
+All but the last return the columns that they were given, whatever else those hold. All take texts of any length
+whole, and give an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from sparecast.llm.tables import read_table
 from sparecast.llm.texts import spare_name, whole_text
 from sparecast.llm.vocabulary import read_ranks
 
+_REMNANT_SHARE = 0.2
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn from the rows with a `lang`, then drop texts that are null, lack letters or have no main language."""
@@ -24,15 +27,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and the documents that lose all theirs. `n_chars` follows the text.
+    """Remove lines that repeat an earlier one. `n_chars` follows the text.
 
-    Null and blank texts have no line to lose, and stay. Of rows equal in id and text, one stays.
+    A document goes if it loses all its lines, or four fifths of its characters: what remains of a near copy is only its
+    edited lines, which no later stage could recognise. Null and blank texts have no line to lose, and stay. Of rows
+    equal in id and text, one stays.
     """
     hidden = {name: spare_name(docs, name.lower()) for name in docs.columns if name.lower() in ("n_lines", "n_removed")}
-    shortened = dedup_lines(docs.withColumnsRenamed(hidden)).where("n_removed = 0 OR n_removed < n_lines")
+    before = spare_name(docs, "chars_before")
+    shortened = dedup_lines(docs.withColumnsRenamed(hidden).withColumn(before, F.length("text"))).where(
+        f"n_removed = 0 OR n_removed < n_lines AND length(text) > {_REMNANT_SHARE} * {before}"
+    )
     if "n_chars" in docs.columns:
         shortened = shortened.withColumn("n_chars", F.expr("if(n_removed > 0, length(text), n_chars)"))
-    return shortened.drop("n_lines", "n_removed").toDF(*docs.columns)
+    return shortened.drop(before, "n_lines", "n_removed").toDF(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
