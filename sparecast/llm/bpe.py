@@ -28,7 +28,11 @@ _BLOCK_IDS = 4 << 20
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add `ids`, the tokens of `text`. The names of special tokens are ordinary text."""
+    """Add `ids`, the tokens of `text`. The names of special tokens are ordinary text.
+
+    A null or empty text has no ids, and one of any length is encoded whole. Every row is treated on its own, and an
+    empty table stays empty. Other columns pass through, unless they are named like the new one.
+    """
     table = MergeTable(ranks)
     ids = map_blocks(lambda texts: _encode(texts, table, pattern), whole_text("text"), "array<int>", _BLOCK_BYTES)
     return docs.withColumn("ids", ids)

@@ -43,7 +43,8 @@ def nearest_codes(
 
     Both inputs have a long `id` and a binary `code`; other columns are ignored. A query that is also a row finds
     itself. Rows with a null id or code take no part, a repeated id counts once with its smallest code, and shorter
-    codes are filled up with zeros. With fewer than `k` rows, all are returned.
+    codes are filled up with zeros. Codes of any length are compared whole. With fewer than `k` rows, all are
+    returned, so no rows or no queries give an empty result.
     """
     if min(k, shard_rows, block_queries) < 1:
         raise ConfigurationError("k and the sizes of shards and blocks must be at least 1")

@@ -33,6 +33,7 @@ def score_documents(
 
     A null text counts as empty, so it has just the end token. Repeated rows count and are scored as often as they
     occur, and ids may be null. Without training rows, every token is unknown and scores 0. Other columns are ignored.
+    A text longer than a block makes a larger block, and is scored whole. An empty table gives an empty result.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ConfigurationError("The order must be at least 1, and the discount above 0 and at most 1")

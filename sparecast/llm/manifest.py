@@ -40,7 +40,7 @@ _ROWS_PER_BATCH = 512
 class Manifest:
     """The stored tree of a table. Its `root` is None if the table is empty.
 
-    `leaves` has each row's `doc_id`, `digest` and address in the tree, and `paths` the steps `above` each block of rows.
+    `leaves` has each row's `doc_id`, `digest` and address, and `paths` the steps `above` each block of rows.
     """
 
     root: str | None
@@ -70,11 +70,12 @@ class Manifest:
         blocks = _blocks(leaves, self.block_size, "doc_id", "edited").join(self.paths, ["tree", "block"])
         schema = f"doc_id long, leaf string, subroot string, proof {_STEPS}, copies array<string>"
         rows = _for_each_block(blocks, self.block_size, _audited_rows, schema)
-        return rows.select("doc_id", "leaf", "subroot", F.lit(self.root).cast("string").alias("root"), "proof", "copies")
+        root = F.lit(self.root).cast("string").alias("root")
+        return rows.select("doc_id", "leaf", "subroot", root, "proof", "copies")
 
 
 def build_manifest(docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, block_levels: int = 3) -> Manifest:
-    """Hash the `fields` of all rows into a tree, in blocks of 16 to the power of `block_levels`, which changes no digest.
+    """Hash the `fields` of all rows into a tree. How many levels make a block changes no digest.
 
     A null differs from an empty text, and texts of any length are hashed whole. Null ids come first, rows of equal id
     go by their digest, and a repeated row is a leaf each time. Other columns are ignored.
@@ -194,7 +195,7 @@ def _audited_rows(block: _Block) -> Iterator[tuple]:
         yield member["doc_id"], member["digest"], block.subroot, proof, copies
 
 
-def _for_each_block(blocks: DataFrame, size: int, rows_of: Callable[[_Block], Iterator[tuple]], schema: str) -> DataFrame:
+def _for_each_block(blocks: DataFrame, size: int, rows_of: Callable[[_Block], Iterator], schema: str) -> DataFrame:
     """Unpack one block at a time, and send its rows on in small batches, since each may hold a whole proof."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 

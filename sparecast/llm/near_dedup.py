@@ -42,6 +42,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Classes are the connected components of the links. A null, empty or blank text resembles nothing, so its class
     holds only the rows that repeat its id and text. Null ids are members like any other. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives an empty result.
     """
     members = _members(docs, similarity)
     classes = members.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

@@ -2,8 +2,8 @@
 
 If a passage of m characters occurs with at most k edits, then m + 1 - q * (k + 1) of its q-grams occur unchanged, on
 at most k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991). So shared q-grams are counted per item in overlapping
-bands of diagonals, and only the passages that reach the bound in a band are aligned there. No occurrence within the edit
-budget is missed.
+bands of diagonals, and only the passages that reach the bound in a band are aligned there. No occurrence within the
+edit budget is missed.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class Matching:
 
     Case is ignored, and every run of characters other than letters and digits counts as one space. An item's passages
     are all its stretches of `passage_chars`, wherever they start, and a shorter item is one passage. Where needed, the
-    edit budget is lowered so that one q-gram must survive. An item below `min_chars` is *short*, and must occur exactly.
+    edit budget is lowered so that one q-gram must survive. An item below `min_chars` is *short* and must occur exactly.
     """
 
     passage_chars: int = 60

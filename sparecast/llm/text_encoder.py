@@ -22,7 +22,7 @@ DEFAULT_TOKENIZER_FILE = "word_bpe_49k.json"
 _MOST_KNOWN_WORDS = 2_000_000
 _BYTES_PER_CALL = 4096
 _SEPARATOR = "^"
-_PROBE = " It 's\tthe  same,\n\nNew York's.. e.g., 1 2\r\n- -\x0be ́\x0cend "
+_PROBE = " It 's\tthe  same,\n\nNew York's.. e.g., 1 2\r\n- -\x0be \u0301\x0cend "
 
 
 class Encoded(NamedTuple):
@@ -133,4 +133,5 @@ def _words(texts: pa.Array) -> pa.ListArray:
     signs = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
     cuts = signs[(data[signs - 1] >= ord("a")) & (data[signs - 1] <= ord("z"))]
     buffers = (bounds + cuts.searchsorted(bounds)).astype(np.int32), np.insert(data, cuts, ord(" "))
-    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)]))
+    spaced = pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])
+    return pc.ascii_split_whitespace(spaced)

@@ -35,7 +35,8 @@ def count_tokens(docs: DataFrame, scores: Mapping[bytes, float], pattern: str =
     """Add `n_pretokens`, `n_tokens` and `log_prob`, the summed `scores` of the pieces of the best split of `text`.
 
     Between equally good splits, the one with the longer last piece wins. A null text counts as empty and gives
-    zeros. Every row is treated on its own. Other columns pass through, unless they are named like a new one.
+    zeros. Every row is treated on its own and whole, however long, and an empty table stays empty. Other columns pass
+    through, unless they are named like a new one.
     """
     if not all(math.isfinite(scores.get(bytes([byte]), math.nan)) for byte in range(256)):
         raise ConfigurationError("Every single byte needs a finite score")

@@ -67,7 +67,8 @@ def judge_urls(pages: DataFrame, is_bad: Column, policy: UrlPolicy = UrlPolicy()
 
     `is_bad` is a page's outcome, null where it has no label. URLs that are null or lack `://` share the empty host.
     Repeated rows count as often as they occur. Without any label, no host is blocked by its reputation. Of two equal
-    rules the first applies. Other columns pass through, unless they are named like a new one.
+    rules the first applies. URLs of any length are read whole, and an empty table stays empty. Other columns pass
+    through, unless they are named like a new one.
     """
     outcomes = pages.select(url_host("url").alias("host"), is_bad.alias("is_bad"))
     known = spare_name(pages, "reputation")

@@ -1,5 +1,7 @@
 """The notices and tags here are made up for the tests."""
 
+import random
+
 import pytest
 
 from sparecast.llm import queries
@@ -40,6 +42,21 @@ def test_precedence_and_parentheses(tokens, expression, restriction):
     assert (terms.expression, terms.restriction) == (expression, pytest.approx(restriction))
 
 
+def test_random_expressions_score_as_their_trees_do():
+    draw, scores = random.Random(0), {"MIT": 0.1, "MPL-2.0": 0.4, "AGPL-3.0": 0.7, "GPL-2.0 WITH Font-exception": 0.45}
+
+    def tree(depth, parent):
+        if depth == 0 or draw.random() < 0.2:
+            return draw.choice(list(scores.items()))
+        operator = draw.choice(["AND", "OR"])
+        texts, restrictions = zip(tree(depth - 1, operator), tree(depth - 1, operator), strict=True)
+        text, bracketed = f" {operator} ".join(texts), (operator, parent) == ("OR", "AND") or draw.random() < 0.2
+        return f"( {text} )" if bracketed else text, (max if operator == "AND" else min)(restrictions)
+
+    for text, restriction in (tree(4, None) for _ in range(300)):
+        assert evaluate(text.split()).restriction == pytest.approx(restriction)
+
+
 @pytest.mark.parametrize("tokens", ["", "MIT OR", "AND MIT", "( MIT", "( )", "MIT AND OR ISC", "( MIT ISC )"])
 def test_malformed_expressions(tokens):
     assert evaluate(tokens.split()) is None

@@ -1,8 +1,6 @@
 import re
 from collections import Counter
 
-import pytest
-
 from sparecast.llm import queries
 from sparecast.llm.line_dedup import dedup_lines
 from tests.builders import by_key, tuples

@@ -39,7 +39,7 @@ def test_a_version_copies_its_path_and_shares_all_other_nodes():
 
 @pytest.mark.parametrize("block_levels", [1, 2, 3])
 def test_proofs_and_versions_equal_those_of_trees_built_anew(spark, many_partitions, block_levels):
-    sizes = {"hot": 257, "": 16, None: 17, "é": 2, "￿": 1, "\U0001d518": 33, **{f"s{n}": 1 for n in range(12)}}
+    sizes = {"hot": 257, "": 16, None: 17, "é": 2, "\uffff": 1, "\U0001d518": 33, **{f"s{n}": 1 for n in range(12)}}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     rows = [(n * 37 % 1009 - 9, source, "en", n, f"{'a' * (n % 3)} {n}") for n, source in enumerate(sources)]
     assert_as_if_rebuilt(spark, rows, block_levels)

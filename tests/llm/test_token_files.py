@@ -20,7 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, read_rows, untidy_doc
 
 END = 1
 # Made-up pieces of text that a cut between words could get wrong.
-PIECES = [*"as.,'^ İΣé́\xa0\x1f\x85\n\x0b7中", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "ᄀ", "ᅡ"]
+PIECES = [*"as.,'^ İΣé\u0301\xa0\x1f\x85\n\x0b7中", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "\u1100", "\u1161"]
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +107,7 @@ def test_documents_and_spans_come_back_from_many_shards(spark, tmp_path, tokeniz
     starts, stream = accumulate(map(len, lists), initial=0), list(chain(*lists))
     assert tuples(files.documents()) == [(n, next(starts), len(ids), packed(ids)) for n, ids in enumerate(lists)]
 
-    spans = sorted([(-5, 3), (0, 2**62), (len(stream) - 1, len(stream) + 9), *((n, n + 700) for n in range(0, 9000, 97))])
+    spans = sorted([(-5, 3), (0, 2**62), (len(stream) - 1, 2**40), *((n, n + 700) for n in range(0, 9000, 97))])
     nothing = [(4, 4), (9, 2), (-9, 0), (len(stream), 2**62), (None, 5), (5, None)]
     found = files.spans(local_frame(spark, spans * 2 + nothing, "start long, stop long"))
     assert tuples(found) == [(start, stop, packed(stream[max(start, 0) : stop])) for start, stop in spans]

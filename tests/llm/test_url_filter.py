@@ -1,6 +1,7 @@
 """All hosts and pages here are made up for the tests."""
 
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -62,6 +63,43 @@ def test_shrinking_recovers_the_prior_and_beats_raw_rates(spark):
     assert np.mean(bounds <= rates) == pytest.approx(0.95, abs=0.025)
 
 
+def test_posteriors_equal_a_plain_walk_through_the_three_levels(spark, monkeypatch):
+    strength, random = 7.0, np.random.default_rng(1)
+    monkeypatch.setattr(url_filter, "_prior_strength", lambda *_: strength)
+    counts = {path: random.integers(0, 9, 2) for path in product(["org", "test"], "abc", "xy")}
+
+    def passed_up(path):
+        bad, pages = evidence(path)
+        return np.array([bad, pages]) * (strength + 1) / (strength + pages)
+
+    def evidence(path):
+        if path in counts:
+            return np.array([counts[path][0], counts[path].sum()])
+        return sum(map(passed_up, {host[: len(path) + 1] for host in counts if host[: len(path)] == path}))
+
+    def posterior(path):
+        if not path:
+            return evidence(path) + [0.5, 1]
+        others = posterior(path[:-1]) - passed_up(path)
+        return evidence(path) + others * strength / (strength + others[1] + 1)
+
+    hosts = {".".join(path[::-1]): path for path in counts}
+    found = host_reputation(outcomes(spark, {host: counts[path].tolist() for host, path in hosts.items()}))
+    expected = {host: np.divide(*posterior(path)) for host, path in hosts.items()}
+    assert column(found, "bad_rate", key="host") == pytest.approx(expected)
+
+
+def test_the_query_blocks_a_planted_host_even_with_very_long_urls_and_pages(spark, tmp_path):
+    junk, plain = "<p>buy### now$$$</p>", "<p>plain words</p>"
+    pages = [(f"https://h{n % 4}.fine.test/{n}", plain) for n in range(40)] + [("https://spam.test/", junk)] * 20
+    pages += [(f"https://spam.test/{'a/' * 200_000}", junk * 50_000)]
+    pages += [(f"https://{'a.' * 50_000}fine.test", "<" * 10**6)]
+    rows = [(page_id, *page) for page_id, page in enumerate(pages)]
+    local_frame(spark, rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert tuples(blocked.select("host", "rule")) == [("spam.test", None)] * 21
+
+
 def test_registered_domains(spark):
     domains = {
         "a.b.example.org": "example.org",
