@@ -113,11 +113,21 @@ def _connected(links: DataFrame) -> DataFrame:
     links = materialize(links.selectExpr("node AS a", "value AS b").distinct())
     regions = links.selectExpr("a AS node", "a AS region").distinct()
     while not (links := links.where("a <> b")).isEmpty():
-        moves = materialize(links.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")))
-        regions = _moved(regions, "region", moves)
+        moves = _followed_through(links.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("new")))
+        regions = materialize(_moved(regions, "region", moves))
         ends = _moved(_moved(links, "a", moves), "b", moves)
         links = materialize(ends.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-    return materialize(regions)
+    return regions
+
+
+def _followed_through(moves: DataFrame) -> DataFrame:
+    """Let every move skip to where its target moves, until no target moves on. A chain halves with each pass."""
+    while True:
+        moves = materialize(moves)
+        jumped = _moved(moves.selectExpr("old AS start", "new AS target", "new AS beyond"), "beyond", moves)
+        if jumped.where("beyond <> target").isEmpty():
+            return moves
+        moves = jumped.selectExpr("start AS old", "beyond AS new")
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
