@@ -100,7 +100,10 @@ def refresh_demand(planning: Planning, table: DemandTable, entered_through: date
     else:
         notes["load"] += 1
         entries = _entries(changes, planning.lines, table.journal)
-        table.journal.append(entries.withColumn("load", F.lit(notes["load"])), notes)
+        table.journal.append(entries.withColumn("load", F.lit(notes["load"])).sortWithinPartitions(_DOCUMENT), notes)
+    if table.journal.is_fragmented():
+        # Headers apart from items, and both in order of id, so that the reads of a refresh can skip most of the files.
+        table.journal.compact(lambda entries: entries.orderBy(F.isnull("item_id"), *_DOCUMENT))
     return _post(table)
 
 

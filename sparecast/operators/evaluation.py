@@ -27,8 +27,8 @@ WINNER_COLUMNS = ("item_id", "model", "actual_total", "forecast_total", "abs_err
 
 def monthly_forecasts(backtest: DataFrame, test_months: Sequence[date], keep: Sequence[str] = ()) -> DataFrame:
     """Spell a backtest out as one row per item, month and model."""
-    months = backtest.selectExpr("item_id", "model", "forecast", *keep, "posexplode_outer(actual) AS (position, actual)")
-    return months.select(
+    rows = backtest.selectExpr("item_id", "model", "forecast", *keep, "posexplode_outer(actual) AS (position, actual)")
+    return rows.select(
         "item_id",
         month_at("position", test_months).alias("month"),
         "model",

@@ -49,7 +49,7 @@ _CUSTOMER_PLACES = range(1, MAIN_CUSTOMERS + 1)
 
 
 def sales_facts(totals: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per item in the `document_totals`: its `series`, its figures of the last 24 months, and its main parties in those.
+    """Per item in the `document_totals`: its `series`, and its figures and main parties of the last 24 months.
 
     Every aggregate, window and join here is by item, so none shuffles a table that is bucketed by item.
     """
@@ -78,7 +78,7 @@ def item_master(
     """Join the `sales_facts` and the other per-item results to the planned items, which bring attributes and stock.
 
     An item without activity gets 0 for counts, quantities and shares; its durations, prices and names stay
-    null. Every input but the names of the `sellers` is reduced to item grain, so no join by item is skewed or adds rows.
+    null. Every input but `sellers` is reduced to item grain, so no join by item is skewed or adds rows.
     """
     attributes = [*ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS]
     buying = [

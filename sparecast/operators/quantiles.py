@@ -27,7 +27,7 @@ _STEPS_PER_BRACKET = 5
 
 @dataclass(frozen=True)
 class Selection:
-    """A pass cuts each bracket into `steps` of equal rank. No task sorts more than `most_rows` values for a quantile."""
+    """A pass cuts each bracket into `steps` of equal rank. At most `most_rows` values are sorted per quantile."""
 
     steps: int = 1000
     most_rows: int = 50_000
@@ -107,7 +107,7 @@ def _tallied(
     of_inside: Mapping[str, str],
     beside: Sequence[Column] = (),
 ) -> DataFrame:
-    """One pass. Per bracket: the number of values up to its low end, and the named aggregates of those strictly inside."""
+    """One pass. Per bracket: the number of values up to its low end, and aggregates of those strictly inside."""
     aggregates = [f"first({name}) AS {name}" for name in brackets.columns if name not in by]
     for i in targets:
         aggregates.append(f"count_if(value <= _low_{i}) AS _below_{i}")

@@ -34,8 +34,8 @@ def rank_all(df: DataFrame, order: Order, running_sum: str | None = None) -> Dat
     """
     amount = F.coalesce(running_sum, F.lit(0)) if running_sum else F.lit(0)
     kind = "bigint" if isinstance(df.select(amount).schema[0].dataType, IntegralType) else "double"
-    positions = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id(), "_amount": amount.cast(kind)}
-    ranges = materialize(df.orderBy(*order).withColumns(positions))
+    positions = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ranges = materialize(df.orderBy(*order).withColumns(positions | {"_amount": amount.cast(kind)}))
     totals = sorted(ranges.groupBy("_range").agg(F.min("_row"), F.count("*"), F.sum("_amount")).collect())
     starts, rows, grand_total = [], 0, 0
     for number, first_row, count, total in totals:

@@ -143,8 +143,8 @@ class StoredTable:
             dealt = rows.withColumn(layout.name, F.expr(layout.expression)).hint("rebalance", layout.name)
             dealt.write.partitionBy(layout.name).parquet(target.location)
             written = [f"{target.name}/{name}" for name in target.names() if name.startswith(f"{layout.name}=")]
-        manifest = {"schema": rows.schema.jsonValue(), "layout": layout, "folders": kept + written, "notes": notes or {}}
-        commit_version(target, manifest)
+        manifest = {"schema": rows.schema.jsonValue(), "layout": layout, "folders": kept + written}
+        commit_version(target, manifest | {"notes": notes or {}})
 
 
 def _stored_layout(version: Version | None) -> _Layout | None:

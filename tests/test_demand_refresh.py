@@ -73,7 +73,8 @@ def test_a_cancelled_invoice_and_credit_note_are_taken_back_once(table, extract,
     ]
 
 
-def test_a_document_may_vanish_return_with_other_lines_and_move_to_another_month(table, extract):
+def test_a_document_may_vanish_return_with_other_lines_and_move_to_another_month(table, extract, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 2)
     corrected = [{"doc_id": 9_000, "qty": 7, "item_id": "b"}]
     for planning in (
         extract(lines=[]),
