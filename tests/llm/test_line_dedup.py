@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import pytest
+
 from sparecast.llm import queries
 from sparecast.llm.line_dedup import dedup_lines
 from tests.builders import by_key, tuples
@@ -21,30 +23,33 @@ def plainly_deduplicated(texts):
     ]
 
 
-def test_equals_comparing_all_lines_and_runs_no_python(spark, written_plans):
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_equals_comparing_all_lines_and_runs_python_only_if_asked(spark, written_plans, use_numpy):
     originals = [prose(seed, 20 + 5 * seed) for seed in range(8)]
     # Each line of the drift is near the one before, but its ends have little in common.
     drift = [prose(50, 60)]
     for step in range(12):
         drift.append(edited(drift[-1], step, 2))
     texts = ["\n".join(edited(line, doc, doc % 5) for line in originals) for doc in range(12)]
-    texts += [*drift[::-1], *ODD_TEXTS, "short\n\n short\r\nshort!\n", f"{prose(60, 9)}\n" * 3, "x" * 50_000, "x" * 9]
+    texts += [*drift[::-1], *ODD_TEXTS, "a\0"]
+    texts += ["short\n\n short\r\nshort!\n", f"{prose(60, 9)}\n" * 3, "x" * 50_000, "x" * 9]
 
-    result = dedup_lines(documents(spark, texts))
+    result = dedup_lines(documents(spark, texts), use_numpy=use_numpy)
     rows = by_key(result, "doc_id")
     assert [rows[doc].text for doc in range(len(texts))] == plainly_deduplicated(texts)
     assert [rows[doc].n_removed for doc in range(12, 25)] == [0] + [1] * 12
     assert rows[len(texts) - 4][1:] == ("short\n\nshort!\n", 3, 1)
     plans = "".join([*written_plans, result._jdf.queryExecution().executedPlan().toString()])
-    assert not re.search("Python|Pandas|Arrow", plans)
+    assert bool(re.search("Python|Pandas|Arrow", plans)) == use_numpy
     assert not re.search("Cartesian|NestedLoop", plans)
 
 
-def test_finds_nearly_all_pairs_right_at_the_threshold(spark):
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_finds_nearly_all_pairs_right_at_the_threshold(spark, use_numpy):
     # Of 107 characters, the first 87 hold 80 of the 100 shingles.
     lines = [prose(seed, 40).replace(" ", "_")[:107] for seed in range(1500)]
     docs = documents(spark, [f"{line}\n{line[:87]}" for line in lines])
-    removed = dedup_lines(docs).groupBy().sum("n_removed")
+    removed = dedup_lines(docs, use_numpy=use_numpy).groupBy().sum("n_removed")
     assert 0.99 * len(lines) <= removed.first()[0] <= len(lines)
 
 
