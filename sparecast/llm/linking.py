@@ -44,7 +44,8 @@ def similarity_classes(
         raise ConfigurationError("The similarity threshold must be above 0 and at most 1")
     threshold -= _ROUNDING
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
-    members = stored(buckets.join(lookup(hubs.where("members > 1")), "bucket"))
+    # Without a shuffle in between, the few files of the lookup would also be the few tasks that count all buckets.
+    members = stored(buckets.join(lookup(hubs.where("members > 1").hint("rebalance")), "bucket"))
     contents = stored(contents_of(lookup(members.select("node").distinct())))
 
     def verified(pairs: DataFrame) -> DataFrame:
