@@ -42,6 +42,7 @@ REVIEW_FIELDS = {
 }
 
 _PURCHASE_TERMS = ("last_purchase_date", "last_purchase_price", "min_order_qty")
+_OWN_COLUMNS = (*ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS)
 _SALES_FIGURES = ("units_24m", "annual_units", "net_invoices", "customers", "sales_per_month")
 _PURCHASE_FIGURES = ("net_purchases", "suppliers", "purchases_per_month")
 _SELLER_PLACES = range(1, MAIN_SELLERS + 1)
@@ -64,37 +65,30 @@ def sales_facts(totals: DataFrame, calendar: Calendar) -> DataFrame:
     return join_by_item(months.select("item_id", "series"), *facts)
 
 
-def item_master(
-    items: DataFrame,
-    months: Sequence[date],
-    *,
-    prices: DataFrame,
-    sales: DataFrame,
-    sellers: DataFrame,
-    purchases: DataFrame,
-    lead_times: DataFrame,
-    order_sizes: DataFrame,
+def supply_facts(
+    items: DataFrame, *, prices: DataFrame, purchases: DataFrame, lead_times: DataFrame, order_sizes: DataFrame
 ) -> DataFrame:
-    """Join the `sales_facts` and the other per-item results to the planned items, which bring attributes and stock.
-
-    An item without activity gets 0 for counts, quantities and shares; its durations, prices and names stay
-    null. Every input but `sellers` is reduced to item grain, so no join by item is skewed or adds rows.
-    """
-    attributes = [*ITEM_ATTRIBUTES, *_PURCHASE_TERMS, "warehouse", *STOCK_QUANTITIES, *STOCK_LIMITS]
-    buying = [
+    """The planned items' attributes and stock, with their prices and how they are bought."""
+    return join_by_item(
+        items.select("item_id", *_OWN_COLUMNS),
+        prices,
         purchases.select("item_id", *_PURCHASE_FIGURES, "months_between_purchases"),
         lead_times,
         order_sizes.select("item_id", "mean_order_qty"),
-    ]
-    master = join_by_item(items.select("item_id", *attributes), prices, _with_seller_labels(sales, sellers), *buying)
-    master = master.select(
-        "item_id",
-        *attributes,
-        "series",
-        *prices.columns[1:],
-        *_SALES_FIGURES,
-        "last_sale_date",
-        *(name for fact in buying for name in fact.columns[1:]),
+    )
+
+
+def item_master(supply: DataFrame, sales: DataFrame, sellers: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Join the `sales_facts` to the `supply_facts`, and name the main sellers.
+
+    An item without activity gets 0 for counts, quantities and shares; its durations, prices and names stay
+    null. All facts are already reduced to item grain, so no join by item is skewed or adds rows.
+    """
+    prices = [name for name in supply.columns if name.startswith("price_")]
+    leading = ["item_id", *_OWN_COLUMNS, "series", *prices, *_SALES_FIGURES, "last_sale_date"]
+    master = join_by_item(supply, _with_seller_labels(sales, sellers)).selectExpr(
+        *leading,
+        *(name for name in supply.columns if name not in leading),
         *(f"seller_{place}{figure}" for place in _SELLER_PLACES for figure in ("", "_share")),
         *(f"customer_{place}" for place in _CUSTOMER_PLACES),
     )

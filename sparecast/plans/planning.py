@@ -127,16 +127,9 @@ class Planning:
         return policy.with_advice(self.with_buying_terms(self.planned_sales()), self.settings.policy)
 
     def item_master(self) -> DataFrame:
-        """The item master, with each item's demand `series`. Stores the sales and the order lines now."""
-        by_item, buying = concurrently(self.erp.spark, [self.sales_by_item, self._purchase_facts])
-        items = master.item_master(
-            catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups")),
-            self.calendar.months,
-            prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
-            sales=by_item.per_key(lambda totals: master.sales_facts(totals, self.calendar)),
-            sellers=self.erp.table("sellers"),
-            **buying,
-        )
+        """The item master, with each item's demand `series`. Computes its sales and its supply now, side by side."""
+        sold, supply = concurrently(self.erp.spark, [self._sales_facts, self._supply_facts])
+        items = master.item_master(supply, sold, self.erp.table("sellers"), self.calendar.months)
         return items.select("*", *demand.year_columns(self.calendar.months))
 
     def sales_by_item(self) -> BucketedTable:
@@ -148,13 +141,19 @@ class Planning:
             reduce=lambda lines, lane: sales.document_totals(lines, lane, *sales.SELLER, *sales.CUSTOMER),
         )
 
-    def _purchase_facts(self) -> dict[str, DataFrame]:
+    def _sales_facts(self) -> DataFrame:
+        return self.sales_by_item().per_key(lambda totals: master.sales_facts(totals, self.calendar))
+
+    def _supply_facts(self) -> DataFrame:
         ordered = materialize(self.ordered())
-        return {
-            "purchases": purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
-            "lead_times": self.lead_times(ordered),
-            "order_sizes": purchasing.purchase_order_sizes(ordered, *self.calendar.window),
-        }
+        facts = master.supply_facts(
+            catalogue.with_group_names(self.planned_items(), self.erp.table("article_groups")),
+            prices=catalogue.price_columns(self.erp.table("list_prices"), self.settings.scope.price_lists),
+            purchases=purchasing.purchase_metrics(self.recent_ledger(PURCHASES)),
+            lead_times=self.lead_times(ordered),
+            order_sizes=purchasing.purchase_order_sizes(ordered, *self.calendar.window),
+        )
+        return materialize(facts)
 
     def eligibility(self, figures: Sequence[str] = ()) -> DataFrame:
         """The `planned_history` with `eligible` and `reason`."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparecast.frames import lookup_table, union_all
-from sparecast.scratch import scratch_location
+from sparecast.frames import concurrently, lookup_table, union_all
+from sparecast.scratch import materialize, scratch_location
 
 _ROWS_PER_BUCKET = 5_000_000
 _MOST_BUCKETS = 100_000
@@ -26,12 +27,17 @@ class BucketedTable:
     hot: DataFrame | None
 
     def per_key(self, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply a summary in which no key depends on another.
+        """Materialize a summary in which no key depends on another.
 
-        For the ordinary keys it runs bucket by bucket without a shuffle. For the hot ones Spark plans it as usual, with
-        aggregates and limits that start in each task.
+        For the ordinary keys it runs bucket by bucket without a shuffle. For the hot ones Spark meanwhile plans it
+        as usual, with aggregates and limits that start in each task.
         """
-        return union_all(summarize(rows) for rows in (self.ordinary, self.hot) if rows is not None)
+
+        def computed(rows: DataFrame) -> DataFrame:
+            return materialize(summarize(rows))
+
+        parts = [partial(computed, rows) for rows in (self.ordinary, self.hot) if rows is not None]
+        return union_all(concurrently(self.ordinary.sparkSession, parts))
 
 
 @dataclass(frozen=True)

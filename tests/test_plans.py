@@ -105,12 +105,10 @@ def test_the_item_masters_sales_need_no_shuffle_once_bucketed_and_the_hot_item_i
     assert not spark.catalog.listTables()
 
 
-def test_the_item_master_joins_each_kind_of_line_to_its_headers_once(spark, awkward_dir, explained, executed_plans):
-    items = plan(spark, awkward_dir, DEFAULTS).item_master()
-    assert len(re.findall(r"ReadSchema: struct<doc_id[^>]*item_id", executed_plans())) == 2
-    items.collect()
-    # Sales and order lines have been stored, which leaves purchases and receipts.
-    assert len(re.findall(r"FileScan parquet \[doc_id[^\]]*(item_id|base_type)", explained(items))) == 2
+def test_the_item_master_joins_each_kind_of_line_to_its_headers_once(spark, awkward_dir, executed_plans):
+    plan(spark, awkward_dir, DEFAULTS).item_master().collect()
+    # Sales, purchases, orders and receipts.
+    assert len(re.findall(r"ReadSchema: struct<doc_id[^>]*(item_id|base_type)", executed_plans())) == 4
 
 
 class TestAKeyWithAThirdOfAllRows:
