@@ -19,6 +19,7 @@ from sparecast.llm.texts import spare_name, whole_text
 from sparecast.llm.vocabulary import read_ranks
 
 _REMNANT_SHARE = 0.2
+_BOILERPLATE_CHARS = 400
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,15 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one. `n_chars` follows the text.
 
-    A document goes if it loses all its lines, or four fifths of its characters: what remains of a near copy is only its
-    edited lines, which no later stage could recognise. Null and blank texts have no line to lose, and stay. Of rows
-    equal in id and text, one stays.
+    A document goes if it loses all its lines. It also goes if it loses four fifths of its characters, and more than the
+    400 that a header and footer may have: what remains of a near copy is only its edited lines, which no later stage
+    could recognise. Null and blank texts have no line to lose, and stay. Of rows equal in id and text, one stays.
     """
     hidden = {name: spare_name(docs, name.lower()) for name in docs.columns if name.lower() in ("n_lines", "n_removed")}
     before = spare_name(docs, "chars_before")
-    shortened = dedup_lines(docs.withColumnsRenamed(hidden).withColumn(before, F.length("text"))).where(
-        f"n_removed = 0 OR n_removed < n_lines AND length(text) > {_REMNANT_SHARE} * {before}"
-    )
+    is_remnant = f"length(text) <= {_REMNANT_SHARE} * {before} AND {before} - length(text) > {_BOILERPLATE_CHARS}"
+    shortened = dedup_lines(docs.withColumnsRenamed(hidden).withColumn(before, F.length("text")))
+    shortened = shortened.where(f"n_removed = 0 OR n_removed < n_lines AND NOT ({is_remnant})")
     if "n_chars" in docs.columns:
         shortened = shortened.withColumn("n_chars", F.expr("if(n_removed > 0, length(text), n_chars)"))
     return shortened.drop(before, "n_lines", "n_removed").toDF(*docs.columns)

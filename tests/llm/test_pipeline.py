@@ -48,11 +48,12 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, folder, ranks):
 
 def test_a_whole_run_leaves_no_stub_of_an_edited_copy_and_keeps_a_very_long_text(spark, folder):
     article, long = "\n".join(prose(seed, 12) for seed in range(30)), prose(50, 40_000)
-    texts = [article, edited(article, 1, 3), article, "", long, f"{prose(60, 40)}\n{prose(0, 12)}"]
+    texts = [article, edited(article, 1, 3), article, "", long]
+    texts += [f"{prose(60, 40)}\n{prose(0, 12)}", f"hi\n{prose(0, 12)}"]
     rows = [(doc_id, text, "xx", "s", len(text)) for doc_id, text in enumerate(texts)]
     local_frame(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder).select("doc_id", "lossless")
-    assert sorted(result.collect()) == [(0, True), (4, True), (5, True)]
+    assert sorted(result.collect()) == [(0, True), (4, True), (5, True), (6, True)]
 
 
 def test_an_empty_corpus(spark, folder):
