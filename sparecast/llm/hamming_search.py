@@ -4,25 +4,33 @@ Codes are cut into m segments of 16 bits, with one hash table for each. Two code
 differ in at most r bits in one of the first j + 1 segments, or in fewer in another. So probing the tables in turn, at
 growing radii, covers one more bit of distance with each step, and a query ends once its kth distance is covered.
 
-Rows are dealt by id into shards, and queries into blocks. A task searches one shard for one block, so its memory is
-bounded, and a code that many rows share is spread evenly.
+There is one index for all queries. Each table is cut into cells by the leading bits of its values, and a crowded cell
+into several shards. A pass sends the open queries to the cells within their radius, and merges what they find there.
+The kth distance over all shards then bounds the next pass, or ends the query. So a row is held once per segment,
+however many queries there are, and a task holds one shard while its queries stream past.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError
-from sparecast.llm.arrays import offsets, ranges
-from sparecast.llm.storage import stored
+from sparecast.llm.segment_table import SEGMENT_BITS, SegmentTable, flips
+from sparecast.llm.storage import lookup, stored
+from sparecast.operators.ranking import top_per_group
 
-_SEGMENT_BITS = 16
-_QUERIES_AT_ONCE = 16
+# The radii of each pass. The smallest cost too little for a pass each, and few queries get as far as the largest.
+_PASSES = [range(*ends) for ends in pairwise([0, 3, 4, 5, 7, SEGMENT_BITS + 1])]
+_CELL = ["segment", "cell"]
+_SHARD = [*_CELL, "lane"]
 
 
 def sign_code(vector: Column) -> Column:
@@ -36,9 +44,7 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(F.transform(starts, byte_at), "")))
 
 
-def nearest_codes(
-    rows: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 1 << 18, block_queries: int = 512
-) -> DataFrame:
+def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 1 << 17) -> DataFrame:
     """The `k` rows nearest to each query: (query_id, rank, id, distance), ranked from 1, with ties to the smaller id.
 
     Both inputs have a long `id` and a binary `code`; other columns are ignored. A query that is also a row finds
@@ -46,76 +52,107 @@ def nearest_codes(
     codes are filled up with zeros. Codes of any length are compared whole. With fewer than `k` rows, all are
     returned, so no rows or no queries give an empty result.
     """
-    if min(k, shard_rows, block_queries) < 1:
-        raise ConfigurationError("k and the sizes of shards and blocks must be at least 1")
-    (rows, shards, row_bytes), (queries, blocks, query_bytes) = _parts(rows, shard_rows), _parts(queries, block_queries)
-    segments = max(math.ceil(max(row_bytes, query_bytes) / 2), 1)
-
-    def search(shard, block):
-        shard = shard.sort_by("id")
-        index = _MultiIndex(_segments(shard, segments))
-        found, distances = index.search(_segments(block, segments), min(k, len(shard)))
-        return pa.table(
-            {
-                "query_id": np.repeat(block["id"].to_numpy(), found.shape[1]),
-                "id": shard["id"].to_numpy()[found.reshape(-1)],
-                "distance": distances.reshape(-1).astype(np.int32),
-            }
-        )
-
-    shard_tiles = rows.selectExpr("*", "part AS shard", f"explode(sequence(0L, {blocks - 1})) AS block")
-    query_tiles = queries.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard", "part AS block")
-    tiles = shard_tiles.groupBy("shard", "block").cogroup(query_tiles.groupBy("shard", "block"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    nearest = tiles.applyInArrow(search, "query_id long, id long, distance int")
-    return nearest.select("query_id", rank.alias("rank"), "id", "distance").where(F.col("rank") <= k)
-
-
-def _parts(codes: DataFrame, part_rows: int) -> tuple[DataFrame, int, int]:
-    """Deal codes into parts. Also gives the number of parts and the length of the longest code."""
+    if min(k, shard_rows) < 1:
+        raise ConfigurationError("k and the size of shards must be at least 1")
+    rows, queries = _tidy(rows), _tidy(queries)
+    longest = rows.union(queries).agg(F.max(F.length("code"))).first()[0]
+    segments = math.ceil((longest or 1) / 2)
+    padded = F.expr(f"rpad(code, {2 * segments}, X'00')")
+    rows, queries = rows.withColumn("code", padded), queries.withColumn("code", padded)
+
+    # Ties go to the smaller id, so no query can ever get more than the first k rows of one code.
+    index = _MultiIndex.of(top_per_group(rows, ["code"], ["id"], k).drop("place"), segments, shard_rows)
+    nearest = index.search(queries.select("code").distinct(), k)
+    found = queries.withColumnRenamed("id", "query_id").join(nearest, "code")
+    return found.selectExpr("query_id", "place AS rank", "id", "distance")
+
+
+def _tidy(codes: DataFrame) -> DataFrame:
     usable = codes.where("id IS NOT NULL AND code IS NOT NULL").selectExpr("bigint(id) AS id", "code")
-    table = stored(usable.groupBy("id").agg(F.min("code").alias("code")))
-    count, longest = table.selectExpr("count(*)", "coalesce(max(length(code)), 0)").first()
-    parts = max(math.ceil(count / part_rows), 1)
-    return table.selectExpr("*", f"pmod(xxhash64(id), {parts}) AS part"), parts, longest
-
-
-def _segments(table: pa.Table, count: int) -> np.ndarray:
-    filled = b"".join(code.ljust(2 * count, b"\0") for code in table["code"].to_numpy())
-    return np.frombuffer(filled, np.uint16).reshape(-1, count)
+    return stored(usable.groupBy("id").agg(F.min("code").alias("code")))
 
 
+@dataclass(frozen=True)
 class _MultiIndex:
-    def __init__(self, codes: np.ndarray) -> None:
-        self._segments = codes.T.copy()
-        self._rows = [np.argsort(segment, kind="stable") for segment in self._segments]
-        self._starts = [offsets(np.bincount(segment, minlength=1 << _SEGMENT_BITS)) for segment in self._segments]
-        weights = np.bitwise_count(np.arange(1 << _SEGMENT_BITS))
-        self._flips = [np.flatnonzero(weights == radius) for radius in range(_SEGMENT_BITS + 1)]
-
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of each query's `k` nearest rows, and their distances."""
-        best = np.zeros((len(queries), k), np.int64)
-        for start in range(0, len(queries) if k else 0, _QUERIES_AT_ONCE):
-            best[start : start + _QUERIES_AT_ONCE] = self._grow_radii(queries[start : start + _QUERIES_AT_ONCE], k)
-        return best & 0xFFFFFFFF, best >> 32
-
-    def _grow_radii(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """Each query's best finds in ascending order, as the distance in the high half and the row in the low half."""
-        bits = len(self._segments) * _SEGMENT_BITS
-        best = np.tile((bits + 1 << 32) + np.arange(k), (len(queries), 1))
-        searching = np.arange(len(queries))
-        for covered in range(bits + 1):
-            radius, segment = divmod(covered, len(self._segments))
-            probes = queries[searching, segment, None] ^ self._flips[radius]
-            starts = self._starts[segment][probes]
-            sizes = self._starts[segment][probes + 1] - starts
-            rows = self._rows[segment][ranges(starts.reshape(-1), sizes.reshape(-1))]
-            for query, candidates in zip(searching, np.split(rows, np.cumsum(sizes.sum(axis=1))[:-1]), strict=True):
-                differing = np.bitwise_count(self._segments[:, candidates] ^ queries[query, :, None])
-                finds = differing.sum(axis=0, dtype=np.int64) << 32 | candidates
-                best[query] = np.union1d(best[query], finds[finds < best[query, -1]])[:k]
-            searching = searching[best[searching, -1] >> 32 > covered]
-            if not len(searching):
+    """Each row of `shards` has the `ids` and `codes` of one lane of a cell; `cells` has their numbers of `lanes`."""
+
+    shards: DataFrame
+    cells: DataFrame
+    size: int
+    segments: int
+    cell_bits: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, segments: int, shard_rows: int) -> _MultiIndex:
+        rows = stored(rows)
+        size = rows.count()
+        cell_bits = min((size // shard_rows).bit_length(), SEGMENT_BITS)
+        entries = _in_cells(rows, segments, cell_bits)
+        cells = lookup(entries.groupBy(_CELL).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS lanes")))
+        shards = (
+            entries.join(cells, _CELL)
+            .groupBy(*_CELL, F.expr("pmod(xxhash64(id), lanes) AS lane"))
+            .agg(F.expr("collect_list(struct(id, code)) AS members"))
+            .selectExpr(*_SHARD, "members.id AS ids", "members.code AS codes")
+        )
+        return cls(stored(shards), cells, size, segments, cell_bits)
+
+    def search(self, codes: DataFrame, k: int) -> DataFrame:
+        """The `id`, `distance` and `place` of the `k` rows nearest to each of the distinct codes."""
+        searching, best = codes.withColumn("bound", F.lit(None).cast("int")), None
+        for radii in _PASSES:
+            finds = self._probe(searching.fillna({"bound": self.segments * SEGMENT_BITS}), radii, k)
+            known = finds if best is None else finds.unionByName(best.drop("place"))
+            best = stored(top_per_group(known, ["code"], ["distance", "id"], k))
+            bounds = best.where(F.col("place") == min(k, self.size)).selectExpr("code", "distance AS bound")
+            covered = radii.stop * self.segments - 1
+            searching = stored(codes.join(bounds, "code", "left").where(f"bound IS NULL OR bound > {covered}"))
+            if not self.size or searching.isEmpty():
                 break
         return best
+
+    def _probe(self, searching: DataFrame, radii: range, k: int) -> DataFrame:
+        """Send the queries to the shards within reach, and sort each shard right before its visitors."""
+        segments, cell_bits = self.segments, self.cell_bits
+        masks = ",".join(str(mask) for radius in range(radii.stop) for mask in flips(cell_bits, radius))
+        visits = (
+            _in_cells(searching, segments, cell_bits)
+            .selectExpr("*", f"explode(CAST(split('{masks}', ',') AS array<int>)) AS mask")
+            .where(f"greatest(bit_count(mask), {radii.start}) * {segments} + segment <= bound")
+            .withColumn("cell", F.expr("cell ^ mask"))
+            .join(self.cells, _CELL)
+            .selectExpr(*_CELL, "explode(sequence(0L, lanes - 1)) AS lane", "code", "bound")
+        )
+        tasks = max(self.shards.count(), searching.sparkSession.sparkContext.defaultParallelism)
+        together = self.shards.unionByName(visits, allowMissingColumns=True).repartition(tasks, *_SHARD)
+        return together.sortWithinPartitions(*_SHARD, F.isnull("ids")).mapInArrow(
+            lambda batches: _finds(batches, segments, cell_bits, radii, k), "code binary, id long, distance int"
+        )
+
+
+def _in_cells(codes: DataFrame, segments: int, cell_bits: int) -> DataFrame:
+    value = "int(conv(hex(substring(code, 2 * segment + 1, 2)), 16, 10))"
+    per_segment = codes.selectExpr("*", f"explode(sequence(0, {segments - 1})) AS segment")
+    return per_segment.withColumn("cell", F.expr(f"shiftright({value}, {SEGMENT_BITS - cell_bits})"))
+
+
+def _finds(
+    batches: Iterator[pa.RecordBatch], segments: int, cell_bits: int, radii: range, k: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        is_shard = batch["ids"].is_valid().to_numpy(zero_copy_only=False)
+        shards = np.flatnonzero(is_shard)
+        for start, stop in pairwise(np.unique([0, *shards, *(shards + 1), len(batch)]).tolist()):
+            run = batch[start:stop]
+            if is_shard[start]:
+                ids, codes = run["ids"].flatten().to_numpy(), _segments(run["codes"].flatten(), segments)
+                table = SegmentTable(run["segment"][0].as_py(), cell_bits, ids, codes)
+                continue
+            queries, bounds = _segments(run["code"], segments), run["bound"].to_numpy()
+            for asking, ids, distances in table.search(queries, bounds, radii, k):
+                yield pa.record_batch({"code": run["code"].take(asking), "id": ids, "distance": distances})
+
+
+def _segments(codes: pa.Array, count: int) -> np.ndarray:
+    values = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), ">u2")
+    return np.ascontiguousarray(values.reshape(-1, count).T, np.uint16)

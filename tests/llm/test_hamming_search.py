@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sparecast.frames import local_frame
 from sparecast.llm import queries
 from sparecast.llm.hamming_search import nearest_codes, sign_code
+from sparecast.llm.segment_table import SegmentTable
 from tests.builders import tuples
 from tests.llm.corpora import read_rows
 
@@ -34,14 +35,35 @@ def test_recall_against_brute_force_is_complete(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("width", [1, 5, 16])
-def test_shards_and_blocks_with_many_ties_and_a_hot_code(spark, width):
+def test_several_shards_with_many_ties_and_a_hot_code(spark, width):
     draw = random.Random(width)
     rows = {row_id: b"\7" * width if row_id % 3 == 0 else draw.randbytes(width) for row_id in range(-50, 400)}
     table = codes(spark, rows.items())
-    found = nearest_codes(table, table.where("id % 10 = 0"), k=7, shard_rows=150, block_queries=20)
+    found = nearest_codes(table, table.where("id % 10 = 0"), k=7, shard_rows=150)
     assert tuples(found) == brute_force(rows, range(-50, 400, 10), 7)
 
 
+def test_a_hot_segment_value_is_split_and_near_queries_end_after_one_pass(spark, written_plans):
+    rows = {row_id: b"\7\7" + row_id.to_bytes(2) for row_id in range(600)}
+    table = codes(spark, rows.items())
+    found = nearest_codes(table, table.where("id % 20 = 0"), k=5, shard_rows=50)
+    assert tuples(found) == brute_force(rows, range(0, 600, 20), 5)
+    assert sum("MapInArrow" in plan for plan in written_plans) == 1
+
+
+@pytest.mark.parametrize("cell_bits", [0, 3, 16])
+def test_all_cells_and_radii_together_report_every_row_once(cell_bits):
+    rows, asked = np.split(np.random.default_rng(1).integers(2**16, size=(3, 34), dtype=np.uint16), [30], axis=1)
+    found = []
+    for segment, cells in enumerate(rows.astype(int) >> (16 - cell_bits)):
+        for members in (np.flatnonzero(cells == cell) for cell in set(cells)):
+            table = SegmentTable(segment, cell_bits, members, rows[:, members])
+            for finds in table.search(asked, np.full(4, 48), range(17), k=30):
+                found += zip(*finds, strict=True)
+    distances = np.bitwise_count(asked[:, :, None] ^ rows[:, None]).sum(axis=0)
+    assert sorted(found) == [(*pair, distance) for pair, distance in np.ndenumerate(distances)]
+
+
 def test_untidy_rows_fewer_rows_than_k_and_no_rows(spark):
     rows = [(1, b"\1"), (1, b"\1"), (1, b"\7"), (2, b"\xfe\xff"), (3, None), (None, b"\1"), (4, b"")]
     table = codes(spark, rows).selectExpr("*", "0 AS part", "0 AS distance")
