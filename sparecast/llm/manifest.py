@@ -12,28 +12,31 @@ nodes, which all edits have in common, are made all over the cluster and never m
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparecast.errors import ConfigurationError
+from sparecast.errors import ConfigurationError, NotStoredError
 from sparecast.functions.sql import quoted
 from sparecast.guards import require_columns
 from sparecast.llm import hash_tree
 from sparecast.llm.hash_tree import FAN_OUT, Node, Step
 from sparecast.llm.storage import lookup, stored
 from sparecast.operators.ranking import rank_all
+from sparecast.sources.folders import Folder
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _STEPS = "array<struct<left: string, right: string>>"
 _ROWS_PER_BATCH = 512
+_SUMMARY = "_summary.json"
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,42 @@ class Manifest:
     leaves: DataFrame
     paths: DataFrame
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Manifest:
+        """The manifest that `save` has put at `location`."""
+        if not (summary := Folder(spark, location).read_text(_SUMMARY)):
+            raise NotStoredError(f"{location} holds no complete manifest")
+        leaves, paths = (spark.read.parquet(f"{location}/{name}") for name in ("leaves", "paths"))
+        return cls(**json.loads(summary), leaves=leaves, paths=paths)
+
+    def save(self, location: str) -> None:
+        """Publish the manifest at a new `location`. Its root goes last, so a write that fails cannot be opened."""
+        self.leaves.write.parquet(f"{location}/leaves")
+        self.paths.write.parquet(f"{location}/paths")
+        summary = {"root": self.root, "fields": self.fields, "block_size": self.block_size}
+        Folder(self.leaves.sparkSession, location).write_text(_SUMMARY, json.dumps(summary))
+
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each `doc_id` in which a copy of the table departs from the manifest; no row if the copy is true.
+
+        Gives the number of the id's rows that are `missing` from the copy and of those that are `unexpected` in it. Its
+        `change` is 'removed' or 'added' if there are only the former or the latter, and else 'edited'. Repeated rows
+        count each time, null ids as one id, and columns that are no fields not at all. Only digests are shuffled.
+        """
+        require_columns(docs, ["doc_id", *self.fields], "documents")
+        digest = leaf_digest([F.col(quoted(name)) for name in self.fields])
+        present = docs.select(F.col("doc_id").cast("long"), digest.alias("digest"), F.lit(1).alias("surplus"))
+        change = "CASE WHEN unexpected = 0 THEN 'removed' WHEN missing = 0 THEN 'added' ELSE 'edited' END AS change"
+        return (
+            present.unionByName(self.leaves.selectExpr("doc_id", "digest", "-1 AS surplus"))
+            .groupBy("doc_id", "digest")
+            .agg(F.sum("surplus").alias("surplus"))
+            .where("surplus <> 0")
+            .groupBy("doc_id")
+            .agg(F.expr("sum(greatest(-surplus, 0)) AS missing"), F.expr("sum(greatest(surplus, 0)) AS unexpected"))
+            .selectExpr("doc_id", change, "missing", "unexpected")
+        )
+
     def proofs(self) -> DataFrame:
         """Every row's `doc_id`, `leaf`, `subroot` and `root`, and the `proof` by which `folded` gets from one to it."""
         return self._audit(self.leaves.withColumn("edited", F.lit(None).cast("string"))).drop("copies")

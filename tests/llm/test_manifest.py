@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from sparecast.errors import NotStoredError
 from sparecast.frames import local_frame
 from sparecast.llm import hash_tree
-from sparecast.llm.manifest import build_manifest, folded
+from sparecast.llm.manifest import Manifest, build_manifest, folded
+from tests.builders import tuples
 from tests.llm import plain_versions as plain
 from tests.llm.corpora import ODD_TEXTS
 
@@ -63,3 +65,25 @@ def test_a_proof_holds_only_for_its_own_leaf(spark):
     manifest = build_manifest(local_frame(spark, [(n, f"s{n % 2}", "en", 1, "a") for n in range(40)], SCHEMA))
     roots = manifest.proofs().select(folded("leaf", "proof"), folded(F.reverse("leaf"), "proof")).collect()
     assert len(roots) == 40 and all(own == manifest.root != forged for own, forged in roots)
+
+
+def test_a_published_manifest_proves_its_rows_and_finds_what_a_copy_has_changed(spark, tmp_path):
+    rows = [(n, "s", "en", 1, "a") for n in (1, 2, 3, 3)] + [(4, None, None, None, None), (None,) * 5]
+    docs = local_frame(spark, rows, SCHEMA).withColumns({"digest": F.lit("mine"), "surplus": F.lit("mine")})
+    with pytest.raises(NotStoredError):
+        Manifest.open(spark, str(tmp_path))
+    built = build_manifest(docs)
+    built.save(str(tmp_path))
+
+    manifest = Manifest.open(spark, str(tmp_path))
+    assert tuples(manifest.proofs().select("root", folded("leaf", "proof"))) == [(built.root, built.root)] * 6
+    assert manifest.differences(docs).isEmpty()
+    copy = [rows[0], rows[2], (4, None, None, None, ""), (5, "s", "en", 1, "a"), rows[-1], rows[-1]]
+    assert tuples(manifest.differences(local_frame(spark, copy, SCHEMA))) == [
+        (2, "removed", 1, 0),
+        (3, "removed", 1, 0),
+        (4, "edited", 1, 1),
+        (5, "added", 0, 1),
+        (None, "added", 0, 1),
+    ]
+    assert {row.change for row in manifest.differences(docs.limit(0)).collect()} == {"removed"}
