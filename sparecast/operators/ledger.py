@@ -57,12 +57,6 @@ def within_ranges(rows: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> Dat
     return rows.where(reduce(or_, wanted, F.lit(False)))
 
 
-def sales_of(lines: DataFrame, documents: DataFrame, start: date | None = None) -> DataFrame:
-    """The sales ledger of a batch of item lines, without an end date, reading only the headers that it can need."""
-    headers = within_ranges(documents, id_ranges(lines, SALES))
-    return signed_ledger(headers, lines, SALES, start).where("item_id IS NOT NULL")
-
-
 def signed_ledger(
     documents: DataFrame, lines: DataFrame, trade: Trade, start: date | None = None, end: date | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The list of items that must be bought urgently, kept current as sales and returns arrive."""
+"""The list of items that must be bought urgently, kept current as sales and returns arrive or are cancelled."""
 
 from __future__ import annotations
 
@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparecast.frames import broadcast_if_small
-from sparecast.functions.numbers import quantity_sum
-from sparecast.operators.ledger import sales_of
 from sparecast.operators.policy import URGENT_DECISIONS, with_purchase_decision, with_reorder_point
 from sparecast.operators.sales import units_sold
 from sparecast.plans import Planning
 from sparecast.scratch import materialize
 from sparecast.sources.tables import StoredTable
-from sparecast.streaming.batches import StreamOptions, for_each_batch, lacks_batch
+from sparecast.streaming.batches import StreamOptions, for_each_batch
+from sparecast.streaming.sales import SalesLog
 
 _FIXED_COLUMNS = ("item_id", "brand", "on_hand", "committed_qty", "on_order", "lead_days", "target_months")
 _ALERT_COLUMNS = ("item_id", "brand", "available", "reorder_point", "order_qty", "decision")
 
 
 class AlertLog:
-    """Net `sales` per item and day, whatever their date, and the `decisions` on items, of which the latest holds."""
+    """The log of `sales`, whatever their date, and the `decisions` on items, of which the latest holds."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.sales = StoredTable(spark, f"{location}/sales")
+        self.sales = SalesLog(spark, f"{location}/sales")
         self.decisions = StoredTable(spark, f"{location}/decisions")
 
     def read(self) -> DataFrame:
@@ -36,40 +35,40 @@ def start_reorder_alerts(lines: DataFrame, planning: Planning, log: AlertLog, op
     """Keep the purchase decisions in `log` current.
 
     Every start decides all items anew from the stored sales, since the run date, stock and policy may have changed.
-    After that, a batch writes decisions only for the items that it has lines of.
+    After that, a batch writes decisions only for the items whose sales it adds to or takes back.
     """
     policy = planning.settings.policy
-    options.require_own(log.sales)
+    options.require_own(log.sales.lines)
     items = materialize(planning.with_buying_terms(planning.planned_items()).select(*_FIXED_COLUMNS))
 
     def in_window(sales: DataFrame) -> DataFrame:
         return sales.where(F.col("doc_date").between(*planning.calendar.window)).select("item_id", "net_qty")
 
-    def decide(quantities: DataFrame, batch: int) -> DataFrame:
+    def decide(quantities: DataFrame) -> DataFrame:
         sold = items.join(broadcast_if_small(units_sold(quantities)), "item_id")
         decided = with_purchase_decision(with_reorder_point(sold, policy), policy)
-        return decided.selectExpr(*_ALERT_COLUMNS, "units_24m", f"{batch}L AS batch")
+        return decided.selectExpr(*_ALERT_COLUMNS, "units_24m", f"{sum(log.sales.position().values())}L AS step")
 
     def revise(arrived: DataFrame, batch: int) -> None:
-        if not lacks_batch(log.sales, batch):
+        log.sales.take_batch(arrived, batch, planning.erp, options)
+        if not log.sales.is_ahead_of(log.decisions):
             return
-        by_day = sales_of(arrived, planning.erp.table("erp_documents")).groupBy("item_id", "doc_date")
-        sales = materialize(by_day.agg(quantity_sum("net_qty").alias("net_qty")))
-        log.sales.append(sales, options.notes(batch))
-        quantities = in_window(sales)
+        moved = units_sold(in_window(log.sales.movements(log.decisions.notes())))
+        quantities = materialize(moved.withColumnRenamed("units_24m", "net_qty"))
         if log.decisions.exists():
             changed = broadcast_if_small(quantities.select("item_id").distinct())
             before = _latest(log.decisions.read().join(changed, "item_id", "left_semi"))
             quantities = quantities.unionByName(before.selectExpr("item_id", "units_24m AS net_qty"))
-        log.decisions.append(decide(quantities, batch), options.notes(batch))
+        log.decisions.append(decide(quantities), log.sales.position())
         if log.decisions.is_fragmented():
             log.decisions.compact(_latest)
 
     # This also completes a batch that was cut short after its sales had been stored.
-    if notes := log.sales.notes():
-        log.decisions.replace(decide(in_window(log.sales.read()), notes["batch"]), notes)
+    if log.sales.lines.exists():
+        log.sales.review(planning.erp)
+        log.decisions.replace(decide(in_window(log.sales.movements())), log.sales.position())
     return for_each_batch(lines, revise, options)
 
 
 def _latest(decisions: DataFrame) -> DataFrame:
-    return decisions.groupBy("item_id").agg(F.max_by(F.struct("*"), "batch").alias("latest")).select("latest.*")
+    return decisions.groupBy("item_id").agg(F.max_by(F.struct("*"), "step").alias("latest")).select("latest.*")

@@ -16,11 +16,20 @@ from sparecast.sources.tables import Notes, StoredTable
 class StreamOptions:
     """Where a job keeps its progress, and its pace.
 
-    With an `interval` such as "1 minute" it keeps running. Without, it works off what has arrived and ends.
+    With an `interval` such as "1 minute" it keeps running. Without, it works off what has arrived and ends. Jobs
+    on sales look for changes among all earlier headers when they start, and then once in `review_batches` batches.
     """
 
     checkpoint: str
     interval: str | None = None
+    review_batches: int = 60
+
+    def __post_init__(self) -> None:
+        if self.review_batches < 1:
+            raise ConfigurationError("Headers can be reviewed at most once per batch")
+
+    def is_review_due(self, batch: int) -> bool:
+        return batch % self.review_batches == 0
 
     def notes(self, batch: int) -> Notes:
         """What a table commits together with a batch's rows."""

@@ -1,4 +1,4 @@
-"""Net units per item and month, kept current as document lines arrive."""
+"""Net units per item and month, kept current as document lines arrive and their headers change."""
 
 from __future__ import annotations
 
@@ -10,24 +10,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparecast.functions.numbers import quantity_sum
 from sparecast.jobs.demand_refresh import calendar_notes
-from sparecast.operators.ledger import sales_of
 from sparecast.plans import Planning
 from sparecast.sources.tables import StoredTable
-from sparecast.streaming.batches import StreamOptions, for_each_batch, lacks_batch
+from sparecast.streaming.batches import StreamOptions, for_each_batch
+from sparecast.streaming.sales import SalesLog
 
 
 class DemandLog:
-    """Demand per item and month, stored as the `changes` that each batch brought, and added up when read.
+    """Demand per item and month, stored as the `changes` that the log of `sales` has gone through, and added up when read.
 
     A change that is dated after the run date carries that day as `due`, and counts once the run date has reached it.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.changes = StoredTable(spark, location)
+        self.sales = SalesLog(spark, f"{location}/sales")
+        self.changes = StoredTable(spark, f"{location}/changes")
 
     def read(self) -> DataFrame:
         """The `qty` and `line_count` per item and month, as of the run date of the stream's last start."""
-        return _summed(self._with_due_reached(self.changes.read()).where("due IS NULL"))
+        return _summed(self._with_due_reached(self.changes.read()).where("due IS NULL")).where("line_count > 0")
 
     def compact(self) -> None:
         """Add the stored changes up, so that reading stays quick."""
@@ -41,25 +42,36 @@ class DemandLog:
 def start_monthly_demand(
     lines: DataFrame, planning: Planning, log: DemandLog, options: StreamOptions
 ) -> StreamingQuery:
-    """Append each batch's totals to `log`. The run date may move on between starts, but not back."""
-    calendar, changes = planning.calendar, log.changes
-    options.require_own(changes)
+    """Keep `log` equal to the demand of the lines so far whose documents stand.
+
+    Lines count from the moment that their header is found, and are taken back once it is found cancelled. The run date
+    may move on between starts, but not back.
+    """
+    calendar, sales, changes = planning.calendar, log.sales, log.changes
+    options.require_own(sales.lines)
     dates = calendar_notes(calendar, changes)
     changes.annotate(dates)
 
-    def add(arrived: DataFrame, batch: int) -> None:
-        if lacks_batch(changes, batch):
-            sold = sales_of(arrived, planning.erp.table("erp_documents"), calendar.history_start).select(
+    def catch_up() -> None:
+        if sales.is_ahead_of(changes):
+            moved = sales.movements(changes.notes()).where(F.col("doc_date") >= calendar.history_start)
+            by_month = moved.select(
                 "item_id",
                 F.last_day("doc_date").alias("month"),
                 F.when(F.col("doc_date") > calendar.run_date, F.col("doc_date")).alias("due"),
                 F.col("net_qty").alias("qty"),
-                F.lit(1).alias("line_count"),
+                "line_count",
             )
-            changes.append(_summed(sold, "due"), options.notes(batch) | dates)
+            changes.append(_summed(by_month, "due"), sales.position() | dates)
         if changes.is_fragmented():
             log.compact()
 
+    def add(arrived: DataFrame, batch: int) -> None:
+        sales.take_batch(arrived, batch, planning.erp, options)
+        catch_up()
+
+    sales.review(planning.erp)
+    catch_up()
     return for_each_batch(lines, add, options)
 
 

@@ -77,10 +77,11 @@ def test_visit_log(spark, awkward_dir, tmp_path, feed, options):
     assert {row.reason for row in rejected.collect()} == {"missing_comment", "blank_comment"}
 
 
-def test_monthly_demand(spark, awkward_dir, tmp_path, feed, options, monkeypatch):
+@pytest.mark.parametrize("commits_before_crash", [1, 5])
+def test_monthly_demand(spark, awkward_dir, tmp_path, feed, options, monkeypatch, commits_before_crash):
     monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 1)
     planning, table = plan(spark, awkward_dir, DEFAULTS), DemandLog(spark, str(tmp_path / "demand"))
-    feed("erp_lines", lambda lines: start_monthly_demand(lines, planning, table, options))
+    feed("erp_lines", lambda lines: start_monthly_demand(lines, planning, table, options), commits_before_crash)
     assert_same_table(table.read(), run_sql(STATEMENTS["stream_monthly_demand"], awkward_dir))
 
 
