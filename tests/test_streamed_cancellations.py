@@ -9,6 +9,7 @@ import pytest
 
 from sparecast.errors import ConfigurationError
 from sparecast.queries.context import DEFAULTS, plan
+from sparecast.queries.incremental import stream_monthly_demand, stream_reorder_alerts
 from sparecast.sources.erp import Erp
 from sparecast.streaming.alerts import AlertLog, start_reorder_alerts
 from sparecast.streaming.batches import StreamOptions
@@ -110,3 +111,8 @@ def test_a_running_stream_lifts_the_alert_that_a_cancelled_sale_raised(spark, sh
 def test_reviews_need_a_positive_number_of_batches():
     with pytest.raises(ConfigurationError):
         StreamOptions("progress", review_batches=0)
+
+
+@pytest.mark.parametrize("query", [stream_monthly_demand, stream_reorder_alerts])
+def test_empty_tables_give_empty_results(spark, tmp_path, query):
+    assert query(spark, write_tables(tmp_path)).isEmpty()
