@@ -113,12 +113,12 @@ def deliveries(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     return timed(receipts.join(orders, ORDER_LINE_KEY))
 
 
-def timed(paired: DataFrame) -> DataFrame:
+def timed(paired: DataFrame, *kept: str) -> DataFrame:
     """Give receipts with their order lines the `days` between. Goods that came before their order are left out."""
     return (
         paired.withColumn("days", F.datediff("receipt_date", "ordered_on"))
         .where("days >= 0")
-        .select("receipt_id", "line_no", "order_id", "item_id", "receipt_date", "days")
+        .select("receipt_id", "line_no", "order_id", "item_id", "receipt_date", "days", *kept)
     )
 
 

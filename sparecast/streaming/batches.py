@@ -17,7 +17,7 @@ class StreamOptions:
     """Where a job keeps its progress, and its pace.
 
     With an `interval` such as "1 minute" it keeps running. Without, it works off what has arrived and ends. Jobs
-    on sales look for changes among all earlier headers when they start, and then once in `review_batches` batches.
+    on lines look for changes among all earlier headers when they start, and then once in `review_batches` batches.
     """
 
     checkpoint: str

@@ -1,31 +1,52 @@
-"""Deliveries, found by matching receipt lines to order lines as both arrive."""
+"""Deliveries, found by matching receipt lines to order lines as both arrive, and kept right while headers change.
+
+Which order line a receipt line delivers never changes, so that pairing is done once and without any header. A pair is
+a delivery for as long as both its documents stand. When pairs are added or headers revised, only the pairs concerned
+are timed, under the headers as they are and as they were, and the difference is appended with a sign.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparecast.frames import broadcast_if_small, concurrently, union_all
 from sparecast.operators import purchasing
-from sparecast.operators.ledger import GOODS_RECEIPT, PURCHASE_ORDER, id_ranges, within_ranges
+from sparecast.operators.ledger import GOODS_RECEIPT, PURCHASE_ORDER, id_ranges, posted_documents, within_ranges
+from sparecast.operators.purchasing import ORDER_LINE_KEY
 from sparecast.periods import Calendar
 from sparecast.plans import Planning
 from sparecast.scratch import materialize
+from sparecast.sources.erp import Erp
 from sparecast.sources.tables import Notes, StoredTable
 from sparecast.streaming.batches import StreamOptions, for_each_batch, lacks_batch
+from sparecast.streaming.headers import DOCUMENT, append_to_log, log_headers, position_in, spanning
+
+# The column by which a pair names its document of each type.
+_ID_COLUMNS = {PURCHASE_ORDER: "order_id", GOODS_RECEIPT: "receipt_id"}
+_DOC_TYPES = tuple(_ID_COLUMNS)
 
 
 class DeliveryLog:
-    """The matched `deliveries` of any date, the `orders` seen so far, and the receipts still `waiting` for theirs."""
+    """The tables of a lead-time stream.
+
+    `orders` has all order lines so far, `waiting` the receipt lines whose order line is not among them, and `pairs`
+    those that have met theirs. `headers` and `deliveries` are logs of rows with a `weight` of 1 or -1.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.deliveries = StoredTable(spark, f"{location}/deliveries")
         self.orders = StoredTable(spark, f"{location}/orders")
         self.waiting = StoredTable(spark, f"{location}/waiting")
+        self.pairs = StoredTable(spark, f"{location}/pairs")
+        self.headers = StoredTable(spark, f"{location}/headers")
+        self.deliveries = StoredTable(spark, f"{location}/deliveries")
 
     def read(self, calendar: Calendar) -> DataFrame:
-        """The deliveries of the last 24 months before any run date."""
-        return self.deliveries.read().where(F.col("receipt_date").between(*calendar.window))
+        """The deliveries that stand, of the last 24 months before any run date."""
+        return _netted(self.deliveries.read().where(F.col("receipt_date").between(*calendar.window))).drop("weight")
 
 
 def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, options: StreamOptions) -> StreamingQuery:
@@ -35,40 +56,80 @@ def start_lead_times(lines: DataFrame, planning: Planning, log: DeliveryLog, opt
     receipts of one order line in one task. Here all order lines are kept in a table, of which a batch reads only the
     id ranges that can give a new match: those of its own orders, and those that its receipts name.
 
-    An order line that is cancelled or has no item is kept as a tombstone, which releases its receipts unmatched. So a
+    An order line that is cancelled or has no item is kept as a tombstone, which releases its receipts untimed. So a
     receipt waits only for a line that has not arrived, and those waiting are rewritten only when one of them leaves.
+
+    A delivery is taken back once its order or receipt is found cancelled or gone, timed anew if a date has moved, and
+    added if a header comes after its lines. `options` say how often all headers are reviewed for that.
     """
     options.require_own(log.orders)
 
-    def match(arrived: DataFrame, batch: int) -> None:
+    def take(arrived: DataFrame, batch: int) -> None:
         # Each table notes its last batch, and `waiting` goes last, so a replay redoes just what is missing.
-        if not lacks_batch(log.waiting, batch):
-            return
-        ranges = id_ranges(arrived, [PURCHASE_ORDER, GOODS_RECEIPT])
-        documents = within_ranges(planning.erp.table("erp_documents"), ranges)
-        if lacks_batch(log.orders, batch):
-            log.orders.append(purchasing.order_lines_and_tombstones(documents, arrived), options.notes(batch))
-
-        receipts = purchasing.receipt_lines(documents, arrived)
-        named = purchasing.from_orders(arrived).agg(F.min("base_doc_id"), F.max("base_doc_id")).first()
-        order_id = F.col("order_id")
-        wanted = order_id.between(*named) | order_id.between(*ranges.get(PURCHASE_ORDER, named))
-        open_receipts = receipts.withColumn("has_waited", F.lit(False))
-        if log.waiting.exists():
-            open_receipts = open_receipts.unionByName(log.waiting.read().withColumn("has_waited", F.lit(True)))
-        paired = materialize(open_receipts.join(log.orders.read().where(wanted), purchasing.ORDER_LINE_KEY, "left"))
-        if lacks_batch(log.deliveries, batch):
-            log.deliveries.append(purchasing.timed(paired), options.notes(batch))
-        _keep_waiting(log.waiting, paired, receipts.columns, options.notes(batch))
-
-    return for_each_batch(lines, match, options)
+        if lacks_batch(log.waiting, batch):
+            _pair_lines(arrived, batch, planning.erp, log, options)
+        _catch_up(log)
+
+    if log.pairs.exists():
+        log_headers(log.headers, _standing(planning.erp), log.orders.notes()["ids"])
+        _catch_up(log)
+    return for_each_batch(lines, take, options)
+
+
+def _standing(erp: Erp) -> DataFrame:
+    """The standing orders and receipts, each with the `day` on which a lead time starts or ends."""
+    day = f"if(doc_type = '{PURCHASE_ORDER}', created_date, doc_date) AS day"
+    return posted_documents(erp.table("erp_documents"), _DOC_TYPES).selectExpr(*DOCUMENT, day)
+
+
+def _pair_lines(arrived: DataFrame, batch: int, erp: Erp, log: DeliveryLog, options: StreamOptions) -> None:
+    standing, ids, notes = _standing(erp), id_ranges(arrived, _DOC_TYPES), options.notes(batch)
+    all_ids = spanning(log.orders.notes().get("ids", {}), ids)
+    steps = [partial(log_headers, log.headers, standing, all_ids if options.is_review_due(batch) else ids)]
+    if lacks_batch(log.orders, batch):
+        orders = arrived.where(F.col("doc_type") == PURCHASE_ORDER).selectExpr(
+            "doc_id AS order_id", "line_no AS order_line_no", "item_id"
+        )
+        steps.append(partial(append_to_log, log.orders, orders, notes | {"ids": all_ids}, ORDER_LINE_KEY))
+    concurrently(erp.spark, steps)
+
+    named = purchasing.from_orders(arrived).agg(F.min("base_doc_id"), F.max("base_doc_id")).first()
+    order_id = F.col("order_id")
+    orders = log.orders.read().where(order_id.between(*named) | order_id.between(*ids.get(PURCHASE_ORDER, named)))
+    receipts = _receipts(arrived, within_ranges(standing, ids))
+    open_receipts = receipts.withColumn("has_waited", F.lit(False))
+    if log.waiting.exists():
+        open_receipts = open_receipts.unionByName(log.waiting.read().withColumn("has_waited", F.lit(True)))
+    paired = materialize(open_receipts.join(orders.withColumn("met", F.lit(True)), ORDER_LINE_KEY, "left"))
+    if lacks_batch(log.pairs, batch):
+        pairs = paired.where("item_id IS NOT NULL").selectExpr(
+            "receipt_id", "line_no", "order_id", "item_id", f"{batch}L AS batch"
+        )
+        append_to_log(log.pairs, pairs, notes, ["receipt_id", "line_no"])
+    _keep_waiting(log.waiting, paired, receipts.columns, notes)
+
+
+def _receipts(arrived: DataFrame, standing: DataFrame) -> DataFrame:
+    """The receipt lines that name an order line. `receipt_date` only shows since when one waits, and may be null."""
+    is_receipt = F.col("doc_type") == GOODS_RECEIPT
+    return (
+        purchasing.from_orders(arrived.where(is_receipt))
+        .join(standing.where(is_receipt).drop("doc_type"), "doc_id", "left")
+        .selectExpr(
+            "base_doc_id AS order_id",
+            "base_line_no AS order_line_no",
+            "doc_id AS receipt_id",
+            "line_no",
+            "day AS receipt_date",
+        )
+    )
 
 
 def _keep_waiting(waiting: StoredTable, paired: DataFrame, columns: list[str], notes: Notes) -> None:
     """Store the receipts that met neither an order line nor a tombstone, writing no more than has changed."""
-    unmet = paired.where("status IS NULL")
+    unmet = paired.where("met IS NULL")
     released, joined = paired.selectExpr(
-        "count_if(has_waited AND status IS NOT NULL)", "count_if(NOT has_waited AND status IS NULL)"
+        "count_if(has_waited AND met IS NOT NULL)", "count_if(NOT has_waited AND met IS NULL)"
     ).first()
     if released or not waiting.exists() or waiting.is_fragmented():
         waiting.replace(unmet.select(columns), notes)
@@ -76,3 +137,46 @@ def _keep_waiting(waiting: StoredTable, paired: DataFrame, columns: list[str], n
         waiting.append(unmet.where("NOT has_waited").select(columns), notes)
     else:
         waiting.annotate(notes)
+
+
+def _catch_up(log: DeliveryLog) -> None:
+    """Append how the deliveries have changed between the position that they have noted and that of the logs."""
+    since, now = position_in(log.deliveries.notes()), position_in(log.pairs.notes() | log.headers.notes())
+    if since == now:
+        return
+    pairs, headers = log.pairs.read(), log.headers.read()
+    if log.deliveries.exists():
+        pairs = materialize(_pairs_concerned(pairs, headers, since))
+        ends = pairs.agg(*(F.array(F.min(name), F.max(name)) for name in _ID_COLUMNS.values())).first()
+        headers = within_ranges(headers, dict(zip(_DOC_TYPES, ends, strict=True)))
+        before = _timed(pairs.where(f"batch <= {since['batch']}"), headers.where(f"revision <= {since['revision']}"))
+        changes = _netted(_timed(pairs, headers).unionByName(before.withColumn("weight", -F.col("weight"))))
+    else:
+        changes = _timed(pairs, headers)
+    log.deliveries.append(changes, now)
+    if log.deliveries.is_fragmented():
+        log.deliveries.compact(_netted)
+
+
+def _pairs_concerned(pairs: DataFrame, headers: DataFrame, since: Notes) -> DataFrame:
+    """The pairs that are new since a position or have a header that was revised since, each once."""
+    earlier, revised = pairs.where(f"batch <= {since['batch']}"), headers.where(f"revision > {since['revision']}")
+    parts = [pairs.where(f"batch > {since['batch']}")]
+    for doc_type, ids in id_ranges(revised, _DOC_TYPES).items():
+        name = _ID_COLUMNS[doc_type]
+        documents = broadcast_if_small(revised.where(F.col("doc_type") == doc_type).selectExpr(f"doc_id AS {name}"))
+        parts.append(earlier.where(F.col(name).between(*ids)).join(documents, name, "left_semi"))
+    return union_all(parts).distinct()
+
+
+def _timed(pairs: DataFrame, headers: DataFrame) -> DataFrame:
+    """Time the pairs under every logged state of their two headers. The weights of outdated states cancel out."""
+    for doc_type, day in [(GOODS_RECEIPT, "receipt_date"), (PURCHASE_ORDER, "ordered_on")]:
+        name = _ID_COLUMNS[doc_type]
+        states = headers.where(F.col("doc_type") == doc_type)
+        pairs = pairs.join(states.selectExpr(f"doc_id AS {name}", f"day AS {day}", f"weight AS {name}_weight"), name)
+    return purchasing.timed(pairs.withColumn("weight", F.expr("bigint(receipt_id_weight * order_id_weight)")), "weight")
+
+
+def _netted(signed: DataFrame) -> DataFrame:
+    return signed.groupBy(signed.drop("weight").columns).agg(F.sum("weight").alias("weight")).where("weight <> 0")

@@ -1,35 +1,24 @@
 """The sales ledger of a stream, kept right while its headers change.
 
-Lines only ever arrive. A header may come after its lines, move to another day, or be cancelled months later. Both go
-into logs of their own, headers with a weight of 1 or -1, and the ledger is the join of the two. From one position in
-the logs to a later one it therefore changes by
+The ledger is the join of a log of lines with a signed log of headers (see `headers`). From one position in the logs to
+a later one it therefore changes by
 
     new lines x all headers + earlier lines x new headers.
-
-A table that notes its position together with its rows can so catch up from wherever it was cut short, and no two
-tables ever have to be committed together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparecast.frames import broadcast_if_small, concurrently, union_all
-from sparecast.operators.changes import net_changes
 from sparecast.operators.ledger import SALES, id_ranges, posted_documents, within_ranges
-from sparecast.scratch import materialize
 from sparecast.sources.erp import Erp
 from sparecast.sources.tables import Notes, StoredTable
 from sparecast.streaming.batches import StreamOptions, lacks_batch
-
-IdRanges = Mapping[str, tuple[int, int]]
-
-_DOCUMENT = ["doc_type", "doc_id"]
-_BEGINNING = {"batch": -1, "revision": -1}
+from sparecast.streaming.headers import DOCUMENT, IdRanges, append_to_log, log_headers, position_in, spanning
 
 
 class SalesLog:
@@ -41,21 +30,21 @@ class SalesLog:
 
     def position(self) -> Notes:
         """The last `batch` and `revision`, for a table to note once it has taken in the `movements` up to them."""
-        return _position(self.lines.notes() | self.headers.notes())
+        return position_in(self.lines.notes() | self.headers.notes())
 
     def is_ahead_of(self, table: StoredTable) -> bool:
-        return self.lines.exists() and self.position() != _position(table.notes())
+        return self.lines.exists() and self.position() != position_in(table.notes())
 
     def take_batch(self, arrived: DataFrame, batch: int, erp: Erp, options: StreamOptions) -> None:
         """Log a batch's lines, and compare the headers within its ids, or all of them if a review is due."""
         ids = id_ranges(arrived, SALES)
-        all_ids = _spanning(self.lines.notes().get("ids", {}), ids)
+        all_ids = spanning(self.lines.notes().get("ids", {}), ids)
         steps = [partial(self._take_headers, erp, all_ids if options.is_review_due(batch) else ids)]
         if lacks_batch(self.lines, batch):
             sold = arrived.where(F.col("doc_type").isin(*SALES) & F.isnotnull("item_id")).selectExpr(
-                *_DOCUMENT, "item_id", f"if(doc_type = '{SALES.invoice}', qty, -qty) AS net_qty", f"{batch}L AS batch"
+                *DOCUMENT, "item_id", f"if(doc_type = '{SALES.invoice}', qty, -qty) AS net_qty", f"{batch}L AS batch"
             )
-            steps.append(partial(_append, self.lines, sold, options.notes(batch) | {"ids": all_ids}))
+            steps.append(partial(append_to_log, self.lines, sold, options.notes(batch) | {"ids": all_ids}))
         concurrently(erp.spark, steps)
 
     def review(self, erp: Erp) -> None:
@@ -68,45 +57,21 @@ class SalesLog:
 
         Without a position, they add up to the whole ledger, of every date.
         """
-        batch, revision = _position(since or {}).values()
+        batch, revision = position_in(since or {}).values()
         lines, headers = self.lines.read(), self.headers.read()
         if batch < 0:
-            parts = [lines.join(headers, _DOCUMENT)]
+            parts = [lines.join(headers, DOCUMENT)]
         else:
             new_lines, new_headers = lines.where(f"batch > {batch}"), headers.where(f"revision > {revision}")
             earlier_lines = within_ranges(lines.where(f"batch <= {batch}"), id_ranges(new_headers, SALES))
             parts = [
-                new_lines.join(within_ranges(headers, id_ranges(new_lines, SALES)), _DOCUMENT),
-                earlier_lines.join(broadcast_if_small(new_headers), _DOCUMENT),
+                new_lines.join(within_ranges(headers, id_ranges(new_lines, SALES)), DOCUMENT),
+                earlier_lines.join(broadcast_if_small(new_headers), DOCUMENT),
             ]
         return union_all(parts).selectExpr(
             "item_id", "doc_date", "if(weight > 0, net_qty, -net_qty) AS net_qty", "weight AS line_count"
         )
 
     def _take_headers(self, erp: Erp, ids: IdRanges) -> None:
-        documents = within_ranges(erp.table("erp_documents"), ids)
-        standing = posted_documents(documents, SALES).select(*_DOCUMENT, "doc_date")
-        changes = standing.withColumn("weight", F.lit(1))
-        if self.headers.exists():
-            counted = within_ranges(self.headers.read(), ids).drop("revision")
-            changes = materialize(net_changes(standing, counted, "doc_id"))
-            if changes.isEmpty():
-                return
-        revision = _position(self.headers.notes())["revision"] + 1
-        _append(self.headers, changes.selectExpr("*", f"{revision}L AS revision"), {"revision": revision})
-
-
-def _position(notes: Notes) -> Notes:
-    return {name: notes.get(name, first) for name, first in _BEGINNING.items()}
-
-
-def _spanning(one: IdRanges, other: IdRanges) -> IdRanges:
-    ends = {doc_type: (*one.get(doc_type, ()), *other.get(doc_type, ())) for doc_type in SALES}
-    return {doc_type: (min(ids), max(ids)) for doc_type, ids in ends.items() if ids}
-
-
-def _append(log: StoredTable, rows: DataFrame, notes: Notes) -> None:
-    log.append(rows, notes)
-    if log.is_fragmented():
-        # In order of id, so that the reads of a batch can still skip most of the files.
-        log.compact(lambda entries: entries.orderBy(_DOCUMENT))
+        standing = posted_documents(erp.table("erp_documents"), SALES)
+        log_headers(self.headers, standing.select(*DOCUMENT, "doc_date"), ids)

@@ -1,4 +1,4 @@
-"""Streams of sales must follow headers that come late, move to another day or are cancelled."""
+"""Streams of sales and deliveries must follow headers that come late, move to another day or are cancelled."""
 
 from datetime import date
 from itertools import count
@@ -9,11 +9,13 @@ import pytest
 
 from sparecast.errors import ConfigurationError
 from sparecast.queries.context import DEFAULTS, plan
-from sparecast.queries.incremental import stream_monthly_demand, stream_reorder_alerts
+from sparecast.queries.incremental import stream_lead_times, stream_monthly_demand, stream_reorder_alerts
+from sparecast.sources import tables
 from sparecast.sources.erp import Erp
 from sparecast.streaming.alerts import AlertLog, start_reorder_alerts
 from sparecast.streaming.batches import StreamOptions
 from sparecast.streaming.demand import DemandLog, start_monthly_demand
+from sparecast.streaming.lead_times import DeliveryLog, start_lead_times
 from sparecast.streaming.sales import SalesLog
 from tests.builders import arrow_table, table, tuples, write_tables
 
@@ -108,11 +110,48 @@ def test_a_running_stream_lifts_the_alert_that_a_cancelled_sale_raised(spark, sh
         stream.stop()
 
 
+def test_deliveries_follow_orders_and_receipts_that_come_late_move_or_are_cancelled(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_FRAGMENTS", 2)
+    log, options = DeliveryLog(spark, str(tmp_path / "log")), StreamOptions(str(tmp_path / "progress"))
+
+    def order(doc_id, day=5):
+        return {"doc_id": doc_id, "doc_type": "purchase_order", "created_date": date(2026, 1, day)}
+
+    def receipt(doc_id, day=15):
+        return {"doc_id": doc_id, "doc_type": "goods_receipt", "doc_date": date(2026, 1, day)}
+
+    def days_by_receipt():
+        start_lead_times(shop.lines, shop.planning, log, options).awaitTermination()
+        return tuples(log.read(DEFAULTS.calendar).select("receipt_id", "days"))
+
+    ids = range(7)
+    first_headers = [order(n) for n in ids if n != 4] + [receipt(n) for n in ids if n != 5]
+    shop.set_headers(*first_headers)
+    copied = {"doc_type": "goods_receipt", "base_type": 22, "base_line_no": 0}
+    shop.add_lines(*(copied | {"doc_id": n, "base_doc_id": n} for n in ids))
+    shop.add_lines(*({"doc_id": n, "doc_type": "purchase_order"} for n in ids))
+    assert days_by_receipt() == [(n, 10) for n in (0, 1, 2, 3, 6)]
+
+    orders = [order(0), order(1) | CANCELLED, order(2), order(3, day=1), order(4), order(5), order(6, day=16)]
+    receipts = [receipt(0), receipt(1), receipt(2) | CANCELLED, receipt(3, day=21), receipt(4), receipt(5), receipt(6)]
+    shop.set_headers(*orders, *receipts)
+    assert days_by_receipt() == [(0, 10), (3, 20), (4, 10), (5, 10)]
+    assert log.deliveries.read().where("receipt_id = 0").count() == 1
+
+    files = log.deliveries.read().inputFiles()
+    assert days_by_receipt() == [(0, 10), (3, 20), (4, 10), (5, 10)]
+    assert log.deliveries.read().inputFiles() == files
+
+    shop.set_headers(*first_headers)
+    assert days_by_receipt() == [(n, 10) for n in (0, 1, 2, 3, 6)]
+    assert log.deliveries.read().count() == 5
+
+
 def test_reviews_need_a_positive_number_of_batches():
     with pytest.raises(ConfigurationError):
         StreamOptions("progress", review_batches=0)
 
 
-@pytest.mark.parametrize("query", [stream_monthly_demand, stream_reorder_alerts])
+@pytest.mark.parametrize("query", [stream_monthly_demand, stream_reorder_alerts, stream_lead_times])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).isEmpty()
