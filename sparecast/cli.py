@@ -16,6 +16,7 @@ from sparecast.errors import SparecastError
 from sparecast.jobs import backtests, cycle, exports
 from sparecast.jobs.database_sync import PUBLISHED_TABLE, run_database_replenishment
 from sparecast.jobs.demand_refresh import DemandTable, refresh_demand
+from sparecast.jobs.line_review import review_lines
 from sparecast.jobs.model_selection import stored_forecasts
 from sparecast.jobs.replenishment import review_brand_sheet
 from sparecast.jobs.visit_log import VisitLog
@@ -141,6 +142,7 @@ def _add_incremental_commands(command: Callable[[str, str, Handler], ArgumentPar
         "refresh-demand", "add new documents and take back cancelled ones", _job(_refresh_demand, "entered_through")
     )
     refresh.add_argument("--entered-through", type=date.fromisoformat, help="last closed day of entry")
+    command("review-lines", "correct the refreshed demand where lines came late or changed", _job(_review_lines))
 
     stream = command("stream", "keep a table current as input files arrive", _job(_stream, "name", "interval"))
     stream.add_argument("name", choices=["visits", "monthly_demand", "lead_times", "reorder_alerts"])
@@ -172,7 +174,15 @@ def _load_visits(planning: Planning, store: SnapshotStore) -> None:
 
 
 def _refresh_demand(planning: Planning, store: SnapshotStore, entered_through: date | None) -> None:
-    refresh_demand(planning, DemandTable(store.spark, f"{store.location}/refreshed_demand"), entered_through)
+    refresh_demand(planning, _demand_table(store), entered_through)
+
+
+def _review_lines(planning: Planning, store: SnapshotStore) -> None:
+    logger.info("Corrected %d items of documents", review_lines(planning.lines, _demand_table(store)))
+
+
+def _demand_table(store: SnapshotStore) -> DemandTable:
+    return DemandTable(store.spark, f"{store.location}/refreshed_demand")
 
 
 def _stream(planning: Planning, store: SnapshotStore, name: str, interval: str | None) -> None:

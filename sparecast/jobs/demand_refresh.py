@@ -24,7 +24,7 @@ from sparecast.scratch import materialize
 from sparecast.sources.tables import Notes, StoredTable
 
 # With its date in the key, a document that moves to another day is taken back and added anew.
-_DOCUMENT = ["doc_type", "doc_id", "doc_date"]
+DOCUMENT = ["doc_type", "doc_id", "doc_date"]
 _MOVEMENTS = ("added_qty", "retracted_qty", "qty")
 
 
@@ -33,11 +33,13 @@ class DemandTable:
 
     An entry has the number of its `load`, a document, an `item_id`, and a `qty` and `line_count` that are negated if it
     takes something back. Each document also has an entry without an item, which stands for its header.
+    `reviewed` has the checksums of the lines as `line_review` last saw them.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.totals = StoredTable(spark, f"{location}/totals", month_column="month")
         self.journal = StoredTable(spark, f"{location}/journal")
+        self.reviewed = StoredTable(spark, f"{location}/reviewed")
 
     def read(self) -> DataFrame:
         """One row per item and month that has ever had a line, with its net `qty` and the `line_count` that stands.
@@ -47,6 +49,16 @@ class DemandTable:
         """
         return self.totals.read().selectExpr("* EXCEPT (first_load, last_load)", "last_load > first_load AS revised")
 
+    def as_of(self, load: int) -> DataFrame:
+        """The `qty` and `line_count` of each item and month that had lines after a load: what a plan made then saw."""
+        return (
+            self.journal.read()
+            .where(F.isnotnull("item_id") & (F.col("load") <= load))
+            .groupBy("item_id", F.last_day("doc_date").alias("month"))
+            .agg(quantity_sum("qty").alias("qty"), F.sum("line_count").alias("line_count"))
+            .where("line_count > 0")
+        )
+
     def notes(self) -> Notes:
         """The dates and the number of the last load that the totals include."""
         return self.totals.notes()
@@ -56,12 +68,35 @@ class DemandTable:
         return (
             self.journal.read()
             .where("line_count < 0")
-            .groupBy("load", *_DOCUMENT)
+            .groupBy("load", *DOCUMENT)
             .agg(
                 F.count("item_id").alias("items"),
                 F.expr("-sum(if(item_id IS NULL, 0, line_count)) AS line_count"),
                 quantity_sum(-F.col("qty")).alias("retracted_qty"),
+                F.expr("bool_or(item_id IS NULL) AS with_header"),
+            )
+            .where("with_header")
+            .drop("with_header")
+        )
+
+    def corrections(self) -> DataFrame:
+        """Each item of a document that a review's `load` has corrected, with its net units and lines before and after.
+
+        The `change` is 'added' if the document had no line of the item, 'removed' if it has none now, else 'edited'.
+        """
+        entries, of_load = self.journal.read(), ["load", *DOCUMENT]
+        change = "CASE WHEN old_line_count = 0 THEN 'added' WHEN line_count = 0 THEN 'removed' ELSE 'edited' END"
+        return (
+            entries.where("load > 1")
+            .join(entries.where("item_id IS NULL"), of_load, "left_anti")
+            .groupBy(*of_load, "item_id")
+            .agg(
+                quantity_sum(F.expr("if(line_count < 0, -qty, 0)")).alias("old_qty"),
+                quantity_sum(F.expr("if(line_count > 0, qty, 0)")).alias("qty"),
+                F.expr("sum(greatest(-line_count, 0)) AS old_line_count"),
+                F.expr("sum(greatest(line_count, 0)) AS line_count"),
             )
+            .withColumn("change", F.expr(change))
         )
 
 
@@ -82,7 +117,7 @@ def refresh_demand(planning: Planning, table: DemandTable, entered_through: date
 
     Documents without an entry date count as entered from the start, and the day never moves back. The planning must
     have all headers since the start of history, because one that is missing is taken back like a cancelled one. Lines
-    are read only for new documents, once: they must be there when their header is.
+    are read only for new documents, once; `line_review.review_lines` finds those that come or change afterwards.
 
     A refresh that fails leaves the totals as they were, and the next one completes it. Returns whether the totals have
     taken in a load or later dates, so a repeat returns False.
@@ -94,23 +129,23 @@ def refresh_demand(planning: Planning, table: DemandTable, entered_through: date
 
     entered = f"created_date IS NULL OR created_date <= DATE '{notes['entered_through']}'"
     standing = posted_documents(documents.where(entered), SALES, calendar.history_start, calendar.run_date)
-    changes = materialize(_changed_headers(standing.select(_DOCUMENT), table.journal))
+    changes = materialize(_changed_headers(standing.select(DOCUMENT), table.journal))
     if last and changes.isEmpty():
         table.journal.annotate(notes)
     else:
         notes["load"] += 1
         entries = _entries(changes, planning.lines, table.journal)
-        table.journal.append(entries.withColumn("load", F.lit(notes["load"])).sortWithinPartitions(_DOCUMENT), notes)
+        table.journal.append(entries.withColumn("load", F.lit(notes["load"])).sortWithinPartitions(DOCUMENT), notes)
     if table.journal.is_fragmented():
         # Headers apart from items, and both in order of id, so that the reads of a refresh can skip most of the files.
-        table.journal.compact(lambda entries: entries.orderBy(F.isnull("item_id"), *_DOCUMENT))
-    return _post(table)
+        table.journal.compact(lambda entries: entries.orderBy(F.isnull("item_id"), *DOCUMENT))
+    return post_entries(table)
 
 
 def _changed_headers(standing: DataFrame, journal: StoredTable) -> DataFrame:
     if not journal.exists():
         return standing.withColumn("weight", F.lit(1))
-    counted = journal.read().where("item_id IS NULL").selectExpr(*_DOCUMENT, "line_count AS weight")
+    counted = journal.read().where("item_id IS NULL").selectExpr(*DOCUMENT, "line_count AS weight")
     return net_changes(standing, counted, "doc_id")
 
 
@@ -121,22 +156,27 @@ def _entries(changes: DataFrame, lines: DataFrame, journal: StoredTable) -> Data
         wanted = within_ranges(rows, id_ranges(headers, SALES)).where("item_id IS NOT NULL")
         return wanted.join(broadcast_if_small(headers), key)
 
-    signed_qty = f"double(if(doc_type = '{SALES.invoice}', qty, -qty)) AS qty"
-    added = rows_of(changes.where("weight > 0"), lines, ["doc_type", "doc_id"])
-    parts = [added.selectExpr(*_DOCUMENT, "item_id", signed_qty, "1L AS line_count")]
+    parts = [line_entries(rows_of(changes.where("weight > 0"), lines, ["doc_type", "doc_id"]))]
     if journal.exists():
-        gone = rows_of(changes.where("weight < 0"), journal.read(), _DOCUMENT)
-        parts.append(gone.selectExpr(*_DOCUMENT, "item_id", "-qty AS qty", "-line_count AS line_count"))
-    items = (
-        union_all(parts)
-        .groupBy(*_DOCUMENT, "item_id")
-        .agg(quantity_sum("qty").alias("qty"), F.sum("line_count").alias("line_count"))
-        .where("line_count <> 0")
-    )
+        gone = rows_of(changes.where("weight < 0"), journal.read(), DOCUMENT)
+        parts.append(gone.selectExpr(*DOCUMENT, "item_id", "-qty AS qty", "-line_count AS line_count"))
+    items = item_entries(union_all(parts))
     return items.unionByName(changes.withColumnRenamed("weight", "line_count"), allowMissingColumns=True)
 
 
-def _post(table: DemandTable) -> bool:
+def line_entries(dated_lines: DataFrame) -> DataFrame:
+    """One entry per sales line that has its `doc_date`, with credit notes negative."""
+    signed_qty = f"double(if(doc_type = '{SALES.invoice}', qty, -qty)) AS qty"
+    return dated_lines.selectExpr(*DOCUMENT, "item_id", signed_qty, "1L AS line_count")
+
+
+def item_entries(entries: DataFrame) -> DataFrame:
+    """Add entries up per document and item, leaving out those of which no line remains."""
+    totals = quantity_sum("qty").alias("qty"), F.sum("line_count").alias("line_count")
+    return entries.groupBy(*DOCUMENT, "item_id").agg(*totals).where("line_count <> 0")
+
+
+def post_entries(table: DemandTable) -> bool:
     """Add the entries that the totals still lack, and commit the journal's notes together with them."""
     posted, notes = table.totals.notes(), table.journal.notes()
     if posted.get("load") == notes["load"]:

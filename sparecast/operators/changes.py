@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,17 @@ from sparecast.frames import broadcast_if_small
 _IDS_PER_BLOCK = 4096
 
 
+def with_block(rows: DataFrame, id_column: str) -> DataFrame:
+    """Add the number of the `block` of consecutive ids that each row falls into."""
+    return rows.withColumn("block", F.expr(f"{id_column} div {_IDS_PER_BLOCK}"))
+
+
+def block_checksums(rows: DataFrame, id_column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and `block` of distinct rows: their `row_count`, and a 64-bit `checksum` of all their columns."""
+    checksum = F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum")
+    return with_block(rows, id_column).groupBy(*by, "block").agg(F.count("*").alias("row_count"), checksum)
+
+
 def net_changes(current: DataFrame, log: DataFrame, id_column: str) -> DataFrame:
     """The rows that would bring `log` up to `current`: with `weight` 1 if they are new, and -1 if they are gone.
 
@@ -20,7 +33,7 @@ def net_changes(current: DataFrame, log: DataFrame, id_column: str) -> DataFrame
     count and a 64-bit checksum per block of ids, and only the blocks in which these differ are compared row by row.
     """
     signed = current.withColumn("weight", F.lit(1)).unionByName(log.withColumn("weight", -F.col("weight")))
-    blocked = signed.withColumn("block", F.expr(f"{id_column} div {_IDS_PER_BLOCK}"))
+    blocked = with_block(signed, id_column)
     differing = (
         blocked.groupBy("block")
         .agg(F.sum("weight").alias("surplus"), F.bit_xor(F.xxhash64(*current.columns)).alias("checksum"))
