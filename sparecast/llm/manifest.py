@@ -37,19 +37,23 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _STEPS = "array<struct<left: string, right: string>>"
 _ROWS_PER_BATCH = 512
 _SUMMARY = "_summary.json"
+_TABLES = ("leaves", "block_roots", "paths")
+_BLOCK = ["tree", "block"]
 
 
 @dataclass(frozen=True)
 class Manifest:
     """The stored tree of a table. Its `root` is None if the table is empty.
 
-    `leaves` has each row's `doc_id`, `digest` and address, and `paths` the steps `above` each block of rows.
+    `leaves` has each row's `doc_id`, `digest` and address, `block_roots` the digest of each block of rows, and `paths`
+    the steps `above` it.
     """
 
     root: str | None
     fields: Sequence[str]
     block_size: int
     leaves: DataFrame
+    block_roots: DataFrame
     paths: DataFrame
 
     @classmethod
@@ -57,13 +61,12 @@ class Manifest:
         """The manifest that `save` has put at `location`."""
         if not (summary := Folder(spark, location).read_text(_SUMMARY)):
             raise NotStoredError(f"{location} holds no complete manifest")
-        leaves, paths = (spark.read.parquet(f"{location}/{name}") for name in ("leaves", "paths"))
-        return cls(**json.loads(summary), leaves=leaves, paths=paths)
+        return cls(**json.loads(summary), **{name: spark.read.parquet(f"{location}/{name}") for name in _TABLES})
 
     def save(self, location: str) -> None:
         """Publish the manifest at a new `location`. Its root goes last, so a write that fails cannot be opened."""
-        self.leaves.write.parquet(f"{location}/leaves")
-        self.paths.write.parquet(f"{location}/paths")
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{location}/{name}")
         summary = {"root": self.root, "fields": self.fields, "block_size": self.block_size}
         Folder(self.leaves.sparkSession, location).write_text(_SUMMARY, json.dumps(summary))
 
@@ -88,9 +91,19 @@ class Manifest:
             .selectExpr("doc_id", change, "missing", "unexpected")
         )
 
-    def proofs(self) -> DataFrame:
-        """Every row's `doc_id`, `leaf`, `subroot` and `root`, and the `proof` by which `folded` gets from one to it."""
-        return self._audit(self.leaves.withColumn("edited", F.lit(None).cast("string"))).drop("copies")
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Every row's `doc_id`, `leaf`, `subroot` and `root`, and the `proof` by which `folded` gets from one to it.
+
+        With `wanted`, only the rows that have one of its `doc_id`s are proved, and only their blocks are hashed. Null
+        and unknown ids in it are ignored, and a repeated one counts once.
+        """
+        leaves = self.leaves.withColumn("edited", F.lit(None).cast("string"))
+        if wanted is None:
+            return self._audit(leaves).drop("copies")
+        ids = lookup(wanted.select(F.col("doc_id").cast("long")))
+        leaves = leaves.select("*", _block_number(self.block_size))
+        blocks = lookup(leaves.join(ids, "doc_id", "left_semi").select(_BLOCK).distinct())
+        return self._audit(leaves.join(blocks, _BLOCK, "left_semi")).drop("copies").join(ids, "doc_id", "left_semi")
 
     def versions(self, docs: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
         """Give each of `docs` a version of the tree in which that row alone has the `changes` to its fields.
@@ -100,13 +113,37 @@ class Manifest:
         place even if its id or source changes. `copies` is empty for rows that are not among `docs` or that the changes
         leave as they were, and `docs` that are not in the manifest are ignored. Equal rows get the same edit.
         """
+        return self._audit(self.leaves.join(self._edits(docs, changes), "digest", "left"))
+
+    def revised(self, docs: DataFrame, changes: Mapping[str, Column]) -> Manifest:
+        """The one version in which all of `docs` have the `changes`, as for a redaction. This manifest stays valid.
+
+        Only blocks that hold an edited row are hashed and stored again; the others are shared, and no other text is
+        read. Where ids are unique, the root is that of a manifest built anew from the edited table. `docs` that are not
+        in the manifest are ignored. Ids and sources cannot be changed, as they fix a row's place. Each revision reads
+        through the earlier ones, so `save` and `open` a long chain of them.
+        """
+        if barred := sorted(set(changes) - (set(self.fields) - {"doc_id", "source"})):
+            raise ConfigurationError(f"A revision cannot change {barred}")
+        leaves = self.leaves.select("*", _block_number(self.block_size))
+        marked = leaves.join(self._edits(docs, changes), "digest", "left")
+        touched = lookup(marked.where("edited IS NOT NULL").select(_BLOCK).distinct())
+        copied = stored(
+            marked.join(touched, _BLOCK, "left_semi").withColumn("digest", F.nvl("edited", "digest")).drop("edited")
+        )
+        leaves = leaves.join(touched, _BLOCK, "left_anti").unionByName(copied).drop("block")
+        shared = self.block_roots.join(touched.toDF("tree", "position"), ["tree", "position"], "left_anti")
+        block_roots = stored(shared.unionByName(_block_roots(copied, self.block_size)))
+        return _completed(leaves, block_roots, self.fields, self.block_size)
+
+    def _edits(self, docs: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+        """The `digest` of each distinct row that the changes alter, and the one it has once `edited`."""
         before = leaf_digest([F.col(quoted(name)) for name in self.fields])
         after = leaf_digest([changes.get(name, F.col(quoted(name))) for name in self.fields])
-        edits = docs.groupBy(before.alias("digest")).agg(F.min(after).alias("edited")).where("edited <> digest")
-        return self._audit(self.leaves.join(stored(edits), "digest", "left"))
+        return stored(docs.groupBy(before.alias("digest")).agg(F.min(after).alias("edited")).where("edited <> digest"))
 
     def _audit(self, leaves: DataFrame) -> DataFrame:
-        blocks = _blocks(leaves, self.block_size, "doc_id", "edited").join(self.paths, ["tree", "block"])
+        blocks = _blocks(leaves, self.block_size, "doc_id", "edited").join(self.paths, _BLOCK)
         schema = f"doc_id long, leaf string, subroot string, proof {_STEPS}, copies array<string>"
         rows = _for_each_block(blocks, self.block_size, _audited_rows, schema)
         root = F.lit(self.root).cast("string").alias("root")
@@ -126,8 +163,12 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, blo
     digest = leaf_digest([F.col(quoted(name)) for name in fields])
     hashed = stored(docs.select("source", F.col("doc_id").cast("long"), digest.alias("digest")))
     leaves = stored(_addressed(hashed))
+    return _completed(leaves, stored(_block_roots(leaves, size)), fields, size)
+
 
-    source_tiers = _tiers(leaves, size)
+def _completed(leaves: DataFrame, block_roots: DataFrame, fields: Sequence[str], size: int) -> Manifest:
+    """Hash the roots of the blocks of rows up to the one root, and hand their siblings back down."""
+    source_tiers = _tiers(block_roots, size)
     subroots = source_tiers[-1].selectExpr("tree AS source_tree", "digest")
     sources = subroots.count()
     crown = stored(
@@ -142,8 +183,8 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, blo
     above_sources = crown.join(_handed_down(top, crown_tiers[:-1], size), ["tree", "position"]).selectExpr(
         "source_tree AS tree", "0L AS position", "digest AS subroot", "above"
     )
-    paths = stored(_handed_down(above_sources, source_tiers[1:-1], size).withColumnRenamed("position", "block"))
-    return Manifest(root.digest if root else None, tuple(fields), size, leaves, paths)
+    paths = stored(_handed_down(above_sources, source_tiers[:-1], size).withColumnRenamed("position", "block"))
+    return Manifest(root.digest if root else None, tuple(fields), size, leaves, block_roots, paths)
 
 
 def leaf_digest(values: Sequence[Column]) -> Column:
@@ -167,28 +208,36 @@ def _addressed(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _tiers(leaves: DataFrame, size: int) -> list[DataFrame]:
-    """The leaves, the roots of their blocks, the roots of the blocks of those, and so on up to one node per tree."""
-    tiers, widest = [leaves], leaves.agg(F.max("width")).first()[0] or 0
-    while len(tiers) == 1 or widest > 1:
-        schema = "tree long, position long, width long, digest string"
-        tiers.append(stored(_for_each_block(_blocks(tiers[-1], size), size, _block_root, schema)))
+def _tiers(nodes: DataFrame, size: int) -> list[DataFrame]:
+    """The nodes, the roots of their blocks, the roots of the blocks of those, and so on up to one node per tree."""
+    tiers, widest = [nodes], nodes.agg(F.max("width")).first()[0] or 0
+    while widest > 1:
+        tiers.append(stored(_block_roots(tiers[-1], size)))
         widest = -(-widest // size)
     return tiers
 
 
+def _block_roots(nodes: DataFrame, size: int) -> DataFrame:
+    schema = "tree long, position long, width long, digest string"
+    return _for_each_block(_blocks(nodes, size), size, _block_root, schema)
+
+
 def _handed_down(paths: DataFrame, tiers: Sequence[DataFrame], size: int) -> DataFrame:
     """From the steps `above` the nodes over the last of the tiers to those above the nodes of the first."""
     for nodes in reversed(tiers):
-        blocks = _blocks(nodes, size).join(paths.withColumnRenamed("position", "block"), ["tree", "block"])
+        blocks = _blocks(nodes, size).join(paths.withColumnRenamed("position", "block"), _BLOCK)
         schema = f"tree long, position long, subroot string, above {_STEPS}"
         paths = _for_each_block(blocks, size, _member_paths, schema)
     return paths
 
 
+def _block_number(size: int) -> Column:
+    return F.expr(f"position div {size} AS block")
+
+
 def _blocks(nodes: DataFrame, size: int, *carried: str) -> DataFrame:
     members = F.sort_array(F.collect_list(F.struct("position", "digest", *carried)))
-    return nodes.groupBy("tree", F.expr(f"position div {size} AS block"), "width").agg(members.alias("members"))
+    return nodes.groupBy("tree", _block_number(size), "width").agg(members.alias("members"))
 
 
 @dataclass(frozen=True)

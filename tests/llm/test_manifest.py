@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparecast.errors import NotStoredError
+from sparecast.errors import ConfigurationError, NotStoredError
 from sparecast.frames import local_frame
 from sparecast.llm import hash_tree
 from sparecast.llm.manifest import Manifest, build_manifest, folded
@@ -87,3 +87,47 @@ def test_a_published_manifest_proves_its_rows_and_finds_what_a_copy_has_changed(
         (None, "added", 0, 1),
     ]
     assert {row.change for row in manifest.differences(docs.limit(0)).collect()} == {"removed"}
+
+
+ROWS = [(n, "hot" if n < 300 else None if n < 320 else "lone", "en", 1, f"a {n}") for n in range(321)]
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return local_frame(spark, ROWS, SCHEMA).withColumns(dict.fromkeys(["digest", "edited"], F.lit("mine")))
+
+
+@pytest.fixture(scope="module")
+def original(docs):
+    return build_manifest(docs, block_levels=1)
+
+
+class TestRevisions:
+    CHANGES = "translate(text, 'a', 'b')"
+
+    def rebuilt(self, edited_ids):
+        rows = (dict(zip(plain.FIELDS, row, strict=True)) for row in ROWS)
+        audited = plain.audit([edited(row) if row["doc_id"] in edited_ids else row for row in rows], lambda row: row)
+        return {row["doc_id"]: {name: value for name, value in row.items() if name != "copies"} for row in audited}
+
+    def proved(self, proofs):
+        return {row["doc_id"]: row for row in proofs.toArrow().to_pylist()}
+
+    def test_a_chain_of_revisions_equals_trees_built_anew_and_stores_only_touched_blocks(self, spark, docs, original):
+        first = original.revised(docs.where("doc_id IN (0, 1, 299)"), {"text": F.expr(self.CHANGES)})
+        second = first.revised(docs.where("doc_id IN (1, 2, 305, 320)"), {"text": F.expr(self.CHANGES)})
+        assert self.proved(second.proofs()) == self.rebuilt({0, 1, 2, 299, 305, 320})
+        assert self.proved(first.proofs()) == self.rebuilt({0, 1, 299})
+        own_files = set(first.leaves.inputFiles()) - set(original.leaves.inputFiles())
+        assert spark.read.schema("digest string").parquet(*own_files).dropna().count() == 16 + 12
+
+    def test_a_revision_of_nothing_keeps_the_root_and_no_row_can_be_moved(self, docs, original):
+        assert original.revised(docs.limit(0), {"text": F.lit("")}).root == original.root
+        for name in ("doc_id", "source", "no_field"):
+            with pytest.raises(ConfigurationError):
+                original.revised(docs, {name: F.lit(1)})
+
+    def test_chosen_rows_get_the_same_proofs(self, spark, original):
+        wanted = local_frame(spark, [(17,), (17,), (320,), (999,), (None,)], "doc_id long")
+        proofs, everything = original.proofs(wanted), self.rebuilt(set())
+        assert proofs.count() == 2 and self.proved(proofs) == {n: everything[n] for n in (17, 320)}
