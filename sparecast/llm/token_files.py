@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparecast.errors import ConfigurationError, NotStoredError
 from sparecast.llm.arrays import as_lists, offsets
 from sparecast.llm.re_pair import Grammar, compress
-from sparecast.llm.storage import PARQUET_OPTIONS, lookup
+from sparecast.llm.storage import PARQUET_OPTIONS, lookup, stored
 from sparecast.llm.text_encoder import Encoded, TextEncoder
 from sparecast.llm.texts import blocks_of, whole_text
 from sparecast.operators.ranking import rank_all
@@ -58,6 +59,43 @@ class TokenFiles:
         shards = _read_shards(self.spark, self.location).drop("n_tokens").join(lookup(self._index()), "shard")
         return shards.mapInArrow(_decoded_documents, "doc_id long, start long, n_tokens long, ids binary")
 
+    def contents(self) -> DataFrame:
+        """The `documents` without their `ids`, for which no grammar is read."""
+        listed = _read_shards(self.spark, self.location).selectExpr(
+            "shard", "posexplode(arrays_zip(doc_ids, sizes)) AS (place, document)"
+        )
+        end = F.sum("document.sizes").over(Window.partitionBy("shard").orderBy("place"))
+        return (
+            listed.withColumn("end", end)
+            .join(lookup(self._index()), "shard")
+            .selectExpr("document.doc_ids AS doc_id", "first + end - document.sizes AS start", "document.sizes")
+            .withColumnRenamed("sizes", "n_tokens")
+        )
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The `documents` that have a `doc_id` of `wanted`, without decoding their neighbours.
+
+        Null and unknown ids are ignored, and a repeated one counts once. An id that was written twice gives two rows.
+        """
+        found = stored(self.contents().join(wanted.select("doc_id"), "doc_id", "left_semi"))
+        decoded = self.spans(found.selectExpr("start", "start + n_tokens AS stop"))
+        return found.join(decoded, "start").select(*found.columns, "ids")
+
+    def windows(self, length: int) -> DataFrame:
+        """Cut the whole stream into training sequences: `window` number n has the `length` `ids` from n * length on.
+
+        The last may be shorter. Each shard decodes the windows that begin in it, and is sent just the ids that its last
+        one needs from later shards, so the decoded stream is never shuffled.
+        """
+        if not 1 <= length <= _IDS_PER_PAGE:
+            raise ConfigurationError(f"A window has from 1 to {_IDS_PER_PAGE} ids")
+        owners = self._index().where(f"pmod(-first, {length}) < n_tokens")
+        ends = owners.selectExpr("shard", "first", "first + n_tokens AS start")
+        tails = self.spans(ends.selectExpr("start", f"start + pmod(-start, {length}) AS stop"))
+        orders = stored(ends.join(tails, "start", "left").selectExpr("shard", "first", "nvl(ids, X'') AS tail"))
+        shards = _read_shards(self.spark, self.location).select("shard", "grammar").join(orders, "shard", "left")
+        return shards.mapInArrow(partial(_decoded_windows, length=length), "window long, ids binary")
+
     def spans(self, wanted: DataFrame) -> DataFrame:
         """Give the `ids` from `start` up to `stop` for each distinct row of `wanted`, such as training windows.
 
@@ -161,17 +199,33 @@ def _decoded_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for shard in batch.to_struct_array():
             ids, sizes = Grammar.from_bytes(shard["grammar"].as_buffer()).decode(), shard["sizes"].values
             starts = offsets(sizes.to_numpy())
-            buffers = [None, pa.array(starts * ids.itemsize, pa.int32()).buffers()[1], pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": shard["doc_ids"].values,
                     "start": shard["first"].as_py() + starts[:-1],
                     "n_tokens": sizes,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
+                    "ids": _as_binaries(ids, starts),
                 }
             )
 
 
+def _decoded_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Shards without a `first` are those in which no window begins."""
+    for batch in batches:
+        for shard in batch.drop_null().to_struct_array():
+            own, first = Grammar.from_bytes(shard["grammar"].as_buffer()).decode(), shard["first"].as_py()
+            ids = np.append(own[-first % length :], np.frombuffer(shard["tail"].as_py(), own.dtype))
+            starts = np.arange(0, len(ids), length)
+            numbers = -(-first // length) + np.arange(len(starts))
+            yield pa.record_batch({"window": numbers, "ids": _as_binaries(ids, np.append(starts, len(ids)))})
+
+
+def _as_binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of `ids` between consecutive bounds, without copying them."""
+    buffers = [None, pa.array(bounds * ids.itemsize, pa.int32()).buffers()[1], pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def _decoded_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for request in batch.to_struct_array():

@@ -113,6 +113,20 @@ def test_documents_and_spans_come_back_from_many_shards(spark, tmp_path, tokeniz
     assert tuples(found) == [(start, stop, packed(stream[max(start, 0) : stop])) for start, stop in spans]
 
 
+def test_chosen_documents_and_training_windows_come_back(spark, tmp_path, tokenizer_json, ids_of):
+    texts = [*ODD_TEXTS, *(prose(seed, 150) for seed in range(12)), prose(0, 5_000)]
+    sharding = Sharding(shard_bytes=1_000)
+    files = write_token_files(documents(spark, texts), str(tmp_path / "ids"), tokenizer_json, END, sharding)
+    whole, stream = tuples(files.documents()), list(chain(*map(ids_of, texts)))
+    assert tuples(files.contents()) == [row[:3] for row in whole]
+    wanted = local_frame(spark, [(n, 1) for n in (0, 9, 9, len(texts) - 1, -7, None)], "doc_id long, start int")
+    assert tuples(files.fetch(wanted)) == [whole[0], whole[9], whole[-1]]
+
+    for length in (1, 1024, len(stream) + 1):
+        expected = [packed(stream[start : start + length]) for start in range(0, len(stream), length)]
+        assert tuples(files.windows(length)) == list(enumerate(expected))
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path, tokenizer_json, ids_of):
     docs = untidy_documents(spark, "some words", "shard", "start", "ids")
     rows = write_token_files(docs, str(tmp_path / "ids"), tokenizer_json, END).documents().orderBy("start").collect()
@@ -123,6 +137,7 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path, tokenizer_
 def test_an_empty_table_gives_empty_files_and_unfinished_files_cannot_be_read(spark, tmp_path, tokenizer_json):
     files = write_token_files(documents(spark, []), str(tmp_path / "ids"), tokenizer_json, END)
     assert files.documents().isEmpty() and files.spans(local_frame(spark, [(-1, 5)], "start long, stop long")).isEmpty()
+    assert files.windows(8).isEmpty() and files.fetch(local_frame(spark, [(1,)], "doc_id long")).isEmpty()
     with pytest.raises(NotStoredError):
         TokenFiles(spark, str(tmp_path)).documents()
 
