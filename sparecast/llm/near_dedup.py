@@ -52,12 +52,21 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each of the `duplicate_classes`, with all its columns: one with the smallest id, null last."""
-    first = F.expr("min(struct(doc_id IS NULL, doc_id, document)).document")
-    key = spare_name(docs, "document")
-    kept = lookup(_members(docs, similarity).groupBy("root").agg(first.alias(key)).select(key))
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    """Keep one row of each of the `duplicate_classes`, with all its columns: one with the smallest id, null last.
+
+    Only the keys of the surplus rows are joined to the texts, so these are not shuffled while those can be broadcast.
+    """
+    key, members = spare_name(docs, "document"), stored(_members(docs, similarity))
+    first = F.expr("min(struct(doc_id IS NULL, doc_id, document)).document AS document")
+    kept = members.groupBy("root").agg(first).selectExpr("document", "true AS is_kept")
+    copies = members.groupBy("document").count().join(kept, "document", "left")
+    surplus = lookup(copies.where("count > 1 OR is_kept IS NULL").hint("rebalance"))
+
+    keyed, keys = docs.withColumn(key, F.xxhash64("doc_id", "text")), F.col("document").alias(key)
+    unique, repeated = keyed.join(surplus.select(keys), key, "left_anti"), surplus.where("is_kept").select(keys)
+    if not repeated.isEmpty():
+        unique = unique.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return unique.drop(key)
 
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:

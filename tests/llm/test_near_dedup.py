@@ -55,3 +55,10 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = untidy_documents(spark, "one short text", "node", "root", "document", "class_id")
     assert tuples(duplicate_classes(docs)) == [(1, 1, 3), (1, 1, 3), (None, 1, 3), (None, None, 1)]
     assert tuples(drop_near_duplicates(docs)) == [(1, "one short text", *["mine"] * 5), (None, None, *["mine"] * 5)]
+
+
+def test_a_few_copies_go_without_a_shuffle_of_the_texts(spark):
+    texts = [prose(1, 200), prose(2, 200), prose(1, 200), edited(prose(2, 200), 0, 1), None, ""]
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 4, 5]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
