@@ -2,11 +2,18 @@
 
 Identical items count as one weighted point. Points are laid into cubes along their first three principal components,
 with the radius as the edge. Projecting never lengthens a distance, so neighbours lie in the same or in touching cubes.
-Crowded cubes are cut into tiles, and a pair of tiles gives a row or two per point, never one per pair of points.
+Cubes are cut into tiles of close points. A pair of tiles gives a row or two per point, never one per pair of points.
+
+In a crowd nearly all points are neighbours, so a distance is worked out only where it can still change the result:
+
+1. A point with enough neighbours in its own tile is dense. Only the others are counted against all tiles within reach.
+2. Dense points are linked within their tile, and the pieces that this gives through a few scouts from each.
+3. That leaves few regions. Their tiles are compared in full with those of other regions, so that no link is missed.
 """
 
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -18,8 +25,8 @@ from pyspark.sql import functions as F
 from sparecast.functions.distances import squared_distances, to_matrix
 from sparecast.functions.sql import array_of, point
 from sparecast.operators.projection import with_principal_components
-from sparecast.operators.ranking import rank_all
-from sparecast.scratch import materialize
+from sparecast.operators.ranking import rank_all, top_per_group
+from sparecast.scratch import materialize, scratch_location
 
 # Send the kernels along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NOISE = -1
 
 _TILE_POINTS = 1024
+_SCOUTS_PER_PIECE = 16
+# Points are ordered by ever finer grids, with so many cells to a radius, so that those of a tile lie close together.
+_GRIDS = (1, 2, 4, 8)
 _UNLINKED = np.iinfo(np.int64).max
 
 
@@ -36,40 +46,118 @@ def with_density_clusters(items: DataFrame, features: Sequence[str], radius: flo
     An item is dense if `min_items`, itself included, lie within `radius`. Dense items within reach of each other form a
     region. Any other item belongs to the region of the nearest dense one within reach.
     """
-    points = _tiled_points(items, features, radius)
-    nearby = _compare_tiles(points, points, radius, _weights_nearby).groupBy("node").agg(F.sum("value").alias("nearby"))
-    points = materialize(points.join(nearby, "node"))
-    dense, sparse = points.where(F.col("nearby") >= min_items), points.where(F.col("nearby") < min_items)
-
-    regions = _connected(_compare_tiles(dense, dense, radius, _links))
-    nearest = _compare_tiles(sparse, dense, radius, _nearest).groupBy("node").agg(
+    space = _Space(features, radius)
+    points = space.points(items)
+    sparse = _sparse_points(space, points, min_items)
+    dense = points.join(sparse, "node", "left_anti")
+    dense_tiles = space.tiles(dense)
+
+    regions = _regions(space, dense, dense_tiles)
+    nearest = space.between(space.tiles(sparse), dense_tiles, _nearest).groupBy("node").agg(
         F.expr("min_by(value, struct(distance, value)) AS anchor")
     )
     borders = nearest.join(regions.withColumnRenamed("node", "anchor"), "anchor").select("node", "region")
-    members = materialize(regions.unionByName(borders).join(points.select("node", "point", "weight"), "node"))
+    members = _stored(regions.unionByName(borders).join(points.select("node", "point", "weight"), "node"))
     ranked = rank_all(members.groupBy("region").agg(F.sum("weight").alias("items")), [F.desc("items"), "region"])
     numbered = members.join(ranked, "region").selectExpr("point AS _point", "int(place - 1) AS density_cluster")
     placed = items.join(numbered, point(features) == F.col("_point"), "left")
     return placed.drop("_point").fillna({"density_cluster": NOISE})
 
 
-def _tiled_points(items: DataFrame, features: Sequence[str], radius: float) -> DataFrame:
-    axes = range(1, min(len(features), 3) + 1)
-    cube = F.array(*[F.floor(F.col(f"pc{axis}") / radius) for axis in axes])
-    points = (
-        with_principal_components(items, features, len(axes))
-        .groupBy(point(features).alias("point"), cube.alias("cube"))
-        .agg(F.min(F.xxhash64("item_id")).alias("node"), F.count("*").alias("weight"))
-    )
-    tiles = materialize(points.groupBy("cube").agg(F.ceil(F.count("*") / _TILE_POINTS).alias("tiles")))
-    steps = array_of(array_of(map(str, step)) for step in product((-1, 0, 1), repeat=len(axes)))
-    touching = f"transform({steps}, step -> zip_with(cube, step, (at, by) -> at + by))"
-    tiled = materialize(points.join(tiles, "cube").withColumn("tile", F.pmod("node", "tiles")))
-    return tiled.withColumn("touching", F.expr(touching))
-
-
-def _compare_tiles(points: DataFrame, others: DataFrame, radius: float, summarize: Callable) -> DataFrame:
-    """Summarize the squared distances between touching tiles, infinite beyond reach, as (node, value, distance)."""
+@dataclass(frozen=True)
+class _Space:
+    """Lays points into cubes and tiles, and compares tiles."""
+
+    features: Sequence[str]
+    radius: float
+
+    @property
+    def axes(self) -> int:
+        return min(len(self.features), 3)
+
+    def points(self, items: DataFrame) -> DataFrame:
+        """Store each distinct `point` with its `cube`, a `node` that names it and its items as its `weight`."""
+        cube = F.array(*[F.floor(F.col(f"pc{axis + 1}") / self.radius) for axis in range(self.axes)])
+        return _stored(
+            with_principal_components(items, self.features, self.axes)
+            .groupBy(point(self.features).alias("point"), cube.alias("cube"))
+            .agg(F.min(F.xxhash64("item_id")).alias("node"), F.count("*").alias("weight"))
+        )
+
+    def tiles(self, points: DataFrame, label: str = "node", by: Sequence[str] = ()) -> DataFrame:
+        """Store a row per `tile`: its `members`, named by `label` and alike in `by`, and the corners of their box."""
+        axes = range(len(self.features))
+        cells = [F.floor(F.col("point")[axis] * (grid / self.radius)) for grid in _GRIDS for axis in axes]
+        return _stored(
+            points.orderBy(*by, "cube", F.array(*cells), "node")
+            .withColumn("run", F.expr(f"monotonically_increasing_id() div {_TILE_POINTS}"))
+            .groupBy(*by, "cube", "run")
+            .agg(
+                F.min("node").alias("tile"),
+                F.sort_array(F.collect_list(F.struct(label, "weight", "point"))).alias("members"),
+                F.expr(array_of(f"min(point[{axis}])" for axis in axes)).alias("low"),
+                F.expr(array_of(f"max(point[{axis}])" for axis in axes)).alias("high"),
+            )
+        )
+
+    def within(self, tiles: DataFrame, summarize: Callable) -> DataFrame:
+        """Summarize the distances among the points of each tile."""
+        return _summarized(tiles.selectExpr("members AS own", "members AS other"), self.radius, summarize)
+
+    def between(self, tiles: DataFrame, others: DataFrame, summarize: Callable, wanted: str = "true") -> DataFrame:
+        """Summarize the distances of each `wanted` pair of a tile `a` and another `b` whose boxes are within reach.
+
+        Tiles are paired without their members, and then dealt out by tile, so a crowded cube is no single task.
+        """
+        steps = array_of(array_of(map(str, step)) for step in product((-1, 0, 1), repeat=self.axes))
+        touching = f"explode(transform({steps}, step -> zip_with(cube, step, (at, by) -> at + by)))"
+        squared_gap = " + ".join(
+            f"pow(greatest(a.low[{axis}] - b.high[{axis}], b.low[{axis}] - a.high[{axis}], 0), 2)"
+            for axis in range(len(self.features))
+        )
+        paired = (
+            tiles.withColumn("cube", F.expr(touching))
+            .alias("a")
+            .join(others.alias("b"), "cube")
+            .where(F.expr(wanted) & (F.expr(squared_gap) <= self.radius**2 * (1 + 1e-6)))
+            .selectExpr("a.tile AS own_tile", "b.tile AS other_tile")
+            .repartition(tiles.sparkSession.sparkContext.defaultParallelism, "own_tile", "other_tile")
+            .join(tiles.selectExpr("tile AS own_tile", "members AS own"), "own_tile")
+            .join(others.selectExpr("tile AS other_tile", "members AS other"), "other_tile")
+        )
+        return _summarized(paired.select("own", "other"), self.radius, summarize)
+
+
+def _sparse_points(space: _Space, points: DataFrame, min_items: int) -> DataFrame:
+    tiles = space.tiles(points)
+    in_doubt = _stored(space.within(tiles, _weights_nearby).where(F.col("value") < min_items))
+    counts = space.between(space.tiles(points.join(in_doubt, "node", "left_semi")), tiles, _weights_nearby)
+    nearby = counts.groupBy("node").agg(F.sum("value").alias("nearby"))
+    return _stored(points.join(nearby.where(F.col("nearby") < min_items), "node", "left_semi"))
+
+
+def _regions(space: _Space, dense: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each dense `node` with its `region`, which is named after its smallest node."""
+    dense = _stored(dense.join(space.within(tiles, _pieces).selectExpr("node", "value AS region"), "node"))
+    scouts = space.tiles(top_per_group(dense, ["region"], ["node"], _SCOUTS_PER_PIECE), "region")
+    dense = _united(dense, space.between(scouts, scouts, _links, "a.tile >= b.tile"))
+    apart = space.tiles(dense, "region", by=["region"])
+    return _united(dense, space.between(apart, apart, _links, "a.region > b.region")).select("node", "region")
+
+
+def _united(dense: DataFrame, links: DataFrame) -> DataFrame:
+    return _moved(dense, "region", _stored(_connected(links).selectExpr("node AS old", "region AS new")))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Unlike a checkpoint, a table tells the optimizer its true size; estimates multiply with every join."""
+    location = scratch_location(df.sparkSession, "density")
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def _summarized(paired: DataFrame, radius: float, summarize: Callable) -> DataFrame:
+    """Summarize the squared distances of paired tiles, infinite beyond reach, as (node, value, distance)."""
 
     def compare(batches):
         for batch in batches:
@@ -82,10 +170,7 @@ def _compare_tiles(points: DataFrame, others: DataFrame, radius: float, summariz
             columns = zip(*(np.broadcast_arrays(*summary) for summary in summaries), strict=True)
             yield pa.record_batch(list(map(np.concatenate, columns)), names=["node", "value", "distance"])
 
-    members = F.collect_list(F.struct("node", "weight", "point"))
-    own = points.groupBy("touching", "tile").agg(members.alias("own")).selectExpr("own", "explode(touching) AS cube")
-    paired = own.join(others.groupBy("cube", "tile").agg(members.alias("other")), "cube")
-    return paired.select("own", "other").mapInArrow(compare, "node long, value long, distance double")
+    return paired.mapInArrow(compare, "node long, value long, distance double")
 
 
 def _weights_nearby(squared, nodes, _others, weights):
@@ -108,6 +193,12 @@ def _links(squared, nodes, others, _weights):
         own = lowered
 
 
+def _pieces(squared, nodes, _others, weights):
+    """Link the points of one tile to the smallest point that they are connected with in it."""
+    _, smallest, distance = _links(squared, nodes, nodes, weights)
+    return nodes, smallest[: len(nodes)], distance
+
+
 def _connected(links: DataFrame) -> DataFrame:
     """Name each node's `region` after its smallest node. Every pass moves each region to its smallest neighbour."""
     links = materialize(links.selectExpr("node AS a", "value AS b").distinct())

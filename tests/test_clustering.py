@@ -160,6 +160,32 @@ def test_density_equals_plain_dbscan_on_groups_that_differ_in_all_eight_features
     assert np.array_equal(found == density.NOISE, expected == -1)
 
 
+def test_the_distances_worked_out_in_a_crowd_grow_no_faster_than_its_items(spark, monkeypatch):
+    worked_out, squared_distances = spark.sparkContext.accumulator(0), density.squared_distances
+
+    def counted(own, others):
+        worked_out.add(len(own) * len(others))
+        return squared_distances(own, others)
+
+    monkeypatch.setattr(density, "squared_distances", counted)
+    per_item = []
+    for count in (6_000, 24_000):
+        worked_out.value = 0
+        crowd = points(spark, np.random.default_rng(5).uniform(size=(count, 2)))
+        found = density.with_density_clusters(crowd, ["x0", "x1"], 1.5, 8)
+        assert tuples(found.groupBy("density_cluster").count()) == [(0, count)]
+        per_item.append(worked_out.value / count)
+    assert 0 < per_item[1] < 1.5 * per_item[0]
+
+
+def test_a_single_pair_that_no_scout_sees_still_unites_two_regions(spark, monkeypatch):
+    monkeypatch.setattr(density, "_SCOUTS_PER_PIECE", 1)
+    # The first two stretches are exactly a radius apart, and the third a little more.
+    places = np.concatenate([start + np.arange(65) / 32 for start in (0, 3, 6.01)])
+    items = density.with_density_clusters(points(spark, np.c_[places, 0 * places]), ["x0", "x1"], 1, 5)
+    assert items.toPandas().sort_values("item_id").density_cluster.tolist() == [0] * 130 + [1] * 65
+
+
 @pytest.mark.parametrize("sizes", [(40, 20, 10, 5, 3), (3, 5, 10, 20, 40)])
 def test_labels_follow_each_clusters_demand_whatever_its_size_unless_the_caller_has_some(spark, sizes):
     rates = {
