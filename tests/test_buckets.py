@@ -1,5 +1,15 @@
+from pyspark.sql import functions as F
+
 from sparecast.sources.buckets import Bucketing
 
 
 def test_a_bucket_is_added_for_every_half_million_rows(spark):
     assert Bucketing.of(spark.range(6_000_000).selectExpr("id % 9973 AS key"), "key").buckets == 12
+
+
+def test_no_task_gets_much_more_than_half_a_million_rows_even_with_a_hot_key(spark):
+    rows = spark.range(6_000_000).selectExpr("id", "if(id % 3 = 0, -1, id % 9973) AS key")
+    dealt = Bucketing.of(rows, "key").deal(rows, "id", lambda rows, lane: rows)
+    sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6_000_000
+    assert sum(sizes) / len(sizes) <= 500_000 and max(sizes) < 1_250_000

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparecast.operators import labels, master, purchasing, quality, sales
+from sparecast.operators.demand import demand_history
 from sparecast.operators.ledger import SALES, signed_ledger
 from sparecast.operators.ranking import rank_all
 from sparecast.queries import demand, forecasting, inventory, trade
 from sparecast.queries.context import DEFAULTS, plan
+from sparecast.sources import buckets
 from tests.builders import tuples
 
 
@@ -105,6 +107,20 @@ def test_the_item_masters_sales_need_no_shuffle_once_bucketed_and_the_hot_item_i
     assert not spark.catalog.listTables()
 
 
+def test_invoices_are_told_apart_in_buckets_whose_number_follows_the_lines(spark, awkward_dir, explained, monkeypatch):
+    planning = plan(spark, awkward_dir, DEFAULTS)
+    lines = planning.lines.where(F.col("doc_type").isin(*SALES) & F.isnotnull("item_id")).count()
+    monkeypatch.setattr(buckets, "_ROWS_PER_BUCKET", -(-lines // 11))
+    items = planning.erp.table("articles").select("item_id")
+    history = planning.with_history(items, count_invoices=True)
+    _, before_buckets = re.split(r"Exchange hashpartitioning\(item_id#\d+, lane#\d+L, 11\)", explained(history))
+    assert "Aggregate" not in before_buckets
+    assert planning.sales_buckets().lanes
+
+    ledger = planning.ledger(start=DEFAULTS.calendar.first_day)
+    assert tuples(history) == tuples(demand_history(items, ledger, DEFAULTS.calendar, count_invoices=True))
+
+
 def test_the_item_master_joins_each_kind_of_line_to_its_headers_once(spark, awkward_dir, executed_plans):
     plan(spark, awkward_dir, DEFAULTS).item_master().collect()
     # Sales, purchases, orders and receipts.
