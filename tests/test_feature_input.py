@@ -14,6 +14,7 @@ class Dealt(Exception):
     "query",
     [
         profiling.approx_feature_quantiles,
+        profiling.behaviour_class_profiles,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
