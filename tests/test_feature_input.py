@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparecast.queries import profiling
+from sparecast.queries import profiling, stages
 from sparecast.sources.buckets import Bucketing
 
 
@@ -15,6 +15,7 @@ class Dealt(Exception):
     [
         profiling.approx_feature_quantiles,
         profiling.behaviour_class_profiles,
+        stages.cluster_baseline_selection,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
