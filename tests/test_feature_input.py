@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparecast.queries import profiling, stages
+from sparecast.queries import clustering, profiling, stages
 from sparecast.sources.buckets import Bucketing
 
 
@@ -16,6 +16,7 @@ class Dealt(Exception):
         profiling.approx_feature_quantiles,
         profiling.behaviour_class_profiles,
         stages.cluster_baseline_selection,
+        clustering.cluster_count_sweep,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
