@@ -17,6 +17,7 @@ class Dealt(Exception):
         profiling.behaviour_class_profiles,
         stages.cluster_baseline_selection,
         clustering.cluster_count_sweep,
+        clustering.cluster_model_reuse,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
