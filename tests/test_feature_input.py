@@ -18,6 +18,7 @@ class Dealt(Exception):
         stages.cluster_baseline_selection,
         clustering.cluster_count_sweep,
         clustering.cluster_model_reuse,
+        clustering.cluster_summary,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
