@@ -19,6 +19,7 @@ class Dealt(Exception):
         clustering.cluster_count_sweep,
         clustering.cluster_model_reuse,
         clustering.cluster_summary,
+        clustering.clustering_comparison,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
