@@ -20,6 +20,7 @@ class Dealt(Exception):
         clustering.cluster_model_reuse,
         clustering.cluster_summary,
         clustering.clustering_comparison,
+        stages.clustering_input,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
