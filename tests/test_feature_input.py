@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparecast.queries import clustering, profiling, stages
+from sparecast.queries import clustering, exports, profiling, stages
 from sparecast.sources.buckets import Bucketing
 
 
@@ -21,6 +21,7 @@ class Dealt(Exception):
         clustering.cluster_summary,
         clustering.clustering_comparison,
         stages.clustering_input,
+        exports.demand_profile_export,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
