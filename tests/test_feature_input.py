@@ -22,6 +22,7 @@ class Dealt(Exception):
         clustering.clustering_comparison,
         stages.clustering_input,
         exports.demand_profile_export,
+        profiling.feature_box_summary,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
