@@ -23,6 +23,7 @@ class Dealt(Exception):
         stages.clustering_input,
         exports.demand_profile_export,
         profiling.feature_box_summary,
+        profiling.feature_correlations,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
