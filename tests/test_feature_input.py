@@ -24,6 +24,7 @@ class Dealt(Exception):
         exports.demand_profile_export,
         profiling.feature_box_summary,
         profiling.feature_correlations,
+        profiling.feature_distributions,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
