@@ -26,6 +26,7 @@ class Dealt(Exception):
         profiling.feature_correlations,
         profiling.feature_distributions,
         profiling.feature_histograms,
+        profiling.feature_pruning,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
