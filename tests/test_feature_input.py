@@ -27,6 +27,7 @@ class Dealt(Exception):
         profiling.feature_distributions,
         profiling.feature_histograms,
         profiling.feature_pruning,
+        stages.item_clustering,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
