@@ -28,6 +28,7 @@ class Dealt(Exception):
         profiling.feature_histograms,
         profiling.feature_pruning,
         stages.item_clustering,
+        clustering.pca_projection,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
