@@ -29,6 +29,7 @@ class Dealt(Exception):
         profiling.feature_pruning,
         stages.item_clustering,
         clustering.pca_projection,
+        profiling.power_transform_fit,
     ],
 )
 def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, query):
