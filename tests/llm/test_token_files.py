@@ -127,6 +127,23 @@ def test_chosen_documents_and_training_windows_come_back(spark, tmp_path, tokeni
         assert tuples(files.windows(length)) == list(enumerate(expected))
 
 
+def test_long_texts_reach_the_encoder_in_small_batches(spark, tmp_path, tokenizer_json, monkeypatch):
+    seen, oversized, cut = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), token_files._cut
+
+    def watched(docs, text_bytes):
+        seen.add(1)
+        oversized.add(docs.nbytes > 6 << 20)
+        return cut(docs, text_bytes)
+
+    monkeypatch.setattr(token_files, "_cut", watched)
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(800).selectExpr("id AS doc_id", "repeat('something ', 5000) AS text")
+    files = write_token_files(docs, str(tmp_path / "ids"), tokenizer_json, END)
+    assert tuples(files.contents()) == [(n, 5001 * n, 5001) for n in range(800)]
+    assert seen.value > 0 == oversized.value
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path, tokenizer_json, ids_of):
     docs = untidy_documents(spark, "some words", "shard", "start", "ids")
     rows = write_token_files(docs, str(tmp_path / "ids"), tokenizer_json, END).documents().orderBy("start").collect()
