@@ -65,3 +65,12 @@ def test_no_line_of_the_sample_documents_remains_twice(spark, corpus_dir):
     remaining = [line for row in rows for line in (row.text or "").split("\n") if line.strip(" \t\r")]
     assert len(rows) == len(read_rows(corpus_dir, "documents"))
     assert len(set(remaining)) == len(remaining) == sum(row.n_lines - row.n_removed for row in rows)
+
+
+def test_the_query_needs_no_python_workers(spark, tmp_path, written_plans):
+    line = prose(1, 60)
+    documents(spark, [line, f"{line}!"]).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.line_dedup(spark, str(tmp_path))
+    assert tuples(result.select("doc_id", "text")) == [(0, line), (1, "")]
+    plans = "".join([*written_plans, result._jdf.queryExecution().executedPlan().toString()])
+    assert not re.search("Python|Pandas|Arrow", plans)
