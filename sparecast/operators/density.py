@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparecast.frames import broadcast_if_small
 from sparecast.functions.distances import squared_distances, to_matrix
 from sparecast.functions.sql import array_of, point
 from sparecast.operators.projection import with_principal_components
@@ -59,7 +60,8 @@ def with_density_clusters(items: DataFrame, features: Sequence[str], radius: flo
     borders = nearest.join(regions.withColumnRenamed("node", "anchor"), "anchor").select("node", "region")
     members = _stored(regions.unionByName(borders).join(points.select("node", "point", "weight"), "node"))
     ranked = rank_all(members.groupBy("region").agg(F.sum("weight").alias("items")), [F.desc("items"), "region"])
-    numbered = members.join(ranked, "region").selectExpr("point AS _point", "int(place - 1) AS density_cluster")
+    numbers = broadcast_if_small(ranked.selectExpr("region", "int(place - 1) AS density_cluster"))
+    numbered = members.join(numbers, "region").selectExpr("point AS _point", "density_cluster")
     placed = items.join(numbered, point(features) == F.col("_point"), "left")
     return placed.drop("_point").fillna({"density_cluster": NOISE})
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from sparecast.operators import labels, master, purchasing, quality, sales
+from sparecast.operators import density, labels, master, purchasing, quality, sales
 from sparecast.operators.demand import demand_history
 from sparecast.operators.ledger import SALES, signed_ledger
 from sparecast.operators.ranking import rank_all
@@ -127,6 +127,13 @@ def test_the_item_master_joins_each_kind_of_line_to_its_headers_once(spark, awkw
     assert len(re.findall(r"ReadSchema: struct<doc_id[^>]*(item_id|base_type)", executed_plans())) == 4
 
 
+def test_the_items_of_a_dense_region_are_not_gathered_in_one_task_to_be_numbered(spark, explained):
+    items = spark.range(60).selectExpr("string(id) AS item_id", "id / 100 AS x", "id % 7 / 100 AS y")
+    found = density.with_density_clusters(items, ["x", "y"], 1, 5)
+    assert "hashpartitioning(region" not in explained(found)
+    assert tuples(found.groupBy("density_cluster").count()) == [(0, 60)]
+
+
 class TestAKeyWithAThirdOfAllRows:
     """Each join that can meet such a key must split it over several tasks."""
 
