@@ -1,9 +1,13 @@
 """Queries on demand features count invoices in buckets by item, which bounds the memory of a task."""
 
+import re
+
 import pytest
 
+from sparecast.operators.sales import customer_counts
 from sparecast.queries import clustering, exports, profiling, stages
 from sparecast.sources.buckets import Bucketing
+from tests.builders import tuples
 
 
 class Dealt(Exception):
@@ -39,3 +43,37 @@ def test_sales_are_dealt_into_buckets_by_item(spark, awkward_dir, monkeypatch, q
     monkeypatch.setattr(Bucketing, "deal", deal)
     with pytest.raises(Dealt, match="item_id, doc_id"):
         query(spark, awkward_dir)
+
+
+def test_a_customer_counts_once_even_if_the_item_is_spread_over_buckets(spark, capsys):
+    ledger = spark.range(3000).selectExpr(
+        "id AS doc_id",
+        "if(id % 2 = 0, 'hot', string(id % 100)) AS item_id",
+        "if(id % 100 IN (0, 1), NULL, string(id % 7)) AS partner_id",
+    )
+    by_item = Bucketing.of(ledger, "item_id")
+    counts = customer_counts(ledger, by_item)
+    counts.explain()
+    _, before_buckets = re.split(r"Exchange hashpartitioning\(item_id#\d+, lane", capsys.readouterr().out)
+    assert "Aggregate" not in before_buckets
+    assert by_item.lanes["hot"] > 1
+    assert dict(tuples(counts)) == {"hot": 7, "1": 0} | {str(item): 7 for item in range(3, 100, 2)}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        profiling.behaviour_class_profiles,
+    ],
+)
+def test_customers_are_told_apart_in_buckets_too(spark, awkward_dir, monkeypatch, query):
+    deal = Bucketing.deal
+
+    def watched(*arguments):
+        if "partner_id" in (dealt := deal(*arguments)).columns:
+            raise Dealt
+        return dealt
+
+    monkeypatch.setattr(Bucketing, "deal", watched)
+    with pytest.raises(Dealt):
+        query(spark, awkward_dir)
