@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from sparecast.errors import ConfigurationError
 from sparecast.llm.arrays import offsets, ranges
@@ -22,6 +25,9 @@ DEFAULT_TOKENIZER_FILE = "word_bpe_49k.json"
 _MOST_KNOWN_WORDS = 2_000_000
 _BYTES_PER_CALL = 4096
 _SEPARATOR = "^"
+_SIGNS = '!"#$%&()*+,-./:;=?@'
+# Each of these letters takes two bytes, of which the first is always the same.
+_ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100)))).encode()
 _PROBE = " It 's\tthe  same,\n\nNew York's.. e.g., 1 2\r\n- -\x0be \u0301\x0cend "
 
 
@@ -61,6 +67,7 @@ class TextEncoder:
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            self._folds_case, self._for_small_letters = self._ignores_case(), self._bare_if_alike()
 
     def encode(self, blocks: Sequence[pa.Array]) -> Iterator[Encoded]:
         """Encode several blocks of texts, whose words are looked up together."""
@@ -69,7 +76,8 @@ class TextEncoder:
             return
         split = [_words(texts) for texts in blocks]
         words = pa.concat_arrays([lists.flatten() for lists in split]).dictionary_encode()
-        numbers = self._numbers(words.dictionary)
+        spellings = (_folded(words.dictionary) if self._folds_case else words.dictionary).dictionary_encode()
+        numbers = self._numbers(spellings.dictionary).take(spellings.indices.to_numpy())
         starts, sizes = self._starts[numbers], self._starts[numbers + 1] - self._starts[numbers]
         remaining = words.indices.to_numpy()
         for bounds in (offsets(lists.value_lengths().to_numpy()) for lists in split):
@@ -77,11 +85,25 @@ class TextEncoder:
             counts = sizes.take(codes)
             yield Encoded(self._ids.take(ranges(starts.take(codes), counts)), np.diff(offsets(counts)[bounds]))
 
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
     def _cuts_between_words(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        texts = [_PROBE, *added]
+        texts = [_PROBE, *(letter.join(["", *_SIGNS, ""]) for letter in "aZéÑ"), *self._added_tokens()]
         return np.array_equal(self._apart(texts).ids, self._apart(_words(pa.array(texts)).flatten().to_pylist()).ids)
 
+    def _ignores_case(self) -> bool:
+        capitals = [ascii_uppercase, *ascii_uppercase, *_PROBE.split()]
+        alike = np.array_equal(self._apart(capitals).ids, self._apart([word.lower() for word in capitals]).ids)
+        return alike and not any(token.isalpha() for token in self._added_tokens())
+
+    def _bare_if_alike(self) -> Tokenizer:
+        """The model without the steps that prepare a text for it, if those leave words of a to z as they are."""
+        bare, text = Tokenizer(self._tokenizer.model), " ".join([ascii_lowercase * 20, *ascii_lowercase])
+        bare.pre_tokenizer = WhitespaceSplit()
+        alike = np.array_equal(self._apart([text]).ids, self._apart([text], bare).ids)
+        return bare if alike and not any(token.isalpha() for token in self._added_tokens()) else self._tokenizer
+
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each word among the known ones, after learning the new."""
         if len(self._words) > _MOST_KNOWN_WORDS:
@@ -94,7 +116,12 @@ class TextEncoder:
         numbers[found[found >= 0]] = np.flatnonzero(found >= 0)
 
         is_new, is_plain = numbers < 0, pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        for chosen, encode in [(is_new & is_plain, self._by_word_ends), (is_new & ~is_plain, self._by_separators)]:
+        is_small = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        for chosen, encode in [
+            (is_new & is_small, partial(self._by_word_ends, tokenizer=self._for_small_letters)),
+            (is_new & is_plain & ~is_small, self._by_word_ends),
+            (is_new & ~is_plain, self._by_separators),
+        ]:
             new = words.filter(chosen)
             ids, sizes = self._in_calls(new, encode)
             numbers[chosen] = len(self._words) + np.arange(len(new))
@@ -106,9 +133,9 @@ class TextEncoder:
         calls = (texts[some].to_numpy(zero_copy_only=False).tolist() for some in blocks_of(texts, _BYTES_PER_CALL))
         return Encoded(*map(np.concatenate, zip(self._apart([]), *map(encode, calls), strict=True)))
 
-    def _by_word_ends(self, words: list[str]) -> Encoded:
+    def _by_word_ends(self, words: list[str], tokenizer: Tokenizer | None = None) -> Encoded:
         """Encode words of letters as one text, which is quicker. Each has a marked end, and nearly always just one."""
-        ids = self._apart([" ".join(words)]).ids
+        ids = self._apart([" ".join(words)], tokenizer).ids
         ends = np.flatnonzero(self._ends_word[ids])
         return Encoded(ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._by_separators(words)
 
@@ -120,18 +147,31 @@ class TextEncoder:
             return self._apart(words)
         return Encoded(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
-    def _apart(self, texts: list[str]) -> Encoded:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _apart(self, texts: list[str], tokenizer: Tokenizer | None = None) -> Encoded:
+        encodings = (tokenizer or self._tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encodings]
         return Encoded(np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64))
 
 
+def _folded(words: pa.Array) -> pa.Array:
+    """Lower A to Z in words of letters. In others, case may decide on a special token or on how an accent composes."""
+    return pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
+
+
 def _words(texts: pa.Array) -> pa.ListArray:
-    """Cut at ASCII white space, and before a full stop or comma that follows a small letter."""
+    """Cut at ASCII white space, and before any of the `_SIGNS` that follows a letter of Latin-1."""
     texts = texts.cast(pa.string())
     bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     data, bounds = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-    signs = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    cuts = signs[(data[signs - 1] >= ord("a")) & (data[signs - 1] <= ord("z"))]
+    signs = np.flatnonzero((data[1:] >= ord(min(_SIGNS))) & (data[1:] <= ord(max(_SIGNS)))) + 1
+    signs = signs[_is_among(data[signs], _SIGNS.encode())]
+    last, lead = data[signs - 1], data.take(signs - 2, mode="clip")
+    accented = (lead == _ACCENTED[0]) & _is_among(last, _ACCENTED[1::2])
+    cuts = signs[_is_among(last, ascii_letters.encode()) | accented]
     buffers = (bounds + cuts.searchsorted(bounds)).astype(np.int32), np.insert(data, cuts, ord(" "))
     spaced = pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])
     return pc.ascii_split_whitespace(spaced)
+
+
+def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.bincount(list(wanted), minlength=256).astype(bool).take(data)

@@ -84,6 +84,21 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts
     assert encoded.sizes.tolist() == [len(ids_of(text)) - 1 for text in texts]
 
 
+def test_a_word_is_learnt_once_whatever_its_case_and_the_sign_after_it(tokenizer_json, ids_of):
+    encoder, text = TextEncoder(tokenizer_json), "valve Valve! VALVE? valve; caf\xe9, Caf\xe9!"
+    assert next(encoder.encode([pa.array([text])])).ids.tolist() == ids_of(text)[:-1]
+    assert sorted(encoder._words.to_pylist()) == ["!", ",", ";", "?", "caf\xe9", "valve"]
+
+
+def test_no_sign_or_accent_after_a_letter_changes_the_ids(encoder, ids_of):
+    # Made-up words, in which every character of Latin-1 meets every ASCII sign.
+    starts = [*map(chr, range(1, 0x180)), *PIECES]
+    ends = [*map(chr, range(0x21, 0x41)), "|", "\u030c", "\u0331", "=\u0338", "<|endoftext|>", "'S"]
+    texts = [" ".join(f"{start}{end} Ab{start}{end}s" for end in ends) for start in starts]
+    [encoded] = encoder.encode([pa.array(texts)])
+    assert encoded.ids.tolist() == [id_ for text in texts for id_ in ids_of(text)[:-1]]
+
+
 def test_forgotten_words_are_encoded_again(encoder, ids_of, monkeypatch):
     monkeypatch.setattr(text_encoder, "_MOST_KNOWN_WORDS", 20)
     for text in [prose(1, 50), prose(2, 50), prose(1, 60)]:
