@@ -49,28 +49,33 @@ def similarity_classes(
     contents = stored(contents_of(lookup(members.select("node").distinct())))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        scored = _with_similarity(pairs, contents, items_of, similarity_of)
+        scored = _with_similarity(pairs, contents, items_of, similarity_of, threshold)
         return stored(scored).where(F.col("similarity") >= threshold)
 
     forest = union_find(verified(members.where("node <> hub").selectExpr("node AS a", "hub AS b").distinct()))
     seats = stored(_unsettled_seats(find(members.where("members > 2"), forest)))
     if seats.isEmpty():
         return forest
-    sets = contents.join(seats, "node", "left_semi").select("node", items_of(F.col("content")).alias("items"))
+    # One shuffle of the contents by node spares two of their bitmaps' words.
+    seated = contents.join(seats, "node", "left_semi").repartition("node")
+    sets = seated.select("node", items_of(F.col("content")).alias("items"))
     nodes = stored(seats.join(_bitmaps(sets, threshold), "node"))
     return union_find(verified(_unrefuted_pairs(nodes, threshold)), forest)
 
 
 def _with_similarity(
-    pairs: DataFrame, contents: DataFrame, items_of: Callable, similarity_of: Callable | None
+    pairs: DataFrame, contents: DataFrame, items_of: Callable, similarity_of: Callable | None, threshold: float
 ) -> DataFrame:
+    """The `similarity` may be null where the size of the union alone proves that it is below `threshold`."""
     for end in "ab":
         pairs = pairs.join(contents.selectExpr(f"node AS {end}", f"content AS content_{end}"), end)
     one, other = F.col("content_a"), F.col("content_b")
     if similarity_of:
         return pairs.select("a", "b", similarity_of(one, other).alias("similarity"))
     sets = pairs.select("a", "b", items_of(one).alias("x"), items_of(other).alias("y"))
-    return sets.selectExpr("a", "b", "size(array_intersect(x, y)) / size(array_union(x, y)) AS similarity")
+    united = sets.withColumn("either", F.size(F.array_union("x", "y")))
+    at_most, exact = F.expr("(size(x) - either + size(y)) / either"), F.expr("size(array_intersect(x, y)) / either")
+    return united.select("a", "b", F.when(at_most >= threshold, exact).alias("similarity"))
 
 
 def _unsettled_seats(members: DataFrame) -> DataFrame:

@@ -74,3 +74,14 @@ def test_the_query_needs_no_python_workers(spark, tmp_path, written_plans):
     assert tuples(result.select("doc_id", "text")) == [(0, line), (1, "")]
     plans = "".join([*written_plans, result._jdf.queryExecution().executedPlan().toString()])
     assert not re.search("Python|Pandas|Arrow", plans)
+
+
+def test_line_numbers_are_listed_only_after_their_shuffle_and_the_session_is_left_as_it_was(spark, capsys):
+    setting = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+    before = spark.conf.get(setting)
+    result = dedup_lines(documents(spark, ["one\ntwo", "two\nthree"]))
+    result.explain()
+    _, below = capsys.readouterr().out.split("partial_collect_list(line_no")
+    assert "Exchange hashpartitioning(document" in below.splitlines()[1]
+    assert tuples(result.select("doc_id", "text")) == [(0, "one\ntwo"), (1, "three")]
+    assert spark.conf.get(setting) == before

@@ -49,6 +49,13 @@ def test_one_crowded_bucket_gives_the_classes_of_all_its_pairs_without_listing_t
     assert sum(verified) < 5 * len(sets)
 
 
+def test_sets_are_intersected_only_if_their_union_leaves_them_a_chance(spark):
+    sets = {0: [1, 2, 3, 4, 5], 1: [1, 2, 3, 4], 2: [1, 2, 7, 8, 9], 3: [1] * 9}
+    contents = local_frame(spark, sets.items(), "node long, content array<long>")
+    scored = linking._with_similarity(links(spark, [(1, 0), (2, 0), (3, 0)]), contents, lambda x: x, None, 0.8)
+    assert column(scored, "similarity", key="a") == {1: 0.8, 2: None, 3: 0.2}
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(storage, "BROADCAST_ROWS", 3)
     plans = [storage.lookup(spark.range(rows))._jdf.queryExecution().analyzed().toString() for rows in (3, 4)]
