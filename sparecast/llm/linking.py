@@ -56,9 +56,7 @@ def similarity_classes(
     seats = stored(_unsettled_seats(find(members.where("members > 2"), forest)))
     if seats.isEmpty():
         return forest
-    # One shuffle of the contents by node spares two of their bitmaps' words.
-    seated = contents.join(seats, "node", "left_semi").repartition("node")
-    sets = seated.select("node", items_of(F.col("content")).alias("items"))
+    sets = contents.join(seats, "node", "left_semi").select("node", items_of(F.col("content")).alias("items"))
     nodes = stored(seats.join(_bitmaps(sets, threshold), "node"))
     return union_find(verified(_unrefuted_pairs(nodes, threshold)), forest)
 
@@ -92,24 +90,31 @@ def _bitmaps(sets: DataFrame, threshold: float) -> DataFrame:
 
     A pair is compared at the width that suits its smaller set, so a set also gets the widths of any that can be
     similar to it.
+
+    An item's top bits choose its word, so the items of a word are one stretch of the sorted set, found by bisection.
+    A bitmap is thus made within its set's row, however many items that has.
     """
 
     def scale(size: str) -> str:
         return f"int(greatest(ceil(log2({size} / {_ITEMS_PER_BITMAP_WORD})), 0))"
 
-    sized = sets.selectExpr("node", "array_distinct(items) AS items").withColumn("size", F.size("items"))
-    scaled = sized.selectExpr("*", f"explode(sequence({scale(f'size * {threshold}D')}, {scale('size')})) AS scale")
-    # The same padding in every set gives each word a row, and cancels out when bitmaps are compared.
-    padded = "concat(items, sequence(0L, shiftleft(1L, scale) - 1))"
-    words = (
-        scaled.selectExpr("node", "size", "scale", f"explode({padded}) AS item")
-        .groupBy("node", "size", "scale", F.expr("item & (shiftleft(1L, scale) - 1) AS word"))
-        .agg(F.expr("bit_xor(shiftleft(1L, int(shiftrightunsigned(item, 58)))) AS bits"))
+    sized = sets.selectExpr("node", "sort_array(array_distinct(items)) AS items").withColumn("size", F.size("items"))
+    scaled = sized.selectExpr(
+        "*",
+        "transform(sequence(length(bin(size)) - 1, 0), power -> shiftleft(1, power)) AS steps",
+        f"explode(sequence({scale(f'size * {threshold}D')}, {scale('size')})) AS scale",
     )
-    return (
-        words.groupBy("node", "size", "scale")
-        .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS bitmap"))
-        .withColumn("own_scale", F.expr(f"scale = {scale('size')}"))
+    lowest = "shiftleft(bigint(word), 64 - scale) ^ shiftleft(1L, 63)"
+    below = "aggregate(steps, 0, (n, step) -> if(get(items, n + step - 1) < lowest, n + step, n))"
+    starts = f"transform(transform(sequence(0, shiftleft(1, scale) - 1), word -> {lowest}), lowest -> {below})"
+    flipped = "aggregate(sequence(start, stop - 1), 0L, (bits, at) -> bits ^ shiftleft(1L, int(items[at] & 63)))"
+    stops = "array_append(slice(starts, 2, size(starts)), size)"
+    return scaled.withColumn("starts", F.expr(starts)).selectExpr(
+        "node",
+        "size",
+        "scale",
+        f"zip_with(starts, {stops}, (start, stop) -> if(start < stop, {flipped}, 0L)) AS bitmap",
+        f"scale = {scale('size')} AS own_scale",
     )
 
 

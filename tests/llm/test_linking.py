@@ -65,3 +65,21 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
 def test_the_threshold_must_be_a_similarity(spark):
     with pytest.raises(ConfigurationError, match="threshold"):
         linking.similarity_classes(spark.range(0), None, None, 0)
+
+
+def test_a_bitmap_is_made_within_the_row_of_its_set(spark, capsys):
+    draw = random.Random(2)
+    sets = {size: [draw.getrandbits(64) - 2**63 for _ in range(size)] for size in (1, 32, 33, 64, 70, 5000)}
+    sets |= {-1: [-(2**63), 2**63 - 1, -1, 0, 0], -2: list(range(300))}
+    bitmaps = linking._bitmaps(local_frame(spark, sets.items(), "node long, items array<long>"), 0.8)
+    bitmaps.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Generate") == 1 and "Aggregate" not in plan and "Exchange" not in plan
+
+    rows = bitmaps.collect()
+    assert sorted(row.node for row in rows if row.own_scale) == sorted(sets)
+    for row in rows:
+        items, words = set(sets[row.node]), [0] * 2**row.scale
+        for item in items:
+            words[(item + 2**63) >> (64 - row.scale)] ^= 1 << (item & 63)
+        assert (row.size, [word % 2**64 for word in row.bitmap]) == (len(items), words)
