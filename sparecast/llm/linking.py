@@ -6,7 +6,9 @@ The classes are those that verifying every pair of every bucket would give, but
    a group of near copies at a cost that is linear in its size.
 2. Where a bucket still holds several classes, only the strays, which lie outside its largest class, can add a link.
    They meet the other members in tiles of bounded size, where a bitmap proves nearly all pairs too different (Sandes,
-   Teodoro and Melo, "Bitmap filter", 2020). The few that remain are verified.
+   Teodoro and Melo, "Bitmap filter", 2020).
+3. One link unites two classes. So of the pairs that remain between them, the one with the closest bitmaps is verified
+   first, and the others only if it fails.
 """
 
 from __future__ import annotations
@@ -58,7 +60,18 @@ def similarity_classes(
         return forest
     sets = contents.join(seats, "node", "left_semi").select("node", items_of(F.col("content")).alias("items"))
     nodes = stored(seats.join(_bitmaps(sets, threshold), "node"))
-    return union_find(verified(_unrefuted_pairs(nodes, threshold)), forest)
+    return union_find(_uniting_links(stored(_unrefuted_pairs(nodes, threshold)), verified), forest)
+
+
+def _uniting_links(pairs: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """At least one link between every two classes that any of the `_unrefuted_pairs` links."""
+    classes, ends = ["low_root", "high_root"], ["a", "b"]
+    least = pairs.groupBy(*classes).agg(F.expr("min(struct(distance, a, b)) AS pair"))
+    closest = lookup(least.select(*classes, "pair.a", "pair.b"))
+    links = verified(closest)
+    united = lookup(closest.join(links, ends).select(*classes))
+    untried = stored(pairs.join(united, classes, "left_anti").join(closest, ends, "left_anti").select(*ends))
+    return links if untried.isEmpty() else links.union(verified(untried))
 
 
 def _with_similarity(
@@ -119,8 +132,14 @@ def _bitmaps(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _unrefuted_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a stray and a member of another class that their bitmaps cannot rule out, each once."""
-    seated = nodes.selectExpr("*", "seats.bucket AS buckets", "inline(seats)").drop("seats")
+    """The pairs of a stray and a member of another class that their bitmaps cannot rule out, each once.
+
+    They come with the roots of their classes, the smaller first, and the `distance` of their bitmaps per item.
+    """
+    # A sum over plain columns runs as generated code, many times faster than one over the elements of an array.
+    words = {f"word_{at}": F.coalesce(F.get("bitmap", at), F.lit(0)) for at in range(_NARROW_WORDS)}
+    spread = nodes.withColumns(words | {"bitmap": F.slice("bitmap", _NARROW_WORDS + 1, F.size("bitmap"))})
+    seated = spread.selectExpr("*", "seats.bucket AS buckets", "inline(seats)").drop("seats")
     rows, columns = f"ceil(strays / {TILE_ROWS})", f"ceil(members / {TILE_ROWS})"
     strays = seated.where("stray").selectExpr(
         "*", f"pmod(xxhash64(node), {rows}) AS tile_row", f"explode(sequence(0, {columns} - 1)) AS tile_column"
@@ -128,10 +147,9 @@ def _unrefuted_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
     others = seated.selectExpr(
         "*", f"explode(sequence(0, {rows} - 1)) AS tile_row", f"pmod(xxhash64(node), {columns}) AS tile_column"
     )
-    # Sums that are spelt out run as generated code, many times faster than a lambda.
-    narrow = " + ".join(f"nvl(bit_count(get(a.bitmap, {at}) ^ get(b.bitmap, {at})), 0)" for at in range(_NARROW_WORDS))
+    narrow = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
     wide = "aggregate(zip_with(a.bitmap, b.bitmap, (x, y) -> bit_count(x ^ y)), 0, (n, bits) -> n + bits)"
-    differing_bits = f"if(size(a.bitmap) <= {_NARROW_WORDS}, {narrow}, {wide})"
+    differing_bits = f"({narrow} + if(size(a.bitmap) > 0, {wide}, 0))"
     return (
         strays.alias("a")
         .join(others.alias("b").hint("merge"), ["bucket", "scale", "tile_row", "tile_column"])
@@ -140,5 +158,11 @@ def _unrefuted_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
             AND {differing_bits} <= (a.size + b.size) * {(1 - threshold) / (1 + threshold)}D
             AND bucket = array_min(array_intersect(a.buckets, b.buckets))"""
         )
-        .selectExpr("a.node AS a", "b.node AS b")
+        .selectExpr(
+            "a.node AS a",
+            "b.node AS b",
+            "least(a.root, b.root) AS low_root",
+            "greatest(a.root, b.root) AS high_root",
+            f"{differing_bits} / (a.size + b.size) AS distance",
+        )
     )

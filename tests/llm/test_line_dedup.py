@@ -2,8 +2,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparecast.llm import queries
+from sparecast.llm import line_dedup, queries
 from sparecast.llm.line_dedup import dedup_lines
 from tests.builders import by_key, tuples
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, prose, read_rows, untidy_documents
@@ -85,3 +86,25 @@ def test_line_numbers_are_listed_only_after_their_shuffle_and_the_session_is_lef
     assert "Exchange hashpartitioning(document" in below.splitlines()[1]
     assert tuples(result.select("doc_id", "text")) == [(0, "one\ntwo"), (1, "three")]
     assert spark.conf.get(setting) == before
+
+
+def test_first_places_come_from_the_signed_lines_and_not_from_another_pass_over_the_texts(spark, capsys):
+    line = prose(3, 60)
+    result = dedup_lines(documents(spark, [f"own\n{line}!", f"{line}\nown\nother", f"other\n{line}?"]))
+    result.explain()
+    assert "posexplode" not in capsys.readouterr().out
+    assert tuples(result.select("doc_id", "text")) == [(0, f"own\n{line}!"), (1, "other"), (2, "")]
+
+
+def test_the_least_ranks_of_the_parts_give_a_bands_min_hashes_even_where_parts_are_empty(spark):
+    ranks = spark.range(300).selectExpr("explode(sequence(0, id % 20)) AS at", "id")
+    masks = (-(2**63), -(2**62), 0, 2**62)
+    keys = (
+        ranks.withColumn("band", F.xxhash64("id", "at"))
+        .groupBy("id")
+        .agg(
+            F.xxhash64(*(F.min(F.col("band").bitwiseXOR(F.lit(mask))) for mask in masks)).alias("expected"),
+            *(line_dedup._least_rank("band", part) for part in range(4)),
+        )
+    )
+    assert keys.select("expected", line_dedup._band_key("band")).where("band = expected").count() == 300

@@ -83,3 +83,15 @@ def test_a_bitmap_is_made_within_the_row_of_its_set(spark, capsys):
         for item in items:
             words[(item + 2**63) >> (64 - row.scale)] ^= 1 << (item & 63)
         assert (row.size, [word % 2**64 for word in row.bitmap]) == (len(items), words)
+
+
+def test_two_classes_have_further_pairs_verified_only_if_their_closest_one_fails(spark):
+    rows = [(stray, member, 0, stray, member / 100) for stray in (101, 102, 103) for member in range(10)]
+    pairs, tried = local_frame(spark, rows, "a long, b long, low_root long, high_root long, distance double"), []
+
+    def verified(candidates):
+        tried.extend(row.a for row in candidates.collect())
+        return candidates.select("a", "b").where("a = 101 OR a = 102 AND b = 9")
+
+    assert sorted(map(tuple, linking._uniting_links(pairs, verified).collect())) == [(101, 0), (102, 9)]
+    assert Counter(tried) == {101: 1, 102: 10, 103: 10}
